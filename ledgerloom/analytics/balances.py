@@ -41,16 +41,14 @@ def daily_trial_balance(turnover: DataFrame, balance_spans: DataFrame) -> DataFr
     code_day = ["on_date", "ledger_account"]
     amounts = union_all(
         [
-            summarise(
-                each_day(balance_spans), code_day, "count(*) AS n", "sum(balance_out_rub) AS balance"
-            ),
+            _daily_subtotals(balance_spans, ["ledger_account"], "balance_out_rub"),
             turnover.select(*code_day, "debet_amount_rub", "credit_amount_rub"),
         ]
     )
     return summarise(
         amounts,
         code_day,
-        "sum(n) AS accounts",
+        "sum(accounts) AS accounts",
         f"{money_sum('debet_amount_rub')} AS turn_deb_total",
         f"{money_sum('credit_amount_rub')} AS turn_cre_total",
         f"{money_sum('balance')} AS balance_out_total",
@@ -78,13 +76,8 @@ def currency_revaluation(
 
 def currency_position(balance_spans: DataFrame, rates_by_day: DataFrame) -> DataFrame:
     """The bank's daily open position per currency: assets less liabilities, also in roubles."""
-    sides = summarise(
-        each_day(balance_spans),
-        ["on_date", "currency_rk", "debit_sign"],
-        "sum(balance_out) AS balance",
-    )
     positions = summarise(
-        sides,
+        _daily_subtotals(balance_spans, ["currency_rk", "debit_sign"], "balance_out"),
         ["on_date", "currency_rk"],
         f"{money_sum('balance', 'debit_sign = 1')} AS assets",
         f"{money_sum('balance', 'debit_sign = -1')} AS liabilities",
@@ -172,3 +165,9 @@ def balance_ageing(
         .join(inflows, "account_rk", "left")
         .selectExpr("account_rk", "balance_out", *bands, rest)
     )
+
+
+def _daily_subtotals(balance_spans: DataFrame, by: Sequence[str], balance: str) -> DataFrame:
+    """Parts of each day's `accounts` and `balance`: equal spans are summed, then spread."""
+    sums = ("count(*) AS accounts", f"sum({balance}) AS balance")
+    return each_day(summarise(balance_spans, [*by, "valid_from", "valid_to"], *sums))

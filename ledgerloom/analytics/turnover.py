@@ -9,6 +9,7 @@ from ledgerloom.operators.frames import summarise
 from ledgerloom.operators.ordering import RunningTotal, with_running_totals
 from ledgerloom.operators.versions import clip, join_on_day, with_unbroken_since
 from ledgerloom.periods import Period
+from ledgerloom.sources.scratch import Staged
 from ledgerloom.tables import POSTINGS
 
 _RUNNING_MONEY = "decimal(37,8)"
@@ -63,11 +64,11 @@ def account_statements(
     brought_forward = opening.selectExpr(
         "account_rk", "date_add(on_date, 1) AS unbroken_since", "balance_out AS opening"
     )
-    stretches = (
+    stretches = Staged(
         with_unbroken_since(clip(spans, period), "account_rk")
         .join(brought_forward, ["account_rk", "unbroken_since"], "left")
         .select("account_rk", "valid_from", "valid_to", "unbroken_since", "debit_sign", "opening")
-    )
+    ).rows
     legs = posting_legs(postings).where("amount IS NOT NULL")
     entries = join_on_day(legs, stretches, "account_rk", "oper_date").selectExpr(
         "* EXCEPT (side, is_debit)", "NOT is_debit AS is_credit"
@@ -75,7 +76,7 @@ def account_statements(
     change = signed_change("IF(is_credit, -amount, amount)")
     return with_running_totals(
         entries,
-        ["account_rk", "oper_date", "is_credit", "counter_account_rk", "amount"],
+        ["account_rk", "unbroken_since", "oper_date", "is_credit", "counter_account_rk", "amount"],
         RunningTotal("entry_no", "1", ["account_rk"]),
         RunningTotal("moved", change, ["account_rk", "unbroken_since"], _RUNNING_MONEY),
     ).selectExpr(

@@ -15,7 +15,8 @@ _YEAR = "(?!0000)[0-9]{4}"
 _YEAR_FIRST = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _YEAR_LAST = r"[0-9]{2}([./-])[0-9]{2}\1" + _YEAR
 _WHOLE_NUMBER = r"[+-]?[0-9]+(?:\.0)?"
-_AMOUNT = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_PLAIN_AMOUNT = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+_SCIENTIFIC_AMOUNT = _PLAIN_AMOUNT + "[eE][+-]?[0-9]+"
 # Zeros with any exponent, and exponents so low that rounding by arithmetic would take minutes.
 _VANISHING = r"[+-]?(?:[0.]+[eE].*|[0-9.]{1,900}[eE]-0*[1-9][0-9]{3,})"
 
@@ -48,8 +49,12 @@ def read_whole_number(text: str, as_type: str = "bigint") -> str:
 
 def read_amount(text: str, as_type: str = MONEY) -> str:
     """A plain or scientific decimal number, rounded half away from zero to the type's scale."""
-    number = f"IF({_spelled(text, _VANISHING)}, '0', {text})"
-    return f"CASE WHEN {_spelled(text, _AMOUNT)} THEN try_cast({number} AS {as_type}) END"
+    number = (
+        f"CASE WHEN {_spelled(text, _PLAIN_AMOUNT)} THEN {text}"
+        f" WHEN {_spelled(text, _SCIENTIFIC_AMOUNT)}"
+        f" THEN regexp_replace({text}, r'^{_VANISHING}$', '0') END"
+    )
+    return f"try_cast({number} AS {as_type})"
 
 
 def read_padded_code(text: str) -> str:

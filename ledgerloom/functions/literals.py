@@ -1,7 +1,8 @@
-"""Python values as SQL literals."""
+"""Python values as SQL literals, and tests against lists of days."""
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 
 def date_literal(day: date) -> str:
@@ -20,8 +21,21 @@ def text_literal(text: str) -> str:
 def among_days(day: str, days: Iterable[date]) -> str:
     """Test that the expression `day` is one of `days`, which may be none."""
     days = sorted(set(days))
-    if not days:
-        return "false"
-    if len(days) == (days[-1] - days[0]).days + 1:
-        return f"{day} BETWEEN {date_literal(days[0])} AND {date_literal(days[-1])}"
-    return f"{day} IN ({', '.join(map(date_literal, days))})"
+    if len(_runs(days)) > 1:
+        return f"{day} IN ({', '.join(map(date_literal, days))})"
+    return holds_any_day(day, day, days)
+
+
+def holds_any_day(first: str, last: str, days: Iterable[date]) -> str:
+    """Test that one of `days` lies between the expressions `first` and `last`."""
+    tests = [
+        f"{first} <= {date_literal(run[-1])} AND {last} >= {date_literal(run[0])}"
+        for run in _runs(sorted(set(days)))
+    ]
+    return f"({' OR '.join(tests) or 'false'})"
+
+
+def _runs(days: list[date]) -> list[list[date]]:
+    """Sorted, distinct days cut wherever one is missing."""
+    numbered = groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0])
+    return [[day for _, day in run] for _, run in numbered]

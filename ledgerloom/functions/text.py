@@ -24,19 +24,17 @@ def decode(content: str, is_utf8: str, legacy_encoding: str = LEGACY_ENCODING) -
     )
 
 
-def split_fields(line: str) -> str:
-    """The line's fields, with their quotes still on. A quoted field may hold `;` and `""`."""
-    return (
-        f"""IF(contains({line}, '"'),"""
-        f" regexp_extract_all(concat({line}, ';'), '({_QUOTED}|[^;]*);', 1),"
-        f" split({line}, ';', -1))"
-    )
-
+def split_fields(line: str, empty_is_null: bool = False) -> str:
+    """The line's fields as an array, without their quotes. A quoted field may hold `;` and `""`.
 
-def unquote(field: str) -> str:
-    """A quoted field's own text; any other field as it is."""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return (
-        rf"""IF(startswith({field}, '"') AND {field} RLIKE r'^{_QUOTED}\z',"""
-        f""" replace({inner}, '""', '"'), {field})"""
+    With `empty_is_null`, an empty field is null, whereas a quoted empty text stays a text.
+    """
+    inner = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
+    bare = "nullif(cell, '')" if empty_is_null else "cell"
+    with_quotes = (
+        f"transform(regexp_extract_all(concat({line}, ';'), '({_QUOTED}|[^;]*);', 1),"
+        rf" cell -> IF(cell RLIKE r'^{_QUOTED}\z', {inner}, {bare}))"
     )
+    if empty_is_null:
+        return with_quotes
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ';', -1))"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.accounts import USUAL, Conventions
 from ledgerloom.functions.literals import date_literal
 from ledgerloom.marts import balances, dimensions
-from ledgerloom.marts.form_101 import balance_days, form_101
+from ledgerloom.marts.form_101 import form_101
 from ledgerloom.marts.turnover import SIDES, account_turnover, leg_amounts, with_leg_values
 from ledgerloom.operators.frames import distinct_days, union_all
 from ledgerloom.operators.versions import END
@@ -122,8 +122,8 @@ class Books:
 
     def form_101(self, periods: Sequence[Period]) -> DataFrame:
         """The trial balances of some periods inside this one."""
-        needed = balances.balances_on(self.balance_spans_from_eve, balance_days(periods))
-        return form_101(self.turnover, needed, self.accounts, self.chart, periods)
+        spans = self.balance_spans_from_eve
+        return form_101(self.turnover, spans, self.accounts, self.chart, periods)
 
     def _with_ends(self, versions: DataFrame, end: str) -> DataFrame:
         if not self.conventions.open_ended:

@@ -10,8 +10,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.literals import among_days, date_literal
+from ledgerloom.functions.literals import date_literal, holds_any_day
 from ledgerloom.functions.money import money, money_sum, total_sum
+from ledgerloom.marts.balances import as_spans
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.operators.versions import END, START
@@ -23,6 +24,7 @@ ForeignClosing = Literal["last_day", "first_day"]
 _CLOSING_DAY = {"last_day": "to_date", "first_day": "from_date"}
 
 REPORT_KEY = list(FORM_101.key)
+_ACCOUNT_SPAN = ("account_rk", "valid_from", "valid_to")
 
 # The levels of the chart of accounts, and the column that each adds to the one above it.
 _LEVELS = {
@@ -45,14 +47,15 @@ def balance_days(
 
 def form_101(
     turnover: DataFrame,
-    balances: DataFrame,
+    balance_spans: DataFrame,
     accounts: DataFrame,
     chart: DataFrame,
     periods: Sequence[Period],
     foreign_closing: ForeignClosing = "last_day",
 ) -> DataFrame:
     """One row per period and reported ledger code. `accounts` are described account versions."""
-    needed = balances.where(among_days("on_date", balance_days(periods, foreign_closing)))
+    days = balance_days(periods, foreign_closing)
+    needed = balance_spans.where(holds_any_day("valid_from", "valid_to", days))
     sums = code_sums(mart_amounts(turnover, needed), accounts, periods, foreign_closing)
     return (
         reported_codes(accounts, periods)
@@ -103,20 +106,17 @@ def reporting_versions(accounts: DataFrame, periods: Sequence[Period]) -> DataFr
     ).where("ends_from <= ends_to")
 
 
-def mart_amounts(turnover: DataFrame, balances: DataFrame | None = None) -> DataFrame:
-    """The rouble amounts of the daily marts in one frame: `debit`, `credit` and `balance`."""
-    amounts = turnover.selectExpr(
-        "on_date",
-        "account_rk",
+def mart_amounts(turnover: DataFrame, balance_spans: DataFrame | None = None) -> DataFrame:
+    """The rouble amounts of the daily marts as spans in one frame: `debit`, `credit`, `balance`."""
+    amounts = as_spans(turnover).selectExpr(
+        *_ACCOUNT_SPAN,
         "debet_amount_rub AS debit",
         "credit_amount_rub AS credit",
         f"{money('NULL')} AS balance",
     )
-    if balances is None:
+    if balance_spans is None:
         return amounts
-    return union_all(
-        [amounts, balances.selectExpr("on_date", "account_rk", "balance_out_rub AS balance")]
-    )
+    return union_all([amounts, balance_spans.selectExpr(*_ACCOUNT_SPAN, "balance_out_rub balance")])
 
 
 def code_sums(
@@ -129,14 +129,14 @@ def code_sums(
 
     Accounts are first summed into codes and days. Only those few rows are repeated per period.
     """
-    per_day = summarise(
+    per_span = summarise(
         amounts.join(reporting_versions(accounts, periods), "account_rk"),
-        ["ledger_account", "is_rouble", "ends_from", "ends_to", "on_date"],
+        ["ledger_account", "is_rouble", "ends_from", "ends_to", "valid_from", "valid_to"],
         *(f"sum({amount}) AS {amount}" for amount in ("debit", "credit", "balance")),
     )
-    per_period = per_day.selectExpr("*", _each_period(periods)).where(
+    per_period = per_span.selectExpr("*", _each_period(periods)).where(
         "to_date BETWEEN ends_from AND ends_to"
-        " AND on_date BETWEEN date_sub(from_date, 1) AND to_date"
+        " AND valid_from <= to_date AND valid_to >= date_sub(from_date, 1)"
     )
     sums = []
     for part, in_class, closing_day in (
@@ -144,10 +144,10 @@ def code_sums(
         ("val", "NOT is_rouble", _CLOSING_DAY[foreign_closing]),
     ):
         for measure, amount, on_days in (
-            ("balance_in", "balance", "on_date < from_date"),
-            ("turn_deb", "debit", "on_date >= from_date"),
-            ("turn_cre", "credit", "on_date >= from_date"),
-            ("balance_out", "balance", f"on_date = {closing_day}"),
+            ("balance_in", "balance", "valid_from < from_date"),
+            ("turn_deb", "debit", "valid_from >= from_date"),
+            ("turn_cre", "credit", "valid_from >= from_date"),
+            ("balance_out", "balance", f"{closing_day} BETWEEN valid_from AND valid_to"),
         ):
             sums.append(f"sum({amount}) FILTER (WHERE {in_class} AND {on_days}) AS {measure}_{part}")
     return summarise(per_period, REPORT_KEY, *sums)

@@ -4,9 +4,11 @@ Every pass is written to shared storage, which keeps plans short and lets a job
 executors. The passes go on until the answer is complete; there is no limit on path length.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators import graph_kernels
@@ -44,56 +46,70 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .hint("rebalance", "src")
             .sortWithinPartitions("src")
         )
-    components = passes.pop()
+    components = Staged(passes.pop()).rows
     for earlier in reversed(passes):
         later = components.selectExpr("node AS component", "component AS final")
         components = Staged(
-            earlier.join(Staged(later).rows, "component", "left").selectExpr(
+            earlier.join(later, "component", "left").selectExpr(
                 "node", "coalesce(final, component) AS component"
             )
         ).rows
     return components
 
 
-def cyclic_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """The strong components of two or more nodes, as `graph`, `node` and `component`.
+def solve_each_graph(
+    edges: DataFrame,
+    in_task: Callable[[pa.Table], pa.Table],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
+    small_graph_edges: int,
+) -> DataFrame:
+    """Solve the separate graphs that the column `graph` tells apart, each in a way that suits it.
 
-    Rows with different `graph` texts are separate graphs. Those with at most `edges_per_task`
-    edges are solved inside tasks, many at a time. Larger ones are solved by joins.
+    Graphs counted to have at most `small_graph_edges` edges are bundled, and `in_task` gets one
+    bundle at a time. The edges of all larger ones go to `by_joins`, which runs on the cluster.
     """
-    edges = edges.where("src != dst")
-    sizes = Staged(
-        summarise(edges, ["graph"], "count(*) AS edges").where("edges > 1"),
-        graphs="count(*)",
-        large=f"count_if(edges > {edges_per_task})",
-        small_edges=f"coalesce(sum(IF(edges > {edges_per_task}, 0, edges)), 0)",
-    )
-    large = broadcast_if_small(sizes.rows.where(f"edges > {edges_per_task}"), sizes.figures["large"])
-    small = sizes.rows.where(f"edges <= {edges_per_task}")
-    bundles = max(
-        edges.sparkSession.sparkContext.defaultParallelism,
-        2 * sizes.figures["small_edges"] // edges_per_task,
+    sizes, seen = observe(
+        summarise(edges, ["graph"], "count(*) AS edges"),
+        small_edges=f"coalesce(sum(IF(edges > {small_graph_edges}, 0, edges)), 0)",
     )
-    components = (
-        edges.join(large, "graph", "left_anti")
-        .join(broadcast_if_small(small, sizes.figures["graphs"]), "graph", "left_semi")
+    large = Staged(sizes.where(f"edges > {small_graph_edges}"), graphs="count(*)")
+    large_graphs = broadcast_if_small(large.rows, large.figures["graphs"])
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    bundles = max(cores, seen.get["small_edges"] // EDGES_PER_TASK)
+    solved = (
+        edges.join(large_graphs, "graph", "left_anti")
         .selectExpr("*", f"pmod(xxhash64(graph), {bundles}) AS bundle")
         .groupBy("bundle")
-        .applyInArrow(graph_kernels.cycles, "graph string, node bigint, component bigint")
+        .applyInArrow(in_task, schema)
+    )
+    if not large.figures["graphs"]:
+        return solved
+    return solved.unionByName(by_joins(edges.join(large_graphs, "graph", "left_semi")))
+
+
+def cyclic_components(edges: DataFrame, small_graph_edges: int = 200_000) -> DataFrame:
+    """The strong components of two or more nodes, as `graph`, `node` and `component`.
+
+    Rows with different `graph` texts are separate graphs.
+    """
+    return solve_each_graph(
+        Staged(edges.where("src != dst").distinct()).rows,
+        graph_kernels.cycles,
+        _cycles_by_joins,
+        "graph string, node bigint, component bigint",
+        small_graph_edges,
     )
-    if not sizes.figures["large"]:
-        return components
-    return union_all([components, *_cycles_by_joins(edges.join(large, "graph", "left_semi"))])
 
 
-def _cycles_by_joins(edges: DataFrame) -> list[DataFrame]:
+def _cycles_by_joins(edges: DataFrame) -> DataFrame:
     """Peel off strong components by labelling nodes from upstream and from downstream.
 
     A node that has the same label both ways is in that label's component. Nodes whose pairs of
     labels differ can't share a component, so the edges between them go before the next pass.
     """
     found = []
-    remaining = Staged(edges.distinct(), edges="count(*)")
+    remaining = Staged(edges, edges="count(*)")
     while remaining.figures["edges"]:
         reverse = remaining.rows.selectExpr("graph", "dst AS src", "src AS dst")
         labels = Staged(
@@ -113,7 +129,7 @@ def _cycles_by_joins(edges: DataFrame) -> list[DataFrame]:
         ).join(unsettled.withColumnRenamed("node", "dst"), ["graph", "dst", "up", "down"])
         solved, remaining = remaining, Staged(inside.drop("up", "down"), edges="count(*)")
         solved.discard()
-    return found
+    return union_all(found)
 
 
 def _first_upstream(edges: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def distinct_days(rows: DataFrame, day: str) -> list[date]:
     """The values of a date expression, in order. The calendar, not the data, bounds the list."""
-    return summarise(rows, [], f"sort_array(collect_set({day}))").first()[0]
+    return sorted(found for (found,) in rows.selectExpr(day).distinct().collect() if found)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:

@@ -88,5 +88,20 @@ def _leaders(src: list[int], dst: list[int]) -> dict[int, int]:
     return leader
 
 
+def unscaled_ranks(edges: pa.Table, damping: float) -> pa.Table:
+    """The limit of "score = 1 - damping + damping * received" on some whole, separate graphs."""
+    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    src, dst = np.split(numbers, 2)
+    links = np.where(src == dst, 0, edges["links"].to_numpy())
+    share = links / np.maximum(np.bincount(src, links), 1)[src]
+    gain = np.full(len(nodes), 1 - damping)
+    score = gain
+    while gain.max() > 1e-12:
+        gain = damping * np.bincount(dst, gain[src] * share, len(nodes))
+        score = score + gain
+    return pa.table({"node": nodes, "score": score})
+
+
 # The functions travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import summarise
-from ledgerloom.sources.scratch import checkpoint
+from ledgerloom.sources.scratch import Staged, checkpoint
 
 COPIES_PER_ROW = 10_000
 
@@ -31,7 +31,11 @@ class RunningTotal(NamedTuple):
 
 def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add `position`, numbering the rows from 1. The result's partitions are in that order."""
-    sliced = _sorted_slices(rows, order_by)
+    sliced = checkpoint(
+        _slices(rows, order_by)
+        .sortWithinPartitions(*order_by)
+        .selectExpr("*", "monotonically_increasing_id() AS _row")
+    )
     sizes = summarise(sliced, ["_slice"], "count(*) AS size", "min(_row) AS first_row")
     shifts = sizes.selectExpr(
         "_slice", "sum(size) OVER (ORDER BY _slice) - size - first_row + 1 AS _shift"
@@ -44,18 +48,23 @@ def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 def with_running_totals(
     rows: DataFrame, order_by: Sequence[str], *totals: RunningTotal
 ) -> DataFrame:
-    """Add the running totals. Rows that tie in `order_by` get one order for all of them."""
-    result = sliced = _sorted_slices(rows, order_by)
+    """Add the running totals. All their windows share one sort, so ties fall alike in each."""
+    sliced = Staged(_slices(rows, order_by), slices="coalesce(max(_slice), 0) + 1")
+    result = sliced.rows.repartitionById(sliced.figures["slices"], "_slice")
+    shared = min((total.per for total in totals), key=len)
+    sort = [*shared, "_slice", *order_by[len(shared) :]]
     for total in totals:
-        group = ["_slice", *total.per]
-        so_far = f"PARTITION BY {', '.join(group)} ORDER BY _row ROWS UNBOUNDED PRECEDING"
-        within = f"CAST(sum({total.value}) OVER ({so_far}) AS {total.type})"
-        result = (
-            result.selectExpr("*", f"{within} AS _within")
-            .join(F.broadcast(_carried_in(sliced, total)), group, "left")
-            .selectExpr(*result.columns, f"_within + coalesce(_carried, 0) AS {total.name}")
+        group, order = sort[: len(total.per) + 1], sort[len(total.per) + 1 :]
+        so_far = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+        within = f"sum({total.value}) OVER ({so_far} ROWS UNBOUNDED PRECEDING)"
+        result = result.selectExpr("*", f"CAST({within} AS {total.type}) AS {total.name}")
+    for total in totals:
+        carried = F.broadcast(_carried_in(sliced.rows, total))
+        result = result.join(carried, ["_slice", *total.per], "left").selectExpr(
+            f"* EXCEPT (_carried, {total.name})",
+            f"{total.name} + coalesce(_carried, 0) AS {total.name}",
         )
-    return result.drop("_slice", "_row")
+    return result.select(*rows.columns, *(total.name for total in totals))
 
 
 def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
@@ -70,19 +79,16 @@ def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     )
 
 
-def _sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Rows with their slice number `_slice` and an id `_row` that grows along the order.
+def _slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Rows with a `_slice` number that grows along the order.
 
     The source partition is the last range key, so that even copies of one row can be cut apart.
-    The cuts come from a sample; the checkpoint makes every later reader see the same ones.
+    The cuts come from a sample: the result must be written down before it is read twice.
     """
-    return checkpoint(
+    return (
         rows.selectExpr("*", "spark_partition_id() AS _source")
         .repartitionByRange(*order_by, "_source")
-        .sortWithinPartitions(*order_by)
-        .selectExpr(
-            *rows.columns, "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
-        )
+        .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
     )
 
 

@@ -7,11 +7,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.literals import date_literal
+from ledgerloom.operators.components import EDGES_PER_TASK, connected_components, solve_each_graph
 from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.operators.graph_kernels import unscaled_ranks
 from ledgerloom.sources.scratch import Staged
 
-EDGES_PER_SHARD = 1_000_000
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 5
+_RESCALED_PASSES = 4
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -53,46 +55,71 @@ def page_rank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-3,
-    edges_per_shard: int = EDGES_PER_SHARD,
+    small_graph_edges: int = 10_000,
+    edges_per_shard: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """Each `node` with its PageRank `score`, within the relative error `tolerance`.
 
-    Repeated `src`, `dst` rows count as that many links. A self-link only names its node. Nodes
-    without links share their score with all: that adds the same amount everywhere, so it is left
-    out of the iteration and restored by scaling the result to a sum of 1.
+    Repeated `src`, `dst` rows count as that many links. A self-link only names its node.
+
+    Nodes without links share their score with all. That adds the same amount everywhere, so it is
+    left out and restored by scaling the result to a sum of 1. Components are then independent.
+    Small closed ones, which settle slowest, are solved in tasks and don't hold up the large ones.
     """
+    counted = Staged(summarise(links, ["src", "dst"], "count(*) AS links")).rows
+    graphs = connected_components(counted).selectExpr("node AS src", "component AS graph")
+    unscaled = Staged(
+        solve_each_graph(
+            counted.join(graphs, "src"),
+            lambda edges: unscaled_ranks(edges, damping),
+            lambda edges: _ranks_by_joins(edges, damping, tolerance, edges_per_shard),
+            "node bigint, score double",
+            small_graph_edges,
+        ),
+        total="coalesce(sum(score), 1)",
+    )
+    return unscaled.rows.selectExpr("node", f"score / {unscaled.figures['total']!r}D AS score")
+
+
+def _ranks_by_joins(
+    counted: DataFrame, damping: float, tolerance: float, edges_per_shard: int
+) -> DataFrame:
+    """Unscaled scores by repeated steps, until the last step proves them close enough."""
     edges = Staged(
-        _weighted_edges(links, edges_per_shard), nodes="count_if(src = dst)", shards="max(shards)"
+        _weighted_edges(counted, edges_per_shard), nodes="count_if(src = dst)", shards="max(shards)"
     )
-    if not edges.figures["nodes"]:
-        return edges.rows.selectExpr("src AS node", "share AS score")
+    nodes, base = edges.figures["nodes"], 1 - damping
+    # No later step changes a score by a greater part than the last one did, and after this many
+    # steps' worth of that, damping has worn down even the score of the whole graph.
+    steps_to_fade = math.log(nodes / base) / -math.log(damping) + 1 / base
     scores = edges.rows.where("src = dst").selectExpr("src", "shards", "1D AS score")
-    previous = None
-    while True:
+    state = None
+    for passes in count(1):
         for _ in range(_STEPS_PER_PASS):
             scores = _spread(scores, edges.rows, damping, edges.figures["shards"] > 1)
-        state = Staged(
-            scores,
-            total="sum(score)",
-            change="max(score - before) - min(score - before)",
-            relative_change="max(abs(score - before) / before)",
+        previous, state = state, Staged(
+            scores, growth="sum(score - before)", change="max(abs(score - before) / before)"
         )
         if previous:
             previous.discard()
-        previous, scores = state, state.rows
-        if _error_bound(state.figures, edges.figures["nodes"], damping) <= 0.9 * tolerance:
-            break
-    edges.discard()
-    return scores.selectExpr("src AS node", f"score / {state.figures['total']!r}D AS score")
-
-
-def _weighted_edges(links: DataFrame, edges_per_shard: int) -> DataFrame:
+        scores = state.rows
+        if state.figures["change"] * steps_to_fade <= tolerance / 3:
+            edges.discard()
+            return scores.selectExpr("src AS node", "score")
+        if passes <= _RESCALED_PASSES:
+            # The scores' total settles far more slowly than their shares, so it is set to the
+            # value at which it would neither grow nor shrink.
+            scale = 1 / (1 - state.figures["growth"] / (base * nodes))
+            rescaled = f"{base!r}D + (score - {base!r}D) * {scale!r}D AS score"
+            scores = scores.selectExpr("src", "shards", rescaled)
+
+
+def _weighted_edges(counted: DataFrame, edges_per_shard: int) -> DataFrame:
     """Distinct edges with the `share` of their source's score that they carry.
 
     A hub's edges are dealt into shards that different tasks join, and `shards` tells how many the
     target has. Each node also gets an empty edge to itself, which keeps it in every step.
     """
-    counted = Staged(summarise(links, ["src", "dst"], "count(*) AS links")).rows
     ends = counted.selectExpr("stack(2, src, IF(src = dst, 0L, links), dst, 0L) AS (node, links)")
     nodes = Staged(
         summarise(
@@ -128,15 +155,3 @@ def _spread(scores: DataFrame, edges: DataFrame, damping: float, has_hubs: bool)
         f"{1 - damping!r}D + {damping!r}D * sum(score * share) AS score",
         "max(IF(src = dst, score, NULL)) AS before",
     )
-
-
-def _error_bound(figures: dict, nodes: int, damping: float) -> float:
-    """How far any scaled score can be from its limit, relatively, given the last step's changes.
-
-    All later changes are the last one passed on. Measured against the base score that every node
-    gets, their sum is at most its spread. Measured against the scores themselves, each is at most
-    the last relative change, until damping has worn down even the whole graph's score.
-    """
-    base = 1 - damping
-    steps_to_fade = math.log(nodes / base) / -math.log(damping) + 1 / base
-    return min(figures["change"] / base, 2 * figures["relative_change"] * steps_to_fade)

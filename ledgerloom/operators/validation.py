@@ -46,7 +46,8 @@ def check_rows(raw: DataFrame, table: Table, verbatim_text: bool = False) -> Dat
             *ORIGIN,
             *names,
             f"CASE WHEN broken_line IS NOT NULL THEN array({whole_line})"
-            f" WHEN {first_rule} IS NOT NULL THEN array({per_field}) END AS violations",
+            f" WHEN {first_rule} IS NOT NULL"
+            f" THEN filter(array({per_field}), found -> found.rule IS NOT NULL) END AS violations",
         )
     )
 
@@ -62,11 +63,8 @@ def good_rows(checked: DataFrame) -> DataFrame:
 
 def violations(checked: DataFrame, table: Table) -> DataFrame:
     """One row per offending field: its origin, `column_name`, `rule` and `raw_value`."""
-    return checked.selectExpr(
-        f"{text_literal(table.name)} AS table_name",
-        *ORIGIN,
-        "inline(filter(violations, violation -> violation.rule IS NOT NULL))",
-    )
+    table_name = f"{text_literal(table.name)} AS table_name"
+    return checked.selectExpr(table_name, *ORIGIN, "inline(coalesce(violations, array()))")
 
 
 def without_repeats(good: DataFrame, table: Table) -> DataFrame:

@@ -190,5 +190,5 @@ def _report(
 ) -> DataFrame:
     books = Books(warehouse, conventions=conventions)
     turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})
-    balances = warehouse.read(BALANCES, balance_days(periods, foreign_closing))
+    balances = as_spans(warehouse.read(BALANCES, balance_days(periods, foreign_closing)))
     return form_101(turnover, balances, books.accounts, books.chart, periods, foreign_closing)

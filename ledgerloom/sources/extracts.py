@@ -6,8 +6,7 @@ name holding part files; if they have a `line_no` column, it gives the order acr
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.fields import read_whole_number
-from ledgerloom.functions.text import LEGACY_ENCODING, split_fields, unquote
+from ledgerloom.functions.text import LEGACY_ENCODING, split_fields
 from ledgerloom.operators.frames import from_records
 from ledgerloom.operators.validation import check_rows, good_rows, violations
 from ledgerloom.sources.filesystem import Location
@@ -38,32 +37,32 @@ def read_fields(
     `broken_line` holds a line whose field count isn't its header's. With `verbatim_text`, an
     empty field is null and differs from a quoted empty text.
     """
-    columns = [*table.delivered_columns, *(["line_no"] if numbered_parts else [])]
-    names = f"transform({split_fields('header')}, name -> lower({unquote('name')}))"
+    columns = [*table.delivered_columns, "line_no"]
+    names = split_fields("lower(header)")
     wanted = ", ".join(f"'{column}'" for column in columns)
     places = f"transform(array({wanted}), wanted -> int(array_position({names}, wanted)) - 1)"
-    cell = "nullif(get(cells, places[{}]), '')" if verbatim_text else "get(cells, places[{}])"
-    picked = (
-        files.lines(f"size({split_fields('header')}) AS width", f"{places} AS places")
-        .where("NOT is_header")
-        .selectExpr("*", f"{split_fields('line')} AS cells")
-        .selectExpr(
-            "file_path",
-            "line_no",
-            "IF(size(cells) = width, NULL, line) AS broken_line",
-            *(f"{cell.format(place)} AS {column}_cell" for place, column in enumerate(columns)),
-        )
-    )
+    *cells, stated_line_no = (f"get(cells, places[{place}])" for place in range(len(columns)))
     origin = ["file_path", "line_no"]
     if numbered_parts:
-        stated = read_whole_number("line_no_cell")
-        extract = "regexp_replace(file_path, '/[^/]*$', '')"
         origin = [
-            f"IF({stated} IS NULL, file_path, {extract}) AS file_path",
-            f"coalesce({stated}, line_no) AS line_no",
+            "IF(stated IS NULL, file_path, extract_path) AS file_path",
+            "coalesce(stated, line_no) AS line_no",
         ]
-    texts = [f"{unquote(f'{column}_cell')} AS {column}" for column in table.delivered_columns]
-    return picked.selectExpr(*origin, "broken_line", *texts)
+    lines = files.lines(
+        f"size({names}) AS width",
+        f"{places} AS places",
+        "regexp_replace(file_path, '/[^/]*$', '') AS extract_path",
+    )
+    return (
+        lines.where("NOT is_header")
+        .selectExpr("*", f"{split_fields('line', verbatim_text)} AS cells")
+        .selectExpr("*", f"try_cast({stated_line_no} AS bigint) AS stated")
+        .selectExpr(
+            *origin,
+            "IF(size(cells) = width, NULL, line) AS broken_line",
+            *(f"{cell} AS {column}" for cell, column in zip(cells, columns, strict=False)),
+        )
+    )
 
 
 def write_extract(rows: DataFrame, location: Location, rows_per_file: int = 0) -> None:

@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
+
+@contextmanager
+def lean_listing(spark: SparkSession) -> Iterator[None]:
+    """While a scan is being opened, list its folders with a task per core instead of per folder.
+
+    A session that sets the number itself keeps it.
+    """
+    with _listing_lock:
+        is_default = spark.conf.get(_LISTING_TASKS, None) is None
+        if is_default:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            if is_default:
+                spark.conf.unset(_LISTING_TASKS)
+
 
 class Location:
     """A file or folder on shared storage. `location / name` is a path below it."""

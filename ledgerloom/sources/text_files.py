@@ -6,11 +6,11 @@ a row stood. These readers supply both, for files in a folder and for files pack
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerloom.functions.text import BYTE_ORDER_MARK, LEGACY_ENCODING, decode
 from ledgerloom.operators.frames import broadcast_if_small, from_records, summarise
-from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.filesystem import Location, lean_listing
 from ledgerloom.sources.scratch import Staged
 
 _RAW_LINE = (
@@ -144,7 +144,7 @@ class PackedText:
 
 def scan_lines(location: Location, name_pattern: str = "*") -> DataFrame:
     """The raw lines, for `FolderText`, of a file or of the matching files below a folder."""
-    return _text_source(location, name_pattern).selectExpr(*_RAW_LINE)
+    return _open(location, "text", name_pattern).selectExpr(*_RAW_LINE)
 
 
 def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
@@ -156,14 +156,11 @@ def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
 
 def list_files(root: Location, name_pattern: str = "*") -> DataFrame:
     """`file_path` and `size_bytes` of the matching files below a folder, without reading them."""
-    spark: SparkSession = root.spark
-    sizes = (
-        spark.read.format("binaryFile")
-        .load(str(root), pathGlobFilter=name_pattern, recursiveFileLookup=True)
-        .selectExpr(f"{_relative('path', root)} AS file_path", "length")
+    sizes = _open(root, "binaryFile", name_pattern).selectExpr(
+        f"{_relative('path', root)} AS file_path", "length"
     )
     # Scans pass over empty files, but Spark's own listing of the folder has them.
-    listed = from_records(spark, [{"uri": uri} for uri in sizes.inputFiles()], "uri string")
+    listed = from_records(root.spark, [{"uri": uri} for uri in sizes.inputFiles()], "uri string")
     return (
         listed.selectExpr(f"{_relative(_decoded('uri'), root)} AS file_path")
         .join(sizes, "file_path", "left")
@@ -171,10 +168,10 @@ def list_files(root: Location, name_pattern: str = "*") -> DataFrame:
     )
 
 
-def _text_source(location: Location, name_pattern: str) -> DataFrame:
-    return location.spark.read.text(
-        str(location), lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
+def _open(location: Location, file_format: str, name_pattern: str) -> DataFrame:
+    reader = location.spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    with lean_listing(location.spark):
+        return reader.load(str(location), file_format, pathGlobFilter=name_pattern)
 
 
 def _decoded(uri: str) -> str:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.errors import ConcurrentWriteError, UnknownTableError
 from ledgerloom.functions.literals import among_days
 from ledgerloom.operators.frames import distinct_days, union_all
-from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.filesystem import Location, lean_listing
 from ledgerloom.tables import STANDARD_TABLES, Field, Table
 
 
@@ -111,7 +111,8 @@ class Warehouse:
         attached = [part.path for part in parts if part.attached]
         scans = [self.spark.read.schema(table.ddl).parquet(path) for path in attached]
         if own:
-            scans.append(self.spark.read.schema(table.ddl).option("basePath", folder).parquet(*own))
+            with lean_listing(self.spark):
+                scans.append(self.spark.read.load(own, "parquet", table.ddl, basePath=folder))
         if not scans:
             nulls = [f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
