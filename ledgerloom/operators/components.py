@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.operators import graph_kernels
 from ledgerloom.operators.frames import broadcast_if_small, summarise, union_all
-from ledgerloom.sources.scratch import Staged
+from ledgerloom.sources.scratch import Staged, observe
 
 EDGES_PER_TASK = 1_000_000
 

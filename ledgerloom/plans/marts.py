@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.controls.deliveries import refresh_diff
 from ledgerloom.functions.accounts import USUAL, Conventions
 from ledgerloom.functions.literals import among_days
-from ledgerloom.marts.balances import balance_spans
+from ledgerloom.marts.balances import as_spans, balance_spans
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.form_101 import ForeignClosing, balance_days, form_101
 from ledgerloom.marts.turnover import leg_amounts
