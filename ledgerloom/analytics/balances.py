@@ -37,7 +37,7 @@ def average_daily_balances(balance_spans: DataFrame) -> DataFrame:
 
 
 def daily_trial_balance(turnover: DataFrame, balance_spans: DataFrame) -> DataFrame:
-    """Each ledger code's turnover and closing balance per day, under that day's account versions."""
+    """Each ledger code's turnover and closing balance per day, by that day's account versions."""
     code_day = ["on_date", "ledger_account"]
     amounts = union_all(
         [

@@ -37,10 +37,10 @@ def amount_quantiles(
     A percentile's rank is off by at most one part in `accuracy`.
     """
     legs = posting_legs(postings).where("amount IS NOT NULL")
-    valued = with_rate(join_on_day(legs, spans, "account_rk", "oper_date"), rates_by_day, "oper_date")
+    valid = join_on_day(legs, spans, "account_rk", "oper_date")
     size = "double(abs(amount) * rate)"
     return summarise(
-        valued,
+        with_rate(valid, rates_by_day, "oper_date"),
         ["ledger_account", "side"],
         "count(*) AS legs",
         f"percentile_approx({size}, array(0.5, 0.9, 0.99), {accuracy}) AS sizes",

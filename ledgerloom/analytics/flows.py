@@ -23,7 +23,7 @@ def account_clusters(postings: DataFrame) -> DataFrame:
 
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts that money from unknown accounts could have reached: how soon, in how few hops."""
+    """Where money from unknown accounts could have gone: how soon, and in how few hops."""
     transfers = postings.where("debet_amount > 0").selectExpr(*_EDGE, "oper_date AS day")
     known = accounts.selectExpr("account_rk AS node")
     sources = transfers.selectExpr("src AS node").subtract(known)

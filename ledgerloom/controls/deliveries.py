@@ -6,6 +6,7 @@ from ledgerloom.functions.fields import is_missing, read_field
 from ledgerloom.functions.money import total_sum
 from ledgerloom.functions.text import LEGACY_ENCODING, UTF_8
 from ledgerloom.operators.frames import from_records, summarise, union_all
+from ledgerloom.operators.merge import conflicting_keys
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.text_files import FolderText, list_files, scan_lines
 from ledgerloom.tables import POSTINGS, Table
@@ -69,6 +70,25 @@ def profile_columns(raw: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def key_conflicts(good: DataFrame, table: Table) -> DataFrame:
+    """The keys that an extract sends with different values, and the lines between which it does.
+
+    A strict load refuses these; any other takes `last_line_no`.
+    """
+    return conflicting_keys(
+        good,
+        table.key,
+        table.delivered_columns,
+        "count(*) AS lines",
+        "min(line_no) AS first_line_no",
+        "max(line_no) AS last_line_no",
+    ).selectExpr(
+        f"'{table.name}' AS table_name",
+        f"concat_ws(';', {', '.join(table.key)}) AS row_key",
+        f"* EXCEPT ({', '.join(table.key)})",
+    )
+
+
 def change_feed(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
     """What a merge would do with each key of the batch, and which columns an update changes."""
     compared = [column for column in table.delivered_columns if column not in table.key]

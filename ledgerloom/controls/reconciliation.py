@@ -1,11 +1,16 @@
 """Comparing balances and trial balances with what they should be, or with what they were."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.accounts import ASSET, LIABILITY
+from ledgerloom.functions.literals import date_literal
 from ledgerloom.functions.money import money
 from ledgerloom.marts.form_101 import REPORT_KEY
-from ledgerloom.operators.versions import join_on_day
+from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.versions import END, START, join_on_day
+from ledgerloom.periods import ONE_DAY
 from ledgerloom.tables import BALANCE_AMOUNTS, BALANCES, REPORT_MEASURES
 
 # What a report row's turnover adds to its balance; null if its side is unknown.
@@ -30,6 +35,27 @@ def reconcile_snapshots(snapshots: DataFrame, balance_spans: DataFrame) -> DataF
     )
 
 
+def lost_opening_balances(
+    snapshots: DataFrame, accounts: DataFrame, opening_day: date
+) -> DataFrame:
+    """The opening snapshots that no later balance builds on, and why.
+
+    Their account is unknown, or isn't valid on the next day and so starts from zero when it is.
+    """
+    next_day = date_literal(opening_day + ONE_DAY)
+    standing = summarise(
+        accounts, ["account_rk"], f"bool_or({next_day} BETWEEN {START} AND {END}) AS carries_on"
+    )
+    return (
+        snapshots.where(f"on_date = {date_literal(opening_day)}")
+        .join(standing, "account_rk", "left")
+        .where("carries_on IS NOT TRUE")
+        .selectExpr(
+            *snapshots.columns, "IF(carries_on IS NULL, 'unknown_account', 'not_valid') AS reason"
+        )
+    )
+
+
 def check_report(report: DataFrame) -> DataFrame:
     """Whether turnover explains each row's closing balance, and it opens where the last closed."""
     in_order = "PARTITION BY ledger_account ORDER BY from_date"

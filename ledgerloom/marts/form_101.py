@@ -149,7 +149,8 @@ def code_sums(
             ("turn_cre", "credit", "valid_from >= from_date"),
             ("balance_out", "balance", f"{closing_day} BETWEEN valid_from AND valid_to"),
         ):
-            sums.append(f"sum({amount}) FILTER (WHERE {in_class} AND {on_days}) AS {measure}_{part}")
+            counted = f"{in_class} AND {on_days}"
+            sums.append(f"sum({amount}) FILTER (WHERE {counted}) AS {measure}_{part}")
     return summarise(per_period, REPORT_KEY, *sums)
 
 

@@ -43,12 +43,16 @@ def score_postings(valued_postings: DataFrame) -> DataFrame:
         weekdays=_WEEKDAY_COUNTS,
     )
     pair = ["debet_account_rk", "credit_account_rk"]
-    pairs = Staged(summarise(staged.rows, pair, "count(*) AS pair_legs")).rows
-    scored = staged.rows.join(pairs, pair)
+    pairs = Staged(
+        summarise(staged.rows, pair, "count(*) AS pair_legs"),
+        novelty="(count_if(pair_legs = 1) + 1) / (coalesce(sum(pair_legs), 0) + 2)",
+    )
+    bank = Row(**staged.figures, **pairs.figures)
+    scored = staged.rows.join(pairs.rows, pair)
     for side in SIDES:
-        profiles = Staged(_profiles(staged.rows, pairs, side)).rows
+        profiles = Staged(_profiles(staged.rows, pairs.rows, side)).rows
         scored = scored.join(profiles, f"{side}_account_rk").selectExpr(
-            *scored.columns, *_surprises(side, Row(**staged.figures))
+            *scored.columns, *_surprises(side, bank)
         )
     parts = [f"{respect}_surprise" for respect in _RESPECTS]
     reasons = " ".join(f"WHEN {respect}_surprise THEN '{respect}'" for respect in _RESPECTS)
@@ -91,10 +95,11 @@ def _surprises(side: str, bank: Row) -> list[str]:
     day = f"ln(greatest({', '.join(blended)}) / (array({', '.join(blended)})[weekday] - 1))"
 
     # The share of one-off partners estimates how often the account deals with someone new.
-    new_partner = f"(one_off_partners - 1 + {weight / 2}D) / (legs - 1 + {weight})"
+    new_partner = f"(one_off_partners - 1 + {weight * bank.novelty!r}D) / (legs - 1 + {weight})"
+    counter_account = f"IF(pair_legs = 1 AND legs > 1, -ln({new_partner}), 0D)"
     return [
         f"{amount} AS {side}_amount_surprise",
         f"{day} AS {side}_day_surprise",
-        f"IF(pair_legs = 1, -ln({new_partner}), 0D) AS {side}_counter_account_surprise",
+        f"{counter_account} AS {side}_counter_account_surprise",
         f"IF({side}_invalid, {_INVALID_ACCOUNT}D, 0D) AS {side}_validity_surprise",
     ]

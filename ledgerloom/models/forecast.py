@@ -17,14 +17,18 @@ from ledgerloom.periods import Period
 from ledgerloom.sources.scratch import Staged
 
 # Russia's fixed public holidays, as month-day.
-PUBLIC_HOLIDAYS = (
-    *(f"01-0{day}" for day in range(1, 9)),
-    *("02-23", "03-08", "05-01", "05-09", "06-12", "11-04"),
+PUBLIC_HOLIDAYS = tuple(
+    "01-01 01-02 01-03 01-04 01-05 01-06 01-07 01-08 02-23 03-08 05-01 05-09 06-12 11-04".split()
 )
 
+_KIND = ["day_off", "day_kind"]
+
 
 def forecast_turnover(
-    turnover: DataFrame, training: Period, horizon: Period, holidays: Sequence[str] = PUBLIC_HOLIDAYS
+    turnover: DataFrame,
+    training: Period,
+    horizon: Period,
+    holidays: Sequence[str] = PUBLIC_HOLIDAYS,
 ) -> DataFrame:
     """`forecast_rub` and `actual_rub` per day of `horizon`, for the codes active in `training`."""
     code_day = ["ledger_account", "on_date"]
@@ -46,14 +50,14 @@ def forecast_turnover(
     history = series(training)
     factors = _day_factors(history)
     levels = summarise(
-        history.join(factors, ["day_off", "day_kind"], "left"),
+        history.join(factors, _KIND, "left"),
         ["ledger_account", "day_off"],
         "median(double(actual_rub) / coalesce(factor, 1)) AS level",
     )
     return (
         series(horizon)
         .join(levels, ["ledger_account", "day_off"], "left")
-        .join(factors, ["day_off", "day_kind"], "left")
+        .join(factors, _KIND, "left")
         .selectExpr(
             *code_day, "greatest(level * coalesce(factor, 1), 0D) AS forecast_rub", "actual_rub"
         )
@@ -72,8 +76,8 @@ def _with_day_kind(days: DataFrame, holidays: Sequence[str]) -> DataFrame:
 
 def _day_factors(history: DataFrame) -> DataFrame:
     """How the bank's turnover on each kind of day compares with all working days, or days off."""
-    bank = summarise(history, ["on_date", "day_off", "day_kind"], "double(sum(actual_rub)) AS total")
+    bank = summarise(history, ["on_date", *_KIND], "double(sum(actual_rub)) AS total")
     relative = bank.selectExpr(
         "*", "try_divide(total, median(total) OVER (PARTITION BY day_off)) AS ratio"
     )
-    return summarise(relative, ["day_off", "day_kind"], "median(ratio) AS factor").where("factor > 0")
+    return summarise(relative, _KIND, "median(ratio) AS factor").where("factor > 0")

@@ -94,7 +94,7 @@ def cyclic_components(edges: DataFrame, small_graph_edges: int = 200_000) -> Dat
     Rows with different `graph` texts are separate graphs.
     """
     return solve_each_graph(
-        Staged(edges.where("src != dst").distinct()).rows,
+        edges.where("src != dst"),
         graph_kernels.cycles,
         _cycles_by_joins,
         "graph string, node bigint, component bigint",
@@ -109,7 +109,7 @@ def _cycles_by_joins(edges: DataFrame) -> DataFrame:
     labels differ can't share a component, so the edges between them go before the next pass.
     """
     found = []
-    remaining = Staged(edges, edges="count(*)")
+    remaining = Staged(edges.distinct(), edges="count(*)")
     while remaining.figures["edges"]:
         reverse = remaining.rows.selectExpr("graph", "dst AS src", "src AS dst")
         labels = Staged(

@@ -17,34 +17,27 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     )
 
 
-def conflicting_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys whose rows aren't all equal, nulls counting as equal."""
-    values = f"struct({', '.join(rows.columns)})"
-    return (
-        summarise(rows, key, f"min({values}) != max({values}) AS differ")
-        .where("differ")
-        .drop("differ")
-    )
+def conflicting_keys(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], *measures: str
+) -> DataFrame:
+    """The keys whose rows differ in `columns`, nulls counting as equal, with any `measures`."""
+    values = f"struct({', '.join(columns)})"
+    differ = f"min({values}) != max({values}) AS _differ"
+    return summarise(rows, key, differ, *measures).where("_differ").drop("_differ")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` with the batch's new keys inserted and its known keys overwritten, even by null.
 
-    The batch has one row per key. Columns that it lacks keep their stored values. The added
-    column `merge_action` is 'insert', 'update', or null for a row that the batch didn't touch.
+    The batch has one row per key. Columns that it lacks keep their stored values.
     """
     sent = [column for column in batch.columns if column in stored.columns and column not in key]
-    incoming = batch.selectExpr(*key, f"struct({', '.join(sent)}) AS sent")
+    incoming = batch.selectExpr(*key, f"struct({', '.join(sent)}) AS _sent")
     merged = [
-        f"IF(sent IS NULL, {column}, sent.{column}) AS {column}" if column in sent else column
+        f"IF(_sent IS NULL, {column}, _sent.{column}) AS {column}" if column in sent else column
         for column in stored.columns
     ]
-    action = "CASE WHEN sent IS NOT NULL THEN IF(is_stored, 'update', 'insert') END AS merge_action"
-    return (
-        stored.selectExpr("*", "true AS is_stored")
-        .join(incoming, list(key), "full")
-        .selectExpr(*merged, action)
-    )
+    return stored.join(incoming, list(key), "full").selectExpr(*merged)
 
 
 def absent_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

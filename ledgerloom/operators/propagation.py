@@ -134,7 +134,11 @@ def _weighted_edges(counted: DataFrame, edges_per_shard: int) -> DataFrame:
         .join(nodes.selectExpr("node AS src", "links_out", "shards AS own_shards"), "src")
         .join(nodes.selectExpr("node AS dst", "shards"), "dst")
         .selectExpr(
-            "src", "pmod(hash(dst), own_shards) AS shard", "dst", "links / links_out AS share", "shards"
+            "src",
+            "pmod(hash(dst), own_shards) AS shard",
+            "dst",
+            "links / links_out AS share",
+            "shards",
         )
     )
     return between.unionByName(

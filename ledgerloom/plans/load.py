@@ -13,15 +13,16 @@ from datetime import UTC, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.controls.deliveries import key_conflicts
 from ledgerloom.errors import DeliveryRefusedError
 from ledgerloom.functions.literals import text_literal
 from ledgerloom.functions.text import LEGACY_ENCODING
-from ledgerloom.operators.merge import conflicting_keys, upsert
+from ledgerloom.operators.frames import row_counts
+from ledgerloom.operators.merge import upsert
 from ledgerloom.operators.validation import without_repeats
 from ledgerloom.plans.audit import audited, failure_audited
 from ledgerloom.sources.extracts import CheckedExtract, extract_name, write_extract
 from ledgerloom.sources.filesystem import Location
-from ledgerloom.sources.scratch import observe
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.tables import DETAIL_TABLES, QUARANTINE, Table
 
@@ -112,7 +113,7 @@ def load_all_or_nothing(
     ):
         findings = [found.result() for found in _side_by_side(spark, _findings, extracts)]
         faults = [
-            f"{found.table_name}: {found.rows_bad} bad rows, {found.conflicting_keys} keys in conflict"
+            f"{found.table_name}: {found.rows_bad} bad rows, {found.conflicting_keys} conflicts"
             for found in findings
             if found.rows_bad or found.conflicting_keys
         ]
@@ -166,8 +167,7 @@ def _check(folder: Location, table: Table, options: LoadOptions) -> CheckedExtra
 
 def _findings(extract: CheckedExtract) -> Findings:
     table = extract.table
-    good = extract.good_rows().select(*table.delivered_columns)
-    conflicts = conflicting_keys(good, table.key).count() if table.key else 0
+    conflicts = key_conflicts(extract.good_rows(), table).count() if table.key else 0
     return Findings(table.name, extract.rows_bad, conflicts)
 
 
@@ -181,36 +181,32 @@ def _batch(extract: CheckedExtract, options: LoadOptions) -> DataFrame:
 def _write(
     warehouse: Warehouse, extract: CheckedExtract, options: LoadOptions
 ) -> tuple[Change, LoadCounts]:
-    """Write one table's new rows and quarantine rows, without publishing them."""
-    table, change = extract.table, warehouse.change()
-    store = _merge if table.key else _refresh
-    inserted, updated, deleted = store(change, extract, _batch(extract, options))
-    quarantine(change, extract)
-    read, bad = extract.rows_read, extract.rows_bad
-    repeated = read - bad - inserted - updated
-    return change, LoadCounts(table.name, read, bad, repeated, inserted, updated, deleted)
-
+    """Write one table's new rows and quarantine rows, without publishing them.
 
-def _merge(change: Change, extract: CheckedExtract, batch: DataFrame) -> tuple[int, int, int]:
-    """Upsert the batch; of a partitioned table, only the batch's days are read and rewritten."""
-    table = extract.table
-    stored = change.warehouse.read(table, extract.days if table.day_column else None)
-    merged, actions = observe(
-        upsert(stored, batch, table.key),
-        inserted="count_if(merge_action = 'insert')",
-        updated="count_if(merge_action = 'update')",
-    )
-    if table.day_column:
-        change.replace_days(table, extract.days, merged)
+    A merge into a partitioned table reads and rewrites only the days that the extract has.
+    """
+    table, change, batch = extract.table, warehouse.change(), _batch(extract, options)
+    if table.key and table.day_column:
+        stored = warehouse.read(table, extract.days)
+        written = change.replace_days(table, extract.days, upsert(stored, batch, table.key))
     else:
-        change.replace(table, merged)
-    return actions.get["inserted"], actions.get["updated"], 0
-
+        stored = warehouse.read(table)
+        written = change.replace(table, upsert(stored, batch, table.key) if table.key else batch)
+    quarantine(change, extract)
 
-def _refresh(change: Change, extract: CheckedExtract, batch: DataFrame) -> tuple[int, int, int]:
-    warehouse, table = change.warehouse, extract.table
-    written = change.replace(table, batch)
-    return warehouse.scan(table, written).count(), 0, warehouse.read(table).count()
+    new = warehouse.scan(table, written)
+    before, after, kept = row_counts(stored, new, batch if table.key else new)
+    deleted = 0 if table.key else before
+    inserted = after - (before - deleted)
+    return change, LoadCounts(
+        table.name,
+        rows_read=extract.rows_read,
+        rows_bad=extract.rows_bad,
+        rows_repeated=extract.rows_read - extract.rows_bad - kept,
+        rows_inserted=inserted,
+        rows_updated=kept - inserted,
+        rows_deleted=deleted,
+    )
 
 
 @contextmanager

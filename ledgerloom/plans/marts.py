@@ -89,25 +89,24 @@ def fill_form_101(
     warehouse: Warehouse,
     *run_dates: date,
     foreign_closing: ForeignClosing = "last_day",
+    if_absent: Sequence[str] | None = None,
     conventions: Conventions = USUAL,
 ) -> None:
-    """Replace the trial balance of the month before each run date, from the stored marts."""
-    with audited(warehouse, "report") as change:
-        periods = [Period.month_before(run_date) for run_date in run_dates]
-        report = _report(warehouse, periods, foreign_closing, conventions)
-        change.replace_days(FORM_101, [period.last for period in periods], report)
+    """Replace the trial balance of the month before each run date, from the stored marts.
 
-
-def add_absent_report_rows(
-    warehouse: Warehouse,
-    run_date: date,
-    guard: Sequence[str] = FORM_101.key,
-    conventions: Conventions = USUAL,
-) -> None:
-    """Append only those trial-balance rows whose `guard` columns match no stored row."""
+    With `if_absent`, nothing is replaced: a row is added only if no stored row equals it in
+    those columns.
+    """
     with audited(warehouse, "report") as change:
-        report = _report(warehouse, [Period.month_before(run_date)], "last_day", conventions)
-        change.append(FORM_101, absent_from(warehouse.read(FORM_101), report, guard))
+        periods = [Period.month_before(run_date) for run_date in run_dates]
+        books = Books(warehouse, conventions=conventions)
+        turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})
+        balances = as_spans(warehouse.read(BALANCES, balance_days(periods, foreign_closing)))
+        report = form_101(turnover, balances, books.accounts, books.chart, periods, foreign_closing)
+        if if_absent:
+            change.append(FORM_101, absent_from(warehouse.read(FORM_101), report, if_absent))
+        else:
+            change.replace_days(FORM_101, [period.last for period in periods], report)
 
 
 def empty_marts(warehouse: Warehouse) -> None:
@@ -135,6 +134,12 @@ def fill_all_marts(warehouse: Warehouse, period: Period, conventions: Convention
         fill_form_101(warehouse, *run_dates, conventions=conventions)
 
 
+def rebuild_marts(warehouse: Warehouse, period: Period, conventions: Conventions = USUAL) -> None:
+    """Empty the marts and fill them for `period` alone. The detail layer isn't touched."""
+    empty_marts(warehouse)
+    fill_all_marts(warehouse, period, conventions)
+
+
 def restate_postings(
     warehouse: Warehouse, corrected: DataFrame, period: Period, conventions: Conventions = USUAL
 ) -> list[date]:
@@ -180,15 +185,3 @@ def _carry(
     opening = warehouse.read(BALANCES, [period.eve])
     spans = Books(warehouse, period, conventions).account_spans
     return each_day(balance_spans(opening, turnover, spans, period))
-
-
-def _report(
-    warehouse: Warehouse,
-    periods: Sequence[Period],
-    foreign_closing: ForeignClosing,
-    conventions: Conventions,
-) -> DataFrame:
-    books = Books(warehouse, conventions=conventions)
-    turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})
-    balances = as_spans(warehouse.read(BALANCES, balance_days(periods, foreign_closing)))
-    return form_101(turnover, balances, books.accounts, books.chart, periods, foreign_closing)

@@ -72,6 +72,14 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_snapshots(snapshots, quarter.balance_spans)
 
 
+def lost_opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-end balances that never reach January because of their account's master data."""
+    tables = TableFolder(spark, data_dir)
+    return reconciliation.lost_opening_balances(
+        tables.read(SNAPSHOTS), tables.read(ACCOUNTS), QUARTER.eve
+    )
+
+
 def form_101_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quarter's trial balances add up, each alone and from month to month."""
     quarter = books(spark, data_dir, QUARTER)

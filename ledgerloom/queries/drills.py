@@ -16,7 +16,7 @@ from ledgerloom.queries.workspace import FIRST_WORKING_DAY, QUARTER, Workspace
 from ledgerloom.sources.warehouse import Part, Warehouse
 from ledgerloom.tables import ACCOUNTS, AUDIT_LOG, BALANCES, DETAIL_TABLES, Table
 
-_LAST_DAY_BEFORE_STOP = date(2018, 2, 14)
+_FIRST_STEP = Period(QUARTER.first, date(2018, 2, 14))
 
 
 class DrillStop(LedgerError):
@@ -80,9 +80,9 @@ def balance_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Workspace(spark, data_dir).warehouse()
     marts.seed_balances(warehouse, QUARTER.eve)
     marts.fill_turnover(warehouse, QUARTER.first, QUARTER.last)
-    backfill = (QUARTER.first, QUARTER.last, len(Period(QUARTER.first, _LAST_DAY_BEFORE_STOP).days()))
+    backfill = (QUARTER.first, QUARTER.last, len(_FIRST_STEP.days()))
     with suppress(DrillStop):
-        marts.fill_balances(StoppingWarehouse(warehouse, BALANCES, _LAST_DAY_BEFORE_STOP), *backfill)
+        marts.fill_balances(StoppingWarehouse(warehouse, BALANCES, _FIRST_STEP.last), *backfill)
     resumed = warehouse.reopened()
     at_stop = set(resumed.parts(BALANCES))
     marts.fill_balances(resumed, *backfill)

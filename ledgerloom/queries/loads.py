@@ -67,7 +67,8 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     warehouse = workspace.warehouse()
     counts = [asdict(table) for table in load.load_detail_layer(warehouse, workspace.delivery())]
-    ddl = ", ".join(f"{name} {'string' if name == 'table_name' else 'bigint'}" for name in counts[0])
+    name, *figures = counts[0]
+    ddl = ", ".join([f"{name} string", *(f"{figure} bigint" for figure in figures)])
     sizes = warehouse.sizes(DETAIL_TABLES, "rows_after")
     return from_records(spark, counts, ddl).join(sizes, "table_name")
 
@@ -105,6 +106,16 @@ def extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(QUARANTINE).drop("source", "file_path")
 
 
+def extract_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that an extract sends with different values, for which a strict load refuses it."""
+    tables = TableFolder(spark, data_dir)
+    return union_all(
+        deliveries.key_conflicts(good_rows(checked_extract(tables, table)), table)
+        for table in DETAIL_TABLES
+        if table.key
+    )
+
+
 def extract_file_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files of the delivery folder and its archive: table, encoding, header and size."""
     folder = Workspace(spark, data_dir).unpacked(EXTRACT_FILES)

@@ -31,7 +31,7 @@ def export_csv(
     draft = ScratchFolder(target.parent, "_export")
     try:
         write_extract(text.repartition(1), draft)
-        (draft / draft.last_name("part-*")).move_over(target)
+        draft.hand_over(draft.last_name("part-*"), target)
     finally:
         draft.remove()
 

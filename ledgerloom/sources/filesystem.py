@@ -109,14 +109,6 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(self._uri)
 
-    def move_over(self, target: Location) -> None:
-        """Rename this file to `target`, taking the place of a file that is already there."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._fs.getConf())
-        context.rename(self._path, target._path, options)
-
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path_class(self._path, pattern)) or []
 
@@ -127,5 +119,19 @@ class ScratchFolder(Location):
     def __init__(self, parent: Location, purpose: str):
         super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
+    def hand_over(self, name: str, target: Location) -> None:
+        """Move a finished file out to `target`, in place of an earlier file but never a folder.
+
+        Hadoop's checksum file stays behind: it would make the file unreadable after a hand edit.
+        """
+        if target.is_folder():
+            raise IsADirectoryError(str(target))
+        self._fs.delete(self._path_class(self._path, f".{name}.crc"), False)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._fs.getConf())
+        context.rename(self._path_class(self._path, name), target._path, options)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -55,7 +55,8 @@ class FolderText:
         splits = self._splits().selectExpr("*", header, "head.line_no AS header_no")
         described = splits.selectExpr("*", *file_facts)
         fact_names = described.columns[len(splits.columns) :]
-        narrow = broadcast_if_small(described.drop("head", "header"), self._staged.figures["splits"])
+        split_count = self._staged.figures["splits"]
+        narrow = broadcast_if_small(described.drop("head", "header"), split_count)
         return (
             self._staged.rows.join(narrow, ["file_uri", "block"])
             .selectExpr("*", "row_id + shift AS line_no")

@@ -125,6 +125,11 @@ class Warehouse:
             for table in tables
         )
 
+    def register_views(self) -> None:
+        """Let `spark.sql` read each table, as it is now, under its bare name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
     def folder(self, table: Table) -> str:
         return f"{self.location}/{table.namespace}/{table.name}"
 

@@ -20,7 +20,6 @@ from ledgerloom.marts.books import Books
 from ledgerloom.marts.turnover import leg_amounts
 from ledgerloom.operators.frames import distinct_days, summarise, union_all
 from ledgerloom.operators.versions import clip, join_on_day, with_unbroken_since
-from ledgerloom.periods import Period
 from ledgerloom.sources.scratch import Staged
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.streaming.sink import warehouse_sink
