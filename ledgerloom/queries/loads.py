@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.controls import deliveries
 from ledgerloom.errors import DeliveryRefusedError
 from ledgerloom.operators.frames import from_records, union_all
-from ledgerloom.operators.validation import violations
+from ledgerloom.operators.validation import good_rows, violations
 from ledgerloom.plans import exchange, load
 from ledgerloom.queries.workspace import Workspace, checked_extract, delivered_rows
 from ledgerloom.sources.packed_files import EXTRACT_FILES, RAW_TABLES, with_packed_paths
