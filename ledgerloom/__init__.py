@@ -1,10 +1,18 @@
 """A bank's ledger warehouse on Spark: extracts in, daily marts and trial balances out."""
 
 from ledgerloom.functions.accounts import Conventions
-from ledgerloom.marts.books import Books
+from ledgerloom.marts.books import Books, StoredBooks
 from ledgerloom.periods import Period
 from ledgerloom.session import build_session
 from ledgerloom.sources.table_folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
 
-__all__ = ["Books", "Conventions", "Period", "TableFolder", "Warehouse", "build_session"]
+__all__ = [
+    "Books",
+    "Conventions",
+    "Period",
+    "StoredBooks",
+    "TableFolder",
+    "Warehouse",
+    "build_session",
+]

@@ -1,7 +1,7 @@
 """Reports on daily balances.
 
-They take balance spans, which `Books.balance_spans` computes and `as_spans` makes of the stored
-mart. A span stands for all its idle days, so most reports never list those one by one.
+They take the `balance_spans` of `Books` or `StoredBooks`. A span stands for all its idle days, so
+no report lists an account's days one by one.
 """
 
 from collections.abc import Sequence

@@ -91,6 +91,12 @@ def _load_strict(warehouse, args):
     load.load_all_or_nothing(warehouse, args.extracts, _load_options(args))
 
 
+@_command("check", _EXTRACTS, *_LOAD_OPTIONS)
+def _check(warehouse, args):
+    """List a delivery's faulty fields in the table extract_violations, loading nothing."""
+    load.check_delivery(warehouse, args.extracts, _load_options(args))
+
+
 @_command("repair", _EXTRACTS, _argument("repaired", "a new folder"), *_LOAD_OPTIONS)
 def _repair(warehouse, args):
     """Copy a delivery without its bad and superseded rows."""
@@ -143,6 +149,15 @@ def _report(warehouse, args):
     )
 
 
+@_command("restate", _argument("extract", "the corrected posting file"), *_RANGE, *_LOAD_OPTIONS)
+def _restate(warehouse, args):
+    """Replace a range's postings and restate the turnover and all later balances."""
+    period = Period(args.first, args.last or args.first)
+    with load.posting_corrections(warehouse, args.extract, _load_options(args)) as corrected:
+        days = marts.restate_postings(warehouse, corrected, period, _conventions(args))
+    print(f"restated the balances of {len(days)} days")
+
+
 @_command("rebuild", *_RANGE)
 def _rebuild(warehouse, args):
     """Empty the three marts and fill them for a range."""

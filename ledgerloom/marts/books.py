@@ -16,9 +16,19 @@ from ledgerloom.marts import balances, dimensions
 from ledgerloom.marts.form_101 import form_101
 from ledgerloom.marts.turnover import SIDES, account_turnover, leg_amounts, with_leg_values
 from ledgerloom.operators.frames import distinct_days, union_all
-from ledgerloom.operators.versions import END
+from ledgerloom.operators.versions import END, join_on_day
 from ledgerloom.periods import Period, months_of
-from ledgerloom.tables import ACCOUNTS, CHART, CURRENCIES, POSTINGS, RATES, SNAPSHOTS, Table
+from ledgerloom.tables import (
+    ACCOUNTS,
+    BALANCES,
+    CHART,
+    CURRENCIES,
+    POSTINGS,
+    RATES,
+    SNAPSHOTS,
+    TURNOVER,
+    Table,
+)
 
 
 class TableSource(Protocol):
@@ -129,3 +139,23 @@ class Books:
         if not self.conventions.open_ended:
             return versions
         return versions.withColumn(end, F.expr(f"coalesce({end}, {date_literal(date.max)})"))
+
+
+class StoredBooks(Books):
+    """A period's ledger as the stored marts have it, for reports that needn't recompute them."""
+
+    @cached_property
+    def turnover(self) -> DataFrame:
+        return dimensions.with_rate(self._with_accounts(TURNOVER), self.daily_rates)
+
+    @cached_property
+    def opening_balances(self) -> DataFrame:
+        return self.source.read(BALANCES, [self.period.eve])
+
+    @cached_property
+    def balance_spans(self) -> DataFrame:
+        return balances.as_spans(self._with_accounts(BALANCES))
+
+    def _with_accounts(self, mart: Table) -> DataFrame:
+        rows = self.source.read(mart, self.period.days())
+        return join_on_day(rows, self.account_spans, "account_rk")

@@ -1,12 +1,16 @@
 """Shorthands for everyday DataFrame steps."""
 
-import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerloom.periods import from_unix_days
 
 BROADCAST_ROWS = 500_000
 
@@ -23,7 +27,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def distinct_days(rows: DataFrame, day: str) -> list[date]:
     """The values of a date expression, in order. The calendar, not the data, bounds the list."""
-    return sorted(found for (found,) in rows.selectExpr(day).distinct().collect() if found)
+    numbers = rows.selectExpr(f"unix_date({day})").distinct().collect()
+    return from_unix_days(number for (number,) in numbers if number is not None)
 
 
 def row_counts(*frames: DataFrame) -> list[int]:
@@ -39,8 +44,5 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 
 def from_records(spark: SparkSession, records: Sequence[dict], ddl: str) -> DataFrame:
     """A job's own few figures, such as counts per table, as a frame that lives in the JVM."""
-    columns = ", ".join(column.strip().replace(" ", ": ", 1) for column in ddl.split(", "))
-    return spark.sql(
-        f"SELECT inline(from_json(:records, 'array<struct<{columns}>>'))",
-        args={"records": json.dumps(records, default=str)},
-    )
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

@@ -83,11 +83,13 @@ def _slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Rows with a `_slice` number that grows along the order.
 
     The source partition is the last range key, so that even copies of one row can be cut apart.
+    The slice count is fixed, or Spark would rejoin such slices because they compress so well.
     The cuts come from a sample: the result must be written down before it is read twice.
     """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.selectExpr("*", "spark_partition_id() AS _source")
-        .repartitionByRange(*order_by, "_source")
+        .repartitionByRange(slices, *order_by, "_source")
         .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
     )
 

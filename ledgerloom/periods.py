@@ -11,6 +11,11 @@ from ledgerloom.functions.literals import date_literal
 ONE_DAY = timedelta(days=1)
 
 
+def from_unix_days(day_numbers: Iterable[int]) -> list[date]:
+    """Spark's `unix_date` numbers as sorted dates. Collecting dates would shift some old ones."""
+    return [date(1970, 1, 1) + timedelta(number) for number in sorted(day_numbers)]
+
+
 def months_of(days: Iterable[date]) -> list[date]:
     """The first day of each month that the days lie in, in order."""
     return sorted({day.replace(day=1) for day in days})

@@ -9,6 +9,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,14 @@ from ledgerloom.controls.deliveries import key_conflicts
 from ledgerloom.errors import DeliveryRefusedError
 from ledgerloom.functions.literals import text_literal
 from ledgerloom.functions.text import LEGACY_ENCODING
-from ledgerloom.operators.frames import row_counts
+from ledgerloom.operators.frames import row_counts, union_all
 from ledgerloom.operators.merge import upsert
 from ledgerloom.operators.validation import without_repeats
 from ledgerloom.plans.audit import audited, failure_audited
 from ledgerloom.sources.extracts import CheckedExtract, extract_name, write_extract
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.warehouse import Change, Warehouse
-from ledgerloom.tables import DETAIL_TABLES, QUARANTINE, Table
+from ledgerloom.tables import DETAIL_TABLES, POSTINGS, QUARANTINE, VIOLATIONS, Table
 
 _PROGRESS = "detail load"
 
@@ -84,10 +85,10 @@ def load_detail_layer(
 
     def check(table: Table) -> CheckedExtract:
         with failure_audited(warehouse, load_step(table), started):
-            return _check(folder, table, options)
+            return _check(folder, options, table)
 
     with _all_checked(warehouse.spark, check, pending) as extracts:
-        writes = _side_by_side(warehouse.spark, lambda e: _write(warehouse, e, options), extracts)
+        writes = _side_by_side(warehouse.spark, partial(_write, warehouse, options), extracts)
         for table, write in zip(pending, writes, strict=True):
             with audited(warehouse, load_step(table), started) as change:
                 written, counts = write.result()
@@ -109,7 +110,7 @@ def load_all_or_nothing(
     folder = Location(spark, extract_folder)
     with (
         audited(warehouse, "strict load") as change,
-        _all_checked(spark, lambda t: _check(folder, t, options), DETAIL_TABLES) as extracts,
+        _all_checked(spark, partial(_check, folder, options), DETAIL_TABLES) as extracts,
     ):
         findings = [found.result() for found in _side_by_side(spark, _findings, extracts)]
         faults = [
@@ -119,11 +120,26 @@ def load_all_or_nothing(
         ]
         if faults:
             raise DeliveryRefusedError(f"refused {folder}; {'; '.join(faults)}", findings)
-        for write in _side_by_side(spark, lambda e: _write(warehouse, e, options), extracts):
+        for write in _side_by_side(spark, partial(_write, warehouse, options), extracts):
             change.include(write.result()[0])
     return findings
 
 
+def check_delivery(
+    warehouse: Warehouse, extract_folder: str, options: LoadOptions = LoadOptions()
+) -> None:
+    """Store the list of a delivery's violations without loading anything."""
+    folder = Location(warehouse.spark, extract_folder)
+    with _all_checked(folder.spark, partial(_check, folder, options), DETAIL_TABLES) as extracts:
+        store_violations(warehouse, [extract.violations() for extract in extracts])
+
+
+def store_violations(warehouse: Warehouse, per_extract: Sequence[DataFrame]) -> None:
+    """Replace the violations table, from which the source system makes its repairs."""
+    with audited(warehouse, "check") as change:
+        change.replace(VIOLATIONS, union_all(per_extract))
+
+
 def repair_delivery(
     spark: SparkSession,
     extract_folder: str,
@@ -134,13 +150,27 @@ def repair_delivery(
     folder, repaired = Location(spark, extract_folder), Location(spark, repaired_folder)
 
     def repair(table: Table) -> None:
-        with _check(folder, table, options) as extract:
+        with _check(folder, options, table) as extract:
             write_extract(_batch(extract, options), repaired / extract_name(table))
 
     for write in _side_by_side(spark, repair, DETAIL_TABLES):
         write.result()
 
 
+@contextmanager
+def posting_corrections(
+    warehouse: Warehouse, file: str, options: LoadOptions = LoadOptions()
+) -> Iterator[DataFrame]:
+    """The postings of an extract sent for a restatement. Its bad rows are quarantined."""
+    location = Location(warehouse.spark, file)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no extract {location}")
+    with CheckedExtract.read(location, POSTINGS, options.legacy_encoding) as extract:
+        with warehouse.change() as change:
+            quarantine(change, extract)
+        yield _batch(extract, options)
+
+
 def finished_tables(warehouse: Warehouse) -> list[str]:
     """The names of the tables that a stopped load had finished."""
     return list(warehouse.progress(_PROGRESS) or {})
@@ -158,7 +188,7 @@ def quarantine(change: Change, extract: CheckedExtract) -> None:
         change.append(QUARANTINE, extract.violations().selectExpr(source, "*").hint("rebalance"))
 
 
-def _check(folder: Location, table: Table, options: LoadOptions) -> CheckedExtract:
+def _check(folder: Location, options: LoadOptions, table: Table) -> CheckedExtract:
     # A mistyped folder would otherwise pass for an empty delivery, and clear all postings.
     if not folder.is_folder():
         raise FileNotFoundError(f"there is no delivery folder {folder}")
@@ -179,7 +209,7 @@ def _batch(extract: CheckedExtract, options: LoadOptions) -> DataFrame:
 
 
 def _write(
-    warehouse: Warehouse, extract: CheckedExtract, options: LoadOptions
+    warehouse: Warehouse, options: LoadOptions, extract: CheckedExtract
 ) -> tuple[Change, LoadCounts]:
     """Write one table's new rows and quarantine rows, without publishing them.
 

@@ -18,9 +18,9 @@ from ledgerloom.tables import (
     CURRENCIES,
     DETAIL_TABLES,
     POSTINGS,
-    QUARANTINE,
     RATES,
     SNAPSHOTS,
+    VIOLATIONS,
     Table,
 )
 
@@ -101,9 +101,8 @@ def extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     warehouse = workspace.warehouse(())
     found = [violations(checked_extract(workspace.tables, table), table) for table in DETAIL_TABLES]
-    with warehouse.change() as change:
-        change.replace(QUARANTINE, union_all(found))
-    return warehouse.read(QUARANTINE).drop("source", "file_path")
+    load.store_violations(warehouse, found)
+    return warehouse.read(VIOLATIONS).drop("file_path")
 
 
 def extract_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

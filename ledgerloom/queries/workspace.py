@@ -24,7 +24,7 @@ JANUARY_RUN = JANUARY.last + ONE_DAY
 MONTHLY_RUNS = [month.last + ONE_DAY for month in QUARTER.whole_months()]
 
 _BATCHES = 3
-_ROWS_PER_FILE = 2_000_000
+_MOST_ROWS_PER_FILE = 2_000_000
 
 
 def books(spark: SparkSession, data_dir: str, period: Period | None = None) -> Books:
@@ -79,17 +79,15 @@ class Workspace:
     def arriving_extract(self, target: Table) -> tuple[Location, int]:
         """A large extract as a folder of files, and how many of them make one of its batches."""
         rows, folder = self.tables.read(RAW_TABLES[target]), self.folder / extract_name(target)
-        rows_per_file, files_per_batch = _batching(rows)
-        write_extract(rows, folder, rows_per_file)
-        return folder, files_per_batch
+        write_extract(rows, folder, _rows_per_file(rows))
+        return folder, _files_per_batch(folder)
 
     def replay(self, table: Table) -> DataFrame:
         """A stored table as a stream of several batches."""
-        rows, folder = self.tables.read(table), str(self.folder / table.name)
-        rows_per_file, files_per_batch = _batching(rows)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(table.ddl).parquet(folder)
+        rows, folder = self.tables.read(table), self.folder / table.name
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(str(folder))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", _files_per_batch(folder))
+        return reader.schema(table.ddl).parquet(str(folder))
 
 
 def _packed(tables: TableFolder, targets: list[Table]) -> DataFrame:
@@ -97,7 +95,9 @@ def _packed(tables: TableFolder, targets: list[Table]) -> DataFrame:
     return files.where(files.file_path.isin([extract_name(target) for target in targets]))
 
 
-def _batching(rows: DataFrame) -> tuple[int, int]:
-    batch_rows = max(1, math.ceil(rows.count() / _BATCHES))
-    files_per_batch = math.ceil(batch_rows / _ROWS_PER_FILE)
-    return math.ceil(batch_rows / files_per_batch), files_per_batch
+def _rows_per_file(rows: DataFrame) -> int:
+    return min(rows.count() // (2 * _BATCHES) + 1, _MOST_ROWS_PER_FILE)
+
+
+def _files_per_batch(folder: Location) -> int:
+    return math.ceil(len(folder.names("part-*")) / _BATCHES)

@@ -4,11 +4,14 @@ A delivery is a folder with one `<table>.csv` per table. A large extract may be
 name holding part files; if they have a `line_no` column, it gives the order across the parts.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.text import LEGACY_ENCODING, split_fields
 from ledgerloom.operators.frames import from_records
 from ledgerloom.operators.validation import check_rows, good_rows, violations
+from ledgerloom.periods import from_unix_days
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.scratch import Staged
 from ledgerloom.sources.text_files import FolderText, TextFiles, scan_lines
@@ -79,30 +82,25 @@ class CheckedExtract:
     def __init__(self, checked: DataFrame, table: Table, source: Location):
         self.table = table
         self.source = source
-        good_day = f"IF(violations IS NULL, {table.day_column or 'CAST(NULL AS date)'}, NULL)"
+        day = table.day_column or "date(NULL)"
         self._staged = Staged(
             checked,
             rows_read="count(*)",
             rows_bad="count(violations)",
-            days=f"collect_set({good_day})",
+            days=f"collect_set(unix_date(IF(violations IS NULL, {day}, NULL)))",
         )
         self.rows_read = self._staged.figures["rows_read"]
         self.rows_bad = self._staged.figures["rows_bad"]
-        self.days = sorted(self._staged.figures["days"])
+        self.days = from_unix_days(self._staged.figures["days"])
 
     @classmethod
-    def read(
-        cls,
-        location: Location,
-        table: Table,
-        legacy_encoding: str = LEGACY_ENCODING,
-    ) -> "CheckedExtract":
+    def read(cls, location: Location, table: Table, legacy_encoding: str = LEGACY_ENCODING) -> Self:
         """Check the extract file, or folder of parts, at `location`. A missing one has no rows."""
         if not location.exists():
             texts = ", ".join(f"{column} string" for column in table.delivered_columns)
             nothing = from_records(location.spark, [], f"line_no bigint, {texts}")
             return cls(check_rows(nothing, table), table, location)
-        files = FolderText(scan_lines(location, "*.csv"), location.parent, legacy_encoding)
+        files = FolderText(scan_lines(location), location.parent, legacy_encoding)
         return cls.of_files(files, table, location, numbered_parts=location.is_folder())
 
     @classmethod
@@ -113,7 +111,7 @@ class CheckedExtract:
         source: Location,
         numbered_parts: bool = False,
         verbatim_text: bool = False,
-    ) -> "CheckedExtract":
+    ) -> Self:
         """Check files that are already open, and close them."""
         try:
             raw = read_fields(files, table, numbered_parts, verbatim_text)
@@ -127,7 +125,7 @@ class CheckedExtract:
     def violations(self) -> DataFrame:
         return violations(self._staged.rows, self.table)
 
-    def __enter__(self) -> "CheckedExtract":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:

@@ -114,7 +114,7 @@ class FolderText:
 
 
 class PackedText:
-    """Files held as rows of `file_path` and `content`."""
+    """Files held as rows of `file_path` and `content`. Their lines are spread evenly over tasks."""
 
     def __init__(self, files: DataFrame, legacy_encoding: str = LEGACY_ENCODING):
         self._files = files
@@ -135,6 +135,7 @@ class PackedText:
         return (
             described.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (offset, line)")
             .where("line != ''")
+            .hint("rebalance")
             .selectExpr(
                 "* EXCEPT (offset, header_no)",
                 "offset + 1L AS line_no",

@@ -55,7 +55,8 @@ def follow_postings(
 ) -> DataStreamWriter:
     """Add a stream of postings to the turnover mart, and publish the followers along with it.
 
-    A follower whose table is new is first brought up to the turnover already stored.
+    A follower whose table is new is first brought up to the turnover already stored. From then on
+    it must be named at every start, and no other job may change the turnover mart.
     """
     with warehouse.change() as change:
         for follower in followers:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerloom.errors import LedgerError
 from ledgerloom.plans.audit import audited
 from ledgerloom.sources.warehouse import Change, Warehouse
 
@@ -17,15 +18,17 @@ def warehouse_sink(
     A batch's writes are published together with its number. Spark replays the last batch after a
     stop, and that number tells whether it has already been applied.
     """
+    offsets = f"{warehouse.location}/_streams/{job.replace(' ', '_')}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         applied = warehouse.progress(job)
-        if applied is None or batch_id > applied:
+        if applied is not None and batch_id < applied:
+            raise LedgerError(f"{offsets} is behind the warehouse, which has batch {applied}")
+        if batch_id != applied:
             with audited(warehouse, job) as change:
                 apply(change, batch)
                 change.record_progress(job, batch_id)
 
-    offsets = f"{warehouse.location}/_streams/{job.replace(' ', '_')}"
     return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", offsets)
 
 

@@ -243,6 +243,8 @@ QUARANTINE = Table(
     ),
 )
 
+VIOLATIONS = Table("logs", "extract_violations", QUARANTINE.fields[1:])
+
 DETAIL_TABLES = (SNAPSHOTS, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART)
 MARTS = (TURNOVER, BALANCES, FORM_101)
 STANDARD_TABLES = (*DETAIL_TABLES, *MARTS, AUDIT_LOG, QUARANTINE)

@@ -1,5 +1,7 @@
 """Loading deliveries. The faulty lines are made up for these tests."""
 
+from datetime import date
+
 import pytest
 
 from ledgerloom import Warehouse
@@ -59,6 +61,14 @@ def test_last_line_wins_and_loading_twice_equals_once(bank, delivery):
     assert bag(bank.read(SNAPSHOTS)) == bag(expected)
 
 
+def test_days_at_the_ends_of_the_calendar_are_merged_like_any_other(warehouse, tmp_path):
+    rows = [(day, 1, 1, 1) for day in (date.min, date(1582, 10, 10), date.max)]
+    delivery = small_bank.deliver(tmp_path / "delivery", {SNAPSHOTS: rows})
+    for _ in range(2):
+        load_detail_layer(warehouse, delivery, [SNAPSHOTS])
+    assert bag(warehouse.read(SNAPSHOTS)) == bag(rows)
+
+
 @pytest.mark.parametrize(("keep_repeats", "copies"), [(False, 1), (True, 2)])
 def test_postings_are_replaced_wholly(bank, tmp_path, keep_repeats, copies):
     delivery = small_bank.deliver(tmp_path / "delivery", {POSTINGS: [(jan(2), 1, 2, 5, None)]})

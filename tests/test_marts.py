@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom import Books, Conventions, Period
+from ledgerloom import Books, Conventions, Period, StoredBooks
+from ledgerloom.analytics.balances import average_daily_balances
 from ledgerloom.functions.accounts import ASSET, LIABILITY
 from ledgerloom.operators.versions import each_day
 from ledgerloom.plans import marts
@@ -36,6 +37,15 @@ def test_worked_example(bank):
     assert bag(bank.read(FORM_101)) == bag(as_filed)
 
 
+def test_reports_on_the_stored_marts_equal_those_on_the_detail_layer(bank):
+    marts.fill_daily_marts(bank, JANUARY)
+    stored, computed = StoredBooks(bank, JANUARY), Books(bank, JANUARY)
+    assert bag(stored.form_101([JANUARY])) == bag(JANUARY_REPORT)
+    assert bag(stored.turnover.select(*computed.turnover.columns)) == bag(computed.turnover)
+    averages = [bag(average_daily_balances(books.balance_spans)) for books in (stored, computed)]
+    assert averages[0] == averages[1]
+
+
 def test_a_report_replaces_only_its_own_period_even_with_nothing(bank, tmp_path):
     marts.fill_form_101(bank, FEBRUARY_1, MARCH_1)
     store(bank, tmp_path, {ACCOUNTS: [account(1, 11111, ASSET, first=jan(2))]})

@@ -7,7 +7,14 @@ import pytest
 from ledgerloom.cli import main
 from ledgerloom.plans.month_end import close_month
 from ledgerloom.queries.drills import DrillStop, StoppingWarehouse
-from ledgerloom.tables import AUDIT_LOG, DETAIL_TABLES, FORM_101, FORM_101_COPY
+from ledgerloom.tables import (
+    AUDIT_LOG,
+    DETAIL_TABLES,
+    FORM_101,
+    FORM_101_COPY,
+    POSTINGS,
+    VIOLATIONS,
+)
 from tests import small_bank
 from tests.small_bank import JANUARY_REPORT
 from tests.support import bag
@@ -49,6 +56,16 @@ def test_command_line_runs_the_steps_one_by_one(warehouse, tmp_path, capsys):
 
     run("sql", "SELECT sum(balance_out_total) FROM dm_f101_round_f_v2")
     assert "2900.00000000" in capsys.readouterr().out
+
+    # The last posting is withdrawn, and a made-up faulty one has no date.
+    postings = [*small_bank.TABLES[POSTINGS][:2], (None, 1, 2, 3, 4)]
+    corrected = small_bank.deliver(tmp_path / "corrected", {POSTINGS: postings})
+    run("check", corrected)
+    found = warehouse.reopened().read(VIOLATIONS).select("line_no", "rule")
+    assert bag(found) == bag([(4, "missing")])
+    run("restate", corrected / "ft_posting_f.csv", "2018-01-01", "2018-01-31")
+    assert "of 17 days" in capsys.readouterr().out
+
     with pytest.raises(SystemExit, match="1"):
         run("truncate", "no_such_table")
     assert "no table named no_such_table" in capsys.readouterr().err
