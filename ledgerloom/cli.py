@@ -19,6 +19,7 @@ from ledgerloom.tables import DETAIL_TABLES, FORM_101_COPY
 
 Handler = Callable[[Warehouse, argparse.Namespace], None]
 _COMMANDS: dict[str, tuple[Handler, tuple]] = {}
+_MAY_START_EMPTY = "init load load-strict load-archive check repair close import fetch".split()
 
 
 def _command(name: str, *arguments: tuple[str, dict]) -> Callable[[Handler], Handler]:
@@ -259,7 +260,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument, options in arguments:
             subcommand.add_argument(argument, **options)
     args = parser.parse_args(argv)
+    handler, _ = _COMMANDS[args.command]
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if not warehouse.tables() and args.command not in _MAY_START_EMPTY:
+        parser.exit(1, f"{parser.prog}: there is no warehouse at {warehouse.location}\n")
     try:
-        _COMMANDS[args.command][0](Warehouse(build_session(), args.warehouse), args)
+        handler(warehouse, args)
     except (LedgerError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

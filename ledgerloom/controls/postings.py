@@ -7,6 +7,7 @@ from ledgerloom.marts.turnover import posting_legs
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.ordering import each_number
 from ledgerloom.operators.versions import START, join_on_day
+from ledgerloom.sources.scratch import Staged
 from ledgerloom.tables import POSTINGS
 
 # What a reversal shares with its original, the amounts without their signs.
@@ -133,29 +134,24 @@ def match_reversals(postings: DataFrame) -> DataFrame:
 
 def _deal_days(postings: DataFrame) -> DataFrame:
     """Per reversed deal and day, how many originals were `issued` and `taken` so far."""
+    deals = postings.where("sign(credit_amount) * sign(debet_amount) > 0").selectExpr(
+        "*", "abs(credit_amount) AS credit_size", "abs(debet_amount) AS debet_size"
+    )
+    reversed_deals = Staged(deals.where("debet_amount < 0").select(*_DEAL).distinct()).rows
     per_day = summarise(
-        postings.where("sign(credit_amount) * sign(debet_amount) > 0"),
-        [
-            *_DEAL[:2],
-            "abs(credit_amount) AS credit_size",
-            "abs(debet_amount) AS debet_size",
-            "oper_date",
-        ],
+        deals.join(reversed_deals, _DEAL, "left_semi"),
+        [*_DEAL, "oper_date"],
         "count_if(debet_amount > 0) AS originals",
         "count_if(debet_amount < 0) AS reversals",
     )
-    deal = f"PARTITION BY {', '.join(_DEAL)}"
-    so_far = f"{deal} ORDER BY oper_date"
-    all_days = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    so_far = f"PARTITION BY {', '.join(_DEAL)} ORDER BY oper_date"
     # The reversals left without an original are as many as the worst shortfall so far.
     return (
         per_day.selectExpr(
             "*",
             f"sum(originals) OVER ({so_far}) AS issued",
             f"sum(reversals) OVER ({so_far}) AS asked",
-            f"sum(reversals) OVER ({all_days}) AS ever_asked",
         )
-        .where("ever_asked > 0")
         .selectExpr("*", f"asked - greatest(max(asked - issued) OVER ({so_far}), 0) AS taken")
         .selectExpr("*", f"lag(taken, 1, 0) OVER ({so_far}) AS taken_before")
     )

@@ -1,16 +1,20 @@
 """Comparing balances and trial balances with what they should be, or with what they were."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.accounts import ASSET, LIABILITY
 from ledgerloom.functions.literals import date_literal
-from ledgerloom.functions.money import money
-from ledgerloom.marts.form_101 import REPORT_KEY
-from ledgerloom.operators.frames import summarise
+from ledgerloom.functions.money import in_roubles, money
+from ledgerloom.marts import balances
+from ledgerloom.marts.books import Books
+from ledgerloom.marts.dimensions import with_rate
+from ledgerloom.marts.form_101 import REPORT_KEY, form_101
+from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.versions import END, START, join_on_day
-from ledgerloom.periods import ONE_DAY
+from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.tables import BALANCE_AMOUNTS, BALANCES, REPORT_MEASURES
 
 # What a report row's turnover adds to its balance; null if its side is unknown.
@@ -102,15 +106,31 @@ def balance_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of two trial balances whose totals differ, with the new totals less the old."""
-    before = old.selectExpr(*REPORT_KEY, *(f"{name}_total AS {name}" for name in REPORT_MEASURES))
-    changes = [
-        f"{money(f'coalesce({name}_total, 0) - coalesce({name}, 0)')} AS {name}_change"
-        for name in REPORT_MEASURES
-    ]
+def rate_change_effect(old: Books, new_rates: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The trial-balance rows whose totals other rates would change, with the new less the old.
+
+    The report is linear in the rouble amounts, so it is built once, from their differences.
+    """
+    new = Books(old.source, old.period, old.conventions, new_rates)
+    turnover = (
+        with_rate(old.turnover.drop("rate", "rate_gap"), new.daily_rates)
+        .selectExpr(
+            "* EXCEPT (debet_amount_rub, credit_amount_rub)",
+            *(
+                f"{money(f'{in_roubles(amount)} - {amount}_rub')} AS {amount}_rub"
+                for amount in ("debet_amount", "credit_amount")
+            ),
+        )
+        .where("debet_amount_rub != 0 OR credit_amount_rub != 0")
+    )
+    undone = old.opening_balances.selectExpr(
+        *BALANCES.key, *(f"-{name} AS {name}" for name in BALANCE_AMOUNTS)
+    )
+    opening = new.opening_balances.unionByName(undone)
+    carried = balances.balance_spans(opening, turnover, old.account_spans, old.period)
+    spans = union_all([carried, balances.as_spans(opening)])
     return (
-        new.join(before, REPORT_KEY, "full")
-        .selectExpr(*REPORT_KEY, *changes)
+        form_101(turnover, spans, old.accounts, old.chart, periods)
+        .selectExpr(*REPORT_KEY, *(f"{name}_total AS {name}_change" for name in REPORT_MEASURES))
         .where(" OR ".join(f"{name}_change != 0" for name in REPORT_MEASURES))
     )

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     passes = []
     for seed in count():
-        rooted = edges.mapInArrow(
+        # Sorted edges keep a node's neighbours together, and make a retried task pick equal roots.
+        rooted = edges.sortWithinPartitions("src", "dst").mapInArrow(
             partial(graph_kernels.contract, seed=seed, limit=edges_per_task),
             "node bigint, root bigint",
         )
@@ -44,7 +45,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .selectExpr("stack(2, root, component, component, root) AS (src, dst)")
             .distinct()
             .hint("rebalance", "src")
-            .sortWithinPartitions("src")
         )
     components = Staged(passes.pop()).rows
     for earlier in reversed(passes):

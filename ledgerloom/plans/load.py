@@ -214,6 +214,7 @@ def _write(
     """Write one table's new rows and quarantine rows, without publishing them.
 
     A merge into a partitioned table reads and rewrites only the days that the extract has.
+    Loading the same file again doesn't quarantine its rows again.
     """
     table, change, batch = extract.table, warehouse.change(), _batch(extract, options)
     if table.key and table.day_column:
@@ -222,7 +223,10 @@ def _write(
     else:
         stored = warehouse.read(table)
         written = change.replace(table, upsert(stored, batch, table.key) if table.key else batch)
-    quarantine(change, extract)
+    quarantined, fingerprint = f"quarantined {table.name}", extract.source.fingerprint()
+    if warehouse.progress(quarantined) != fingerprint:
+        quarantine(change, extract)
+        change.record_progress(quarantined, fingerprint)
 
     new = warehouse.scan(table, written)
     before, after, kept = row_counts(stored, new, batch if table.key else new)

@@ -58,6 +58,7 @@ def test_last_line_wins_and_loading_twice_equals_once(bank, delivery):
 
     (again,) = load_detail_layer(bank, delivery, [SNAPSHOTS])
     assert again == LoadCounts("ft_balance_f", 6, 1, 1, 0, 4, 0)
+    assert bank.read(QUARANTINE).count() == 1
     assert bag(bank.read(SNAPSHOTS)) == bag(expected)
 
 
