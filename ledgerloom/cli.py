@@ -260,6 +260,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for argument, options in arguments:
             subcommand.add_argument(argument, **options)
     args = parser.parse_args(argv)
+    if getattr(args, "last", None) and args.last < args.first:
+        parser.error("the last day is before the first")
     handler, _ = _COMMANDS[args.command]
     warehouse = Warehouse(build_session(), args.warehouse)
     if not warehouse.tables() and args.command not in _MAY_START_EMPTY:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.accounts import ASSET, LIABILITY
 from ledgerloom.functions.literals import date_literal
-from ledgerloom.functions.money import in_roubles, money
+from ledgerloom.functions.money import in_roubles, money, money_sum
 from ledgerloom.marts import balances
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.dimensions import with_rate
-from ledgerloom.marts.form_101 import REPORT_KEY, form_101
+from ledgerloom.marts.form_101 import REPORT_KEY, form_101, reporting_versions
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.versions import END, START, join_on_day
 from ledgerloom.periods import ONE_DAY, Period
@@ -80,6 +80,46 @@ def check_report(report: DataFrame) -> DataFrame:
     )
 
 
+def movement_bridge(
+    report: DataFrame, turnover: DataFrame, accounts: DataFrame, months: Sequence[Period]
+) -> DataFrame:
+    """Why turnover doesn't explain the closing balances of calendar months' trial balances.
+
+    Three causes add up to a row's `movement_difference`: balances that vanished when an account's
+    validity ended, turnover on accounts with an unknown side, and turnover on accounts whose side
+    is the opposite of the chart's. Rows whose own side is unknown are left out.
+    """
+    net_debit = "debet_amount_rub - credit_amount_rub"
+    placed = (
+        turnover.drop("ledger_account", "is_rouble")
+        .join(reporting_versions(accounts, months), "account_rk")
+        .where("last_day(on_date) BETWEEN ends_from AND ends_to")
+    )
+    net_debits = summarise(
+        placed,
+        ["last_day(on_date) AS to_date", "ledger_account"],
+        f"{money_sum(net_debit, 'debit_sign = 1')} AS on_assets",
+        f"{money_sum(net_debit, 'debit_sign = -1')} AS on_liabilities",
+        f"{money_sum(net_debit, 'debit_sign = 0')} AS on_others",
+    )
+    is_asset = f"characteristic = '{ASSET}'"
+    difference = f"balance_out_total - balance_in_total - {_NET_TURNOVER}"
+    frozen = f"coalesce(IF({is_asset}, -on_others, on_others), 0)"
+    opposite = f"coalesce(IF({is_asset}, -on_liabilities, on_assets), 0) * 2"
+    return (
+        report.where(f"characteristic IN ('{ASSET}', '{LIABILITY}')")
+        .join(net_debits, ["to_date", "ledger_account"], "left")
+        .selectExpr(
+            "from_date",
+            "ledger_account",
+            f"{money(difference)} AS movement_difference",
+            f"{money(f'{difference} - {frozen} - {opposite}')} AS from_lapsed_accounts",
+            f"{money(frozen)} AS from_unknown_sides",
+            f"{money(opposite)} AS from_opposite_sides",
+        )
+    )
+
+
 def find_hand_edits(report_lines: DataFrame, tolerance: str = "0.01") -> DataFrame:
     """Report lines whose totals or movement are off by `tolerance` or more; float noise passes."""
     differences = {name: f"{name}_total - {name}_rub - {name}_val" for name in REPORT_MEASURES}

@@ -86,6 +86,13 @@ def form_101_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.check_report(quarter.form_101(QUARTER.whole_months()))
 
 
+def form_101_movement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unexplained movement of each of the quarter's trial-balance rows, split by cause."""
+    quarter, months = books(spark, data_dir, QUARTER), QUARTER.whole_months()
+    report = quarter.form_101(months)
+    return reconciliation.movement_bridge(report, quarter.turnover, quarter.accounts, months)
+
+
 def report_file_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the branches' report files that look edited by hand."""
     files = PackedText(TableFolder(spark, data_dir).read(REPORT_FILES))

@@ -33,6 +33,8 @@ from ledgerloom.operators.frames import distinct_days, union_all
 from ledgerloom.sources.filesystem import Location, lean_listing
 from ledgerloom.tables import STANDARD_TABLES, Field, Table
 
+_FEW_DAYS = 3
+
 
 class Part(NamedTuple):
     """A folder of a table: relative to the table's own folder, unless it is `attached`."""
@@ -147,15 +149,13 @@ class Warehouse:
         return Change(self)
 
     def write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
-        """Write rows to a new folder that no table refers to yet."""
+        """Write rows with the table's columns to a new folder that no table refers to yet."""
         name = _new_write_name()
         target = f"{self.folder(table)}/{name}"
-        rows = _conform(rows, table)
         if not table.day_column:
             rows.write.parquet(target)
             return [Part(name)]
-        # Rebalancing gathers each day into few files, but splits a day too large for one task.
-        rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column).parquet(target)
+        rows.write.partitionBy(table.day_column).parquet(target)
         folders = Location(self.spark, target).names(f"{table.day_column}=*")
         return [Part(f"{name}/{folder}", _day_of(folder)) for folder in folders]
 
@@ -196,7 +196,7 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name; a column that they lack is null."""
-        self._set_parts(table, self.warehouse.write_parts(table, rows), keep=lambda part: True)
+        self._set_parts(table, self._write(table, rows), keep=lambda part: True)
 
     def append_record(self, table: Table, record: pa.Table) -> None:
         """Add a job's note to an unpartitioned table, even when Spark can run no more tasks."""
@@ -208,7 +208,7 @@ class Change:
 
     def replace(self, table: Table, rows: DataFrame) -> list[Part]:
         """Make `rows` the whole table. Returns its new folders."""
-        written = self.warehouse.write_parts(table, rows)
+        written = self._write(table, rows)
         self._set_parts(table, written)
         return written
 
@@ -222,7 +222,7 @@ class Change:
             other_day = f"({among_days(table.day_column, days)}) IS NOT TRUE"
             rows = union_all([rows, self.warehouse.scan(table, attached).where(other_day)])
         replaced = {day.isoformat() for day in days}
-        written = self.warehouse.write_parts(table, rows)
+        written = self._write(table, rows, few_days=not attached and len(days) <= _FEW_DAYS)
         self._set_parts(table, written, lambda part: not part.attached and part.day not in replaced)
         return [part for part in written if part.day in replaced]
 
@@ -248,6 +248,13 @@ class Change:
 
         self.edits.append(edit)
 
+    def _write(self, table: Table, rows: DataFrame, few_days: bool = False) -> list[Part]:
+        rows = _conform(rows, table)
+        if table.day_column and not few_days:
+            # Otherwise every task would write a file per day. A day too large for one is split.
+            rows = rows.hint("rebalance", table.day_column)
+        return self.warehouse.write_parts(table, rows)
+
     def _set_parts(self, table: Table, added: list[Part], keep=lambda part: False) -> None:
         def edit(catalog: dict) -> None:
             stored = [Part(*part) for part in catalog["parts"].get(table.full_name, [])]

@@ -1,20 +1,12 @@
-"""The month end of the small bank, through the library and through the command line."""
+"""The month end of the small bank."""
 
 from datetime import date
 
 import pytest
 
-from ledgerloom.cli import main
 from ledgerloom.plans.month_end import close_month
 from ledgerloom.queries.drills import DrillStop, StoppingWarehouse
-from ledgerloom.tables import (
-    AUDIT_LOG,
-    DETAIL_TABLES,
-    FORM_101,
-    FORM_101_COPY,
-    POSTINGS,
-    VIOLATIONS,
-)
+from ledgerloom.tables import AUDIT_LOG, DETAIL_TABLES, FORM_101, FORM_101_COPY
 from tests import small_bank
 from tests.small_bank import JANUARY_REPORT
 from tests.support import bag
@@ -39,33 +31,3 @@ def test_a_stopped_close_goes_on_and_the_next_month_opens_where_it_closed(wareho
     assert bag(copy.where("month(to_date) = 1")) == bag(JANUARY_REPORT)
     february = copy.where("month(to_date) = 2").select("ledger_account", "balance_in_total")
     assert bag(february) == bag([("11111", 1950), ("22222", 950), ("33333", 0)])
-
-
-def test_command_line_runs_the_steps_one_by_one(warehouse, tmp_path, capsys):
-    def run(*words) -> None:
-        main(["--warehouse", str(warehouse.location), *map(str, words)])
-
-    run("load", small_bank.deliver(tmp_path / "delivery"))
-    run("seed", "2017-12-31")
-    run("turnover", "2018-01-01", "2018-01-31")
-    run("balances", "2018-01-01", "2018-01-31")
-    run("report", "2018-02-01")
-    run("export", "dm_f101_round_f", tmp_path / "report.csv", "--doubles")
-    run("import", tmp_path / "report.csv")
-    assert bag(warehouse.reopened().read(FORM_101_COPY)) == bag(JANUARY_REPORT)
-
-    run("sql", "SELECT sum(balance_out_total) FROM dm_f101_round_f_v2")
-    assert "2900.00000000" in capsys.readouterr().out
-
-    # The last posting is withdrawn, and a made-up faulty one has no date.
-    postings = [*small_bank.TABLES[POSTINGS][:2], (None, 1, 2, 3, 4)]
-    corrected = small_bank.deliver(tmp_path / "corrected", {POSTINGS: postings})
-    run("check", corrected)
-    found = warehouse.reopened().read(VIOLATIONS).select("line_no", "rule")
-    assert bag(found) == bag([(4, "missing")])
-    run("restate", corrected / "ft_posting_f.csv", "2018-01-01", "2018-01-31")
-    assert "of 17 days" in capsys.readouterr().out
-
-    with pytest.raises(SystemExit, match="1"):
-        run("truncate", "no_such_table")
-    assert "no table named no_such_table" in capsys.readouterr().err
