@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             rooted.selectExpr("*", "min(root) OVER (PARTITION BY node) AS component"),
             links="count_if(root != component)",
         )
-        passes.append(placed.rows.where("root = component").select("node", "component").distinct())
+        passes.append(placed)
         if not placed.figures["links"]:
             break
         edges = (
@@ -46,15 +46,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .distinct()
             .hint("rebalance", "src")
         )
-    components = Staged(passes.pop()).rows
-    for earlier in reversed(passes):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = Staged(
-            earlier.join(later, "component", "left").selectExpr(
-                "node", "coalesce(final, component) AS component"
+    return _traced_back(passes)
+
+
+def _traced_back(passes: list[Staged]) -> DataFrame:
+    """Hand the last pass's components down, pass by pass, to the nodes of the first."""
+    named = None
+    for placed in reversed(passes):
+        components = placed.rows.where("root = component")
+        if named:
+            later = named.rows.selectExpr("node AS root", "component AS final")
+            components = components.join(later, "root", "left").selectExpr(
+                "node", "coalesce(final, root) AS component"
             )
-        ).rows
-    return components
+        named = Staged(components.select("node", "component").distinct(), replaces=named)
+        placed.discard()
+    return named.rows
 
 
 def solve_each_graph(
@@ -91,73 +98,77 @@ def solve_each_graph(
 def cyclic_components(edges: DataFrame, small_graph_edges: int = 200_000) -> DataFrame:
     """The strong components of two or more nodes, as `graph`, `node` and `component`.
 
-    Rows with different `graph` texts are separate graphs.
+    Rows with different `graph` texts, which mustn't contain `|`, are separate graphs.
     """
     return solve_each_graph(
         edges.where("src != dst"),
         graph_kernels.cycles,
-        _cycles_by_joins,
+        partial(_cycles_by_joins, small_graph_edges=small_graph_edges),
         "graph string, node bigint, component bigint",
         small_graph_edges,
     )
 
 
-def _cycles_by_joins(edges: DataFrame) -> DataFrame:
+def _cycles_by_joins(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     """Peel off strong components by labelling nodes from upstream and from downstream.
 
     A node that has the same label both ways is in that label's component. Nodes whose pairs of
-    labels differ can't share a component, so the edges between them go before the next pass.
+    labels differ can't share a component, so the rest falls apart into smaller graphs.
     """
-    found = []
-    remaining = Staged(edges.distinct(), edges="count(*)")
-    while remaining.figures["edges"]:
-        reverse = remaining.rows.selectExpr("graph", "dst AS src", "src AS dst")
-        labels = Staged(
-            _first_upstream(remaining.rows)
-            .join(_first_upstream(reverse).withColumnRenamed("label", "down"), ["graph", "node"])
-            .selectExpr("graph", "node", "label AS up", "down")
-        ).rows
-        followers = labels.where("up = down AND node != up")
-        found.append(
-            followers.selectExpr(
-                "graph", "explode(array(node, up)) AS node", "up AS component"
-            ).distinct()
+    both_ways = Staged(
+        edges.distinct().selectExpr(
+            "graph", "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)"
         )
-        unsettled = labels.where("up != down")
-        inside = remaining.rows.join(
-            unsettled.withColumnRenamed("node", "src"), ["graph", "src"]
-        ).join(unsettled.withColumnRenamed("node", "dst"), ["graph", "dst", "up", "down"])
-        solved, remaining = remaining, Staged(inside.drop("up", "down"), edges="count(*)")
-        solved.discard()
-    return union_all(found)
+    ).rows
+    labels = Staged(
+        summarise(
+            _first_upstream(both_ways, ["graph", "forward"]),
+            ["graph", "node"],
+            "max(IF(forward, label, NULL)) AS up",
+            "max(IF(forward, NULL, label)) AS down",
+        )
+    ).rows
+    found = labels.where("up = down AND node != up").selectExpr(
+        "graph", "explode(array(node, up)) AS node", "up AS component"
+    )
+    unsettled = labels.where("up != down")
+    rest = Staged(
+        both_ways.where("forward")
+        .join(unsettled.withColumnRenamed("node", "src"), ["graph", "src"])
+        .join(unsettled.withColumnRenamed("node", "dst"), ["graph", "dst", "up", "down"])
+        .selectExpr("concat_ws('|', graph, up, down) AS graph", "src", "dst")
+    ).rows
+    deeper = cyclic_components(rest, small_graph_edges).selectExpr(
+        "substring_index(graph, '|', 1) AS graph", "node", "component"
+    )
+    return found.distinct().unionByName(deeper)
 
 
-def _first_upstream(edges: DataFrame) -> DataFrame:
-    """Each node's `label`: of the nodes that reach it, the one with the lowest hash.
+def _first_upstream(edges: DataFrame, graph: list[str]) -> DataFrame:
+    """Each node's `label`: of the nodes that reach it in its `graph`, the one of lowest hash.
 
     A node also adopts its label's own label, which carries labels down long chains in leaps.
     """
-    nodes = edges.selectExpr("graph", "explode(array(src, dst)) AS node").distinct()
-    state = Staged(nodes.selectExpr("*", "node AS label", "true AS changed"), changes="count(*)")
+    nodes = edges.selectExpr(*graph, "explode(array(src, dst)) AS node").distinct()
+    state = Staged(nodes.selectExpr("*", "node AS label"), changes="count(*)")
     while state.figures["changes"]:
         labels = state.rows
-        routes = edges.unionByName(labels.selectExpr("graph", "label AS src", "node AS dst"))
-        offers = routes.join(labels.selectExpr("graph", "node AS src", "label"), ["graph", "src"])
+        routes = edges.unionByName(labels.selectExpr(*graph, "label AS src", "node AS dst"))
+        offers = routes.join(labels.selectExpr(*graph, "node AS src", "label"), [*graph, "src"])
         candidates = union_all(
             [
-                offers.selectExpr("graph", "dst AS node", "label"),
-                labels.selectExpr("graph", "node", "label", "label AS old"),
+                offers.selectExpr(*graph, "dst AS node", "label"),
+                labels.selectExpr(*graph, "node", "label", "label AS old"),
             ]
         )
         best = summarise(
             candidates,
-            ["graph", "node"],
+            [*graph, "node"],
             "min_by(label, xxhash64(label)) AS label",
             "max(old) AS old",
-        ).selectExpr("graph", "node", "label", "label != old AS changed")
-        previous, state = state, Staged(best, changes="count_if(changed)")
-        previous.discard()
-    return state.rows.drop("changed")
+        )
+        state = Staged(best, replaces=state, changes="count_if(label != old)")
+    return state.rows
 
 
 def with_least_node_and_size(components: DataFrame) -> DataFrame:

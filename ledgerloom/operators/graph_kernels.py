@@ -42,11 +42,10 @@ def _roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
 def cycles(edges: pa.Table) -> pa.Table:
     """The strong components of two or more nodes in some whole, separate graphs."""
     graphs = edges["graph"].combine_chunks().dictionary_encode()
-    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    ids, id_numbers = np.unique(ends, return_inverse=True)
-    graph_numbers = np.tile(graphs.indices.to_numpy().astype(np.int64), 2)
-    nodes, numbers = np.unique(graph_numbers * len(ids) + id_numbers, return_inverse=True)
-    src, dst = np.split(numbers, 2)
+    ids, src, dst = _numbered(edges)
+    # The same id in another graph is another node.
+    offset = graphs.indices.to_numpy().astype(np.int64) * len(ids)
+    nodes, src, dst = _numbered(pa.table({"src": src + offset, "dst": dst + offset}))
     passes_through = np.isin(src, dst) & np.isin(dst, src)
     leader = _leaders(src[passes_through].tolist(), dst[passes_through].tolist())
     members, leaders = nodes[list(leader)], nodes[list(leader.values())]
@@ -88,11 +87,26 @@ def _leaders(src: list[int], dst: list[int]) -> dict[int, int]:
     return leader
 
 
+def trails(batches: Iterator[pa.RecordBatch], hops: int) -> Iterator[pa.RecordBatch]:
+    """The arrivals over dated edges, whose sources are `ready` by some day within `hops` hops."""
+    if not (batches := list(batches)):
+        return
+    edges, never = pa.Table.from_batches(batches), np.iinfo(np.int32).max
+    nodes, src, dst = _numbered(edges)
+    day = edges["day"].to_numpy()
+    ready, min_hops = np.full((2, len(nodes)), never, np.int32)
+    ready[src] = edges["ready"].fill_null(never).to_numpy()
+    while (taken := (ready[src] <= day) & (day < ready[dst])).any():
+        hops += 1
+        np.minimum.at(ready, dst[taken], day[taken])
+        np.minimum.at(min_hops, dst[taken], hops)
+    found = pa.record_batch({"node": nodes, "first_day": ready, "min_hops": min_hops})
+    yield found.filter(min_hops != never)
+
+
 def unscaled_ranks(edges: pa.Table, damping: float) -> pa.Table:
     """The limit of "score = 1 - damping + damping * received" on some whole, separate graphs."""
-    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    src, dst = np.split(numbers, 2)
+    nodes, src, dst = _numbered(edges)
     links = np.where(src == dst, 0, edges["links"].to_numpy())
     share = links / np.maximum(np.bincount(src, links), 1)[src]
     gain = np.full(len(nodes), 1 - damping)
@@ -103,5 +117,12 @@ def unscaled_ranks(edges: pa.Table, damping: float) -> pa.Table:
     return pa.table({"node": nodes, "score": score})
 
 
+def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct nodes, and each edge's source and target as a position among them."""
+    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    return nodes, *np.split(numbers, 2)
+
+
 # The functions travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,54 +1,79 @@
 """Values that spread along the edges of a directed graph: arrival days and PageRank."""
 
 import math
-from datetime import date
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.literals import date_literal
 from ledgerloom.operators.components import EDGES_PER_TASK, connected_components, solve_each_graph
 from ledgerloom.operators.frames import summarise, union_all
-from ledgerloom.operators.graph_kernels import unscaled_ranks
+from ledgerloom.operators.graph_kernels import trails, unscaled_ranks
 from ledgerloom.sources.scratch import Staged
 
+# A day number before any date, from which on the sources count as reached.
+_ALWAYS = -(10**9)
+_PASSES_PER_PRUNING = 3
+
 _STEPS_PER_PASS = 5
 _RESCALED_PASSES = 4
 
 
-def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, sources: DataFrame, tail_edges: int = 100_000) -> DataFrame:
     """Follow edges (`src`, `dst`, `day`) forward in time from the `node`s of `sources`.
 
     Returns each other node reached, with the earliest `first_day` and the fewest `min_hops` of any
-    trail to it. After pass k, a node's day is the earliest within k hops; only nodes whose day
-    has just improved are followed further.
+    trail to it. After pass k, a node's day is the earliest within k hops.
+
+    Every few passes, the edges that can't improve on their target's day any more are dropped. Once
+    at most `tail_edges` are left, one task follows them to the end, however long the trails are.
     """
-    edges = Staged(edges.distinct())
+    useful = Staged(edges.selectExpr("src", "dst", "unix_date(day) AS day").distinct())
     start = sources.selectExpr(
-        "node", f"{date_literal(date.min)} AS first_day", "0 AS min_hops", "true AS improved"
+        "node", f"{_ALWAYS} AS first_day", "0 AS min_hops", "true AS improved"
     )
-    state = Staged(start, improved="count(*)")
-    for hops in count(1):
-        if not state.figures["improved"]:
-            break
-        frontier = state.rows.where("improved").selectExpr("node AS src", "first_day AS ready")
+    state, hops = Staged(start, improved="count(*)"), 0
+    while state.figures["improved"]:
+        hops += 1
         arrivals = (
-            edges.rows.join(frontier, "src")
-            .where("day >= ready")
+            useful.rows.join(state.rows.where("improved").withColumnRenamed("node", "src"), "src")
+            .where("day >= first_day")
             .selectExpr("dst AS node", "day AS first_day", f"{hops} AS min_hops")
         )
-        known = state.rows.selectExpr("node", "first_day", "min_hops", "first_day AS known_day")
-        merged = summarise(
-            union_all([known, arrivals]),
-            ["node"],
-            "min(first_day) AS first_day",
-            "min(min_hops) AS min_hops",
-            "min(first_day) IS DISTINCT FROM min(known_day) AS improved",
-        )
-        previous, state = state, Staged(merged, improved="count_if(improved)")
-        previous.discard()
-    edges.discard()
-    return state.rows.where("min_hops > 0").drop("improved")
+        state = _with_arrivals(state, arrivals)
+        if hops % _PASSES_PER_PRUNING or not state.figures["improved"]:
+            continue
+        useful = Staged(_improving(useful.rows, state.rows), replaces=useful, edges="count(*)")
+        if useful.figures["edges"] <= tail_edges:
+            ready = state.rows.selectExpr("node AS src", "first_day AS ready")
+            tail = useful.rows.join(ready, "src", "left").repartition(1)
+            schema = "node bigint, first_day int, min_hops int"
+            state = _with_arrivals(state, tail.mapInArrow(partial(trails, hops=hops), schema))
+            break
+    useful.discard()
+    return state.rows.where("min_hops > 0").selectExpr(
+        "node", "date_from_unix_date(first_day) AS first_day", "min_hops"
+    )
+
+
+def _with_arrivals(state: Staged, arrivals: DataFrame) -> Staged:
+    known = state.rows.selectExpr("node", "first_day", "min_hops", "first_day AS known_day")
+    merged = summarise(
+        union_all([known, arrivals]),
+        ["node"],
+        "min(first_day) AS first_day",
+        "min(min_hops) AS min_hops",
+        "min(first_day) IS DISTINCT FROM min(known_day) AS improved",
+    )
+    return Staged(merged, replaces=state, improved="count_if(improved)")
+
+
+def _improving(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    return (
+        edges.join(reached.selectExpr("node AS dst", "first_day"), "dst", "left")
+        .where("first_day IS NULL OR day < first_day")
+        .drop("first_day")
+    )
 
 
 def page_rank(
@@ -97,11 +122,12 @@ def _ranks_by_joins(
     for passes in count(1):
         for _ in range(_STEPS_PER_PASS):
             scores = _spread(scores, edges.rows, damping, edges.figures["shards"] > 1)
-        previous, state = state, Staged(
-            scores, growth="sum(score - before)", change="max(abs(score - before) / before)"
+        state = Staged(
+            scores,
+            replaces=state,
+            growth="sum(score - before)",
+            change="max(abs(score - before) / before)",
         )
-        if previous:
-            previous.discard()
         scores = state.rows
         if state.figures["change"] * steps_to_fade <= tolerance / 3:
             edges.discard()

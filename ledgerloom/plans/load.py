@@ -87,8 +87,10 @@ def load_detail_layer(
         with failure_audited(warehouse, load_step(table), started):
             return _check(folder, options, table)
 
-    with _all_checked(warehouse.spark, check, pending) as extracts:
-        writes = _side_by_side(warehouse.spark, partial(_write, warehouse, options), extracts)
+    with (
+        _all_checked(warehouse.spark, check, pending) as extracts,
+        _side_by_side(warehouse.spark, partial(_write, warehouse, options), extracts) as writes,
+    ):
         for table, write in zip(pending, writes, strict=True):
             with audited(warehouse, load_step(table), started) as change:
                 written, counts = write.result()
@@ -112,7 +114,7 @@ def load_all_or_nothing(
         audited(warehouse, "strict load") as change,
         _all_checked(spark, partial(_check, folder, options), DETAIL_TABLES) as extracts,
     ):
-        findings = [found.result() for found in _side_by_side(spark, _findings, extracts)]
+        findings = _all_results(spark, _findings, extracts)
         faults = [
             f"{found.table_name}: {found.rows_bad} bad rows, {found.conflicting_keys} conflicts"
             for found in findings
@@ -120,8 +122,8 @@ def load_all_or_nothing(
         ]
         if faults:
             raise DeliveryRefusedError(f"refused {folder}; {'; '.join(faults)}", findings)
-        for write in _side_by_side(spark, partial(_write, warehouse, options), extracts):
-            change.include(write.result()[0])
+        for written, _ in _all_results(spark, partial(_write, warehouse, options), extracts):
+            change.include(written)
     return findings
 
 
@@ -153,8 +155,7 @@ def repair_delivery(
         with _check(folder, options, table) as extract:
             write_extract(_batch(extract, options), repaired / extract_name(table))
 
-    for write in _side_by_side(spark, repair, DETAIL_TABLES):
-        write.result()
+    _all_results(spark, repair, DETAIL_TABLES)
 
 
 @contextmanager
@@ -247,15 +248,20 @@ def _write(
 def _all_checked(
     spark: SparkSession, check: Callable[[Table], CheckedExtract], tables: Sequence[Table]
 ) -> Iterator[list[CheckedExtract]]:
-    with ExitStack() as cleanup:
-        checks = _side_by_side(spark, check, tables)
+    with ExitStack() as cleanup, _side_by_side(spark, check, tables) as checks:
         for finished in checks:
             if finished.exception() is None:
                 cleanup.enter_context(finished.result())
         yield [finished.result() for finished in checks]
 
 
-def _side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list[Future]:
+@contextmanager
+def _side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> Iterator[list[Future]]:
     """Submit independent Spark jobs together, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(len(DETAIL_TABLES)) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+
+
+def _all_results(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    with _side_by_side(spark, job, items) as jobs:
+        return [finished.result() for finished in jobs]

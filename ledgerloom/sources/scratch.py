@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive lost executors."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,19 @@ class Staged:
     """Rows written once as a scratch table, with figures gathered during that same pass.
 
     Reading `rows` starts a fresh plan whose true size Spark knows. Each keyword names an
-    aggregate expression, and its value is in `figures`.
+    aggregate expression, and its value is in `figures`. In a loop, the table that this one
+    `replaces` is discarded once this one is written.
     """
 
-    def __init__(self, rows: DataFrame, **aggregates: str):
+    def __init__(self, rows: DataFrame, replaces: Self | None = None, **aggregates: str):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "staged")
         observed, observation = observe(rows, **aggregates) if aggregates else (rows, None)
         observed.write.parquet(str(self._folder))
         self.figures = observation.get if observation else {}
         self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
+        if replaces:
+            replaces.discard()
 
     def discard(self) -> None:
         """Free the storage. `rows` can't be read afterwards."""

@@ -103,3 +103,26 @@ def test_the_earliest_trail_need_not_be_the_shortest(spark):
     assert bag(earliest_arrivals(edges, frame(spark, "node bigint", [(0,)]))) == bag(
         [(1, jan(2), 1), (2, jan(2), 2), (3, jan(5), 1), (4, jan(10), 4)]
     )
+
+
+@pytest.mark.parametrize(("tail_edges", "length"), [(10**6, 2000), (-1, 8)], ids=["tail", "joins"])
+def test_arrivals_equal_a_search_over_nodes_and_days(spark, tail_edges, length):
+    rng = random.Random(9)
+    edges = [(*edge, jan(rng.randint(1, 12))) for edge in tangle(9, 60, 300, first=-59)]
+    edges += [(*edge, jan(20)) for edge in chain(0, length)]
+    expected, seen, frontier, hops = {}, set(), {(0, jan(1))}, 0
+    while frontier:
+        hops, seen = hops + 1, seen | frontier
+        frontier = {
+            (dst, day)
+            for node, ready in frontier
+            for src, dst, day in edges
+            if src == node and day >= ready and (dst, day) not in seen
+        }
+        for node, day in frontier:
+            first_day, min_hops = expected.get(node, (day, hops))
+            expected[node] = min(first_day, day), min_hops
+
+    source = frame(spark, "node bigint", [(0,)])
+    found = earliest_arrivals(frame(spark, f"{EDGES}, day date", edges), source, tail_edges)
+    assert bag(found) == bag((node, *arrival) for node, arrival in expected.items() if node != 0)
