@@ -47,7 +47,8 @@ def validity_gaps(accounts: DataFrame, balance_spans: DataFrame) -> DataFrame:
     balances = balance_spans.selectExpr(
         "account_rk", "valid_from", "valid_to", "balance_out_rub AS lost_balance_rub"
     )
-    return versions.join_on_day(gaps, balances, "account_rk", "date_sub(gap_start, 1)", "left")
+    eve = "date_sub(gap_start, 1)"
+    return versions.join_on_day(gaps, balances, "account_rk", eve, keep_unmatched=True)
 
 
 def account_faults(accounts: DataFrame, chart: DataFrame, currencies: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def dropped_legs(postings: DataFrame, accounts: DataFrame, spans: DataFrame) ->
     )
     known = accounts.selectExpr("account_rk", "true AS is_known").distinct()
     return (
-        join_on_day(per_day, spans, "account_rk", "oper_date", "left")
+        join_on_day(per_day, spans, "account_rk", "oper_date", keep_unmatched=True)
         .where("ledger_account IS NULL")
         .join(known, "account_rk", "left")
         .selectExpr(

@@ -30,7 +30,7 @@ def reconcile_snapshots(snapshots: DataFrame, balance_spans: DataFrame) -> DataF
     computed = balance_spans.selectExpr(
         "account_rk", "valid_from", "valid_to", "balance_out AS computed_balance"
     )
-    return join_on_day(delivered, computed, "account_rk", how="left").selectExpr(
+    return join_on_day(delivered, computed, "account_rk", keep_unmatched=True).selectExpr(
         "*",
         f"{money('snapshot_balance - computed_balance')} AS difference",
         "CASE WHEN computed_balance IS NULL THEN 'no_balance'"

@@ -70,7 +70,7 @@ def with_leg_values(
     for side in sides:
         account = f"{side}_account_rk"
         versions = spans.withColumnRenamed("account_rk", account)
-        placed = join_on_day(postings, versions, account, "oper_date", "left")
+        placed = join_on_day(postings, versions, account, "oper_date", keep_unmatched=True)
         postings = with_rate(placed, rates_by_day, "oper_date").selectExpr(
             *postings.columns,
             f"ledger_account AS {side}_ledger",

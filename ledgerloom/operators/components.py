@@ -115,10 +115,15 @@ def _cycles_by_joins(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     A node that has the same label both ways is in that label's component. Nodes whose pairs of
     labels differ can't share a component, so the rest falls apart into smaller graphs.
     """
+    distinct = Staged(edges.distinct())
+    ends = distinct.rows.selectExpr("graph", "stack(2, src, true, dst, false) AS (node, leaves)")
+    nodes = summarise(ends, ["graph", "node AS src"], "min(leaves) != max(leaves) AS in_and_out")
+    passed_through = Staged(nodes.where("in_and_out")).rows
     both_ways = Staged(
-        edges.distinct().selectExpr(
-            "graph", "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)"
-        )
+        distinct.rows.join(passed_through, ["graph", "src"], "left_semi")
+        .join(passed_through.withColumnRenamed("src", "dst"), ["graph", "dst"], "left_semi")
+        .selectExpr("graph", "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)"),
+        replaces=distinct,
     ).rows
     labels = Staged(
         summarise(
@@ -149,25 +154,20 @@ def _first_upstream(edges: DataFrame, graph: list[str]) -> DataFrame:
 
     A node also adopts its label's own label, which carries labels down long chains in leaps.
     """
+    source, lowest = [*graph, "src"], "min_by(label, xxhash64(label))"
     nodes = edges.selectExpr(*graph, "explode(array(src, dst)) AS node").distinct()
-    state = Staged(nodes.selectExpr("*", "node AS label"), changes="count(*)")
+    state = Staged(nodes.selectExpr("*", "node AS label", "true AS changed"), changes="count(*)")
     while state.figures["changes"]:
         labels = state.rows
-        routes = edges.unionByName(labels.selectExpr(*graph, "label AS src", "node AS dst"))
-        offers = routes.join(labels.selectExpr(*graph, "node AS src", "label"), [*graph, "src"])
-        candidates = union_all(
-            [
-                offers.selectExpr(*graph, "dst AS node", "label"),
-                labels.selectExpr(*graph, "node", "label", "label AS old"),
-            ]
-        )
+        offers = labels.selectExpr(*graph, "node AS src", "label", "changed")
+        leaps = labels.selectExpr(*graph, "label AS src", "node AS dst", "label AS old")
         best = summarise(
-            candidates,
-            [*graph, "node"],
-            "min_by(label, xxhash64(label)) AS label",
-            "max(old) AS old",
+            union_all([edges.join(offers.where("changed"), source), leaps.join(offers, source)]),
+            [*graph, "dst AS node"],
+            f"{lowest} AS label",
+            f"{lowest} != max(old) AS changed",
         )
-        state = Staged(best, replaces=state, changes="count_if(label != old)")
+        state = Staged(best, replaces=state, changes="count_if(changed)")
     return state.rows
 
 

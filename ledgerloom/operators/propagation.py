@@ -181,7 +181,7 @@ def _spread(scores: DataFrame, edges: DataFrame, damping: float, has_hubs: bool)
     return summarise(
         edges.join(scores.select(*key, "score").hint("shuffle_hash"), key),
         ["dst AS src"],
-        "max(shards) AS shards",
+        "max(shards) AS shards" if has_hubs else "1 AS shards",
         f"{1 - damping!r}D + {damping!r}D * sum(score * share) AS score",
         "max(IF(src = dst, score, NULL)) AS before",
     )

@@ -65,7 +65,7 @@ def effective_spans(versions: DataFrame, key: str, months: Sequence[date]) -> Da
 
 
 def join_on_day(
-    rows: DataFrame, spans: DataFrame, key: str, day: str = "on_date", how: str = "inner"
+    rows: DataFrame, spans: DataFrame, key: str, day: str = "on_date", keep_unmatched: bool = False
 ) -> DataFrame:
     """Give each row the columns of the span of its `key` that holds its `day`.
 
@@ -76,7 +76,10 @@ def join_on_day(
     spans = spans.withColumnRenamed(key, "span_key")
     same_month = f"trunc({day}, 'month') = trunc(valid_from, 'month')"
     matches = f"{key} = span_key AND {same_month} AND {day} BETWEEN valid_from AND valid_to"
-    return rows.join(spans, F.expr(matches), how).drop("span_key", "valid_from", "valid_to")
+    # Spark underestimates exploded or aggregated rows. A left join never broadcasts them.
+    joined = rows.join(spans, F.expr(matches), "left")
+    kept = joined if keep_unmatched else joined.where(f"{key} <=> span_key")
+    return kept.drop("span_key", "valid_from", "valid_to")
 
 
 def clip(spans: DataFrame, period: Period) -> DataFrame:
@@ -149,7 +152,7 @@ def overlaps(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys, f"{START} AS later_start", f"{END} AS later_end", "number AS later_number"
     )
     return (
-        earlier.join(later, [*keys, "later_number"])
+        earlier.join(later, [*keys, "later_number"], "left")
         .selectExpr(*keys, "earlier_start", "later_start", "least(earlier_end, later_end) AS end")
         .selectExpr(
             "* EXCEPT (end)", "end AS overlap_end", "datediff(end, later_start) + 1 AS overlap_days"

@@ -218,6 +218,8 @@ class Change:
         Other days aren't rewritten, except once for attached files, which hold all days together.
         Returns the days' new folders, so that later writes of this change can build on them.
         """
+        if not table.day_column:
+            raise ValueError(f"{table.full_name} isn't partitioned by day")
         if attached := [part for part in self.warehouse.parts(table) if part.attached]:
             other_day = f"({among_days(table.day_column, days)}) IS NOT TRUE"
             rows = union_all([rows, self.warehouse.scan(table, attached).where(other_day)])

@@ -31,6 +31,11 @@ def test_the_report_is_one_jvm_plan_with_pushed_filters_and_pruned_columns(bank,
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|ledger_account_name", plan)
 
 
+def test_turnover_rows_are_never_the_broadcast_side(bank, tmp_path, capsys):
+    store(bank, tmp_path, {ACCOUNTS: [account(key, 11111, ASSET) for key in range(5000)]})
+    assert "BuildLeft" not in plan_of(Books(bank, JANUARY).turnover, capsys)
+
+
 def test_top_accounts_are_cut_before_the_ranking_shuffle(bank, capsys):
     plan = plan_of(top_accounts(Books(bank, JANUARY).turnover), capsys)
     assert "row_number(), 10, Partial" in plan
