@@ -12,7 +12,7 @@ from ledgerloom.sources.text_files import FolderText, list_files, scan_lines
 from ledgerloom.tables import POSTINGS, Table
 
 
-def survey_files(root: Location, legacy_encoding: str = LEGACY_ENCODING) -> DataFrame:
+def describe_files(root: Location, legacy_encoding: str = LEGACY_ENCODING) -> DataFrame:
     """Each `.csv` file below a folder, with its table, encoding, header and size."""
     cyrillic = r"length(regexp_replace(line, r'[^\x{400}-\x{4FF}]+', ''))"
     contents = summarise(

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.accounts import ASSET, LIABILITY
 from ledgerloom.functions.literals import date_literal
@@ -152,15 +153,13 @@ def rate_change_effect(old: Books, new_rates: DataFrame, periods: Sequence[Perio
     The report is linear in the rouble amounts, so it is built once, from their differences.
     """
     new = Books(old.source, old.period, old.conventions, new_rates)
+    differences = {
+        f"{amount}_rub": F.expr(money(f"{in_roubles(amount)} - {amount}_rub"))
+        for amount in ("debet_amount", "credit_amount")
+    }
     turnover = (
         with_rate(old.turnover.drop("rate", "rate_gap"), new.daily_rates)
-        .selectExpr(
-            "* EXCEPT (debet_amount_rub, credit_amount_rub)",
-            *(
-                f"{money(f'{in_roubles(amount)} - {amount}_rub')} AS {amount}_rub"
-                for amount in ("debet_amount", "credit_amount")
-            ),
-        )
+        .withColumns(differences)
         .where("debet_amount_rub != 0 OR credit_amount_rub != 0")
     )
     undone = old.opening_balances.selectExpr(

@@ -58,6 +58,7 @@ class Books:
 
     @cached_property
     def postings(self) -> DataFrame:
+        """The period's postings, or all of them."""
         return self.source.read(POSTINGS, self.period and self.period.days())
 
     @cached_property
@@ -67,14 +68,17 @@ class Books:
 
     @cached_property
     def rates(self) -> DataFrame:
+        """All exchange-rate versions."""
         return self._with_ends(self.source.read(RATES) if self._rates is None else self._rates, END)
 
     @cached_property
     def currencies(self) -> DataFrame:
+        """All currency versions."""
         return self._with_ends(self.source.read(CURRENCIES), END)
 
     @cached_property
     def chart(self) -> DataFrame:
+        """All versions in the chart of accounts."""
         return self._with_ends(self.source.read(CHART), "end_date")
 
     @cached_property
@@ -86,10 +90,12 @@ class Books:
 
     @cached_property
     def account_spans(self) -> DataFrame:
+        """When each account is valid in `months`, and with which attributes."""
         return dimensions.account_spans(self.accounts, self.months)
 
     @cached_property
     def daily_rates(self) -> DataFrame:
+        """Each currency's stored rate on the days of `months` that have one."""
         return dimensions.daily_rates(self.rates, self.months)
 
     @cached_property

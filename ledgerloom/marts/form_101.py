@@ -158,12 +158,9 @@ def measure_columns(measures: Sequence[str]) -> list[str]:
     """Each measure's three report columns, from its `_rub` and `_val` sums."""
     columns = []
     for measure in measures:
-        rub, val = f"coalesce({measure}_rub, 0)", f"coalesce({measure}_val, 0)"
-        columns += [
-            f"{money(rub)} AS {measure}_rub",
-            f"{money(val)} AS {measure}_val",
-            f"{money(f'{money(rub)} + {money(val)}')} AS {measure}_total",
-        ]
+        rub, val = money(f"coalesce({measure}_rub, 0)"), money(f"coalesce({measure}_val, 0)")
+        parts = {"rub": rub, "val": val, "total": money(f"{rub} + {val}")}
+        columns += [f"{value} AS {measure}_{part}" for part, value in parts.items()]
     return columns
 
 

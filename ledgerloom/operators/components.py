@@ -21,7 +21,7 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` with its `component`, which is named by one of its nodes. Direction is ignored.
 
-    In a pass, every task contracts whatever edges it holds to single roots. A node that got
+    In a pass, every task shrinks whatever edges it holds to single roots. A node that got
     several roots links them, and those links are the next, smaller graph. Random roots shrink it
     by a constant factor, so long chains take logarithmically many passes. The result doesn't
     depend on where an edge lands, so a hub's edges may be split over any number of tasks.
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in count():
         # Sorted edges keep a node's neighbours together, and make a retried task pick equal roots.
         rooted = edges.sortWithinPartitions("src", "dst").mapInArrow(
-            partial(graph_kernels.contract, seed=seed, limit=edges_per_task),
+            partial(graph_kernels.local_roots, seed=seed, limit=edges_per_task),
             "node bigint, root bigint",
         )
         placed = Staged(

@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 
-def contract(batches: Iterator[pa.RecordBatch], seed: int, limit: int) -> Iterator[pa.RecordBatch]:
+def local_roots(
+    batches: Iterator[pa.RecordBatch], seed: int, limit: int
+) -> Iterator[pa.RecordBatch]:
     """For every `limit` edges, give each of their nodes a root that is connected to it."""
     waiting, rows = [], 0
     for batch in batches:

@@ -71,7 +71,7 @@ def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for the numbers `first` to `last`, spreading long runs over many tasks."""
     return (
         rows.selectExpr("*", f"explode(sequence({first}, {last}, {COPIES_PER_ROW})) AS _from")
-        .repartition(*rows.columns, "_from")
+        .repartition(_full_width(rows), *rows.columns, "_from")
         .selectExpr(
             *rows.columns,
             f"explode(sequence(_from, least(_from + {COPIES_PER_ROW - 1}, {last}))) AS {name}",
@@ -83,17 +83,20 @@ def _slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Rows with a `_slice` number that grows along the order.
 
     The source partition is the last range key, so that even copies of one row can be cut apart.
-    The slice count is fixed, or Spark would rejoin such slices because they compress so well.
     The cuts come from a sample: the result must be written down before it is read twice.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.selectExpr("*", "spark_partition_id() AS _source")
-        .repartitionByRange(slices, *order_by, "_source")
+        .repartitionByRange(_full_width(rows), *order_by, "_source")
         .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
     )
 
 
+def _full_width(rows: DataFrame) -> int:
+    """A stated partition count, which Spark won't reduce just because copies take few bytes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _carried_in(sliced: DataFrame, total: RunningTotal) -> DataFrame:
     """What earlier slices hold of the one group that a slice continues: a row per slice at most."""
     per = f"PARTITION BY {', '.join(total.per)}" if total.per else ""

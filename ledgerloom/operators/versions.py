@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.literals import date_array, date_literal
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.merge import latest_per_key
+from ledgerloom.operators.ordering import each_number
 from ledgerloom.periods import Period
 
 START = "data_actual_date"
@@ -142,12 +143,10 @@ def overlaps(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbered = summarise(
         edges, [*keys, START, END], "min(started) AS number", "max(started) AS reach"
     )
-    earlier = numbered.where("reach > number").selectExpr(
-        *keys,
-        f"{START} AS earlier_start",
-        f"{END} AS earlier_end",
-        "explode(sequence(number + 1, reach)) AS later_number",
+    overlapped = numbered.where("reach > number").withColumnsRenamed(
+        {START: "earlier_start", END: "earlier_end"}
     )
+    earlier = each_number(overlapped, "number + 1", "reach", "later_number")
     later = numbered.selectExpr(
         *keys, f"{START} AS later_start", f"{END} AS later_end", "number AS later_number"
     )

@@ -118,7 +118,7 @@ def extract_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_file_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files of the delivery folder and its archive: table, encoding, header and size."""
     folder = Workspace(spark, data_dir).unpacked(EXTRACT_FILES)
-    return with_packed_paths(deliveries.survey_files(folder), "file_path", "table_name")
+    return with_packed_paths(deliveries.describe_files(folder), "file_path", "table_name")
 
 
 def archived_postings_scan(spark: SparkSession, data_dir: str) -> DataFrame:

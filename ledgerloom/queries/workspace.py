@@ -33,7 +33,7 @@ def books(spark: SparkSession, data_dir: str, period: Period | None = None) -> B
 
 
 def checked_extract(tables: TableFolder, target: Table) -> DataFrame:
-    """The delivered extract for `target`, typed and judged where it lies."""
+    """The delivered extract for `target`, typed and checked where it lies."""
     if target in RAW_TABLES:
         return check_rows(tables.read(RAW_TABLES[target]), target)
     return check_rows(read_fields(PackedText(_packed(tables, [target])), target), target)

@@ -29,6 +29,7 @@ CSV_DIALECT = {
 
 
 def extract_name(table: Table) -> str:
+    """The name of the table's extract in a delivery folder."""
     return f"{table.name}.csv"
 
 
@@ -74,7 +75,7 @@ def write_extract(rows: DataFrame, location: Location, rows_per_file: int = 0) -
 
 
 class CheckedExtract:
-    """An extract that has been read, typed and judged once, and is ready to be stored.
+    """An extract that has been read, typed and checked once, and is ready to be stored.
 
     `days` are the days of its good rows, if the table is partitioned by day.
     """
@@ -120,9 +121,11 @@ class CheckedExtract:
             files.discard()
 
     def good_rows(self) -> DataFrame:
+        """The typed rows that break no rule, with their file and line."""
         return good_rows(self._staged.rows)
 
     def violations(self) -> DataFrame:
+        """One row per offending field of the other rows."""
         return violations(self._staged.rows, self.table)
 
     def __enter__(self) -> Self:

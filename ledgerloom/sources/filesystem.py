@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
@@ -30,6 +30,14 @@ def lean_listing(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(_LISTING_TASKS)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a column `uri`, without bringing the names into Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 class Location:
     """A file or folder on shared storage. `location / name` is a path below it."""
 

@@ -9,8 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.text import BYTE_ORDER_MARK, LEGACY_ENCODING, decode
-from ledgerloom.operators.frames import broadcast_if_small, from_records, summarise
-from ledgerloom.sources.filesystem import Location, lean_listing
+from ledgerloom.operators.frames import broadcast_if_small, summarise
+from ledgerloom.sources.filesystem import Location, input_files, lean_listing
 from ledgerloom.sources.scratch import Staged
 
 _RAW_LINE = (
@@ -75,6 +75,7 @@ class FolderText:
         self._staged.discard()
 
     def _splits(self) -> DataFrame:
+        """A row per split: the `shift` from row ids to line numbers, and the facts of its file."""
         per_split = summarise(
             self._staged.rows,
             ["file_uri", "file_size", "block"],
@@ -162,9 +163,9 @@ def list_files(root: Location, name_pattern: str = "*") -> DataFrame:
         f"{_relative('path', root)} AS file_path", "length"
     )
     # Scans pass over empty files, but Spark's own listing of the folder has them.
-    listed = from_records(root.spark, [{"uri": uri} for uri in sizes.inputFiles()], "uri string")
     return (
-        listed.selectExpr(f"{_relative(_decoded('uri'), root)} AS file_path")
+        input_files(sizes)
+        .selectExpr(f"{_relative(_decoded('uri'), root)} AS file_path")
         .join(sizes, "file_path", "left")
         .selectExpr("file_path", "coalesce(length, 0) AS size_bytes")
     )

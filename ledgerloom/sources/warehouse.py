@@ -68,6 +68,7 @@ class Warehouse:
                     change.truncate(table)
 
     def tables(self) -> list[Table]:
+        """The stored definitions of all tables."""
         return [self.table(name) for name in self._catalog["tables"]]
 
     def table(self, name: str) -> Table:
@@ -80,9 +81,11 @@ class Warehouse:
         return Table(**found[0] | {"fields": fields, "key": tuple(found[0]["key"])})
 
     def has(self, name: str) -> bool:
+        """Whether some table has this full or bare name."""
         return bool(self._named(name))
 
     def parts(self, table: Table) -> list[Part]:
+        """The folders that make up the table; none if it was never written."""
         return [Part(*part) for part in self._catalog["parts"].get(table.full_name, [])]
 
     def days(self, table: Table) -> list[date]:
@@ -133,6 +136,7 @@ class Warehouse:
             self.read(table).createOrReplaceTempView(table.name)
 
     def folder(self, table: Table) -> str:
+        """Where the table's writes go."""
         return f"{self.location}/{table.namespace}/{table.name}"
 
     def unused_folders(self) -> list[str]:

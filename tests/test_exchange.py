@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from ledgerloom.plans import exchange
@@ -14,7 +13,7 @@ from ledgerloom.sources.database import embedded_database
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.tables import AUDIT_LOG, BALANCES, FORM_101, FORM_101_COPY, SNAPSHOTS
 from tests.small_bank import store
-from tests.support import AS_IF_LARGE, bag, frame, jan, settings
+from tests.support import bag, frame, jan
 
 WIDEST = Decimal("-999999999999999.99999999")
 REPORT = [
@@ -60,7 +59,7 @@ def test_export_never_takes_the_place_of_a_folder(reported, tmp_path):
     kept = tmp_path / "folder" / "kept.txt"
     kept.parent.mkdir()
     kept.write_text("kept")
-    with pytest.raises((OSError, Py4JJavaError)):
+    with pytest.raises(IsADirectoryError):
         exchange.export_table(reported, FORM_101.name, kept.parent)
     assert list(kept.parent.iterdir()) == [kept]
 
@@ -74,8 +73,7 @@ def test_a_large_table_is_exported_in_parts(spark, tmp_path):
 
 def test_listing_files_read_in_name_order_give_the_order(spark, tmp_path):
     rows = [(jan(1 + key % 5), key * 37 % 101, None, 0) for key in range(101)]
-    with settings(spark, AS_IF_LARGE):
-        exchange.write_balance_listing(frame(spark, BALANCES, rows), tmp_path / "listing")
+    exchange.write_balance_listing(frame(spark, BALANCES, rows), tmp_path / "listing")
     files = sorted((tmp_path / "listing").glob("part-*"))
     listed = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1

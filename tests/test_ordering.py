@@ -12,18 +12,12 @@ from ledgerloom.operators.ordering import (
     with_position,
     with_running_totals,
 )
-from tests.support import AS_IF_LARGE, bag, frame, settings
+from tests.support import bag, frame
 
 SHAPE = "key bigint, part bigint, amount bigint"
 ORDER = ["key", "part", "amount"]
 
 
-@pytest.fixture(autouse=True)
-def spread_out(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
-
-
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(3)
