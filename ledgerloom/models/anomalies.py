@@ -58,14 +58,19 @@ def score_postings(valued_postings: DataFrame) -> DataFrame:
     reasons = " ".join(f"WHEN {respect}_surprise THEN '{respect}'" for respect in _RESPECTS)
     return scored.selectExpr(
         *POSTINGS.columns,
-        *(f"round(greatest(debet_{part}, credit_{part}, 0D), 6) AS {part}" for part in parts),
+        *(_six_places(f"greatest(debet_{part}, credit_{part}, 0D)", part) for part in parts),
     ).selectExpr(
         "*",
-        f"round({' + '.join(parts)}, 6) AS score",
+        _six_places(" + ".join(parts), "score"),
         f"CASE greatest({', '.join(parts)}) {reasons} END AS main_reason",
     )
 
 
+def _six_places(value: str, name: str) -> str:
+    """Hide the noise of float sums, so that reruns agree. `round` would go through decimals."""
+    return f"rint(({value}) * 1e6) / 1e6 AS {name}"
+
+
 def _profiles(postings: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     account, size = f"{side}_account_rk", f"{side}_size"
     habits = summarise(

@@ -93,8 +93,13 @@ def _slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
 
 def _full_width(rows: DataFrame) -> int:
-    """A stated partition count, which Spark won't reduce just because copies take few bytes."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's chosen number of shuffle partitions, or else one per core.
+
+    Unless a count is stated, Spark rejoins partitions of copies because they take so few bytes.
+    """
+    spark = rows.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
 
 
 def _carried_in(sliced: DataFrame, total: RunningTotal) -> DataFrame:
