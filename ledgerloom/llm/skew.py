@@ -1,0 +1,26 @@
+"""A lookup join in which one key may hold any share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEYS = 10_000
+
+
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: str, count: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Join `rows` to a stored `table` that has one row per `key`, with the `count` of its rows.
+
+    Fewer than `hot_keys` keys can each hold more than one `hot_keys`-th of all rows. Those are
+    broadcast, so their rows stay where they are, and only the others are shuffled. Null is a key
+    like any other. Rows whose key the table lacks are dropped, and so is the column `count`.
+    """
+    keys, total = table.agg(F.count("*"), F.sum(count)).first()
+    table = table.withColumnRenamed(key, "_key")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    if keys <= hot_keys:
+        return rows.join(F.broadcast(table), same_key).drop("_key", count)
+    is_hot = F.col(count) > total // hot_keys
+    hot = F.broadcast(table.where(is_hot))
+    others = rows.join(hot, same_key, "left_anti").join(table.where(~is_hot), same_key)
+    return rows.join(hot, same_key).unionByName(others).drop("_key", count)
