@@ -24,7 +24,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.2
+    min_log_ratio: float = -0.25
 
 
 def fit_log_ratios(
