@@ -94,16 +94,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, that with the least `doc_id`, with all its columns.
 
-    An id is taken to name one document: of several rows with a kept id, null included, the first
-    by text stays. Null and wordless texts are copies of each other. An empty table stays empty.
+    Null ids come last, and rows that share an id are told apart by a hash of their texts. Null and
+    wordless texts are copies of each other. An empty table stays empty.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where("doc_id <=> component_id").select("component_id")
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty()))
+    rows = pack(docs, doc_id=identity, text=F.col("text"))
+    groups = near_duplicate_groups(rows, shingle_words, max_distance)
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     first = (
-        pack(docs, id=F.col("doc_id"))
-        .withColumn("id", F.struct("id"))
-        .join(keepers.selectExpr("struct(component_id AS id) AS id"), "id", "left_semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("row.text")))
+        rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+        .select("row", copy.alias("copy"))
         .where("copy = 1")
     )
     return unpack(first)

@@ -1,0 +1,29 @@
+"""The scan over arrays and the join that several operators share."""
+
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerloom.llm.columns import running
+from ledgerloom.llm.skew import join_counted
+from tests.support import AS_IF_LARGE, bag, frame, settings
+
+
+def test_a_scan_carries_across_its_blocks(spark):
+    arrays = [list(range(1, length + 1)) for length in (0, 1, 127, 128, 129, 700)]
+    rows = spark.createDataFrame([(own,) for own in arrays], "values array<int>")
+    scanned = rows.select(running(F.col("values"), lambda a, b: a + b)).collect()
+    assert [own for (own,) in scanned] == [[0, *accumulate(own)][:-1] for own in arrays]
+
+
+@pytest.mark.parametrize("hot_keys", [10, 10_000], ids=["hot and cold", "few keys"])
+def test_a_hot_key_stays_spread_over_the_tasks(spark, hot_keys):
+    keys = [7 if n % 2 else (n or None) for n in range(2000)]
+    rows = frame(spark, "key bigint", [(key,) for key in keys]).repartition(8)
+    table = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(-F.col("key")).alias("negated"))
+    with settings(spark, AS_IF_LARGE):
+        joined = join_counted(rows, table, "key", "n", hot_keys)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in found) == bag((key, key and -key) for key in keys)
+    assert max(bag((row.task,) for row in found).values()) < 300
