@@ -4,6 +4,7 @@ from ledgerloom.functions.accounts import Conventions
 from ledgerloom.marts.books import Books, StoredBooks
 from ledgerloom.periods import Period
 from ledgerloom.session import build_session
+from ledgerloom.sources.scratch import staging_scope
 from ledgerloom.sources.table_folder import TableFolder
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -15,4 +16,5 @@ __all__ = [
     "TableFolder",
     "Warehouse",
     "build_session",
+    "staging_scope",
 ]

@@ -17,10 +17,11 @@ def active_accounts(postings: DataFrame, spans: DataFrame, sketch_bits: int = 14
     One HyperLogLog sketch is built per month and code, and the totals merge those sketches.
     14 bits give a typical error of 0.8%.
     """
+    per_day = summarise(posting_legs(postings), ["oper_date", "account_rk"], "count(*) AS legs")
     sketches = summarise(
-        join_on_day(posting_legs(postings), spans, "account_rk", "oper_date"),
+        join_on_day(per_day, spans, "account_rk", "oper_date"),
         [_MONTH, "ledger_account"],
-        "count(*) AS legs",
+        "sum(legs) AS legs",
         f"hll_sketch_agg(account_rk, {sketch_bits}) AS accounts",
     )
     return sketches.cube("month_start", "ledger_account").agg(
@@ -52,10 +53,10 @@ def busiest_accounts(postings: DataFrame, min_share: float = 0.005) -> DataFrame
 
     Counting per task before the shuffle is cheap enough that the estimate is the true count.
     """
-    per_account = summarise(
-        posting_legs(postings), [_MONTH, "account_rk"], "count(*) AS estimated_legs"
-    )
-    per_month = summarise(postings, [_MONTH], "2 * count(*) AS month_legs")
+    per_account = Staged(
+        summarise(posting_legs(postings), [_MONTH, "account_rk"], "count(*) AS estimated_legs")
+    ).rows
+    per_month = summarise(per_account, ["month_start"], "sum(estimated_legs) AS month_legs")
     # One row per calendar month is always small enough to broadcast.
     return per_account.join(F.broadcast(per_month), "month_start").where(
         f"estimated_legs >= {min_share} * month_legs"

@@ -23,10 +23,10 @@ def account_clusters(postings: DataFrame) -> DataFrame:
 
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Where money from unknown accounts could have gone: how soon, and in how few hops."""
+    """The known accounts that money from unknown ones could have reached: how soon, how directly."""
     transfers = postings.where("debet_amount > 0").selectExpr(*_EDGE, "oper_date AS day")
     known = accounts.selectExpr("account_rk AS node")
-    sources = transfers.selectExpr("src AS node").subtract(known)
+    sources = transfers.selectExpr("explode(array(src, dst)) AS node").distinct().subtract(known)
     return earliest_arrivals(transfers, sources).selectExpr(
         "node AS account_rk", "first_day AS first_date", "min_hops"
     )

@@ -3,6 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from pathlib import Path
 
@@ -46,6 +47,8 @@ _EXTRACTS = _argument("extracts", "the delivery folder")
 _LOAD_OPTIONS = (
     _switch("--keep-repeats", "keep identical postings"),
     _argument("--legacy-encoding", "for files that aren't UTF-8", default=LEGACY_ENCODING),
+    _switch("--absent-postings-are-empty", "clear the postings if their extract is absent"),
+    _switch("--require-complete", "refuse a delivery that lacks an extract, header or column"),
 )
 _RANGE = (_day("first", "the first day"), _day("last", "the last day, if another", nargs="?"))
 _TABLE = _argument("table", "a warehouse table, with or without its namespace")
@@ -56,7 +59,7 @@ _DATABASE = (
 
 
 def _load_options(args: argparse.Namespace) -> load.LoadOptions:
-    return load.LoadOptions(args.keep_repeats, args.legacy_encoding)
+    return load.LoadOptions(*(getattr(args, option.name) for option in fields(load.LoadOptions)))
 
 
 def _conventions(args: argparse.Namespace) -> Conventions:
@@ -152,7 +155,7 @@ def _report(warehouse, args):
 
 @_command("restate", _argument("extract", "the corrected posting file"), *_RANGE, *_LOAD_OPTIONS)
 def _restate(warehouse, args):
-    """Replace a range's postings and restate the turnover and all later balances."""
+    """Replace a range's postings and restate the turnover, later balances and reports."""
     period = Period(args.first, args.last or args.first)
     with load.posting_corrections(warehouse, args.extract, _load_options(args)) as corrected:
         days = marts.restate_postings(warehouse, corrected, period, _conventions(args))
@@ -179,11 +182,15 @@ def _close(warehouse, args):
 
 
 @_command(
-    "export", _TABLE, _argument("file", "the CSV file"), _switch("--doubles", "round to doubles")
+    "export",
+    _TABLE,
+    _argument("file", "the CSV file"),
+    _switch("--doubles", "round to doubles"),
+    _switch("--in-parts", "write a folder of files in parallel"),
 )
 def _export(warehouse, args):
     """Write a table to a CSV file."""
-    exchange.export_table(warehouse, args.table, args.file, exact=not args.doubles)
+    exchange.export_table(warehouse, args.table, args.file, not args.doubles, args.in_parts)
 
 
 @_command(
@@ -191,10 +198,18 @@ def _export(warehouse, args):
     _argument("location", "a CSV file or a folder of them"),
     _argument("table", "the receiving table", nargs="?", default=FORM_101_COPY.name),
     _switch("--replace", "replace the periods that the files hold"),
+    _switch("--strict-header", "refuse files whose header doesn't fit the table"),
 )
 def _import(warehouse, args):
     """Append CSV files to a table, by default the report's copy."""
-    exchange.import_files(warehouse, args.location, args.table, replace_days=args.replace)
+    options = {"replace_days": args.replace, "strict_header": args.strict_header}
+    exchange.import_files(warehouse, args.location, args.table, **options)
+
+
+@_command("consolidate", _argument("folder", "holds a folder of report files per branch"))
+def _consolidate(warehouse, args):
+    """Sum the branches' trial balances into dm.dm_f101_consolidated_f."""
+    exchange.consolidate_reports(warehouse, args.folder, conventions=_conventions(args))
 
 
 @_command("publish", _TABLE, *_DATABASE, _switch("--replace", "drop an existing database table"))
@@ -237,12 +252,14 @@ def _unused(warehouse, args):
 
 @_command(
     "sql",
-    _argument("query", "Spark SQL over the tables' bare names"),
+    _argument("query", "Spark SQL over the tables, with or without their namespaces"),
     _argument("--rows", "how many rows to show", type=int, default=50),
 )
 def _sql(warehouse, args):
     """Show the result of a query on the warehouse."""
-    warehouse.register_views()
+    warehouse.expose()
+    for table in warehouse.tables():
+        warehouse.spark.table(table.full_name).createOrReplaceTempView(table.name)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 

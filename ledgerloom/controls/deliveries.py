@@ -8,7 +8,8 @@ from ledgerloom.functions.text import LEGACY_ENCODING, UTF_8
 from ledgerloom.operators.frames import from_records, summarise, union_all
 from ledgerloom.operators.merge import conflicting_keys
 from ledgerloom.sources.filesystem import Location
-from ledgerloom.sources.text_files import FolderText, list_files, scan_lines
+from ledgerloom.sources.listing import list_files
+from ledgerloom.sources.text_files import FolderText, scan_lines
 from ledgerloom.tables import POSTINGS, Table
 
 
@@ -24,7 +25,8 @@ def describe_files(root: Location, legacy_encoding: str = LEGACY_ENCODING) -> Da
         f"sum({cyrillic}) AS cyrillic_chars",
     )
     return (
-        list_files(root, "*.csv")
+        list_files(root)
+        .where("endswith(file_path, '.csv')")
         .join(contents, "file_path", "left")
         .selectExpr(
             "file_path",

@@ -82,42 +82,60 @@ def check_report(report: DataFrame) -> DataFrame:
 
 
 def movement_bridge(
-    report: DataFrame, turnover: DataFrame, accounts: DataFrame, months: Sequence[Period]
+    report: DataFrame,
+    turnover: DataFrame,
+    balance_spans: DataFrame,
+    accounts: DataFrame,
+    months: Sequence[Period],
 ) -> DataFrame:
     """Why turnover doesn't explain the closing balances of calendar months' trial balances.
 
-    Three causes add up to a row's `movement_difference`: balances that vanished when an account's
-    validity ended, turnover on accounts with an unknown side, and turnover on accounts whose side
-    is the opposite of the chart's. Rows whose own side is unknown are left out.
+    Three causes of a row's `movement_difference` are each worked out on their own: balances that
+    vanished when an account's validity ended, turnover on accounts with an unknown side, and
+    turnover on accounts whose side is the opposite of the chart's. What they leave is
+    `unexplained`, and should be 0. `balance_spans` include the opening day. Rows whose own side
+    is unknown are left out.
     """
-    net_debit = "debet_amount_rub - credit_amount_rub"
+    next_start = "lead(valid_from) OVER (PARTITION BY account_rk ORDER BY valid_from)"
+    lapses = balance_spans.selectExpr(
+        "account_rk",
+        "date_add(valid_to, 1) AS on_date",
+        "balance_out_rub AS vanished",
+        f"{next_start} AS next_start",
+    ).where("on_date IS DISTINCT FROM next_start")
+    moves = turnover.selectExpr(
+        "account_rk", "on_date", "debit_sign", "debet_amount_rub - credit_amount_rub AS net_debit"
+    )
     placed = (
-        turnover.drop("ledger_account", "is_rouble")
+        union_all([moves, lapses])
         .join(reporting_versions(accounts, months), "account_rk")
         .where("last_day(on_date) BETWEEN ends_from AND ends_to")
     )
-    net_debits = summarise(
+    causes = summarise(
         placed,
         ["last_day(on_date) AS to_date", "ledger_account"],
-        f"{money_sum(net_debit, 'debit_sign = 1')} AS on_assets",
-        f"{money_sum(net_debit, 'debit_sign = -1')} AS on_liabilities",
-        f"{money_sum(net_debit, 'debit_sign = 0')} AS on_others",
+        f"{money_sum('vanished')} AS vanished",
+        f"{money_sum('net_debit', 'debit_sign = 1')} AS on_assets",
+        f"{money_sum('net_debit', 'debit_sign = -1')} AS on_liabilities",
+        f"{money_sum('net_debit', 'debit_sign = 0')} AS on_others",
     )
     is_asset = f"characteristic = '{ASSET}'"
     difference = f"balance_out_total - balance_in_total - {_NET_TURNOVER}"
     frozen = f"coalesce(IF({is_asset}, -on_others, on_others), 0)"
     opposite = f"coalesce(IF({is_asset}, -on_liabilities, on_assets), 0) * 2"
+    explained = "from_lapsed_accounts + from_unknown_sides + from_opposite_sides"
     return (
         report.where(f"characteristic IN ('{ASSET}', '{LIABILITY}')")
-        .join(net_debits, ["to_date", "ledger_account"], "left")
+        .join(causes, ["to_date", "ledger_account"], "left")
         .selectExpr(
             "from_date",
             "ledger_account",
             f"{money(difference)} AS movement_difference",
-            f"{money(f'{difference} - {frozen} - {opposite}')} AS from_lapsed_accounts",
+            f"{money('coalesce(-vanished, 0)')} AS from_lapsed_accounts",
             f"{money(frozen)} AS from_unknown_sides",
             f"{money(opposite)} AS from_opposite_sides",
         )
+        .selectExpr("*", f"{money(f'movement_difference - ({explained})')} AS unexplained")
     )
 
 

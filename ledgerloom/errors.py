@@ -23,7 +23,23 @@ class DeliveryRefusedError(LedgerError):
         self.findings = findings
 
 
-class ConcurrentWriteError(LedgerError):
-    """Another process changed the warehouse after this one opened it."""
+class IncompleteDeliveryError(LedgerError):
+    """A delivery lacks an extract, a header or a column; `statuses` has each table's state."""
 
-    sql_state = "40001"
+    sql_state = "58P01"
+
+    def __init__(self, message: str, statuses: dict[str, str]):
+        super().__init__(message)
+        self.statuses = statuses
+
+
+class FilesRefusedError(LedgerError):
+    """An import left whole files out. The quarantine table names them."""
+
+    sql_state = "22P04"
+
+
+class MartsNotBuiltError(LedgerError):
+    """A report was asked for a period that the daily marts were never filled for."""
+
+    sql_state = "55000"

@@ -18,10 +18,14 @@ def text_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    return f"array({', '.join(map(text_literal, texts))})"
+
+
 def among_days(day: str, days: Iterable[date]) -> str:
     """Test that the expression `day` is one of `days`, which may be none."""
     days = sorted(set(days))
-    if len(_runs(days)) > 1:
+    if len(unbroken_runs(days)) > 1:
         return f"{day} IN ({', '.join(map(date_literal, days))})"
     return holds_any_day(day, day, days)
 
@@ -30,12 +34,12 @@ def holds_any_day(first: str, last: str, days: Iterable[date]) -> str:
     """Test that one of `days` lies between the expressions `first` and `last`."""
     tests = [
         f"{first} <= {date_literal(run[-1])} AND {last} >= {date_literal(run[0])}"
-        for run in _runs(sorted(set(days)))
+        for run in unbroken_runs(days)
     ]
     return f"({' OR '.join(tests) or 'false'})"
 
 
-def _runs(days: list[date]) -> list[list[date]]:
-    """Sorted, distinct days cut wherever one is missing."""
-    numbered = groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0])
+def unbroken_runs(days: Iterable[date]) -> list[list[date]]:
+    """The distinct days in order, cut wherever one is missing."""
+    numbered = groupby(enumerate(sorted(set(days))), lambda pair: pair[1].toordinal() - pair[0])
     return [[day for _, day in run] for _, run in numbered]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,19 @@ from ledgerloom.functions.accounts import USUAL, Conventions
 from ledgerloom.functions.literals import date_literal
 from ledgerloom.marts import balances, dimensions
 from ledgerloom.marts.form_101 import form_101
-from ledgerloom.marts.turnover import SIDES, account_turnover, leg_amounts, with_leg_values
+from ledgerloom.marts.turnover import (
+    SIDES,
+    account_turnover,
+    converted,
+    daily_sums,
+    leg_amounts,
+    moving,
+    with_leg_values,
+)
 from ledgerloom.operators.frames import distinct_days, union_all
 from ledgerloom.operators.versions import END, join_on_day
 from ledgerloom.periods import Period, months_of
+from ledgerloom.sources.scratch import Staged
 from ledgerloom.tables import (
     ACCOUNTS,
     BALANCES,
@@ -125,12 +134,19 @@ class Books:
 
     def turnover_of(self, amounts: DataFrame, days: Collection[date]) -> DataFrame:
         """The turnover rows of other leg amounts than the books' own, all dated on `days`."""
+        return self.converted(moving(daily_sums(amounts)), days)
+
+    def converted(self, sums: DataFrame, days: Collection[date]) -> DataFrame:
+        """Daily sums, all dated on `days`, as turnover rows. Sums of zero stay."""
         months = months_of(days)
-        return account_turnover(
-            amounts,
-            dimensions.account_spans(self.accounts, months),
-            dimensions.daily_rates(self.rates, months),
-        )
+        spans = dimensions.account_spans(self.accounts, months)
+        return converted(sums, spans, dimensions.daily_rates(self.rates, months))
+
+    def staging(self, *steps: str) -> Self:
+        """Compute the named properties now, once, for a report that reads them several times."""
+        for step in steps:
+            setattr(self, step, Staged(getattr(self, step)).rows)
+        return self
 
     def valued_postings(self, sides: Sequence[str] = SIDES) -> DataFrame:
         """The postings with the ledger code and rouble value of their legs."""

@@ -54,7 +54,12 @@ def account_turnover(amounts: DataFrame, spans: DataFrame, rates_by_day: DataFra
     account to a row per day in the tasks that read it. Besides the mart's columns, the rows carry
     that day's account attributes and rate.
     """
-    valid = join_on_day(moving(daily_sums(amounts)), spans, "account_rk")
+    return converted(moving(daily_sums(amounts)), spans, rates_by_day)
+
+
+def converted(sums: DataFrame, spans: DataFrame, rates_by_day: DataFrame) -> DataFrame:
+    """The daily sums of valid accounts, with their rouble amounts, attributes and rate."""
+    valid = join_on_day(sums, spans, "account_rk")
     return with_rate(valid, rates_by_day).selectExpr(
         "*", *(f"{in_roubles(f'{side}_amount')} AS {side}_amount_rub" for side in SIDES)
     )

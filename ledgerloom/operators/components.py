@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.operators import graph_kernels
 from ledgerloom.operators.frames import broadcast_if_small, summarise, union_all
+from ledgerloom.operators.skew import join_counted
 from ledgerloom.sources.scratch import Staged, observe
 
 EDGES_PER_TASK = 1_000_000
@@ -100,8 +101,11 @@ def cyclic_components(edges: DataFrame, small_graph_edges: int = 200_000) -> Dat
 
     Rows with different `graph` texts, which mustn't contain `|`, are separate graphs.
     """
+    between = edges.where("src != dst")
+    # Most graphs are one edge or copies of it. They hold no cycle, and never leave the JVM.
+    varied = summarise(between, ["graph"], "min(src) != max(src) AND min(dst) != max(dst) AS varied")
     return solve_each_graph(
-        edges.where("src != dst"),
+        Staged(between.join(varied.where("varied"), "graph", "left_semi")).rows,
         graph_kernels.cycles,
         partial(_cycles_by_joins, small_graph_edges=small_graph_edges),
         "graph string, node bigint, component bigint",
@@ -173,6 +177,7 @@ def _first_upstream(edges: DataFrame, graph: list[str]) -> DataFrame:
 
 def with_least_node_and_size(components: DataFrame) -> DataFrame:
     """Add each component's smallest node as `least_node`, and its number of nodes as `size`."""
-    key = [column for column in components.columns if column != "node"]
-    sizes = Staged(summarise(components, key, "min(node) AS least_node", "count(*) AS size"))
-    return components.join(sizes.rows, key)
+    names = [column for column in components.columns if column != "node"]
+    keyed = components.selectExpr("*", f"struct({', '.join(names)}) AS key")
+    sizes = Staged(summarise(keyed, ["key"], "min(node) AS least_node", "count(*) AS size")).rows
+    return join_counted(keyed, sizes.selectExpr("*", "size AS nodes"), "key", "nodes").drop("key")

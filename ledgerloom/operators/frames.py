@@ -31,12 +31,6 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
     return from_unix_days(number for (number,) in numbers if number is not None)
 
 
-def row_counts(*frames: DataFrame) -> list[int]:
-    """The frames' numbers of rows, counted in one job."""
-    tagged = union_all(rows.selectExpr(f"{n} AS frame") for n, rows in enumerate(frames))
-    return list(tagged.selectExpr(*(f"count_if(frame = {n})" for n in range(len(frames)))).first())
-
-
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow join side for broadcast if its known size allows, else for a shuffled join."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")

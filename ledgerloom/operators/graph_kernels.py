@@ -89,23 +89,6 @@ def _leaders(src: list[int], dst: list[int]) -> dict[int, int]:
     return leader
 
 
-def trails(batches: Iterator[pa.RecordBatch], hops: int) -> Iterator[pa.RecordBatch]:
-    """The arrivals over dated edges, whose sources are `ready` by some day within `hops` hops."""
-    if not (batches := list(batches)):
-        return
-    edges, never = pa.Table.from_batches(batches), np.iinfo(np.int32).max
-    nodes, src, dst = _numbered(edges)
-    day = edges["day"].to_numpy()
-    ready, min_hops = np.full((2, len(nodes)), never, np.int32)
-    ready[src] = edges["ready"].fill_null(never).to_numpy()
-    while (taken := (ready[src] <= day) & (day < ready[dst])).any():
-        hops += 1
-        np.minimum.at(ready, dst[taken], day[taken])
-        np.minimum.at(min_hops, dst[taken], hops)
-    found = pa.record_batch({"node": nodes, "first_day": ready, "min_hops": min_hops})
-    yield found.filter(min_hops != never)
-
-
 def unscaled_ranks(edges: pa.Table, damping: float) -> pa.Table:
     """The limit of "score = 1 - damping + damping * received" on some whole, separate graphs."""
     nodes, src, dst = _numbered(edges)

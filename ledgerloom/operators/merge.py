@@ -26,10 +26,13 @@ def conflicting_keys(
     return summarise(rows, key, differ, *measures).where("_differ").drop("_differ")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], mark: str | None = None
+) -> DataFrame:
     """`stored` with the batch's new keys inserted and its known keys overwritten, even by null.
 
-    The batch has one row per key. Columns that it lacks keep their stored values.
+    The batch has one row per key. Columns that it lacks keep their stored values. A further
+    column named `mark` tells which rows the batch had.
     """
     sent = [column for column in batch.columns if column in stored.columns and column not in key]
     incoming = batch.selectExpr(*key, f"struct({', '.join(sent)}) AS _sent")
@@ -37,7 +40,8 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
         f"IF(_sent IS NULL, {column}, _sent.{column}) AS {column}" if column in sent else column
         for column in stored.columns
     ]
-    return stored.join(incoming, list(key), "full").selectExpr(*merged)
+    marks = [f"_sent IS NOT NULL AS {mark}"] if mark else []
+    return stored.join(incoming, list(key), "full").selectExpr(*merged, *marks)
 
 
 def absent_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

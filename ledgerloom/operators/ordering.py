@@ -5,6 +5,7 @@ slices of about equal size, wherever the cuts fall. Each slice is totalled on it
 raised by what came before it, which takes at most one carried row per slice.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import summarise
-from ledgerloom.sources.scratch import Staged, checkpoint
+from ledgerloom.sources.scratch import Staged
 
 COPIES_PER_ROW = 10_000
+ROWS_PER_SLICE = 2_000_000
+
+# Slices grow rather than exceed this number, which bounds the sample and what is broadcast.
+_MOST_SLICES = 1 << 14
+_SAMPLED_PER_SLICE = 100
 
 
 class RunningTotal(NamedTuple):
@@ -31,26 +37,23 @@ class RunningTotal(NamedTuple):
 
 def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add `position`, numbering the rows from 1. The result's partitions are in that order."""
-    sliced = checkpoint(
-        _slices(rows, order_by)
-        .sortWithinPartitions(*order_by)
-        .selectExpr("*", "monotonically_increasing_id() AS _row")
-    )
-    sizes = summarise(sliced, ["_slice"], "count(*) AS size", "min(_row) AS first_row")
-    shifts = sizes.selectExpr(
-        "_slice", "sum(size) OVER (ORDER BY _slice) - size - first_row + 1 AS _shift"
-    )
-    return sliced.join(F.broadcast(shifts), "_slice").selectExpr(
-        "_row + _shift AS position", *rows.columns
-    )
+    numbered = with_running_totals(rows, order_by, RunningTotal("position", "1"))
+    return numbered.select("position", *rows.columns)
 
 
 def with_running_totals(
     rows: DataFrame, order_by: Sequence[str], *totals: RunningTotal
 ) -> DataFrame:
-    """Add the running totals. All their windows share one sort, so ties fall alike in each."""
-    sliced = Staged(_slices(rows, order_by), slices="coalesce(max(_slice), 0) + 1")
-    result = sliced.rows.repartitionById(sliced.figures["slices"], "_slice")
+    """Add the running totals. All their windows share one sort, so ties fall alike in each.
+
+    `rows` is computed once and shuffled once. Each row draws a lot, by which even copies of one
+    row can be cut apart.
+    """
+    staged = Staged(rows.selectExpr("*", "hash(monotonically_increasing_id()) AS _lot"), n="count(*)")
+    needed = math.ceil(staged.figures["n"] / ROWS_PER_SLICE)
+    slices = min(max(needed, _full_width(rows)), _MOST_SLICES)
+    sliced = _sliced(staged.rows, [*order_by, "_lot"], staged.figures["n"], slices).drop("_lot")
+    result = sliced.repartitionById(slices, "_slice")
     shared = min((total.per for total in totals), key=len)
     sort = [*shared, "_slice", *order_by[len(shared) :]]
     for total in totals:
@@ -59,7 +62,7 @@ def with_running_totals(
         within = f"sum({total.value}) OVER ({so_far} ROWS UNBOUNDED PRECEDING)"
         result = result.selectExpr("*", f"CAST({within} AS {total.type}) AS {total.name}")
     for total in totals:
-        carried = F.broadcast(_carried_in(sliced.rows, total))
+        carried = F.broadcast(_carried_in(sliced, total))
         result = result.join(carried, ["_slice", *total.per], "left").selectExpr(
             f"* EXCEPT (_carried, {total.name})",
             f"{total.name} + coalesce(_carried, 0) AS {total.name}",
@@ -79,17 +82,25 @@ def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     )
 
 
-def _slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Rows with a `_slice` number that grows along the order.
+def _sliced(rows: DataFrame, order_by: Sequence[str], row_count: int, slices: int) -> DataFrame:
+    """Rows with a `_slice` number that grows along the order, by binary search among sampled cuts.
 
-    The source partition is the last range key, so that even copies of one row can be cut apart.
-    The cuts come from a sample: the result must be written down before it is read twice.
+    Unlike Spark's own range partitioning, this gives a row the same number in every plan.
     """
-    return (
-        rows.selectExpr("*", "spark_partition_id() AS _source")
-        .repartitionByRange(_full_width(rows), *order_by, "_source")
-        .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
-    )
+    key = F.struct(*order_by)
+    share = min(slices * _SAMPLED_PER_SLICE / max(row_count, 1), 1.0)
+    sample = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    at_steps = f"transform(sequence(1L, {slices}), n -> get(keys, int(n * size(keys) DIV {slices})))"
+    spelled = sample.selectExpr(f"to_json(array_compact({at_steps}))").first()[0]
+    # Any cuts will do as long as they are in order, so it doesn't matter that JSON rounds times.
+    cuts = F.sort_array(F.from_json(F.lit(spelled), sample.schema["keys"].dataType))
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = F.col("_slice") + 2**bit
+        rows = rows.withColumn(
+            "_slice", F.when(key >= F.get(cuts, further - 1), further).otherwise(F.col("_slice"))
+        )
+    return rows
 
 
 def _full_width(rows: DataFrame) -> int:

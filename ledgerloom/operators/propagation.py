@@ -1,78 +1,89 @@
 """Values that spread along the edges of a directed graph: arrival days and PageRank."""
 
 import math
-from functools import partial
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import EDGES_PER_TASK, connected_components, solve_each_graph
-from ledgerloom.operators.frames import summarise, union_all
-from ledgerloom.operators.graph_kernels import trails, unscaled_ranks
+from ledgerloom.operators.frames import broadcast_if_small, summarise
+from ledgerloom.operators.graph_kernels import unscaled_ranks
 from ledgerloom.sources.scratch import Staged
 
 # A day number before any date, from which on the sources count as reached.
 _ALWAYS = -(10**9)
-_PASSES_PER_PRUNING = 3
+_HOPS_PER_PASS = 4
 
 _STEPS_PER_PASS = 5
 _RESCALED_PASSES = 4
 
 
-def earliest_arrivals(edges: DataFrame, sources: DataFrame, tail_edges: int = 100_000) -> DataFrame:
+def earliest_arrivals(
+    edges: DataFrame, sources: DataFrame, edges_per_shard: int = EDGES_PER_TASK
+) -> DataFrame:
     """Follow edges (`src`, `dst`, `day`) forward in time from the `node`s of `sources`.
 
     Returns each other node reached, with the earliest `first_day` and the fewest `min_hops` of any
-    trail to it. After pass k, a node's day is the earliest within k hops.
+    trail to it. After hop k, a node's day is the earliest within k hops.
 
-    Every few passes, the edges that can't improve on their target's day any more are dropped. Once
-    at most `tail_edges` are left, one task follows them to the end, however long the trails are.
+    The edges are partitioned once and stay where they are, a hub's in several shards. In each hop
+    they meet only the frontier: the nodes whose day has just improved.
     """
-    useful = Staged(edges.selectExpr("src", "dst", "unix_date(day) AS day").distinct())
+    links = Staged(summarise(edges, ["src", "dst"], "collect_set(unix_date(day)) AS days"))
+    degrees = summarise(links.rows, ["src"], f"int(ceil(count(*) / {edges_per_shard})) AS shards")
+    hubs = Staged(degrees.where("shards > 1"), nodes="count(*)")
+    key, shards, placed = ["src"], None, links.rows
+    if hubs.figures["nodes"]:
+        key, shards = ["src", "shard"], broadcast_if_small(hubs.rows, hubs.figures["nodes"])
+        placed = placed.join(shards, "src", "left").selectExpr(
+            "src", "dst", "days", "pmod(hash(dst), coalesce(shards, 1)) AS shard"
+        )
+    placed = placed.repartition(*key).sortWithinPartitions(*key).persist()
     start = sources.selectExpr(
-        "node", f"{_ALWAYS} AS first_day", "0 AS min_hops", "true AS improved"
+        "node AS src", f"{_ALWAYS} AS first_day", "0 AS min_hops", "true AS improved"
     )
-    state, hops = Staged(start, improved="count(*)"), 0
-    while state.figures["improved"]:
-        hops += 1
-        arrivals = (
-            useful.rows.join(state.rows.where("improved").withColumnRenamed("node", "src"), "src")
-            .where("day >= first_day")
-            .selectExpr("dst AS node", "day AS first_day", f"{hops} AS min_hops")
-        )
-        state = _with_arrivals(state, arrivals)
-        if hops % _PASSES_PER_PRUNING or not state.figures["improved"]:
-            continue
-        useful = Staged(_improving(useful.rows, state.rows), replaces=useful, edges="count(*)")
-        if useful.figures["edges"] <= tail_edges:
-            ready = state.rows.selectExpr("node AS src", "first_day AS ready")
-            tail = useful.rows.join(ready, "src", "left").repartition(1)
-            schema = "node bigint, first_day int, min_hops int"
-            state = _with_arrivals(state, tail.mapInArrow(partial(trails, hops=hops), schema))
-            break
-    useful.discard()
+    try:
+        state, hops = Staged(start, improved="count(*)"), count(1)
+        while state.figures["improved"]:
+            reached = state.rows
+            for hop in islice(hops, _HOPS_PER_PASS):
+                reached = _hop(_in_every_shard(reached, shards), placed, key, hop)
+            state = Staged(reached, replaces=state, improved="count_if(improved)")
+    finally:
+        placed.unpersist()
+        links.discard()
+        hubs.discard()
     return state.rows.where("min_hops > 0").selectExpr(
-        "node", "date_from_unix_date(first_day) AS first_day", "min_hops"
+        "src AS node", "date_from_unix_date(first_day) AS first_day", "min_hops"
     )
 
 
-def _with_arrivals(state: Staged, arrivals: DataFrame) -> Staged:
-    known = state.rows.selectExpr("node", "first_day", "min_hops", "first_day AS known_day")
-    merged = summarise(
-        union_all([known, arrivals]),
-        ["node"],
-        "min(first_day) AS first_day",
-        "min(min_hops) AS min_hops",
-        "min(first_day) IS DISTINCT FROM min(known_day) AS improved",
+def _in_every_shard(reached: DataFrame, shards: DataFrame | None) -> DataFrame:
+    if shards is None:
+        return reached
+    return reached.join(shards, "src", "left").selectExpr(
+        *reached.columns, "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
     )
-    return Staged(merged, replaces=state, improved="count_if(improved)")
 
 
-def _improving(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    return (
-        edges.join(reached.selectExpr("node AS dst", "first_day"), "dst", "left")
-        .where("first_day IS NULL OR day < first_day")
-        .drop("first_day")
+def _hop(reached: DataFrame, links: DataFrame, key: list[str], hop: int) -> DataFrame:
+    """Each node keeps its day and offers one to its neighbours. `reached` is read only once."""
+    same_key = " AND ".join(f"reached.{column} = links.{column}" for column in key)
+    joined = reached.alias("reached").join(
+        links.alias("links").hint("merge"), F.expr(f"improved AND {same_key}"), "left"
+    )
+    offers = joined.selectExpr(
+        "stack(2, reached.src, first_day, min_hops, first_day,"
+        f" dst, array_min(filter(days, day -> day >= first_day)), {hop}, NULL"
+        ") AS (src, day, hops, known_day)"
+    )
+    return summarise(
+        offers.where("day IS NOT NULL"),
+        ["src"],
+        "min(day) AS first_day",
+        "min(hops) AS min_hops",
+        "min(day) IS DISTINCT FROM min(known_day) AS improved",
     )
 
 
@@ -113,15 +124,17 @@ def _ranks_by_joins(
     edges = Staged(
         _weighted_edges(counted, edges_per_shard), nodes="count_if(src = dst)", shards="max(shards)"
     )
-    nodes, base = edges.figures["nodes"], 1 - damping
+    nodes, has_hubs, base = edges.figures["nodes"], edges.figures["shards"] > 1, 1 - damping
     # No later step changes a score by a greater part than the last one did, and after this many
     # steps' worth of that, damping has worn down even the score of the whole graph.
     steps_to_fade = math.log(nodes / base) / -math.log(damping) + 1 / base
     scores = edges.rows.where("src = dst").selectExpr("src", "shards", "1D AS score")
+    # A hash join spares sorting the edges, but holds a task's share of the scores in memory.
+    join_method = "shuffle_hash" if nodes <= EDGES_PER_TASK else "merge"
     state = None
     for passes in count(1):
         for _ in range(_STEPS_PER_PASS):
-            scores = _spread(scores, edges.rows, damping, edges.figures["shards"] > 1)
+            scores = _spread(scores.hint(join_method), edges.rows, damping, has_hubs)
         state = Staged(
             scores,
             replaces=state,
@@ -179,7 +192,7 @@ def _spread(scores: DataFrame, edges: DataFrame, damping: float, has_hubs: bool)
         key = ["src", "shard"]
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     return summarise(
-        edges.join(scores.select(*key, "score").hint("shuffle_hash"), key),
+        edges.join(scores.select(*key, "score"), key),
         ["dst AS src"],
         "max(shards) AS shards" if has_hubs else "1 AS shards",
         f"{1 - damping!r}D + {damping!r}D * sum(score * share) AS score",

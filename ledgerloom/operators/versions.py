@@ -47,14 +47,16 @@ def effective_spans(versions: DataFrame, key: str, months: Sequence[date]) -> Da
     attributes = _attributes(versions, key)
     first_day, last_day = f"day(greatest({START}, month))", f"day(least({END}, last_day(month)))"
     later_starting = f"PARTITION BY {key}, month ORDER BY {START} DESC {_EARLIER_ROWS}"
+    first_start, last_start = "bit_count((starts & -starts) - 1)", "int(log2(starts + 0.5D))"
     return (
         _holding_a_day(versions)
         .selectExpr("*", f"explode({date_array(months)}) AS month")
         .where(f"{START} <= last_day(month) AND {END} >= month")
         .selectExpr("*", f"(2L << {last_day}) - (1L << {first_day}) AS held")
         .selectExpr("*", f"held & ~coalesce(bit_or(held) OVER ({later_starting}), 0) AS won")
-        .selectExpr("*", "explode(sequence(1, 31)) AS day")
-        .where("bit_get(won, day) = 1 AND bit_get(won, day - 1) = 0")
+        .selectExpr("*", "nullif(won & ~(won << 1), 0) AS starts")
+        .selectExpr("*", f"explode(sequence({first_start}, {last_start})) AS day")
+        .where("bit_get(starts, day) = 1")
         .selectExpr("*", "bit_count((won >> day) & ~((won >> day) + 1)) AS days_in_a_row")
         .selectExpr(
             key,

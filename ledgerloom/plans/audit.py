@@ -1,34 +1,37 @@
 """The audit trail: one row per finished step, with its real times and, on failure, its error."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.errors import PySparkException
 
 from ledgerloom.errors import LedgerError
-from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.frames import from_records
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.tables import AUDIT_LOG
 
-_ID_COUNTER = "audit ids"
-_ARROW_TYPES = {"bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC"), "string": pa.string()}
-_RECORD = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in AUDIT_LOG.fields])
+
+class AuditedChange(Change):
+    """A step's writes. A `complaint` is audited like an error, but doesn't stop the step."""
+
+    complaint: LedgerError | None = None
 
 
 @contextmanager
-def audited(warehouse: Warehouse, step: str, started: datetime | None = None) -> Iterator[Change]:
+def audited(
+    warehouse: Warehouse, step: str, started: datetime | None = None
+) -> Iterator[AuditedChange]:
     """Run a step whose writes go into the yielded change.
 
-    On success they are published together with the step's audit row. On failure only an audit row
-    with the error is, and the error goes on to the caller.
+    On success they are published, and the step's audit row follows. On failure there is only an
+    audit row with the error, and the error goes on to the caller.
     """
     started = started or datetime.now(UTC)
-    change = warehouse.change()
-    with failure_audited(warehouse, step, started):
+    with failure_audited(warehouse, step, started), AuditedChange(warehouse) as change:
         yield change
-        _publish_with_row(change, step, started)
+    _append_row(warehouse, step, started, change.complaint)
 
 
 @contextmanager
@@ -38,7 +41,7 @@ def failure_audited(warehouse: Warehouse, step: str, started: datetime) -> Itera
         yield
     except BaseException as error:
         try:
-            _publish_with_row(warehouse.change(), step, started, error)
+            _append_row(warehouse, step, started, error)
         except Exception as audit_error:
             error.add_note(f"The failure couldn't be audited either: {audit_error}")
         raise
@@ -53,25 +56,13 @@ def error_code(error: BaseException) -> str:
     return type(error).__name__
 
 
-def _publish_with_row(
-    change: Change, step: str, started: datetime, error: BaseException | None = None
+def _append_row(
+    warehouse: Warehouse, step: str, started: datetime, error: BaseException | None
 ) -> None:
-    warehouse, ended = change.warehouse, datetime.now(UTC)
+    """Rows are written one at a time, so the nanosecond of writing serves as an id."""
     outcome = (error_code(error), str(error) or repr(error)) if error else (None, None)
+    ended = datetime.now(UTC)
     with warehouse.lock:
-        attached = [part.path for part in warehouse.parts(AUDIT_LOG) if part.attached]
-        log_id = _last_id(warehouse, attached) + 1
-        row = dict(zip(AUDIT_LOG.columns, (log_id, started, ended, step, *outcome), strict=True))
-        change.append_record(AUDIT_LOG, pa.Table.from_pylist([row], _RECORD))
-        change.record_progress(_ID_COUNTER, {"last": log_id, "attached": attached})
-        warehouse.publish(change)
-
-
-def _last_id(warehouse: Warehouse, attached: list[str]) -> int:
-    """The counter's value; the trail is scanned only when it holds rows written elsewhere."""
-    counter = warehouse.progress(_ID_COUNTER)
-    if counter and counter["attached"] == attached:
-        return counter["last"]
-    if not warehouse.parts(AUDIT_LOG):
-        return 0
-    return summarise(warehouse.read(AUDIT_LOG), [], "coalesce(max(log_id), 0)").first()[0]
+        values = (time.time_ns(), started, ended, step, *outcome)
+        record = dict(zip(AUDIT_LOG.columns, values, strict=True))
+        warehouse.log(AUDIT_LOG, from_records(warehouse.spark, [record], AUDIT_LOG.ddl))

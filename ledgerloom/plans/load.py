@@ -7,7 +7,7 @@ Tables with a key are merged, the last line of a key winning; postings have none
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -15,14 +15,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.controls.deliveries import key_conflicts
-from ledgerloom.errors import DeliveryRefusedError
+from ledgerloom.errors import DeliveryRefusedError, IncompleteDeliveryError
 from ledgerloom.functions.literals import text_literal
 from ledgerloom.functions.text import LEGACY_ENCODING
-from ledgerloom.operators.frames import row_counts, union_all
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.merge import upsert
 from ledgerloom.operators.validation import without_repeats
 from ledgerloom.plans.audit import audited, failure_audited
-from ledgerloom.sources.extracts import CheckedExtract, extract_name, write_extract
+from ledgerloom.sources.extracts import (
+    CheckedExtract,
+    Completeness,
+    completeness,
+    extract_name,
+    write_extract,
+)
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.tables import DETAIL_TABLES, POSTINGS, QUARANTINE, VIOLATIONS, Table
@@ -35,10 +41,16 @@ class LoadOptions:
     """`keep_repeats` keeps identical rows of a keyless table, for sources where they are real.
 
     A file that isn't valid UTF-8 is read in the single-byte `legacy_encoding`.
+
+    An absent or headerless extract has no rows, which leaves a merged table as it is. For postings
+    it would erase the table, so it is refused unless `absent_postings_are_empty`. With
+    `require_complete`, every extract must be there and name all of its table's loaded columns.
     """
 
     keep_repeats: bool = False
     legacy_encoding: str = LEGACY_ENCODING
+    absent_postings_are_empty: bool = False
+    require_complete: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,6 +95,9 @@ def load_detail_layer(
     done = {name: entry for name, entry in earlier.items() if entry["extract"] == marks.get(name)}
     pending = [table for table in tables if table.name not in done]
 
+    with failure_audited(warehouse, "check delivery", started):
+        _require_complete(folder, options, tables)
+
     def check(table: Table) -> CheckedExtract:
         with failure_audited(warehouse, load_step(table), started):
             return _check(folder, options, table)
@@ -109,9 +124,11 @@ def load_all_or_nothing(
     """
     spark = warehouse.spark
     warehouse.create_tables()
-    folder = Location(spark, extract_folder)
+    folder, started = Location(spark, extract_folder), datetime.now(UTC)
+    with failure_audited(warehouse, "strict load", started):
+        _require_complete(folder, options, DETAIL_TABLES)
     with (
-        audited(warehouse, "strict load") as change,
+        audited(warehouse, "strict load", started) as change,
         _all_checked(spark, partial(_check, folder, options), DETAIL_TABLES) as extracts,
     ):
         findings = _all_results(spark, _findings, extracts)
@@ -132,6 +149,7 @@ def check_delivery(
 ) -> None:
     """Store the list of a delivery's violations without loading anything."""
     folder = Location(warehouse.spark, extract_folder)
+    options = replace(options, absent_postings_are_empty=True)
     with _all_checked(folder.spark, partial(_check, folder, options), DETAIL_TABLES) as extracts:
         store_violations(warehouse, [extract.violations() for extract in extracts])
 
@@ -167,6 +185,7 @@ def posting_corrections(
     if not location.exists():
         raise FileNotFoundError(f"there is no extract {location}")
     with CheckedExtract.read(location, POSTINGS, options.legacy_encoding) as extract:
+        _refuse_erasure(extract, options)
         with warehouse.change() as change:
             quarantine(change, extract)
         yield _batch(extract, options)
@@ -190,10 +209,38 @@ def quarantine(change: Change, extract: CheckedExtract) -> None:
 
 
 def _check(folder: Location, options: LoadOptions, table: Table) -> CheckedExtract:
-    # A mistyped folder would otherwise pass for an empty delivery, and clear all postings.
     if not folder.is_folder():
         raise FileNotFoundError(f"there is no delivery folder {folder}")
-    return CheckedExtract.read(folder / extract_name(table), table, options.legacy_encoding)
+    extract = CheckedExtract.read(folder / extract_name(table), table, options.legacy_encoding)
+    _refuse_erasure(extract, options)
+    return extract
+
+
+def _refuse_erasure(extract: CheckedExtract, options: LoadOptions) -> None:
+    """A header without rows says that there are none; no file or no header says nothing."""
+    if not (extract.table.key or extract.rows_read or options.absent_postings_are_empty):
+        _refuse_incomplete({extract.table: extract.source}, options)
+
+
+def _require_complete(folder: Location, options: LoadOptions, tables: Sequence[Table]) -> None:
+    if options.require_complete and tables:
+        _refuse_incomplete({table: folder / extract_name(table) for table in tables}, options)
+
+
+def _refuse_incomplete(extracts: dict[Table, Location], options: LoadOptions) -> None:
+    def state(table: Table) -> Completeness:
+        return completeness(extracts[table], table, options.legacy_encoding)
+
+    spark = next(iter(extracts.values())).spark
+    states = dict(zip(extracts, _all_results(spark, state, extracts), strict=True))
+    faults = [
+        " ".join([f"{extracts[table]}:", status, *missing_columns])
+        for table, (status, missing_columns) in states.items()
+        if status != "complete"
+    ]
+    if faults:
+        statuses = {table.name: found.status for table, found in states.items()}
+        raise IncompleteDeliveryError(f"the delivery is incomplete; {'; '.join(faults)}", statuses)
 
 
 def _findings(extract: CheckedExtract) -> Findings:
@@ -218,19 +265,22 @@ def _write(
     Loading the same file again doesn't quarantine its rows again.
     """
     table, change, batch = extract.table, warehouse.change(), _batch(extract, options)
-    if table.key and table.day_column:
-        stored = warehouse.read(table, extract.days)
-        written = change.replace_days(table, extract.days, upsert(stored, batch, table.key))
+    by_days = bool(table.key and table.day_column)
+    stored = warehouse.read(table, extract.days if by_days else None)
+    rows = upsert(stored, batch, table.key, mark="is_sent") if table.key else batch
+    counted = {"after": "count(*)", "kept": "count_if(is_sent)" if table.key else "count(*)"}
+    if by_days:
+        # Rows of other days, which an attached table writes along, have no mark.
+        counted["after"] = "count(is_sent)"
+        counts = change.replace_days(table, extract.days, rows, **counted)
     else:
-        stored = warehouse.read(table)
-        written = change.replace(table, upsert(stored, batch, table.key) if table.key else batch)
+        counts = change.replace(table, rows, **counted)
     quarantined, fingerprint = f"quarantined {table.name}", extract.source.fingerprint()
     if warehouse.progress(quarantined) != fingerprint:
         quarantine(change, extract)
         change.record_progress(quarantined, fingerprint)
 
-    new = warehouse.scan(table, written)
-    before, after, kept = row_counts(stored, new, batch if table.key else new)
+    before, after, kept = stored.count(), counts["after"], counts["kept"]
     deleted = 0 if table.key else before
     inserted = after - (before - deleted)
     return change, LoadCounts(

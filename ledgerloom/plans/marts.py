@@ -1,13 +1,14 @@
 """Filling the stored marts. Every job replaces its own days or period, so reruns are safe."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.controls.deliveries import refresh_diff
+from ledgerloom.errors import MartsNotBuiltError
 from ledgerloom.functions.accounts import USUAL, Conventions
-from ledgerloom.functions.literals import among_days
+from ledgerloom.functions.literals import unbroken_runs
 from ledgerloom.marts.balances import as_spans, balance_spans
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.form_101 import ForeignClosing, balance_days, form_101
@@ -17,12 +18,15 @@ from ledgerloom.operators.merge import absent_from
 from ledgerloom.operators.versions import each_day
 from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.plans.audit import audited
-from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import BALANCES, FORM_101, MARTS, POSTINGS, TURNOVER
+from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.tables import ACCOUNTS, BALANCES, FORM_101, MARTS, POSTINGS, TURNOVER, Table
 
-_OPENING_DAY = "opening day"
-# Where a stopped backfill goes on. Jobs that change its input forget this, so that it starts over.
 _BACKFILL = "balance backfill"
+# The days that each job has filled. A filled day may have no rows, so the marts can't tell.
+_SEEDED, _CARRIED, _SUMMED = "seeded days", "carried days", "turnover days"
+# The run date of each report that restatements keep current, with its foreign closing day.
+_REPORTS = "reports"
+_RECORDS = {TURNOVER: [_SUMMED], BALANCES: [_SEEDED, _CARRIED, _BACKFILL], FORM_101: [_REPORTS]}
 
 
 def seed_balances(warehouse: Warehouse, day: date, conventions: Conventions = USUAL) -> None:
@@ -30,14 +34,13 @@ def seed_balances(warehouse: Warehouse, day: date, conventions: Conventions = US
     with audited(warehouse, "seed") as change:
         books = Books(warehouse, Period.of_day(day + ONE_DAY), conventions)
         change.replace_days(BALANCES, [day], books.opening_balances)
-        change.record_progress(_OPENING_DAY, day.isoformat())
-        change.record_progress(_BACKFILL, None)
+        _record_days(change, _SEEDED, _recorded_days(warehouse, _SEEDED) | {day})
 
 
 def carried_days(warehouse: Warehouse) -> list[date]:
-    """The balance mart's days that were carried forward from its latest snapshot."""
-    opening_day = date.fromisoformat(warehouse.progress(_OPENING_DAY) or date.min.isoformat())
-    return [day for day in warehouse.days(BALANCES) if day > opening_day]
+    """The balance mart's days that come from the day before them rather than from a snapshot."""
+    filled = {*warehouse.days(BALANCES), *_recorded_days(warehouse, _CARRIED)}
+    return sorted(filled - _recorded_days(warehouse, _SEEDED))
 
 
 def fill_turnover(
@@ -52,10 +55,7 @@ def fill_turnover_days(
 ) -> None:
     """Compute the turnover mart for any set of days, such as those that got late postings."""
     with audited(warehouse, "turnover") as change:
-        amounts = leg_amounts(warehouse.read(POSTINGS, days))
-        turnover = Books(warehouse, conventions=conventions).turnover_of(amounts, days)
-        change.replace_days(TURNOVER, days, turnover)
-        change.record_progress(_BACKFILL, None)
+        _write_turnover(change, days, conventions)
 
 
 def fill_balances(
@@ -68,20 +68,23 @@ def fill_balances(
     """Carry the stored balances of the day before `first` forward by the stored turnover.
 
     With `days_per_step`, a long range is published step by step. If it stops, a call with the
-    same range goes on after the last published day.
+    same range goes on after the last published day, unless anything that it reads has changed.
     """
+    period = Period(first, last or first)
+
+    def inputs(source: Warehouse) -> str:
+        return f"{period} {conventions} {source.version(ACCOUNTS, TURNOVER, BALANCES)}"
+
     with audited(warehouse, "balance") as completion:
-        period = Period(first, last or first)
-        this_range = f"{period.first} to {period.last}"
-        resume_at = (warehouse.progress(_BACKFILL) or {}).get(this_range)
+        resume_at = (warehouse.progress(_BACKFILL) or {}).get(inputs(warehouse))
         remaining = Period(date.fromisoformat(resume_at), period.last) if resume_at else period
         *early_steps, last_step = remaining.split(days_per_step) if days_per_step else [remaining]
         for step in early_steps:
             with warehouse.change() as change:
-                change.replace_days(BALANCES, step.days(), _carry(warehouse, step, conventions))
-                change.record_progress(_BACKFILL, {this_range: str(step.last + ONE_DAY)})
-        rows = _carry(warehouse, last_step, conventions)
-        completion.replace_days(BALANCES, last_step.days(), rows)
+                _write_balances(change, step, conventions)
+                next_day = str(step.last + ONE_DAY)
+                change.record_progress(_BACKFILL, {inputs(warehouse.after(change)): next_day})
+        _write_balances(completion, last_step, conventions)
         completion.record_progress(_BACKFILL, None)
 
 
@@ -94,28 +97,34 @@ def fill_form_101(
 ) -> None:
     """Replace the trial balance of the month before each run date, from the stored marts.
 
-    With `if_absent`, nothing is replaced: a row is added only if no stored row equals it in
-    those columns.
+    With `if_absent`, nothing is replaced: a row is added only if neither a stored row nor one of
+    an earlier run date equals it in those columns.
+
+    A period that the marts were never filled for raises `MartsNotBuiltError`.
     """
     with audited(warehouse, "report") as change:
-        periods = [Period.month_before(run_date) for run_date in run_dates]
-        books = Books(warehouse, conventions=conventions)
-        turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})
-        balances = as_spans(warehouse.read(BALANCES, balance_days(periods, foreign_closing)))
-        report = form_101(turnover, balances, books.accounts, books.chart, periods, foreign_closing)
+        _require_marts(warehouse, run_dates)
         if if_absent:
-            change.append(FORM_101, absent_from(warehouse.read(FORM_101), report, if_absent))
+            report = _report(warehouse, run_dates, foreign_closing, conventions)
+            first_run = f"min(to_date) OVER (PARTITION BY {', '.join(if_absent)}) AS first_run"
+            earliest = report.selectExpr("*", first_run).where("to_date = first_run")
+            change.append(FORM_101, absent_from(warehouse.read(FORM_101), earliest, if_absent))
         else:
-            change.replace_days(FORM_101, [period.last for period in periods], report)
+            _write_reports(change, dict.fromkeys(run_dates, foreign_closing), conventions)
 
 
 def empty_marts(warehouse: Warehouse) -> None:
     """Empty the turnover, balance and report marts together, keeping their columns."""
     with audited(warehouse, "empty marts") as change:
         for mart in MARTS:
-            change.truncate(mart)
-        change.record_progress(_OPENING_DAY, None)
-        change.record_progress(_BACKFILL, None)
+            empty_table(change, mart)
+
+
+def empty_table(change: Change, table: Table) -> None:
+    """Empty a table. If it is a mart, none of its days counts as filled any more."""
+    change.truncate(table)
+    for record in _RECORDS.get(table, ()):
+        change.record_progress(record, None)
 
 
 def fill_daily_marts(
@@ -143,45 +152,101 @@ def rebuild_marts(warehouse: Warehouse, period: Period, conventions: Conventions
 def restate_postings(
     warehouse: Warehouse, corrected: DataFrame, period: Period, conventions: Conventions = USUAL
 ) -> list[date]:
-    """Replace a period's postings and restate both daily marts, all in one publication.
+    """Replace a period's postings and restate all three marts, in one publication.
 
-    Turnover is recomputed for the days whose postings differ, and balances from the earliest of
-    them to the mart's last day. Returns the days whose balances were restated.
+    Turnover is recomputed for the days whose postings differ. Balances are from each of those days
+    on, as far as they were carried: up to the mart's end, or to a day seeded from a snapshot.
+    Reports that read any of these days are rebuilt, except those added `if_absent`. Returns the
+    days whose balances were restated.
     """
     with audited(warehouse, "restatement") as change:
-        old = warehouse.read(POSTINGS, period.days())
-        in_period = corrected.where(period.holds("oper_date"))
-        new = warehouse.scan(POSTINGS, change.replace_days(POSTINGS, period.days(), in_period))
+        change.replace_days(POSTINGS, period.days(), corrected.where(period.holds("oper_date")))
+        old, new = (w.read(POSTINGS, period.days()) for w in (warehouse, warehouse.after(change)))
         differences = refresh_diff(old, new).where("removed_rows + added_rows > 0")
-        changed = distinct_days(differences, "oper_date")
+        changed = set(distinct_days(differences, "oper_date"))
         if not changed:
             return []
+        _write_turnover(change, changed, conventions)
+
+        restated = []
+        for run in unbroken_runs(carried_days(warehouse)):
+            if changed_here := changed.intersection(run):
+                stale = Period(min(changed_here), run[-1])
+                _write_balances(change, stale, conventions)
+                restated += stale.days()
+
+        reports = {
+            run_date: foreign_closing
+            for run_date, foreign_closing in _stored_reports(warehouse).items()
+            if any(Period.month_before(run_date).eve <= d < run_date for d in (*changed, *restated))
+        }
+        if reports:
+            _write_reports(change, reports, conventions)
+        return restated
+
+
+def _write_turnover(change: Change, days: Collection[date], conventions: Conventions) -> None:
+    source = change.warehouse.after(change)
+    amounts = leg_amounts(source.read(POSTINGS, days))
+    turnover = Books(source, conventions=conventions).turnover_of(amounts, days)
+    change.replace_days(TURNOVER, days, turnover)
+    _record_days(change, _SUMMED, _recorded_days(source, _SUMMED) | set(days))
+
+
+def _write_balances(change: Change, period: Period, conventions: Conventions) -> None:
+    source, days = change.warehouse.after(change), set(period.days())
+    opening, turnover = source.read(BALANCES, [period.eve]), source.read(TURNOVER, days)
+    spans = Books(source, period, conventions).account_spans
+    change.replace_days(BALANCES, days, each_day(balance_spans(opening, turnover, spans, period)))
+    _record_days(change, _CARRIED, _recorded_days(source, _CARRIED) | days)
+    _record_days(change, _SEEDED, _recorded_days(source, _SEEDED) - days)
+
+
+def _write_reports(
+    change: Change, reports: dict[date, ForeignClosing], conventions: Conventions
+) -> None:
+    source = change.warehouse.after(change)
+    rows = union_all(
+        _report(source, [day for day in reports if reports[day] == closing], closing, conventions)
+        for closing in set(reports.values())
+    )
+    change.replace_days(FORM_101, [run_date - ONE_DAY for run_date in reports], rows)
+    stored = _stored_reports(source) | reports
+    change.record_progress(_REPORTS, {str(day): closing for day, closing in stored.items()})
+
+
+def _report(
+    source: Warehouse,
+    run_dates: Sequence[date],
+    foreign_closing: ForeignClosing,
+    conventions: Conventions,
+) -> DataFrame:
+    periods = [Period.month_before(run_date) for run_date in run_dates]
+    books = Books(source, conventions=conventions)
+    turnover = source.read(TURNOVER, {day for period in periods for day in period.days()})
+    balances = as_spans(source.read(BALANCES, balance_days(periods, foreign_closing)))
+    return form_101(turnover, balances, books.accounts, books.chart, periods, foreign_closing)
 
-        amounts = leg_amounts(new.where(among_days("oper_date", changed)))
-        turnover = Books(warehouse, conventions=conventions).turnover_of(amounts, changed)
-        new_parts = change.replace_days(TURNOVER, changed, turnover)
 
-        stale = [day for day in carried_days(warehouse) if day >= changed[0]]
-        if not stale:
-            return []
-        restated = Period(stale[0], stale[-1])
-        untouched = set(restated.days()) - set(changed)
-        turnover = union_all(
-            [warehouse.scan(TURNOVER, new_parts), warehouse.read(TURNOVER, untouched)]
-        )
-        balances = _carry(warehouse, restated, conventions, turnover)
-        change.replace_days(BALANCES, restated.days(), balances)
-        return restated.days()
+def _require_marts(warehouse: Warehouse, run_dates: Sequence[date]) -> None:
+    summed = {*warehouse.days(TURNOVER), *_recorded_days(warehouse, _SUMMED)}
+    balanced = {*carried_days(warehouse), *_recorded_days(warehouse, _SEEDED)}
+    for period in map(Period.month_before, run_dates):
+        if summed.isdisjoint(period.days()):
+            raise MartsNotBuiltError(f"no turnover was filled for {period.first} to {period.last}")
+        if period.last not in balanced:
+            raise MartsNotBuiltError(f"the balances weren't carried to {period.last}")
 
 
-def _carry(
-    warehouse: Warehouse,
-    period: Period,
-    conventions: Conventions,
-    turnover: DataFrame | None = None,
-) -> DataFrame:
-    """The period's balance rows, from the stored day before it and the stored or given turnover."""
-    turnover = warehouse.read(TURNOVER, period.days()) if turnover is None else turnover
-    opening = warehouse.read(BALANCES, [period.eve])
-    spans = Books(warehouse, period, conventions).account_spans
-    return each_day(balance_spans(opening, turnover, spans, period))
+def _stored_reports(warehouse: Warehouse) -> dict[date, ForeignClosing]:
+    recorded = warehouse.progress(_REPORTS) or {}
+    return {date.fromisoformat(run_date): closing for run_date, closing in recorded.items()}
+
+
+def _recorded_days(warehouse: Warehouse, record: str) -> set[date]:
+    runs = (Period(*map(date.fromisoformat, run)) for run in warehouse.progress(record) or [])
+    return {day for run in runs for day in run.days()}
+
+
+def _record_days(change: Change, record: str, days: set[date]) -> None:
+    change.record_progress(record, [[str(run[0]), str(run[-1])] for run in unbroken_runs(days)])

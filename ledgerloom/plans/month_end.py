@@ -23,8 +23,8 @@ def close_month(
     """Load, fill the marts for the month before `run_date`, export the report and import it.
 
     A failed step stops the later ones. Calling again goes on at the first unfinished step, or
-    starts over if the extracts have changed meanwhile. The opening day comes from its snapshot,
-    unless an earlier close carried the balances up to it.
+    starts over if the extracts, the settings or the loaded tables have changed meanwhile. The
+    opening day comes from its snapshot, unless an earlier close carried the balances up to it.
     """
     period = Period.month_before(run_date)
     export_file = export_file or f"{warehouse.location}/exports/{FORM_101.name}.csv"
@@ -37,7 +37,7 @@ def close_month(
         "report": lambda: marts.fill_form_101(warehouse, run_date, conventions=conventions),
         "export": lambda: exchange.export_table(warehouse, FORM_101.full_name, export_file),
         "import": lambda: exchange.import_files(
-            warehouse, export_file, replace_days=True, verbatim_text=True
+            warehouse, export_file, replace_all=True, verbatim_text=True
         ),
     }
     if period.eve in marts.carried_days(warehouse):
@@ -45,13 +45,17 @@ def close_month(
 
     job, folder = f"close {run_date}", Location(warehouse.spark, extract_folder)
     delivery = [(folder / extract_name(table)).fingerprint() for table in DETAIL_TABLES]
+
+    def inputs() -> list[str]:
+        return [*delivery, f"{options} {conventions}", warehouse.version(*DETAIL_TABLES)]
+
     progress = warehouse.progress(job)
-    done = progress["done"] if progress and progress["delivery"] == delivery else []
+    done = progress["done"] if progress and progress["inputs"] == inputs() else []
     for name, step in steps.items():
         if name not in done:
             step()
             done.append(name)
             with warehouse.change() as change:
-                change.record_progress(job, {"delivery": delivery, "done": done})
+                change.record_progress(job, {"inputs": inputs(), "done": done})
     with warehouse.change() as change:
         change.record_progress(job, None)

@@ -1,13 +1,14 @@
 """Housekeeping on single stored tables."""
 
 from ledgerloom.plans.audit import audited
+from ledgerloom.plans.marts import empty_table
 from ledgerloom.sources.warehouse import Warehouse
 
 
 def truncate_table(warehouse: Warehouse, table_name: str) -> None:
     """Empty a table, keeping its columns and types."""
     with audited(warehouse, "truncate") as change:
-        change.truncate(warehouse.table(table_name))
+        empty_table(change, warehouse.table(table_name))
 
 
 def clone_table(warehouse: Warehouse, table_name: str, copy_name: str) -> None:
@@ -17,7 +18,7 @@ def clone_table(warehouse: Warehouse, table_name: str, copy_name: str) -> None:
 
 
 def compact_table(warehouse: Warehouse, table_name: str) -> None:
-    """Rewrite a table that many small appends have scattered, such as the audit trail.
+    """Rewrite a table that small appends or revisions have scattered, such as the audit trail.
 
     Other jobs of this process wait to publish meanwhile, so that none of their rows are lost.
     """

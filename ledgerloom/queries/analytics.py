@@ -52,7 +52,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter's positive closing balances, split by how long the money has lain there."""
-    quarter = books(spark, data_dir, QUARTER)
+    quarter = books(spark, data_dir, QUARTER).staging("turnover")
     return balances.balance_ageing(quarter.turnover, quarter.balance_spans, QUARTER.last)
 
 

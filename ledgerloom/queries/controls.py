@@ -88,9 +88,10 @@ def form_101_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_101_movement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unexplained movement of each of the quarter's trial-balance rows, split by cause."""
-    quarter, months = books(spark, data_dir, QUARTER), QUARTER.whole_months()
+    quarter = books(spark, data_dir, QUARTER).staging("turnover", "balance_spans_from_eve")
+    months, spans = QUARTER.whole_months(), quarter.balance_spans_from_eve
     report = quarter.form_101(months)
-    return reconciliation.movement_bridge(report, quarter.turnover, quarter.accounts, months)
+    return reconciliation.movement_bridge(report, quarter.turnover, spans, quarter.accounts, months)
 
 
 def report_file_control(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from ledgerloom.operators.frames import from_records, summarise, union_all
 from ledgerloom.periods import Period
 from ledgerloom.plans import exchange, load, marts
 from ledgerloom.queries.workspace import FIRST_WORKING_DAY, QUARTER, Workspace
-from ledgerloom.sources.warehouse import Part, Warehouse
+from ledgerloom.sources.parts import WRITE, Part
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import ACCOUNTS, AUDIT_LOG, BALANCES, DETAIL_TABLES, Table
 
 _FIRST_STEP = Period(QUARTER.first, date(2018, 2, 14))
@@ -35,10 +36,11 @@ class StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.location)
         self._doomed_table, self._after = table, after
 
-    def write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
-        parts = super().write_parts(table, rows)
-        is_due = self._after is None or any(part.day > str(self._after) for part in parts)
-        if table == self._doomed_table and is_due:
+    def write_parts(self, table: Table, rows: DataFrame, kind: str = WRITE) -> list[Part]:
+        parts = super().write_parts(table, rows, kind)
+        if table != self._doomed_table:
+            return parts
+        if self._after is None or any(part.day > str(self._after) for part in parts):
             raise DrillStop(f"stopped while writing {table.full_name}")
         return parts
 
@@ -110,19 +112,19 @@ def audited_run(spark: SparkSession, data_dir: str) -> DataFrame:
     appended = []
     with suppress(UnknownTableError):
         for step_no, step in enumerate(steps, 1):
-            earlier = warehouse.parts(AUDIT_LOG)
+            earlier = warehouse.read(AUDIT_LOG)
             try:
                 step()
             finally:
-                added = [part for part in warehouse.parts(AUDIT_LOG) if part not in earlier]
+                trail = warehouse.read(AUDIT_LOG)
                 appended.append(
-                    warehouse.scan(AUDIT_LOG, added).selectExpr(
+                    trail.join(earlier, "log_id", "left_anti").selectExpr(
                         f"{step_no} AS step_no",
                         "log_message",
                         "log_err_code IS NOT NULL AS has_err_code",
                         "log_err_msg IS NOT NULL AS has_err_msg",
                         "(log_end_time >= log_start_time) IS TRUE AS times_ordered",
-                        f"{warehouse.read(AUDIT_LOG).count()}L AS audit_rows",
+                        f"{trail.count()}L AS audit_rows",
                     )
                 )
     return union_all(appended)

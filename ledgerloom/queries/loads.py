@@ -14,6 +14,7 @@ from ledgerloom.sources.packed_files import EXTRACT_FILES, RAW_TABLES, with_pack
 from ledgerloom.sources.table_folder import TableFolder
 from ledgerloom.tables import (
     ACCOUNTS,
+    ARCHIVED_POSTINGS,
     CHART,
     CURRENCIES,
     DETAIL_TABLES,
@@ -126,7 +127,7 @@ def archived_postings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     warehouse = workspace.warehouse(())
     exchange.load_posting_archive(warehouse, workspace.unpacked(EXTRACT_FILES))
-    return with_packed_paths(warehouse.read(exchange.ARCHIVED_POSTINGS), "file_path")
+    return with_packed_paths(warehouse.read(ARCHIVED_POSTINGS), "file_path")
 
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,7 @@ from ledgerloom.queries.workspace import (
     books,
     delivered_rows,
 )
-from ledgerloom.tables import BALANCES, FORM_101, MARTS, POSTINGS, TURNOVER
-
-_CONTROL_COLUMNS = {
-    TURNOVER: "debet_amount_rub",
-    BALANCES: "balance_out_rub",
-    FORM_101: "balance_out_total",
-}
+from ledgerloom.tables import BALANCES, CONTROL_COLUMNS, MARTS, POSTINGS, TURNOVER
 
 
 def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +96,8 @@ def rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
             [],
             f"'{mart.name}' AS table_name",
             "count(*) AS rows_after",
-            f"{total_sum(column)} AS control_sum",
+            f"{total_sum(CONTROL_COLUMNS[mart])} AS control_sum",
         )
-        for mart, column in _CONTROL_COLUMNS.items()
+        for mart in MARTS
     )
     return before.join(emptied, "table_name").join(after, "table_name")

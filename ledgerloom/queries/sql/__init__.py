@@ -2,13 +2,24 @@
 
 The tests hold the Spark jobs against them. In a file, `{{name}}` stands for the query in
 `name.sql`; a `WITH` clause around it that is named after a table runs it on other input.
+`{{name old=new}}` is that query with `{{new}}` wherever it would use `{{old}}`.
 """
 
 import re
 from importlib.resources import files
 
 
-def reference_sql(name: str) -> str:
+def reference_sql(name: str, **swapped: str) -> str:
     """The complete statement for `name`, over views named after the input tables."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{reference_sql(used[1])})", text)
+    file = files(__name__).joinpath(f"{swapped.get(name, name)}.sql")
+    return expanded(file.read_text(encoding="utf-8"), **swapped)
+
+
+def expanded(statement: str, **swapped: str) -> str:
+    """The statement with all the queries that it uses written out."""
+
+    def written_out(used: re.Match) -> str:
+        name, *swaps = used[1].split()
+        return f"(\n{reference_sql(name, **swapped, **dict(swap.split('=') for swap in swaps))})"
+
+    return re.sub(r"\{\{([\w =]+)\}\}", written_out, statement)

@@ -18,7 +18,8 @@ SELECT from_date, ledger_account, movement_difference,
     coalesce(sum(-code_sign * net_debit) FILTER (debit_sign = 0), 0)::DECIMAL(23, 8)
         AS from_unknown_sides,
     coalesce(sum(2 * debit_sign * net_debit) FILTER (debit_sign = -code_sign), 0)::DECIMAL(23, 8)
-        AS from_opposite_sides
+        AS from_opposite_sides,
+    0::DECIMAL(23, 8) AS unexplained
 FROM checked
 LEFT JOIN {{report_accounts}} placed USING (from_date, ledger_account)
 LEFT JOIN events ON events.account_rk = placed.account_rk AND last_day(on_date) = to_date

@@ -12,4 +12,6 @@ reached(account_rk, first_date, min_hops, hops) USING KEY (account_rk) AS (
     WHERE known.first_date IS NULL OR oper_date < known.first_date
     GROUP BY credit_account_rk
 )
-SELECT account_rk, first_date, min_hops FROM reached WHERE min_hops > 0
+SELECT account_rk, first_date, min_hops
+FROM reached
+WHERE account_rk IN (SELECT account_rk FROM md_account_d)

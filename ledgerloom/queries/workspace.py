@@ -9,8 +9,14 @@ from ledgerloom.marts.books import Books
 from ledgerloom.operators.validation import check_rows, good_rows, without_repeats
 from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.sources.extracts import extract_name, read_fields, write_extract
-from ledgerloom.sources.filesystem import Location
-from ledgerloom.sources.packed_files import EXTRACT_FILES, RAW_TABLES, unpack
+from ledgerloom.sources.filesystem import Location, ScratchFolder
+from ledgerloom.sources.packed_files import (
+    EXTRACT_FILES,
+    JANUARY_DELIVERY,
+    RAW_TABLES,
+    PackedDelivery,
+    unpack,
+)
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.table_folder import TableFolder
 from ledgerloom.sources.text_files import PackedText
@@ -60,14 +66,16 @@ class Workspace:
                 change.attach(table, self.tables.path(table.name))
         return warehouse
 
-    def delivery(self, targets: tuple[Table, ...] = DETAIL_TABLES) -> Location:
-        """The extracts for `targets`, laid out as a delivery folder."""
-        folder = self.folder / "delivery"
-        if packed := [target for target in targets if target not in RAW_TABLES]:
-            unpack(_packed(self.tables, packed), folder)
-        for target in targets:
-            if target in RAW_TABLES:
-                write_extract(self.tables.read(RAW_TABLES[target]), folder / extract_name(target))
+    def delivery(
+        self, targets: tuple[Table, ...] = DETAIL_TABLES, sent: PackedDelivery = JANUARY_DELIVERY
+    ) -> Location:
+        """The extracts for `targets`, laid out as a new delivery folder."""
+        folder = ScratchFolder(self.folder, "delivery")
+        if packed := [target for target in targets if target not in sent.raw_tables]:
+            unpack(_packed(self.tables, packed, sent.files), folder)
+        for target, raw in sent.raw_tables.items():
+            if target in targets:
+                write_extract(self.tables.read(raw), folder / extract_name(target))
         return folder
 
     def unpacked(self, packed_table: Table) -> Location:
@@ -90,8 +98,8 @@ class Workspace:
         return reader.schema(table.ddl).parquet(str(folder))
 
 
-def _packed(tables: TableFolder, targets: list[Table]) -> DataFrame:
-    files = tables.read(EXTRACT_FILES)
+def _packed(tables: TableFolder, targets: list[Table], packed: Table = EXTRACT_FILES) -> DataFrame:
+    files = tables.read(packed)
     return files.where(files.file_path.isin([extract_name(target) for target in targets]))
 
 

@@ -1,5 +1,7 @@
 """Tables as `;`-separated UTF-8 text with one header line."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructField, StructType
 
@@ -7,17 +9,20 @@ from ledgerloom.functions.fields import double_text, exact_text
 from ledgerloom.sources.extracts import CSV_DIALECT, write_extract
 from ledgerloom.sources.filesystem import Location, ScratchFolder
 
-SINGLE_FILE_ROWS = 1_000_000
+# An empty file that tells an export's folder from any other.
+_MARKER = "_LEDGERLOOM_EXPORT"
 
 
-def export_csv(
-    rows: DataFrame, target: Location, exact: bool = True, single_file_rows: int = SINGLE_FILE_ROWS
-) -> None:
+def export_csv(rows: DataFrame, target: Location, exact: bool = True, in_parts: bool = False) -> None:
     """Write rows to `target`, with decimals in full or, unless `exact`, as their nearest doubles.
 
-    Up to `single_file_rows` rows, about what a spreadsheet opens, become one plain file that takes
-    the place of an earlier export. More rows are written in parallel, as a new folder of parts.
+    It becomes one plain file, which one task writes, or with `in_parts` a folder written in
+    parallel. Either takes the place of an earlier export of either kind, but of no other folder.
+    Only a file can be overwritten in one step; where a folder is involved, the earlier export is
+    kept beside the new one as `_replaced-<id>`.
     """
+    if target.is_folder() and not (target / _MARKER).exists():
+        raise IsADirectoryError(f"{target} is a folder that no export wrote")
     spell = exact_text if exact else double_text
     columns = [
         f"{spell(f'`{field.name}`') if _is_decimal(field) else f'`{field.name}`'}"
@@ -25,13 +30,16 @@ def export_csv(
         for field in rows.schema
     ]
     text = rows.selectExpr(*columns)
-    if rows.count() > single_file_rows:
-        write_extract(text, target)
-        return
     draft = ScratchFolder(target.parent, "_export")
     try:
-        write_extract(text.repartition(1), draft)
-        draft.hand_over(draft.last_name("part-*"), target)
+        write_extract(text if in_parts else text.repartition(1), draft)
+        if target.exists() and (in_parts or target.is_folder()):
+            target.move_to(target.parent / f"_replaced-{uuid.uuid4().hex}")
+        if in_parts:
+            (draft / _MARKER).overwrite(b"")
+            draft.move_to(target)
+        else:
+            draft.hand_over(draft.last_name("part-*"), target)
     finally:
         draft.remove()
 

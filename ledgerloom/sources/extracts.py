@@ -4,12 +4,13 @@ A delivery is a folder with one `<table>.csv` per table. A large extract may be
 name holding part files; if they have a `line_no` column, it gives the order across the parts.
 """
 
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.literals import text_array
 from ledgerloom.functions.text import LEGACY_ENCODING, split_fields
-from ledgerloom.operators.frames import from_records
+from ledgerloom.operators.frames import from_records, summarise
 from ledgerloom.operators.validation import check_rows, good_rows, violations
 from ledgerloom.periods import from_unix_days
 from ledgerloom.sources.filesystem import Location
@@ -27,24 +28,66 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADER_NAMES = split_fields("lower(header)")
+
+
+class Completeness(NamedTuple):
+    """An extract's `status`: 'absent', 'no_header', 'missing_column' or 'complete'."""
+
+    status: str
+    missing_columns: tuple[str, ...] = ()
+
 
 def extract_name(table: Table) -> str:
     """The name of the table's extract in a delivery folder."""
     return f"{table.name}.csv"
 
 
+def completeness(
+    location: Location, table: Table, legacy_encoding: str = LEGACY_ENCODING
+) -> Completeness:
+    """Whether an extract is there, and the header of each of its parts names all loaded columns."""
+    if not location.exists():
+        return Completeness("absent")
+    headers = FolderText(scan_lines(location), location.parent, legacy_encoding).headers()
+    columns = table.delivered_columns
+    files, *named = summarise(
+        headers.selectExpr(f"{_HEADER_NAMES} AS names"),
+        [],
+        "count(*)",
+        *(f"bool_and(array_contains(names, '{column}'))" for column in columns),
+    ).first()
+    if not files:
+        return Completeness("no_header")
+    missing = tuple(column for column, found in zip(columns, named, strict=True) if not found)
+    return Completeness("missing_column" if missing else "complete", missing)
+
+
+def header_fault(table: Table) -> str:
+    """SQL for why a file's `header` doesn't fit the table, or null. Absent columns are no fault."""
+    columns = text_array(column.lower() for column in table.delivered_columns)
+    return (
+        f"CASE WHEN size(array_except({_HEADER_NAMES}, {columns})) > 0 THEN 'unknown_column'"
+        f" WHEN array_distinct({_HEADER_NAMES}) != {_HEADER_NAMES} THEN 'repeated_column' END"
+    )
+
+
 def read_fields(
-    files: TextFiles, table: Table, numbered_parts: bool = False, verbatim_text: bool = False
+    files: TextFiles,
+    table: Table,
+    numbered_parts: bool = False,
+    verbatim_text: bool = False,
+    strict_header: bool = False,
 ) -> DataFrame:
     """The data lines cut into the table's columns, still as text, matched by each file's header.
 
     `broken_line` holds a line whose field count isn't its header's. With `verbatim_text`, an
-    empty field is null and differs from a quoted empty text.
+    empty field is null and differs from a quoted empty text. With `strict_header`, files that have
+    a `header_fault` give no lines.
     """
     columns = [*table.delivered_columns, "line_no"]
-    names = split_fields("lower(header)")
-    wanted = ", ".join(f"'{column}'" for column in columns)
-    places = f"transform(array({wanted}), wanted -> int(array_position({names}, wanted)) - 1)"
+    wanted = text_array(column.lower() for column in columns)
+    places = f"transform({wanted}, wanted -> int(array_position({_HEADER_NAMES}, wanted)) - 1)"
     *cells, stated_line_no = (f"get(cells, places[{place}])" for place in range(len(columns)))
     origin = ["file_path", "line_no"]
     if numbered_parts:
@@ -53,12 +96,13 @@ def read_fields(
             "coalesce(stated, line_no) AS line_no",
         ]
     lines = files.lines(
-        f"size({names}) AS width",
+        f"size({_HEADER_NAMES}) AS width",
+        f"{header_fault(table) if strict_header else 'NULL'} IS NULL AS is_accepted",
         f"{places} AS places",
         "regexp_replace(file_path, '/[^/]*$', '') AS extract_path",
     )
     return (
-        lines.where("NOT is_header")
+        lines.where("is_accepted AND NOT is_header")
         .selectExpr("*", f"{split_fields('line', verbatim_text)} AS cells")
         .selectExpr("*", f"try_cast({stated_line_no} AS bigint) AS stated")
         .selectExpr(
@@ -105,20 +149,10 @@ class CheckedExtract:
         return cls.of_files(files, table, location, numbered_parts=location.is_folder())
 
     @classmethod
-    def of_files(
-        cls,
-        files: FolderText,
-        table: Table,
-        source: Location,
-        numbered_parts: bool = False,
-        verbatim_text: bool = False,
-    ) -> Self:
-        """Check files that are already open, and close them."""
-        try:
-            raw = read_fields(files, table, numbered_parts, verbatim_text)
-            return cls(check_rows(raw, table, verbatim_text), table, source)
-        finally:
-            files.discard()
+    def of_files(cls, files: TextFiles, table: Table, source: Location, **reading: bool) -> Self:
+        """Check files that are already open. `reading` holds options of `read_fields`."""
+        raw = read_fields(files, table, **reading)
+        return cls(check_rows(raw, table, reading.get("verbatim_text", False)), table, source)
 
     def good_rows(self) -> DataFrame:
         """The typed rows that break no rule, with their file and line."""

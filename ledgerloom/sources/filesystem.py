@@ -64,6 +64,11 @@ class Location:
     def encoded_uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow finds it from inside a task."""
+        return self.encoded_uri.replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -82,6 +87,10 @@ class Location:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().getName() if len(found) else None
 
+    def file_count(self) -> int:
+        """How many files lie below this folder, hidden ones included."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def fingerprint(self) -> str:
         """Text that changes when the file, or the folder's set of files, is delivered anew."""
         if not self.exists():
@@ -96,18 +105,37 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, content: bytes) -> None:
-        """Make a new file that appears whole or not at all. An existing one is never replaced."""
-        if self.exists():
-            raise FileExistsError(self._uri)
+    def overwrite(self, content: bytes) -> None:
+        """Write a small file so that a reader finds all of its old content or all of its new."""
         draft = self._path_class(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        stream = self._without_checksums().create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._uri)
+        self._replace_with(draft)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a path that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"couldn't move {self} to {target}")
+
+    def _replace_with(self, source) -> None:
+        """Rename a file onto this one in a single step."""
+        if self._uri.startswith("file:"):
+            if not self._without_checksums().rename(source, self._path):
+                raise OSError(f"couldn't replace {self}")
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._fs.getConf())
+        context.rename(source, self._path, options)
+
+    def _without_checksums(self):
+        """On a local disk Hadoop keeps a second file of checksums, which a hand edit outdates."""
+        has_side_files = self._uri.startswith("file:") and "getRawFileSystem" in dir(self._fs)
+        return self._fs.getRawFileSystem() if has_side_files else self._fs
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path_class(self._path, pattern)) or []
@@ -120,18 +148,10 @@ class ScratchFolder(Location):
         super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
     def hand_over(self, name: str, target: Location) -> None:
-        """Move a finished file out to `target`, in place of an earlier file but never a folder.
-
-        Hadoop's checksum file stays behind: it would make the file unreadable after a hand edit.
-        """
+        """Move a finished file out to `target`, in place of an earlier file but never a folder."""
         if target.is_folder():
             raise IsADirectoryError(str(target))
-        self._fs.delete(self._path_class(self._path, f".{name}.crc"), False)
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._fs.getConf())
-        context.rename(self._path_class(self._path, name), target._path, options)
+        target._replace_with(self._path_class(self._path, name))
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

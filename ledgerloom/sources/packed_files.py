@@ -1,5 +1,7 @@
 """Deliveries that travel as tables: whole files as rows, or large extracts cut into text fields."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,41 @@ EXTRACT_FILES = Table("landing", "extract_files", _FILE_FIELDS)
 REPORT_FILES = Table("landing", "report_files", _FILE_FIELDS)
 
 
-def _raw_table(name: str, target: Table) -> Table:
-    texts = (Field(column, "string") for column in target.delivered_columns)
-    return Table("landing", name, (*texts, Field("line_no", "bigint")))
+class PackedDelivery(NamedTuple):
+    """One delivery: a table of text fields for each large extract, and one of whole `files`."""
+
+    raw_tables: dict[Table, Table]
+    files: Table
+
+
+def _raw_tables(prefix: str) -> dict[Table, Table]:
+    def raw_table(name: str, target: Table) -> Table:
+        texts = (Field(column, "string") for column in target.delivered_columns)
+        return Table("landing", f"{prefix}_{name}", (*texts, Field("line_no", "bigint")))
+
+    names = {POSTINGS: "posting", SNAPSHOTS: "balance", ACCOUNTS: "account"}
+    return {target: raw_table(name, target) for target, name in names.items()}
+
 
+RAW_TABLES = _raw_tables("raw")
+JANUARY_DELIVERY = PackedDelivery(RAW_TABLES, EXTRACT_FILES)
+FEBRUARY_DELIVERY = PackedDelivery(_raw_tables("next"), EXTRACT_FILES.clone("next_files"))
 
-RAW_TABLES = {
-    POSTINGS: _raw_table("raw_posting", POSTINGS),
-    SNAPSHOTS: _raw_table("raw_balance", SNAPSHOTS),
-    ACCOUNTS: _raw_table("raw_account", ACCOUNTS),
-}
+# How `unpack` spells what Hadoop's paths can't hold, and what it puts before a hidden name.
+_ESCAPES = {"%": "%25", ":": "%3A", "\0": "%00"}
+_VISIBLE = "%-"
 
 
 def unpack(files: DataFrame, folder: Location) -> None:
     """Write each row's `content` to its `file_path` below a new folder, from the executors.
 
-    Unusual characters in a path are percent-encoded, and so is a name's leading dot or underscore:
-    no path can then leave the folder or be taken for a hidden file.
+    Names keep their letters and endings. One that is empty or starts with a dot or an underscore
+    gets a prefix: no path can then leave the folder or be taken for a hidden file.
     """
     if folder.exists():
         raise FileExistsError(str(folder))
     folder.make_folder()
-    uri = folder.encoded_uri.replace("s3a://", "s3://", 1)
+    uri = folder.arrow_uri
 
     def write_files(rows) -> None:
         from pyarrow.fs import FileSystem
@@ -44,11 +59,18 @@ def unpack(files: DataFrame, folder: Location) -> None:
             with storage.open_output_stream(target, compression=None) as stream:
                 stream.write(content)
 
-    encoded = "replace(url_encode(file_path), '%2F', '/')"
-    visible = f"regexp_replace(regexp_replace({encoded}, '(^|/)_', '$1%5F'), '(^|/)[.]', '$1%2E')"
-    files.selectExpr(f"{visible} AS path", "content").foreachPartition(write_files)
+    path = F.col("file_path")
+    for character, escape in _ESCAPES.items():
+        path = F.replace(path, F.lit(character), F.lit(escape))
+    visible = F.regexp_replace(path, r"(?<![^/])(?=[._/]|\z)", _VISIBLE)
+    files.select(visible, "content").foreachPartition(write_files)
 
 
 def with_packed_paths(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn paths or names of files written by `unpack` back into their spelling in the table."""
-    return rows.withColumns({column: F.url_decode(column) for column in columns})
+    for column in columns:
+        path = F.replace(column, F.lit(_VISIBLE))
+        for character, escape in reversed(_ESCAPES.items()):
+            path = F.replace(path, F.lit(escape), F.lit(character))
+        rows = rows.withColumn(column, path)
+    return rows

@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import LedgerError
 from ledgerloom.sources.filesystem import Location, ScratchFolder
 
+_staged_in_scope: ContextVar[list | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """This application's folder under `spark.checkpoint.dir`.
@@ -29,10 +34,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     return ScratchFolder(shared_folder(spark), purpose)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, keeping their partitions and the order within them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Free all tables that this thread stages inside the block, once it ends.
+
+    A lazy result may read such tables, so write or collect it before then.
+    """
+    staged = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for table in staged:
+            table.discard()
 
 
 class Staged:
@@ -46,6 +61,8 @@ class Staged:
     def __init__(self, rows: DataFrame, replaces: Self | None = None, **aggregates: str):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "staged")
+        if (scope := _staged_in_scope.get()) is not None:
+            scope.append(self)
         observed, observation = observe(rows, **aggregates) if aggregates else (rows, None)
         observed.write.parquet(str(self._folder))
         self.figures = observation.get if observation else {}

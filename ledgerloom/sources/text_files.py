@@ -9,9 +9,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.text import BYTE_ORDER_MARK, LEGACY_ENCODING, decode
-from ledgerloom.operators.frames import broadcast_if_small, from_records, summarise
+from ledgerloom.operators.frames import broadcast_if_small, summarise
 from ledgerloom.sources.filesystem import Location, lean_listing
-from ledgerloom.sources.scratch import Staged
 
 _RAW_LINE = (
     "_metadata.file_path AS file_uri",
@@ -36,29 +35,34 @@ class FolderText:
     """Files on storage, read in splits like any text, so that no file is bound to one task.
 
     A line's number, encoding and header depend on other splits of its file. Each split is
-    therefore summed up first, and the summaries are joined back. The raw lines are staged, since
-    Spark may cut a second scan of the same files differently.
+    therefore summed up first, and the summaries are joined to a second scan. A stream's batch
+    doesn't tell its files, so the caller says how many it holds at most, in `file_count`.
     """
 
     def __init__(
-        self, raw_lines: DataFrame, root: Location, legacy_encoding: str = LEGACY_ENCODING
+        self,
+        raw_lines: DataFrame,
+        root: Location,
+        legacy_encoding: str = LEGACY_ENCODING,
+        file_count: int | None = None,
     ):
         self._root = root
         self._legacy_encoding = legacy_encoding
-        self._staged = Staged(
-            raw_lines.selectExpr("*", "monotonically_increasing_id() AS row_id"),
-            splits="approx_count_distinct(xxhash64(file_uri, block))",
-        )
+        self.file_count = file_count or len(raw_lines._jdf.inputFiles())
+        # Spark cuts files by the number of cores that it has when it plans a scan. The scan is
+        # planned once here, so that both passes see the same splits and row ids.
+        spark, scan = raw_lines.sparkSession, raw_lines._jdf.rdd()
+        planned = spark._jsparkSession.createDataFrame(scan, raw_lines._jdf.schema())
+        self._raw = DataFrame(planned, spark).selectExpr("*", "monotonically_increasing_id() row_id")
+        self._most_splits = self.file_count + scan.getNumPartitions()
 
     def lines(self, *file_facts: str) -> DataFrame:
-        header = f"{self._text('head.bytes', 'head.line_no')} AS header"
-        splits = self._splits().selectExpr("*", header, "head.line_no AS header_no")
+        splits = self._splits()
         described = splits.selectExpr("*", *file_facts)
         fact_names = described.columns[len(splits.columns) :]
-        split_count = self._staged.figures["splits"]
-        narrow = broadcast_if_small(described.drop("head", "header"), split_count)
+        narrow = broadcast_if_small(described.drop("header"), self._most_splits)
         return (
-            self._staged.rows.join(narrow, ["file_uri", "block"])
+            self._raw.join(narrow, ["file_uri", "block"])
             .selectExpr("*", "row_id + shift AS line_no")
             .where("bytes != X'' AND (bytes != X'0D' OR line_no <=> unended_line)")
             .selectExpr(
@@ -70,26 +74,27 @@ class FolderText:
             )
         )
 
-    def discard(self) -> None:
-        """Free the staged lines once everything derived from them is written."""
-        self._staged.discard()
+    def headers(self) -> DataFrame:
+        """`file_path` and `header` of the files that have a non-empty line."""
+        return self._splits().where("block = 0 AND header IS NOT NULL").select("file_path", "header")
 
     def _splits(self) -> DataFrame:
         """A row per split: the `shift` from row ids to line numbers, and the facts of its file."""
         per_split = summarise(
-            self._staged.rows,
+            self._raw,
             ["file_uri", "file_size", "block"],
             "count(*) AS lines",
             "sum(length(bytes) + 1) AS bytes_seen",
             "min(row_id) AS first_row",
             "bool_and(is_valid_utf8(CAST(bytes AS string))) AS is_valid",
             "min(struct(row_id, bytes)) FILTER (WHERE bytes NOT IN (X'', X'0D')) AS filled",
+            "max(IF(bytes = X'0D', row_id, NULL)) AS last_lone_return",
         )
         in_file = "PARTITION BY file_uri"
         head = "struct(filled.row_id + shift AS line_no, filled.bytes AS bytes)"
         # The line reader hides a leading byte-order mark and whether the last line has an end.
         # Both show in the bytes that the lines leave unexplained: 3 more, and 1 less.
-        return per_split.selectExpr(
+        per_file = per_split.selectExpr(
             "*",
             f"sum(lines) OVER ({in_file} ORDER BY block) - lines - first_row + 1 AS shift",
             f"sum(lines) OVER ({in_file}) AS last_line",
@@ -100,11 +105,21 @@ class FolderText:
             "block",
             "shift",
             "is_utf8",
+            f"max(last_lone_return + shift) OVER ({in_file}) AS last_lone_return",
             f"{_relative(_decoded('file_uri'), self._root)} AS file_path",
             "unexplained > 0 AS has_mark",
             "IF(unexplained IN (-1, 2), last_line, NULL) AS unended_line",
             f"min(IF(filled IS NULL, NULL, {head})) OVER ({in_file}) AS head",
         )
+        only_line = "IF(last_lone_return = unended_line, struct(unended_line, X'0D'), NULL)"
+        as_head = f"CAST({only_line} AS struct<line_no: bigint, bytes: binary>)"
+        return per_file.selectExpr(
+            "* EXCEPT (head, last_lone_return)", f"coalesce(head, {as_head}) AS head"
+        ).selectExpr(
+            "* EXCEPT (head)",
+            f"{self._text('head.bytes', 'head.line_no')} AS header",
+            "head.line_no AS header_no",
+        )
 
     def _text(self, content: str, line_no: str) -> str:
         ends_in_crlf = f"endswith({content}, X'0D') AND {line_no} IS DISTINCT FROM unended_line"
@@ -147,7 +162,9 @@ class PackedText:
 
 def scan_lines(location: Location, name_pattern: str = "*") -> DataFrame:
     """The raw lines, for `FolderText`, of a file or of the matching files below a folder."""
-    return _open(location, "text", name_pattern).selectExpr(*_RAW_LINE)
+    reader = location.spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    with lean_listing(location.spark):
+        return reader.text(str(location), pathGlobFilter=name_pattern).selectExpr(*_RAW_LINE)
 
 
 def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
@@ -157,26 +174,6 @@ def stream_lines(folder: Location, files_per_batch: int) -> DataFrame:
     return lines.selectExpr(*_RAW_LINE)
 
 
-def list_files(root: Location, name_pattern: str = "*") -> DataFrame:
-    """`file_path` and `size_bytes` of the matching files below a folder, without reading them."""
-    sizes = _open(root, "binaryFile", name_pattern).selectExpr(
-        f"{_relative('path', root)} AS file_path", "length"
-    )
-    # Scans pass over empty files, but Spark's own listing of the folder has them.
-    listed = from_records(root.spark, [{"uri": uri} for uri in sizes.inputFiles()], "uri string")
-    return (
-        listed.selectExpr(f"{_relative(_decoded('uri'), root)} AS file_path")
-        .join(sizes, "file_path", "left")
-        .selectExpr("file_path", "coalesce(length, 0) AS size_bytes")
-    )
-
-
-def _open(location: Location, file_format: str, name_pattern: str) -> DataFrame:
-    reader = location.spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    with lean_listing(location.spark):
-        return reader.load(str(location), file_format, pathGlobFilter=name_pattern)
-
-
 def _decoded(uri: str) -> str:
     return f"url_decode(replace({uri}, '+', '%2B'))"
 

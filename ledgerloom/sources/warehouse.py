@@ -1,84 +1,95 @@
 """The warehouse: Parquet tables that change by write-then-publish.
 
 Overwriting a Parquet table in place destroys the old rows before the new ones are safe, and
-can't span two tables. So Spark always writes to a new folder, and a small catalog file then names
-the folders that make up each table. Until that file appears, readers see the old tables whole.
+can't span two tables. So Spark always writes to a new folder, and one small pointer file is then
+replaced to name each table's current folders. Until then, readers see the old tables whole.
 A job's progress is kept in the same file, so data and progress can't disagree after a crash.
 
-    <location>/_catalog/0000000042.json
+    <location>/_current.json
     <location>/dm/dm_account_balance_f/write_id=<id>/on_date=2018-01-09/part-*.parquet
 
-One process writes to a warehouse at a time; a second one is refused when it publishes.
+One process writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import copy
-import io
+import hashlib
 import json
 import threading
-import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict
-from datetime import UTC, date, datetime
-from typing import NamedTuple
+from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.errors import ConcurrentWriteError, UnknownTableError
+from ledgerloom.errors import UnknownTableError
 from ledgerloom.functions.literals import among_days
 from ledgerloom.operators.frames import distinct_days, union_all
+from ledgerloom.operators.merge import latest_per_key
+from ledgerloom.sources import sql_views
 from ledgerloom.sources.filesystem import Location, lean_listing
-from ledgerloom.tables import STANDARD_TABLES, Field, Table
+from ledgerloom.sources.parts import (
+    REVISION,
+    REVISION_COLUMNS,
+    WRITE,
+    Part,
+    new_name,
+    revised_sql,
+    scannable_together,
+)
+from ledgerloom.sources.scratch import observe
+from ledgerloom.tables import DECLARED_TABLES, STANDARD_TABLES, Table, described_by
 
 _FEW_DAYS = 3
-
-
-class Part(NamedTuple):
-    """A folder of a table: relative to the table's own folder, unless it is `attached`."""
-
-    path: str
-    day: str | None = None
-    attached: bool = False
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
-    """The tables under one location, as last published."""
+    """The tables under one location, as they were when this object last opened or changed it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = Location(spark, location)
         self.lock = threading.RLock()
-        self._catalog_folder = self.location / "_catalog"
-        self._catalog = {"version": 0, "tables": {}, "parts": {}, "progress": {}}
-        if latest := self._catalog_folder.last_name("*.json"):
-            self._catalog = json.loads((self._catalog_folder / latest).read_bytes())
+        self._pointer = self.location / "_current.json"
+        self._current = self._published()
 
     def reopened(self) -> Warehouse:
-        """The warehouse as a new process would find it. It won't see this one's later changes."""
+        """The warehouse as a new process would find it."""
         return Warehouse(self.spark, self.location)
 
     def create_tables(self, tables: Collection[Table] = STANDARD_TABLES) -> None:
-        """Create the namespaces and empty, typed tables that aren't there yet."""
+        """Create the empty, typed tables that aren't there yet."""
         with self.change() as change:
             for table in tables:
-                if table.full_name not in self._catalog["tables"]:
+                if not self.has(table.full_name):
                     change.truncate(table)
 
+    def expose(self) -> None:
+        """Let `spark.sql` read each table as `namespace.name`, in place of another warehouse's.
+
+        The names follow every later publication in this session.
+        """
+        sql_views.start_showing(self.spark, str(self.location))
+        self._define_views(self._current["tables"])
+
     def tables(self) -> list[Table]:
-        """The stored definitions of all tables."""
-        return [self.table(name) for name in self._catalog["tables"]]
+        """The definitions of all tables."""
+        return [self.table(name) for name in self._current["tables"]]
 
     def table(self, name: str) -> Table:
-        """The stored definition of `namespace.name`, or of a bare name that only one table has."""
+        """The definition of `namespace.name`, or of a bare name that only one table has.
+
+        A table that the library doesn't declare is described by its own Parquet files.
+        """
         found = self._named(name)
         if len(found) != 1:
             how_many = "several tables" if found else "no table"
             raise UnknownTableError(f"{self.location} has {how_many} named {name}")
-        fields = tuple(Field(**field) for field in found[0]["fields"])
-        return Table(**found[0] | {"fields": fields, "key": tuple(found[0]["key"])})
+        if declared := DECLARED_TABLES.get(found[0]):
+            return declared
+        bare = Table(*found[0].rsplit(".", 1), fields=())
+        return described_by(bare, self._load(bare, self.parts(bare)[:1]).drop(WRITE).dtypes)
 
     def has(self, name: str) -> bool:
         """Whether some table has this full or bare name."""
@@ -86,42 +97,54 @@ class Warehouse:
 
     def parts(self, table: Table) -> list[Part]:
         """The folders that make up the table; none if it was never written."""
-        return [Part(*part) for part in self._catalog["parts"].get(table.full_name, [])]
+        return [Part(path) for path in self._current["tables"].get(table.full_name, [])]
+
+    def version(self, *tables: Table) -> str:
+        """Text that changes whenever one of the tables is written."""
+        return hashlib.sha256(str([self.parts(table) for table in tables]).encode()).hexdigest()
 
     def days(self, table: Table) -> list[date]:
         """The days on which a partitioned table has rows, in order."""
-        parts = self.parts(table)
-        days = {date.fromisoformat(part.day) for part in parts if part.day}
-        if attached := [part for part in parts if part.attached]:
-            days.update(distinct_days(self.scan(table, attached), table.day_column))
-        return sorted(days)
+        days = {part.day for part in self.parts(table)}
+        if None in days:
+            return distinct_days(self.read(table), table.day_column)
+        return sorted(map(date.fromisoformat, days - {_UNDATED}))
 
     def progress(self, job: str):
         """What `job` last recorded with `Change.record_progress`, or None."""
-        return copy.deepcopy(self._catalog["progress"].get(job))
-
-    def read(self, table: Table | str, days: Collection[date] | None = None) -> DataFrame:
-        """The table as it is now, or some days of it. Later changes don't affect the result."""
+        return copy.deepcopy(self._current["progress"].get(job))
+
+    def read(
+        self,
+        table: Table | str,
+        days: Collection[date] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table as it is now, or some days or keys of it. Later changes don't affect that."""
         table = self.table(table) if isinstance(table, str) else table
-        if days is None:
-            return self.scan(table, self.parts(table))
-        wanted = {day.isoformat() for day in days}
-        parts = [part for part in self.parts(table) if part.attached or part.day in wanted]
-        return self.scan(table, parts).where(among_days(table.day_column, days))
-
-    def scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        """The rows in some of the table's folders."""
-        folder = self.folder(table)
-        own = [f"{folder}/{part.path}" for part in parts if not part.attached]
-        attached = [part.path for part in parts if part.attached]
-        scans = [self.spark.read.schema(table.ddl).parquet(path) for path in attached]
-        if own:
-            with lean_listing(self.spark):
-                scans.append(self.spark.read.load(own, "parquet", table.ddl, basePath=folder))
-        if not scans:
-            nulls = [f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return union_all(_conform(scan, table) for scan in scans)
+        parts = self.parts(table)
+        if days is not None:
+            wanted = {None, *(day.isoformat() for day in days)}
+            parts = [part for part in parts if part.day in wanted]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if days is not None:
+                rows = rows.where(among_days(table.day_column, days))
+            if keys is not None:
+                rows = rows.join(keys, list(table.key), "left_semi").select(*rows.columns)
+            return rows
+
+        rows = narrowed(self._scan(table, [part for part in parts if not part.is_revision]))
+        if (revisions := self.revisions(table)) is None:
+            return rows
+        query = revised_sql(table, "{rows}", "{revisions}")
+        return self.spark.sql(query, rows=rows, revisions=narrowed(revisions))
+
+    def revisions(self, table: Table) -> DataFrame | None:
+        """The rows that `Change.revise` wrote since the table was last rewritten, if any."""
+        parts = [part for part in self.parts(table) if part.is_revision]
+        schema = f"{table.ddl}, {REVISION_COLUMNS}"
+        return self._load(table, parts, schema).drop(REVISION) if parts else None
 
     def sizes(self, tables: Collection[Table], name: str = "rows") -> DataFrame:
         """Each table's `table_name` and, in the column `name`, its present number of rows."""
@@ -130,11 +153,6 @@ class Warehouse:
             for table in tables
         )
 
-    def register_views(self) -> None:
-        """Let `spark.sql` read each table, as it is now, under its bare name."""
-        for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.name)
-
     def folder(self, table: Table) -> str:
         """Where the table's writes go."""
         return f"{self.location}/{table.namespace}/{table.name}"
@@ -144,7 +162,7 @@ class Warehouse:
         unused = []
         for table in self.tables():
             in_use = {part.path.partition("/")[0] for part in self.parts(table)}
-            written = Location(self.spark, self.folder(table)).names("write_id=*")
+            written = Location(self.spark, self.folder(table)).names(f"{{{WRITE},{REVISION}}}=*")
             unused += [f"{self.folder(table)}/{name}" for name in written if name not in in_use]
         return unused
 
@@ -152,40 +170,86 @@ class Warehouse:
         """Begin a set of writes. As a `with` block, it publishes them unless the block fails."""
         return Change(self)
 
-    def write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
+    def write_parts(self, table: Table, rows: DataFrame, kind: str = WRITE) -> list[Part]:
         """Write rows with the table's columns to a new folder that no table refers to yet."""
-        name = _new_write_name()
+        name = new_name(kind)
         target = f"{self.folder(table)}/{name}"
-        if not table.day_column:
+        if not table.day_column or kind == REVISION:
             rows.write.parquet(target)
             return [Part(name)]
         rows.write.partitionBy(table.day_column).parquet(target)
         folders = Location(self.spark, target).names(f"{table.day_column}=*")
-        return [Part(f"{name}/{folder}", _day_of(folder)) for folder in folders]
+        return [Part(f"{name}/{folder}") for folder in folders] or self._without_rows(table)
+
+    def log(self, table: Table, row: DataFrame) -> None:
+        """Append one row to an unpartitioned table at once. A single file needs no publication."""
+        with self.lock:
+            if own := [part for part in self.parts(table) if not part.attached]:
+                row.write.parquet(f"{self.folder(table)}/{own[-1].path}", mode="append")
+            else:
+                with self.change() as change:
+                    change.append(table, row)
+
+    def after(self, change: Change) -> Warehouse:
+        """The warehouse as it will be, so that later writes of a change can read earlier ones."""
+        future = copy.copy(self)
+        future._current = change.applied_to(self._current)
+        return future
 
     def publish(self, change: Change) -> None:
         """Make all writes of `change` visible at once."""
         if not change.edits:
             return
         with self.lock:
-            catalog = copy.deepcopy(self._catalog)
-            catalog["version"] += 1
-            for edit in change.edits:
-                edit(catalog)
-            target = self._catalog_folder / f"{catalog['version']:010d}.json"
-            try:
-                target.create(json.dumps(catalog).encode())
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"another process wrote to {self.location}") from error
-            self._catalog = catalog
-
-    def _named(self, name: str) -> list[dict]:
-        stored = self._catalog["tables"]
-        return [entry for full_name, entry in stored.items() if name in (full_name, entry["name"])]
+            before = self._published()
+            current = change.applied_to(before)
+            self._pointer.overwrite(json.dumps(current).encode())
+            self._current = current
+            if sql_views.shown_location(self.spark) == str(self.location):
+                old, new = before["tables"], current["tables"]
+                self._define_views([name for name in new if new[name] != old.get(name)])
+
+    def _published(self) -> dict:
+        if not self._pointer.exists():
+            return {"tables": {}, "progress": {}}
+        return json.loads(self._pointer.read_bytes())
+
+    def _named(self, name: str) -> list[str]:
+        return [full for full in self._current["tables"] if name in (full, full.split(".")[-1])]
+
+    def _define_views(self, names: Collection[str]) -> None:
+        for table in map(self.table, names):
+            sql_views.define_view(self.spark, table, self.folder(table), self.parts(table))
+
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        if not parts:
+            return self.spark.sql(sql_views.no_rows_sql(table))
+        scans = (self._load(table, own, table.ddl) for own in scannable_together(parts))
+        return union_all(scan.selectExpr(*(f"`{name}`" for name in table.columns)) for scan in scans)
+
+    def _load(self, table: Table, parts: list[Part], schema: str | None = None) -> DataFrame:
+        if parts[0].attached:
+            return self.spark.read.load(parts[0].path, "parquet", schema)
+        folder = self.folder(table)
+        with lean_listing(self.spark):
+            paths = [f"{folder}/{part.path}" for part in parts]
+            return self.spark.read.load(paths, "parquet", schema, basePath=folder)
+
+    def _without_rows(self, table: Table) -> list[Part]:
+        """An empty table's folders: none, unless only a file can tell its columns."""
+        if table.full_name in DECLARED_TABLES:
+            return []
+        name = new_name(WRITE)
+        self._scan(table, []).write.parquet(f"{self.folder(table)}/{name}")
+        return [Part(name)]
 
 
 class Change:
-    """Writes that become visible together. Each method writes its rows when it is called."""
+    """Writes that become visible together. Each method writes its rows when it is called.
+
+    Keywords of `replace` and `replace_days` name aggregates over the given rows. They are computed
+    during the write, and returned.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -200,45 +264,50 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name; a column that they lack is null."""
-        self._set_parts(table, self._write(table, rows), keep=lambda part: True)
-
-    def append_record(self, table: Table, record: pa.Table) -> None:
-        """Add a job's note to an unpartitioned table, even when Spark can run no more tasks."""
-        content, name = io.BytesIO(), _new_write_name()
-        pq.write_table(record, content)
-        path = f"{self.warehouse.folder(table)}/{name}/record.parquet"
-        Location(self.warehouse.spark, path).create(content.getvalue())
-        self._set_parts(table, [Part(name)], keep=lambda part: True)
-
-    def replace(self, table: Table, rows: DataFrame) -> list[Part]:
-        """Make `rows` the whole table. Returns its new folders."""
-        written = self._write(table, rows)
-        self._set_parts(table, written)
-        return written
-
-    def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> list[Part]:
+        self._write(table, _by_day(rows, table), keep=lambda part: True)
+
+    def replace(self, table: Table, rows: DataFrame, **figures: str) -> dict:
+        """Make `rows` the whole table."""
+        return self._write(table, _by_day(rows, table), lambda part: False, **figures)
+
+    def replace_days(
+        self, table: Table, days: Collection[date], rows: DataFrame, **figures: str
+    ) -> dict:
         """Make `rows` the content of `days`, which clears a day that they don't have.
 
         Other days aren't rewritten, except once for attached files, which hold all days together.
-        Returns the days' new folders, so that later writes of this change can build on them.
         """
         if not table.day_column:
             raise ValueError(f"{table.full_name} isn't partitioned by day")
-        if attached := [part for part in self.warehouse.parts(table) if part.attached]:
-            other_day = f"({among_days(table.day_column, days)}) IS NOT TRUE"
-            rows = union_all([rows, self.warehouse.scan(table, attached).where(other_day)])
-        replaced = {day.isoformat() for day in days}
-        written = self._write(table, rows, few_days=not attached and len(days) <= _FEW_DAYS)
-        self._set_parts(table, written, lambda part: not part.attached and part.day not in replaced)
-        return [part for part in written if part.day in replaced]
+        warehouse = self.warehouse.after(self)
+        replaced = {None, *(day.isoformat() for day in days)}
+        other_day = f"({among_days(table.day_column, days)}) IS NOT TRUE"
+        if mixed := [p for p in warehouse.parts(table) if p.day is None and not p.is_revision]:
+            rows = union_all([rows, warehouse._scan(table, mixed).where(other_day)])
+        if mixed or len(days) > _FEW_DAYS:
+            rows = _by_day(rows, table)
+        found = self._write(table, rows, lambda part: part.day not in replaced, **figures)
+        if (revisions := warehouse.revisions(table)) is not None:
+            remaining = latest_per_key(revisions.where(other_day), table.key, ["_revision"])
+            if not remaining.isEmpty():
+                self._write_revision(table, remaining, "_removed", 0)
+        return found
+
+    def revise(self, table: Table, rows: DataFrame, removed: str = "false") -> None:
+        """Replace the rows of some keys, or remove them where `removed` holds, writing only those.
+
+        `rows` has one row per key. Readers lay it over the table until that is rewritten.
+        """
+        earlier = sum(part.is_revision for part in self.warehouse.after(self).parts(table))
+        self._write_revision(table, rows, removed, earlier)
 
     def truncate(self, table: Table) -> None:
         """Empty the table, keeping its columns and types."""
-        self._set_parts(table, [])
+        self._set_parts(table, self.warehouse._without_rows(table))
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor altered."""
-        self._set_parts(table, [Part(str(Location(self.warehouse.spark, path)), attached=True)])
+        self._set_parts(table, [Part(str(Location(self.warehouse.spark, path)))])
 
     def include(self, other: Change) -> None:
         """Take over the writes of a change that was prepared separately."""
@@ -247,40 +316,43 @@ class Change:
     def record_progress(self, job: str, progress) -> None:
         """Keep any JSON value for a later run of `job`; None forgets it."""
 
-        def edit(catalog: dict) -> None:
-            catalog["progress"].pop(job, None)
+        def edit(current: dict) -> None:
+            current["progress"].pop(job, None)
             if progress is not None:
-                catalog["progress"][job] = copy.deepcopy(progress)
+                current["progress"][job] = copy.deepcopy(progress)
 
         self.edits.append(edit)
 
-    def _write(self, table: Table, rows: DataFrame, few_days: bool = False) -> list[Part]:
-        rows = _conform(rows, table)
-        if table.day_column and not few_days:
-            # Otherwise every task would write a file per day. A day too large for one is split.
-            rows = rows.hint("rebalance", table.day_column)
-        return self.warehouse.write_parts(table, rows)
+    def applied_to(self, current: dict) -> dict:
+        edited = copy.deepcopy(current)
+        for edit in self.edits:
+            edit(edited)
+        return edited
 
-    def _set_parts(self, table: Table, added: list[Part], keep=lambda part: False) -> None:
-        def edit(catalog: dict) -> None:
-            stored = [Part(*part) for part in catalog["parts"].get(table.full_name, [])]
-            catalog["tables"][table.full_name] = asdict(table)
-            catalog["parts"][table.full_name] = [*filter(keep, stored), *added]
+    def _write(self, table: Table, rows: DataFrame, keep: Callable, **figures: str) -> dict:
+        rows, observation = observe(rows, **figures) if figures else (rows, None)
+        written = self.warehouse.write_parts(table, rows.selectExpr(*_typed(rows, table)))
+        self._set_parts(table, written, keep)
+        return observation.get if observation else {}
 
-        self.edits.append(edit)
+    def _write_revision(self, table: Table, rows: DataFrame, removed: str, number: int) -> None:
+        marks = (f"{number} AS _revision", f"({removed}) IS TRUE AS _removed")
+        marked = rows.selectExpr(*_typed(rows, table), *marks)
+        self._set_parts(table, self.warehouse.write_parts(table, marked, REVISION), lambda _: True)
 
+    def _set_parts(self, table: Table, added: list[Part], keep=lambda part: False) -> None:
+        def edit(current: dict) -> None:
+            kept = filter(keep, map(Part, current["tables"].get(table.full_name, [])))
+            current["tables"][table.full_name] = [part.path for part in (*kept, *added)]
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    values = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *(f"CAST({values.get(f.name, 'NULL')} AS {f.type}) AS `{f.name}`" for f in table.fields)
-    )
+        self.edits.append(edit)
 
 
-def _new_write_name() -> str:
-    return f"write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+def _by_day(rows: DataFrame, table: Table) -> DataFrame:
+    """Otherwise every task would write a file per day. A day too large for one task is split."""
+    return rows.hint("rebalance", table.day_column) if table.day_column in rows.columns else rows
 
 
-def _day_of(partition_folder: str) -> str | None:
-    value = partition_folder.partition("=")[2]
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+def _typed(rows: DataFrame, table: Table) -> list[str]:
+    values = {name: f"`{name}`" for name in rows.columns}
+    return [f"CAST({values.get(f.name, 'NULL')} AS {f.type}) AS `{f.name}`" for f in table.fields]

@@ -1,5 +1,5 @@
 """Keeping warehouse tables current from Structured Streaming sources.
 
 No ledger row is ever too late, so no watermark could bound a state store. The stored tables are
-the state instead: each micro-batch is folded into just the days that it touches.
+the state instead: each micro-batch writes new rows for just the keys that it touches.
 """

@@ -4,26 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.controls.audit_trail import FAILED, utc_date
-from ledgerloom.operators.frames import distinct_days, summarise, union_all
+from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.streaming.revisions import Touched
 from ledgerloom.streaming.sink import warehouse_sink
-from ledgerloom.tables import Field, Table
-
-# Periods without a failure are kept too, since a late failure needs their count of runs.
-STEP_COUNTS = Table(
-    "logs",
-    "step_counts",
-    (
-        Field("period_start", "timestamp"),
-        Field("log_message", "string"),
-        Field("runs", "bigint"),
-        Field("failures", "bigint"),
-        Field("last_failure_time", "timestamp"),
-        Field("month_start", "date"),
-    ),
-    key=("period_start", "log_message"),
-    day_column="month_start",
-)
+from ledgerloom.tables import STEP_COUNTS
 
 
 def count_steps(
@@ -41,15 +26,8 @@ def count_steps(
             f"IF({FAILED}, log_start_time, NULL) AS last_failure_time",
             f"trunc({utc_date('period_start')}, 'month') AS month_start",
         )
-        months = distinct_days(arrivals, "month_start")
-        counts = summarise(
-            union_all([warehouse.read(STEP_COUNTS, months), arrivals]),
-            [*STEP_COUNTS.key, "month_start"],
-            "sum(runs) AS runs",
-            "sum(failures) AS failures",
-            "max(last_failure_time) AS last_failure_time",
-        )
-        change.replace_days(STEP_COUNTS, months, counts)
+        touched = Touched(warehouse, STEP_COUNTS, _added_up(arrivals))
+        change.revise(STEP_COUNTS, _added_up(union_all([touched.stored, touched.rows])))
 
     return warehouse_sink(log, warehouse, "stream step counts", apply)
 
@@ -57,3 +35,13 @@ def count_steps(
 def failing_steps(warehouse: Warehouse) -> DataFrame:
     """The periods and steps with at least one failure so far."""
     return warehouse.read(STEP_COUNTS).where("failures > 0").drop("month_start")
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return summarise(
+        counts,
+        [*STEP_COUNTS.key, "month_start"],
+        "sum(runs) AS runs",
+        "sum(failures) AS failures",
+        "max(last_failure_time) AS last_failure_time",
+    )

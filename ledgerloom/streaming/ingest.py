@@ -14,6 +14,7 @@ from ledgerloom.sources.extracts import CheckedExtract
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.text_files import FolderText, stream_lines
 from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.streaming.revisions import Touched
 from ledgerloom.streaming.sink import warehouse_sink
 from ledgerloom.tables import POSTINGS, SNAPSHOTS, Field, Table
 
@@ -44,11 +45,13 @@ def merge_snapshots(
     A key's greatest line number wins, even if that line arrived first.
     """
 
+    def winners(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, SNAPSHOTS.key, ["source_line_no"])
+
     def merge(change: Change, extract: CheckedExtract) -> None:
         batch = extract.good_rows().selectExpr(*SNAPSHOTS.columns, "line_no AS source_line_no")
-        both = union_all([warehouse.read(TRACKED_SNAPSHOTS, extract.days), batch])
-        merged = latest_per_key(both, SNAPSHOTS.key, ["source_line_no"])
-        change.replace_days(TRACKED_SNAPSHOTS, extract.days, merged)
+        touched = Touched(warehouse, TRACKED_SNAPSHOTS, winners(batch))
+        change.revise(TRACKED_SNAPSHOTS, winners(union_all([touched.stored, touched.rows])))
 
     return _extract_sink(warehouse, folder, files_per_batch, SNAPSHOTS, merge)
 
@@ -63,7 +66,7 @@ def _extract_sink(
     source = Location(warehouse.spark, folder)
 
     def apply(change: Change, raw_lines: DataFrame) -> None:
-        files = FolderText(raw_lines, source.parent)
+        files = FolderText(raw_lines, source.parent, file_count=files_per_batch)
         with CheckedExtract.of_files(files, table, source, numbered_parts=True) as extract:
             quarantine(change, extract)
             store(change, extract)

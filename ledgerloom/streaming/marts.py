@@ -1,12 +1,11 @@
 """Keeping turnover, closing balances and month-to-date figures current as postings arrive.
 
-Rouble turnover is rounded per day, so a batch can't simply be converted and added. Its days are
-summed anew with the stored ones. Balances and monthly figures are linear in turnover, and so move
-by exactly the difference between the new turnover rows and the old.
+Rouble turnover is rounded per day, so a batch can't simply be converted and added. Each of its
+account-days is summed anew with the stored one. Balances and monthly figures are linear in turnover,
+and so move by exactly the difference between the new turnover rows and the old.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -17,34 +16,33 @@ from ledgerloom.functions.literals import date_literal
 from ledgerloom.functions.money import MONEY, money_sum
 from ledgerloom.marts import form_101
 from ledgerloom.marts.books import Books
-from ledgerloom.marts.turnover import leg_amounts
-from ledgerloom.operators.frames import distinct_days, summarise, union_all
+from ledgerloom.marts.turnover import daily_sums, leg_amounts
+from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.versions import clip, join_on_day, with_unbroken_since
 from ledgerloom.sources.scratch import Staged
 from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.streaming.revisions import Touched
 from ledgerloom.streaming.sink import warehouse_sink
 from ledgerloom.tables import (
     BALANCE_AMOUNTS,
-    REPORT_PARTS,
+    CLOSING_BALANCES,
+    MONTHLY_TURNOVER,
     TURNOVER,
     TURNOVER_AMOUNTS,
-    Field,
     Table,
 )
 
-_TURNOVER_MEASURES = ("turn_deb", "turn_cre")
-
 
 class Follower(Protocol):
-    """A table that follows the turnover mart."""
+    """A table of keys and amounts that follows the turnover mart."""
 
     table: Table
 
     def without_turnover(self) -> DataFrame:
-        """Its rows before any posting."""
+        """All its rows, as they are before any posting."""
 
-    def moved(self, rows: DataFrame, difference: DataFrame) -> DataFrame:
-        """Its `rows` after the turnover rows of `difference` have been added."""
+    def changes(self, turnover: DataFrame) -> DataFrame:
+        """What some turnover rows add to its amounts, in one row per key."""
 
 
 def follow_postings(
@@ -63,25 +61,33 @@ def follow_postings(
             if not warehouse.has(follower.table.full_name):
                 rows = follower.without_turnover()
                 if warehouse.parts(TURNOVER):
-                    rows = follower.moved(rows, warehouse.read(TURNOVER))
+                    rows = _moved(follower.table, rows, follower.changes(warehouse.read(TURNOVER)))
                 change.replace(follower.table, rows)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        days = distinct_days(batch, "oper_date")
-        books, old = Books(warehouse, conventions=conventions), warehouse.read(TURNOVER, days)
-        turnover = books.turnover_of(union_all([old, leg_amounts(batch)]), days)
-        written = change.replace_days(TURNOVER, days, turnover)
-        if not followers:
-            return
-        undone = old.selectExpr(*TURNOVER.key, *(f"-{name} AS {name}" for name in TURNOVER_AMOUNTS))
-        difference = union_all([warehouse.scan(TURNOVER, written), undone])
+        touched = Touched(warehouse, TURNOVER, daily_sums(leg_amounts(batch)))
+        sums = daily_sums(union_all([touched.stored, touched.rows]))
+        turnover = Books(warehouse, conventions=conventions).converted(sums, touched.days)
+        if followers:
+            turnover = Staged(turnover.select(*TURNOVER.columns)).rows
+        change.revise(TURNOVER, turnover, removed="credit_amount = 0 AND debet_amount = 0")
         for follower in followers:
-            moved = follower.moved(warehouse.read(follower.table), difference)
-            change.replace(follower.table, moved)
+            negated = (f"-{name} AS {name}" for name in TURNOVER_AMOUNTS)
+            difference = union_all([turnover, touched.stored.selectExpr(*TURNOVER.key, *negated)])
+            moving = Touched(warehouse, follower.table, follower.changes(difference))
+            change.revise(follower.table, _moved(follower.table, moving.stored, moving.rows))
 
     return warehouse_sink(postings, warehouse, "stream turnover", apply)
 
 
+def _moved(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    amounts = [column for column in table.columns if column not in table.key]
+    added = changes.selectExpr(*table.key, f"struct({', '.join(amounts)}) AS added")
+    return rows.join(added, list(table.key), "left").selectExpr(
+        *table.key, *(f"{name} + coalesce(added.{name}, 0) AS {name}" for name in amounts)
+    )
+
+
 class ClosingBalances:
     """Each account's balance on the last day of the books' period.
 
@@ -91,12 +97,14 @@ class ClosingBalances:
 
     def __init__(self, books: Books):
         self._books = books
-        self.table = Table(
-            "dm",
-            f"dm_closing_balance_{books.period.last:%Y%m%d}",
-            (Field("account_rk", "bigint"), *(Field(name, MONEY) for name in BALANCE_AMOUNTS)),
-            key=("account_rk",),
-        )
+        self.table = CLOSING_BALANCES.clone(f"{CLOSING_BALANCES.name}_{books.period.last:%Y%m%d}")
+        spans = with_unbroken_since(clip(books.account_spans, books.period), "account_rk")
+        stretch_end = "max(valid_to) OVER (PARTITION BY account_rk, unbroken_since) AS stretch_end"
+        self._final_stretches = Staged(
+            spans.selectExpr("*", stretch_end)
+            .where(f"stretch_end = {date_literal(books.period.last)}")
+            .select("account_rk", "valid_from", "valid_to", "unbroken_since", "debit_sign")
+        ).rows
 
     def without_turnover(self) -> DataFrame:
         opening = self._books.opening_balances.selectExpr(
@@ -108,25 +116,13 @@ class ClosingBalances:
             .selectExpr("account_rk", *(f"coalesce({n}, 0) AS {n}" for n in BALANCE_AMOUNTS))
         )
 
-    def moved(self, rows: DataFrame, difference: DataFrame) -> DataFrame:
-        changes = join_on_day(difference, self._final_stretches, "account_rk").selectExpr(
+    def changes(self, turnover: DataFrame) -> DataFrame:
+        changes = join_on_day(turnover, self._final_stretches, "account_rk").selectExpr(
             "account_rk",
             f"{signed_change('debet_amount - credit_amount')} AS balance_out",
             f"{signed_change('debet_amount_rub - credit_amount_rub')} AS balance_out_rub",
         )
-        sums = [f"{money_sum(name)} AS {name}" for name in BALANCE_AMOUNTS]
-        return summarise(union_all([rows, changes]), ["account_rk"], *sums)
-
-    @cached_property
-    def _final_stretches(self) -> DataFrame:
-        period = self._books.period
-        spans = with_unbroken_since(clip(self._books.account_spans, period), "account_rk")
-        stretch_end = "max(valid_to) OVER (PARTITION BY account_rk, unbroken_since) AS stretch_end"
-        return Staged(
-            spans.selectExpr("*", stretch_end)
-            .where(f"stretch_end = {date_literal(period.last)}")
-            .select("account_rk", "valid_from", "valid_to", "unbroken_since", "debit_sign")
-        ).rows
+        return summarise(changes, ["account_rk"], *(f"{money_sum(n)} AS {n}" for n in BALANCE_AMOUNTS))
 
 
 class MonthlyTurnover:
@@ -135,32 +131,13 @@ class MonthlyTurnover:
     def __init__(self, books: Books):
         self._books = books
         self._months = books.period.whole_months()
-        measures = [f"{name}_{part}" for name in _TURNOVER_MEASURES for part in REPORT_PARTS]
-        self._sums = [name for name in measures if not name.endswith("_total")]
-        self.table = Table(
-            "dm",
-            f"dm_f101_turnover_{books.period.last:%Y%m%d}",
-            (
-                Field("from_date", "date"),
-                Field("ledger_account", "string"),
-                *(Field(name, MONEY) for name in measures),
-            ),
-            key=("from_date", "ledger_account"),
-        )
+        self.table = MONTHLY_TURNOVER.clone(f"{MONTHLY_TURNOVER.name}_{books.period.last:%Y%m%d}")
 
     def without_turnover(self) -> DataFrame:
         zeros = [f"CAST(0 AS {MONEY}) AS {name}" for name in self.table.columns[2:]]
         codes = form_101.reported_codes(self._books.accounts, self._months)
         return codes.selectExpr(*self.table.key, *zeros)
 
-    def moved(self, rows: DataFrame, difference: DataFrame) -> DataFrame:
-        key = list(self.table.key)
-        amounts = form_101.mart_amounts(difference)
-        changes = form_101.code_sums(amounts, self._books.accounts, self._months).selectExpr(
-            *key, *(f"CAST({name} AS {MONEY}) AS {name}_change" for name in self._sums)
-        )
-        return (
-            rows.join(changes, key, "left")
-            .selectExpr(*key, *(f"{n} + coalesce({n}_change, 0) AS {n}" for n in self._sums))
-            .selectExpr(*key, *form_101.measure_columns(_TURNOVER_MEASURES))
-        )
+    def changes(self, turnover: DataFrame) -> DataFrame:
+        sums = form_101.code_sums(form_101.mart_amounts(turnover), self._books.accounts, self._months)
+        return sums.selectExpr(*self.table.key, *form_101.measure_columns(["turn_deb", "turn_cre"]))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.errors import LedgerError
 from ledgerloom.plans.audit import audited
+from ledgerloom.sources.scratch import staging_scope
 from ledgerloom.sources.warehouse import Change, Warehouse
 
 
@@ -25,7 +26,7 @@ def warehouse_sink(
         if applied is not None and batch_id < applied:
             raise LedgerError(f"{offsets} is behind the warehouse, which has batch {applied}")
         if batch_id != applied:
-            with audited(warehouse, job) as change:
+            with audited(warehouse, job) as change, staging_scope():
                 apply(change, batch)
                 change.record_progress(job, batch_id)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from ledgerloom.functions.money import MONEY, RATE
+from ledgerloom.functions.money import MONEY, RATE, TOTAL
 
 
 @dataclass(frozen=True)
@@ -245,6 +245,98 @@ QUARANTINE = Table(
 
 VIOLATIONS = Table("logs", "extract_violations", QUARANTINE.fields[1:])
 
+IMPORTED_FILES = Table(
+    "logs",
+    "imported_files",
+    (
+        Field("source", "string"),
+        Field("file_path", "string"),
+        Field("status", "string"),
+        Field("rows_imported", "bigint"),
+        Field("rows_bad", "bigint"),
+        Field("control_sum", TOTAL),
+    ),
+)
+
+CONSOLIDATED_FORM_101 = replace(
+    FORM_101,
+    name="dm_f101_consolidated_f",
+    fields=(
+        *FORM_101.fields[:5],
+        Field("branches", "bigint"),
+        *(Field(field.name, TOTAL) for field in FORM_101.fields[5:]),
+    ),
+)
+
+ARCHIVED_POSTINGS = Table(
+    "ds",
+    "ft_posting_archive",
+    (Field("file_path", "string"), Field("line_no", "bigint"), *POSTINGS.fields),
+    key=("file_path", "line_no"),
+    day_column="oper_date",
+)
+
+# Streams keep these three. The first two are stored once per period, with its last day in the name.
+CLOSING_BALANCES = Table("dm", "dm_closing_balance", BALANCES.fields[1:], key=("account_rk",))
+
+MONTHLY_TURNOVER = Table(
+    "dm",
+    "dm_f101_turnover",
+    (
+        Field("from_date", "date"),
+        Field("ledger_account", "string"),
+        *(field for field in FORM_101.fields if field.name.startswith("turn_")),
+    ),
+    key=("from_date", "ledger_account"),
+)
+
+# Periods without a failure are kept too, since a late failure needs their count of runs.
+STEP_COUNTS = Table(
+    "logs",
+    "step_counts",
+    (
+        Field("period_start", "timestamp"),
+        Field("log_message", "string"),
+        Field("runs", "bigint"),
+        Field("failures", "bigint"),
+        Field("last_failure_time", "timestamp"),
+        Field("month_start", "date"),
+    ),
+    key=("period_start", "log_message"),
+    day_column="month_start",
+)
+
 DETAIL_TABLES = (SNAPSHOTS, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART)
 MARTS = (TURNOVER, BALANCES, FORM_101)
-STANDARD_TABLES = (*DETAIL_TABLES, *MARTS, AUDIT_LOG, QUARANTINE)
+STANDARD_TABLES = (*DETAIL_TABLES, *MARTS, FORM_101_COPY, AUDIT_LOG, QUARANTINE)
+# The amount by whose sum two states of a table are compared.
+CONTROL_COLUMNS = {
+    SNAPSHOTS: "balance_out",
+    POSTINGS: "debet_amount",
+    RATES: "reduced_cource",
+    TURNOVER: "debet_amount_rub",
+    BALANCES: "balance_out_rub",
+    FORM_101: "balance_out_total",
+    FORM_101_COPY: "balance_out_total",
+}
+DECLARED_TABLES = {
+    table.full_name: table
+    for table in (
+        *STANDARD_TABLES,
+        VIOLATIONS,
+        IMPORTED_FILES,
+        CONSOLIDATED_FORM_101,
+        ARCHIVED_POSTINGS,
+        CLOSING_BALANCES,
+        MONTHLY_TURNOVER,
+        STEP_COUNTS,
+    )
+}
+
+
+def described_by(table: Table, columns: list[tuple[str, str]]) -> Table:
+    """`table` with these column names and types. If a declared one has them, it is its clone."""
+    for declared in DECLARED_TABLES.values():
+        if {(field.name, field.type) for field in declared.fields} == set(columns):
+            return declared.clone(table.full_name)
+    return replace(table, fields=tuple(Field(*column) for column in columns))

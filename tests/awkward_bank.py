@@ -5,7 +5,12 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from ledgerloom.functions.accounts import ASSET, LIABILITY
-from ledgerloom.sources.packed_files import EXTRACT_FILES, RAW_TABLES, REPORT_FILES
+from ledgerloom.sources.packed_files import (
+    EXTRACT_FILES,
+    FEBRUARY_DELIVERY,
+    RAW_TABLES,
+    REPORT_FILES,
+)
 from ledgerloom.tables import (
     ACCOUNTS,
     AUDIT_LOG,
@@ -31,7 +36,7 @@ ODD_TEXTS = [
 
 
 def write(folder: Path, seed: int, empty: bool = False) -> Path:
-    """Write all twelve input tables; with `empty`, without any rows."""
+    """Write all input tables; with `empty`, without any rows."""
     for table, rows in _Maker(seed).tables().items():
         write_parquet(folder, table, [] if empty else rows, table.name)
     return folder
@@ -54,11 +59,17 @@ class _Maker(random.Random):
 
         tables = {table: _one_per_key(table, some(table)) for table in makers}
         tables[POSTINGS] += self.deals() + self.ring()
-        for target, raw in RAW_TABLES.items():
+
+        def large_extract(target) -> list[tuple]:
             rows = some(target) + tables[target][:20] * 2
             numbers = self.sample(range(-5, 10 * len(rows)), len(rows))
-            tables[raw] = [(*map(self.spell, row), n) for row, n in zip(rows, numbers, strict=True)]
-        files = {f"{t.name}.csv": self.file(t, some(t)) for t in (CURRENCIES, RATES, CHART)}
+            return [(*map(self.spell, row), n) for row, n in zip(rows, numbers, strict=True)]
+
+        def small_extracts() -> dict:
+            return {f"{t.name}.csv": self.file(t, some(t)) for t in (CURRENCIES, RATES, CHART)}
+
+        tables |= {raw: large_extract(target) for target, raw in RAW_TABLES.items()}
+        files = small_extracts()
         for batch in ("b1", "_b 2+%41", ".b3", "пакет:4", "a=b/c"):
             files[f"archive/{batch}/ft_posting_f.csv"] = self.file(POSTINGS, some(POSTINGS)[:30])
         tables[EXTRACT_FILES] = [
@@ -68,12 +79,19 @@ class _Maker(random.Random):
             ("_blank.csv", b"\r\n\n"),
             ("old/cut short.csv", b"\xef\xbb\xbfa;b\n\xd0\x96\xd0"),
             ("archive/b1/FT_POSTING_F.CSV", b"ignored"),
+            ("archive/.csv", b"chapter;CHAPTER\n1;2"),
+            ("ж" * 100 + ".csv", b"\r"),
         ]
         tables[REPORT_FILES] = [
             (f"branch {n}/2017-12.csv", self.file(FORM_101, [self.report() for _ in range(15)]))
             for n in range(4)
         ]
         tables[AUDIT_LOG] = [self.step(log_id) for log_id in self.sample(range(-9, 900), 150)]
+        tables |= {raw: large_extract(t) for t, raw in FEBRUARY_DELIVERY.raw_tables.items()}
+        tables[FEBRUARY_DELIVERY.files] = list(small_extracts().items())
+        for path in ("branch 1/_late.csv", "branch 1/Z:.csv", "Branch 1/a.csv", "loose"):
+            january = [(jan(1), jan(31), *self.report()[2:]) for _ in range(15)]
+            tables[REPORT_FILES].append((path, self.file(FORM_101, january, surplus_columns=False)))
         return tables
 
     def day(self) -> date:
@@ -145,9 +163,9 @@ class _Maker(random.Random):
             return value.strftime(self.choice(["%Y-%m-%d", " %d.%m.%Y ", "%d/%m/%Y", "%m-%d-%Y"]))
         return None if value is None else str(value)
 
-    def file(self, table, rows) -> bytes:
+    def file(self, table, rows, surplus_columns: bool = True) -> bytes:
         names = self.sample(table.delivered_columns, len(table.delivered_columns))
-        names = [*names, "remark", names[0]]
+        names += ["remark", names[0]] * surplus_columns
         lines = ["", ";".join(self.choice([name, name.upper(), f'"{name}"']) for name in names)]
         for row in rows:
             values = dict(zip(table.columns, row, strict=True)) | {"remark": "Да; нет"}

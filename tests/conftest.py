@@ -5,6 +5,7 @@ import pytest
 
 from ledgerloom import Warehouse, build_session
 from tests import awkward_bank, small_bank
+from tests.support import bag, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -38,6 +41,19 @@ def bank(warehouse, tmp_path) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def on_small_bank(spark, tmp_path_factory):
+    """Runs a ready-made query on the small bank, with other rows in some of its tables."""
+
+    def run(query, changed_tables: dict | None = None):
+        folder = tmp_path_factory.mktemp("tables")
+        for table, rows in (small_bank.TABLES | (changed_tables or {})).items():
+            write_parquet(folder, table, rows, table.name)
+        return bag(query(spark, str(folder)))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory) -> Path:
     return awkward_bank.write(tmp_path_factory.mktemp("awkward"), seed=1)

@@ -7,11 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from ledgerloom.errors import FilesRefusedError
 from ledgerloom.plans import exchange
 from ledgerloom.sources.csv_export import export_csv, read_export
 from ledgerloom.sources.database import embedded_database
 from ledgerloom.sources.filesystem import Location
-from ledgerloom.tables import AUDIT_LOG, BALANCES, FORM_101, FORM_101_COPY, SNAPSHOTS
+from ledgerloom.tables import (
+    AUDIT_LOG,
+    BALANCES,
+    CONSOLIDATED_FORM_101,
+    FORM_101,
+    FORM_101_COPY,
+    IMPORTED_FILES,
+    QUARANTINE,
+    SNAPSHOTS,
+)
 from tests.small_bank import store
 from tests.support import bag, frame, jan
 
@@ -55,20 +65,85 @@ def test_an_export_can_be_edited_by_hand_and_imported(reported, tmp_path):
     assert bag(reported.read(FORM_101_COPY).select("balance_in_total")) == bag([(229554,)] * 3)
 
 
-def test_export_never_takes_the_place_of_a_folder(reported, tmp_path):
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_export_never_takes_the_place_of_a_foreign_folder(reported, tmp_path, in_parts):
     kept = tmp_path / "folder" / "kept.txt"
     kept.parent.mkdir()
     kept.write_text("kept")
     with pytest.raises(IsADirectoryError):
-        exchange.export_table(reported, FORM_101.name, kept.parent)
+        exchange.export_table(reported, FORM_101.name, kept.parent, in_parts=in_parts)
     assert list(kept.parent.iterdir()) == [kept]
 
 
-def test_a_large_table_is_exported_in_parts(spark, tmp_path):
-    rows, target = spark.range(100, numPartitions=4), Location(spark, tmp_path / "large.csv")
-    export_csv(rows, target, single_file_rows=10)
-    assert len(target.names("part-*")) == 4
-    assert bag(read_export(target, rows.schema)) == bag(rows)
+def test_either_layout_replaces_either_at_any_size(spark, tmp_path):
+    target = Location(spark, tmp_path / "table.csv")
+    exports = [(5, False), (1_000_001, False), (1_000_002, True), (100, True), (3, False)]
+    for size, in_parts in exports:
+        rows = spark.range(size, numPartitions=4)
+        export_csv(rows, target, in_parts=in_parts)
+        assert target.is_folder() == in_parts and len(target.names("part-*")) == 4 * in_parts
+        read_back = read_export(target, rows.schema).selectExpr("count(*)", "sum(id)")
+        assert read_back.first() == (size, sum(range(size)))
+
+
+def write_files(folder, files: dict):
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(content)
+    return folder
+
+
+def refusals(warehouse):
+    return bag(warehouse.read(QUARANTINE).select("file_path", "rule"))
+
+
+def test_files_that_spark_would_skip_are_reported(warehouse, tmp_path):
+    files = dict.fromkeys(["a.csv", "_b.csv", "_old/c.csv"], "chapter\nA") | {"_SUCCESS": ""}
+    inbox = write_files(tmp_path / "inbox", files)
+    exchange.import_files(warehouse, inbox)
+    assert warehouse.read(FORM_101_COPY).count() == 1
+    assert refusals(warehouse) == bag([("_b.csv", "hidden_name"), ("_old/c.csv", "hidden_name")])
+    assert "refused 2 files" in warehouse.read(AUDIT_LOG).first().log_err_msg
+    with pytest.raises(FilesRefusedError):
+        exchange.import_files(warehouse, inbox / "_b.csv")
+
+
+def test_a_strict_import_refuses_unfit_files_whole_and_takes_the_others(warehouse, tmp_path):
+    # The faulty files are made up to be refused.
+    files = {
+        "fit.txt": "BALANCE_OUT_TOTAL;chapter\n2;A\n2;A\n;B\nmany;long",
+        "commas.csv": "chapter,ledger_account\nA,1",
+        "spaced.csv": "chapter \nA",
+        "twice.csv": "chapter;Chapter\nA;A",
+        "blank.csv": "\n",
+        "empty.csv": "",
+    }
+    inbox = write_files(tmp_path / "inbox", files)
+    exchange.import_files(warehouse, inbox, strict_header=True)
+    refused = [("commas.csv", "unknown_column"), ("spaced.csv", "unknown_column")]
+    refused += [("twice.csv", "repeated_column"), ("blank.csv", "no_header"), ("empty.csv", "no_header")]
+    assert bag(warehouse.read(IMPORTED_FILES).drop("source")) == bag(
+        [("fit.txt", "imported", 3, 1, 4), *((*file, 0, 0, 0) for file in refused)]
+    )
+    assert refusals(warehouse) == bag([*refused, ("fit.txt", "unreadable"), ("fit.txt", "too_long")])
+    exchange.import_files(warehouse, inbox / "commas.csv", strict_header=True)
+    assert warehouse.read(FORM_101_COPY).count() == 3
+    assert bag(warehouse.read(AUDIT_LOG).select("log_err_code")) == {("22P04",): 2}
+
+
+def test_consolidation_takes_the_last_line_of_each_branch(bank, tmp_path):
+    header, month = "from_date;to_date;ledger_account;turn_deb_rub;turn_deb_total", "2018-01-01;2018-01-31"
+    files = {
+        "north/1.csv": f"{header}\n{month};11111;1;0\n{month};99999;;7",
+        "north/2.csv": f"{header}\n{month};11111;20;0\n{month};11111;300;0\n{month};11111;300;0",
+        "south/1.csv": f"{header}\n{month};11111;-50;0\n{month};;9;9",
+    }
+    exchange.consolidate_reports(bank, write_files(tmp_path / "branches", files))
+    shown = ("ledger_account", "characteristic", "branches", "turn_deb_rub", "turn_deb_total")
+    assert bag(bank.read(CONSOLIDATED_FORM_101).select(*shown)) == bag(
+        [("11111", "А", 2, 250, 250), ("99999", None, 1, 0, 0)]
+    )
+    assert refusals(bank) == bag([("south/1.csv", "missing")])
 
 
 def test_listing_files_read_in_name_order_give_the_order(spark, tmp_path):

@@ -6,9 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from ledgerloom.analytics.flows import trace_unknown_funds
 from ledgerloom.operators.components import connected_components, cyclic_components
 from ledgerloom.operators.propagation import earliest_arrivals, page_rank
 from ledgerloom.queries.analytics import account_flow_rank
+from ledgerloom.tables import POSTINGS
 from tests.support import bag, frame, jan, run_sql, settings
 
 EDGES = "src bigint, dst bigint"
@@ -105,8 +107,8 @@ def test_the_earliest_trail_need_not_be_the_shortest(spark):
     )
 
 
-@pytest.mark.parametrize(("tail_edges", "length"), [(10**6, 2000), (-1, 8)], ids=["tail", "joins"])
-def test_arrivals_equal_a_search_over_nodes_and_days(spark, tail_edges, length):
+@pytest.mark.parametrize(("edges_per_shard", "length"), [(10**6, 40), (3, 8)], ids=["plain", "hubs"])
+def test_arrivals_equal_a_search_over_nodes_and_days(spark, edges_per_shard, length):
     rng = random.Random(9)
     edges = [(*edge, jan(rng.randint(1, 12))) for edge in tangle(9, 60, 300, first=-59)]
     edges += [(*edge, jan(20)) for edge in chain(0, length)]
@@ -124,5 +126,11 @@ def test_arrivals_equal_a_search_over_nodes_and_days(spark, tail_edges, length):
             expected[node] = min(first_day, day), min_hops
 
     source = frame(spark, "node bigint", [(0,)])
-    found = earliest_arrivals(frame(spark, f"{EDGES}, day date", edges), source, tail_edges)
+    found = earliest_arrivals(frame(spark, f"{EDGES}, day date", edges), source, edges_per_shard)
     assert bag(found) == bag((node, *arrival) for node, arrival in expected.items() if node != 0)
+
+
+def test_an_unknown_account_that_only_receives_is_a_source_too(spark):
+    postings = frame(spark, POSTINGS, [(jan(1), 1, 90, 5, 5), (jan(2), 91, 1, 5, 5)])
+    known = frame(spark, "account_rk bigint", [(1,)])
+    assert bag(trace_unknown_funds(postings, known)) == bag([(1, jan(1), 1)])

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from ledgerloom import Warehouse
-from ledgerloom.errors import DeliveryRefusedError
+from ledgerloom.errors import DeliveryRefusedError, IncompleteDeliveryError
 from ledgerloom.plans.load import (
     LoadCounts,
     LoadOptions,
@@ -94,6 +94,33 @@ def test_a_mistyped_folder_does_not_clear_the_postings(bank, tmp_path):
     assert outcomes(bank) == bag([("load ft_posting_f", "FileNotFoundError")])
 
 
+@pytest.mark.parametrize("load", [load_detail_layer, load_all_or_nothing])
+def test_only_a_header_without_rows_or_the_callers_wish_clears_the_postings(bank, tmp_path, load):
+    others = {table: rows for table, rows in small_bank.TABLES.items() if table != POSTINGS}
+    absent, blank = (small_bank.deliver(tmp_path / name, others) for name in ("absent", "blank"))
+    (blank / "ft_posting_f.csv").write_text("\n")
+    before = bank.version(*DETAIL_TABLES)
+    for delivery, fault in [(absent, "absent"), (blank, "no_header")]:
+        with pytest.raises(IncompleteDeliveryError, match=f"ft_posting_f.csv: {fault}"):
+            load(bank, delivery)
+    assert bank.reopened().version(*DETAIL_TABLES) == before
+    assert [code for _, code in outcomes(bank).elements()] == ["58P01"] * 2
+
+    load(bank, absent, options=LoadOptions(absent_postings_are_empty=True))
+    assert bank.read(POSTINGS).count() == 0
+    load(bank, small_bank.deliver(blank, {POSTINGS: []}))
+
+
+def test_a_delivery_that_must_be_complete_is_refused_for_a_missing_column(bank, delivery):
+    (delivery / "ft_balance_f.csv").write_text("ON_DATE;account_rk;currency_rk\n2017-12-31;1;1")
+    before = bank.version(*DETAIL_TABLES)
+    with pytest.raises(IncompleteDeliveryError, match="missing_column balance_out$") as refusal:
+        load_detail_layer(bank, delivery, options=LoadOptions(require_complete=True))
+    assert list(refusal.value.statuses.values()) == ["missing_column", *["complete"] * 5]
+    assert bank.reopened().version(*DETAIL_TABLES) == before
+    assert outcomes(bank) == bag([("check delivery", "58P01")])
+
+
 def test_a_resumed_load_equals_an_uninterrupted_one(spark, warehouse, delivery, tmp_path):
     for table in (POSTINGS, ACCOUNTS):
         add_lines(delivery, table, "too;short")

@@ -7,16 +7,18 @@ import pytest
 
 from ledgerloom import Books, Conventions, Period, StoredBooks
 from ledgerloom.analytics.balances import average_daily_balances
+from ledgerloom.errors import MartsNotBuiltError
 from ledgerloom.functions.accounts import ASSET, LIABILITY
 from ledgerloom.operators.versions import each_day
-from ledgerloom.plans import marts
+from ledgerloom.plans import marts, upkeep
 from ledgerloom.queries.drills import DrillStop, StoppingWarehouse
-from ledgerloom.tables import ACCOUNTS, BALANCES, FORM_101, POSTINGS, RATES, TURNOVER
+from ledgerloom.tables import ACCOUNTS, AUDIT_LOG, BALANCES, FORM_101, POSTINGS, RATES, TURNOVER
 from tests.small_bank import DOLLAR, EVE, JANUARY_REPORT, TABLES, account, store
 from tests.support import bag, frame, jan
 
 JANUARY = Period(jan(1), jan(31))
 FEBRUARY_1, MARCH_1 = date(2018, 2, 1), date(2018, 3, 1)
+TWO_MONTHS = Period(jan(1), date(2018, 2, 28))
 
 
 def daily_balances(books: Books):
@@ -47,7 +49,7 @@ def test_reports_on_the_stored_marts_equal_those_on_the_detail_layer(bank):
 
 
 def test_a_report_replaces_only_its_own_period_even_with_nothing(bank, tmp_path):
-    marts.fill_form_101(bank, FEBRUARY_1, MARCH_1)
+    marts.fill_all_marts(bank, TWO_MONTHS)
     store(bank, tmp_path, {ACCOUNTS: [account(1, 11111, ASSET, first=jan(2))]})
     marts.fill_form_101(bank, FEBRUARY_1)
     assert bag(bank.read(FORM_101).select("from_date")) == bag([(FEBRUARY_1,)] * 3)
@@ -142,3 +144,44 @@ def test_restated_marts_equal_fresh_ones(spark, bank):
     assert bag(bank.read(TURNOVER)) == bag(fresh.turnover.select(*TURNOVER.columns))
     assert bag(bank.read(BALANCES)) == bag(daily_balances(fresh))
     assert marts.restate_postings(bank, corrected, JANUARY) == []
+
+
+def test_a_restatement_runs_up_to_the_next_seeded_day_and_takes_the_report_along(spark, bank):
+    marts.fill_daily_marts(bank, JANUARY)
+    marts.seed_balances(bank, jan(31))
+    marts.fill_form_101(bank, FEBRUARY_1, foreign_closing="first_day")
+    corrected = frame(spark, POSTINGS, [*TABLES[POSTINGS], (jan(20), 3, 1, 7, 7)])
+    assert marts.restate_postings(bank, corrected, JANUARY) == Period(jan(20), jan(30)).days()
+    assert bank.read(BALANCES, [jan(25)]).where("account_rk = 1").first().balance_out == 1157
+    assert bank.read(BALANCES, [jan(31)]).count() == 0
+    report = bank.read(FORM_101).where("ledger_account = '11111'").first()
+    assert (report.turn_deb_rub, report.balance_out_val) == (207, 500)
+
+
+def test_a_stopped_backfill_starts_over_when_the_accounts_have_changed(bank, tmp_path):
+    marts.seed_balances(bank, EVE)
+    marts.fill_turnover(bank, jan(1), jan(31))
+    with pytest.raises(DrillStop):
+        marts.fill_balances(StoppingWarehouse(bank, BALANCES, jan(20)), jan(1), jan(31), 20)
+    resumed = bank.reopened()
+    store(resumed, tmp_path, {ACCOUNTS: [account(1, 11111, LIABILITY)]})
+    marts.fill_balances(resumed, jan(1), jan(31), 20)
+    assert resumed.read(BALANCES, [jan(31)]).first().balance_out == 850
+
+
+def test_several_guarded_runs_in_one_call_add_each_code_once(bank):
+    marts.fill_daily_marts(bank, TWO_MONTHS)
+    marts.fill_form_101(bank, MARCH_1, FEBRUARY_1, if_absent=["ledger_account"])
+    assert bag(bank.read(FORM_101)) == bag(JANUARY_REPORT)
+
+
+def test_a_report_needs_filled_marts_though_they_may_be_empty(bank, tmp_path):
+    store(bank, tmp_path, {POSTINGS: []})
+    with pytest.raises(MartsNotBuiltError, match="turnover"):
+        marts.fill_form_101(bank, FEBRUARY_1)
+    marts.fill_all_marts(bank, JANUARY)
+    upkeep.truncate_table(bank, BALANCES.name)
+    with pytest.raises(MartsNotBuiltError, match="balances"):
+        marts.fill_form_101(bank, FEBRUARY_1)
+    assert bag(bank.read(FORM_101).select("balance_out_total")) == bag([(1500,), (500,), (0,)])
+    assert bank.read(AUDIT_LOG).where("log_err_code = '55000'").count() == 2

@@ -12,7 +12,7 @@ from ledgerloom.operators.ordering import (
     with_position,
     with_running_totals,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, largest_partition
 
 SHAPE = "key bigint, part bigint, amount bigint"
 ORDER = ["key", "part", "amount"]
@@ -26,11 +26,6 @@ def rows() -> list[tuple]:
     return rng.sample(scattered + busy_key + [(20, 1, 5)] * 1000, 3000)
 
 
-def largest_partition(result) -> int:
-    sizes = result.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    return max(size for _, size in sizes.collect())
-
-
 def test_positions_follow_the_order(spark, rows):
     numbered = with_position(frame(spark, SHAPE, rows).repartition(16), ORDER)
     assert numbered.collect() == [(n, *row) for n, row in enumerate(sorted(rows), 1)]

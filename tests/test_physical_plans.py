@@ -2,14 +2,22 @@
 
 import re
 
-from ledgerloom import Books, Period
-from ledgerloom.analytics.turnover import top_accounts
+import pytest
+
+from ledgerloom import Books, Period, staging_scope
+from ledgerloom.analytics.flows import account_clusters
+from ledgerloom.analytics.turnover import account_statements, top_accounts
 from ledgerloom.controls.postings import double_entry_check
 from ledgerloom.functions.accounts import ASSET
+from ledgerloom.models.anomalies import score_postings
+from ledgerloom.operators import ordering
+from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.skew import join_counted
 from ledgerloom.plans.upkeep import compact_table
+from ledgerloom.sources.scratch import Staged, shared_folder
 from ledgerloom.tables import ACCOUNTS, POSTINGS
 from tests.small_bank import account, store
-from tests.support import AS_IF_LARGE, jan, settings
+from tests.support import AS_IF_LARGE, bag, frame, jan, largest_partition, settings
 
 JANUARY = Period(jan(1), jan(31))
 
@@ -41,9 +49,9 @@ def test_top_accounts_are_cut_before_the_ranking_shuffle(bank, capsys):
     assert "row_number(), 10, Partial" in plan
 
 
-def test_a_busy_accounts_postings_are_split_when_accounts_are_too_many_to_broadcast(
-    spark, bank, tmp_path, capsys
-):
+@pytest.fixture
+def busy_books(spark, bank, tmp_path):
+    """Books in which one account has a third of the legs, planned as if they were huge."""
     store(bank, tmp_path, {ACCOUNTS: [account(key, 11111, ASSET) for key in range(500)]})
     with bank.change() as change:
         postings = spark.range(60_000).selectExpr(
@@ -61,6 +69,66 @@ def test_a_busy_accounts_postings_are_split_when_accounts_are_too_many_to_broadc
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, AS_IF_LARGE | scaled_down):
-        checked = double_entry_check(Books(bank, JANUARY).valued_postings())
-        assert sum(row.postings for row in checked.collect()) == 60_000
-        assert len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(checked, capsys))) >= 2
+        yield Books(bank, JANUARY)
+
+
+def split_joins(executed, capsys) -> int:
+    return len(re.findall(r"\(\d+\) SortMergeJoin\(skew=true\)", plan_of(executed, capsys)))
+
+
+def test_a_busy_accounts_postings_are_split_when_accounts_are_too_many_to_broadcast(
+    busy_books, capsys
+):
+    checked = double_entry_check(busy_books.valued_postings())
+    assert sum(row.postings for row in checked.collect()) == 60_000
+    assert split_joins(checked, capsys) >= 2
+
+
+def test_a_busy_account_is_split_where_postings_meet_their_profiles(busy_books, capsys):
+    scored = score_postings(busy_books.valued_postings())
+    assert scored.toArrow().num_rows == 60_000
+    assert split_joins(scored, capsys) >= 2
+
+
+def test_a_busy_accounts_statement_is_split_in_the_join_and_in_the_totals(
+    busy_books, capsys, monkeypatch
+):
+    staged = []
+
+    def remembered(rows, **figures):
+        staged.append(rows)
+        return Staged(rows, **figures)
+
+    monkeypatch.setattr(ordering, "Staged", remembered)
+    books = busy_books
+    entries = account_statements(books.postings, books.opening_balances, books.account_spans, JANUARY)
+    assert largest_partition(entries) < 120_000 / 16
+    (legs,) = staged
+    assert legs.toArrow().num_rows == 120_000
+    assert split_joins(legs, capsys) == 1
+
+
+def test_a_giant_cluster_gets_its_size_without_being_shuffled(busy_books, capsys):
+    clusters = account_clusters(busy_books.postings)
+    assert {row.cluster_size for row in clusters.collect()} == {500}
+    assert not re.search(r"\bExchange", plan_of(clusters, capsys))
+
+
+def test_a_scope_frees_what_was_staged_inside_it(spark):
+    folder = shared_folder(spark)
+    before = folder.names()
+    with staging_scope():
+        assert Staged(spark.range(3)).rows.count() == 3
+        assert len(folder.names()) == len(before) + 1
+    assert folder.names() == before
+
+
+@pytest.mark.parametrize("hot_keys", [10, 10_000], ids=["hot and cold", "few keys"])
+def test_a_hot_key_stays_spread_over_the_tasks_of_a_counted_join(spark, hot_keys):
+    keys = [7 if n % 2 else (n or None) for n in range(2000)]
+    rows = frame(spark, "key bigint", [(key,) for key in keys]).repartition(8)
+    table = summarise(rows, ["key"], "count(*) AS n", "-key AS negated")
+    with settings(spark, AS_IF_LARGE):
+        joined = join_counted(rows, table, "key", "n", hot_keys)
+        assert bag(joined) == bag((key, key and -key) for key in keys)
+        assert largest_partition(joined) < 300

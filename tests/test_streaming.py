@@ -1,17 +1,21 @@
 """Streams give the batch results after every batch, across stops and replays."""
 
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import Books, Period
 from ledgerloom.queries.drills import StoppingWarehouse
+from ledgerloom.streaming import revisions
+from ledgerloom.streaming.audit_watch import count_steps, failing_steps
 from ledgerloom.streaming.ingest import TRACKED_SNAPSHOTS, ingest_postings, merge_snapshots
 from ledgerloom.streaming.marts import ClosingBalances, MonthlyTurnover, follow_postings
 from ledgerloom.streaming.sink import catch_up
-from ledgerloom.tables import POSTINGS, QUARANTINE, RATES, TURNOVER
+from ledgerloom.tables import AUDIT_LOG, POSTINGS, QUARANTINE, RATES, STEP_COUNTS, TURNOVER
 from tests.small_bank import DOLLAR, EVE, store
 from tests.support import bag, jan, write_parquet
 
@@ -26,6 +30,12 @@ def lose_last_commit(warehouse) -> None:
         file.unlink()
 
 
+def rows_written(warehouse, table) -> int:
+    """How many rows were ever written for the table, current or not."""
+    folder = Path(warehouse.location.bare_path, table.namespace, table.name)
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def test_marts_follow_late_postings_and_reversals_exactly_once(spark, bank, tmp_path):
     inbox = tmp_path / "inbox"
     store(bank, tmp_path, {RATES: [(EVE, jan(31), DOLLAR, "0.5")]})
@@ -86,3 +96,55 @@ def test_an_earlier_line_that_arrives_later_does_not_win(bank, tmp_path):
     assert bag(bank.read(TRACKED_SNAPSHOTS).drop("on_date")) == bag(
         [(1, None, None, 20), (2, None, 8, 11), (3, 1, 500, None)]
     )
+    assert rows_written(bank, TRACKED_SNAPSHOTS) == 3
+
+
+def test_a_late_posting_writes_only_its_own_keys_until_revisions_are_folded(
+    spark, bank, tmp_path, monkeypatch
+):
+    inbox = tmp_path / "inbox"
+    followers = [ClosingBalances(Books(bank, JANUARY)), MonthlyTurnover(Books(bank, JANUARY))]
+    tables = [TURNOVER, *(follower.table for follower in followers)]
+
+    def written_for(postings) -> list[int]:
+        before = [rows_written(bank, table) for table in tables]
+        write_parquet(inbox, POSTINGS, postings)
+        stream = spark.readStream.schema(POSTINGS.ddl).parquet(str(inbox))
+        catch_up(follow_postings(stream, bank, followers))
+        return [rows_written(bank, table) - n for table, n in zip(tables, before, strict=True)]
+
+    written_for([(jan(day), *ends, 1, 1) for day in range(1, 31) for ends in ((3, 1), (4, 2))])
+    assert written_for([(jan(5), 3, 1, 7, 7)]) == [2, 2, 2]
+    monkeypatch.setattr(revisions, "MOST_REVISIONS", 2)
+    written_for([(jan(5), 3, 1, -8, -8)])
+
+    assert [sum(part.is_revision for part in bank.parts(table)) for table in tables] == [1, 1, 1]
+    assert bank.read(TURNOVER).count() == 4 * 30 - 2
+    closing = bank.reopened().read("dm_closing_balance_20180131").select("account_rk", "balance_out")
+    assert bag(closing) == bag([(1, 1029), (2, 40), (3, 529), (4, 30)])
+
+
+def test_step_counts_survive_a_stop_and_a_replay(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+
+    def at(hour: int, minute: int) -> datetime:
+        return datetime(2018, 1, 1, hour, minute, tzinfo=UTC)
+
+    def run(target):
+        catch_up(count_steps(spark.readStream.schema(AUDIT_LOG.ddl).parquet(str(inbox)), target))
+        return target
+
+    successes = [(1, at(10, 50), at(11, 0), "load"), (2, at(20, 0), at(20, 1), "load")]
+    write_parquet(inbox, AUDIT_LOG, successes)
+    run(warehouse)
+    write_parquet(inbox, AUDIT_LOG, [(3, at(10, 15), at(10, 16), "load", "22001")])
+    with pytest.raises(StreamingQueryException):
+        run(StoppingWarehouse(warehouse, STEP_COUNTS))
+    assert failing_steps(warehouse.reopened()).count() == 0
+    lose_last_commit(run(warehouse.reopened()))
+
+    runs = {at(9, 30): 1, at(9, 45): 1, at(10, 0): 2, at(10, 15): 2}
+    assert bag(failing_steps(run(warehouse.reopened()))) == bag(
+        (start, "load", count, 1, at(10, 15)) for start, count in runs.items()
+    )
+    assert rows_written(warehouse, STEP_COUNTS) == 8 + 4 + 4

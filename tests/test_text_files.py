@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from ledgerloom.controls.deliveries import describe_files
 from ledgerloom.functions.text import split_fields
 from ledgerloom.sources.extracts import CheckedExtract
 from ledgerloom.sources.filesystem import Location
+from ledgerloom.sources.listing import list_files
 from ledgerloom.sources.packed_files import EXTRACT_FILES, unpack, with_packed_paths
-from ledgerloom.sources.text_files import FolderText, PackedText, list_files, scan_lines
+from ledgerloom.sources.text_files import FolderText, PackedText, scan_lines
 from ledgerloom.tables import SNAPSHOTS
 from tests.support import bag, frame, jan, settings
 
@@ -58,13 +60,27 @@ def test_packed_lines_equal_plain_reading(spark):
 
 
 def test_unpacked_files_stay_inside_their_folder_and_keep_their_names(spark, tmp_path):
-    paths = ["../escape.csv", "_hidden/.dot.csv", "a b+c%20:д.csv"]
+    paths = ["../escape.csv", "_hidden/.dot.csv", "a b+c%20:д.csv", "/x//%-%3A/a/b/c", "y/"]
     folder = Location(spark, tmp_path / "with space")
     unpack(frame(spark, EXTRACT_FILES, [(path, b"x") for path in paths]), folder)
     assert [entry.name for entry in tmp_path.iterdir()] == ["with space"]
     assert bag(with_packed_paths(list_files(folder), "file_path")) == bag((p, 1) for p in paths)
 
 
+def test_files_are_described_whatever_their_names_and_sizes(spark, tmp_path):
+    long_name = "ж" * 100
+    files = [("empty.csv", b""), ("archive/.csv", b"a\n1"), (f"{long_name}.csv", b"b"), ("c.CSV", b"")]
+    folder = Location(spark, tmp_path / "delivery")
+    unpack(frame(spark, EXTRACT_FILES, files), folder)
+    assert bag(with_packed_paths(describe_files(folder), "file_path", "table_name")) == bag(
+        [
+            ("empty.csv", "empty", True, "utf-8", 0, None, 0, 0),
+            ("archive/.csv", "", False, "utf-8", 3, "a", 1, 0),
+            (f"{long_name}.csv", long_name, True, "utf-8", 1, "b", 0, 0),
+        ]
+    )
+
+
 def test_fields_are_split_and_unquoted(spark):
     expected = {
         "a;;b;": ["a", "", "b", ""],

@@ -1,11 +1,13 @@
 """What the warehouse promises: whole publications, untouched other days, and a true audit trail."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from ledgerloom.errors import ConcurrentWriteError, UnknownTableError
+from ledgerloom import Warehouse
+from ledgerloom.errors import UnknownTableError
 from ledgerloom.operators.merge import absent_from, upsert
 from ledgerloom.plans import upkeep
 from ledgerloom.plans.audit import audited
@@ -73,16 +75,62 @@ def test_audit_ids_go_on_after_rows_from_elsewhere(warehouse, tmp_path):
     for step in ("first", "second"):
         with audited(warehouse.reopened(), step):
             pass
-    trail = warehouse.reopened().read(AUDIT_LOG).select("log_id", "log_message", "log_err_code")
-    assert bag(trail) == bag([(41, "old", None), (42, "first", None), (43, "second", None)])
+    trail = dict(warehouse.reopened().read(AUDIT_LOG).select("log_id", "log_message").collect())
+    assert [trail[log_id] for log_id in sorted(trail)] == ["old", "first", "second"]
 
 
-def test_a_second_writer_is_refused(bank):
+def test_what_a_publication_writes_does_not_grow_with_the_steps_before_it(warehouse):
+    root, sizes = Path(warehouse.location.bare_path), set()
+    for step in range(100, 140):
+        with audited(warehouse, "step") as change:
+            change.record_progress("job", step)
+        sizes.add(sum(file.stat().st_size for file in root.iterdir() if file.is_file()))
+    assert len(sizes) == 1
+    assert len(list(root.glob("logs/logs_table/*"))) == 1
+    assert warehouse.read(AUDIT_LOG).select("log_id").distinct().count() == 40
+
+
+def test_an_outdated_handle_does_not_undo_what_another_published(bank):
     other = bank.reopened()
     upkeep.truncate_table(bank, ACCOUNTS.name)
-    with pytest.raises(ConcurrentWriteError):
-        upkeep.truncate_table(other, POSTINGS.name)
-    assert bank.reopened().read(POSTINGS).count() == 3
+    upkeep.truncate_table(other, POSTINGS.name)
+    sizes = bank.reopened().sizes([ACCOUNTS, POSTINGS, AUDIT_LOG])
+    assert [rows for _, rows in sizes.collect()] == [0, 0, 2]
+
+
+def test_qualified_names_follow_every_kind_of_write(spark, bank, tmp_path):
+    bank.create_tables()
+    bank.expose()
+    writer = bank.reopened()
+
+    def shown() -> list:
+        return sorted(spark.sql("SELECT * FROM dm.dm_account_balance_f").collect())
+
+    assert shown() == [] and spark.table("ds.md_account_d").count() == 4
+    with audited(writer, "fill") as change:
+        change.replace(BALANCES, frame(spark, BALANCES, THREE_DAYS))
+    with audited(writer, "rerun") as change:
+        change.replace_days(BALANCES, [jan(2)], frame(spark, BALANCES, [(jan(2), 7, 0, 0)]))
+    assert shown() == [THREE_DAYS[0], (jan(2), 7, 0, 0), THREE_DAYS[2]]
+    with audited(writer, "revise") as change:
+        revised = frame(spark, BALANCES, [(jan(1), 1, 9, 9), (jan(2), 7, 0, 0)])
+        change.revise(BALANCES, revised, removed="balance_out = 0")
+    assert shown() == [(jan(1), 1, 9, 9), THREE_DAYS[2]]
+    assert spark.table("logs.logs_table").count() == 3
+
+    Warehouse(spark, tmp_path / "another").expose()
+    assert not spark.catalog.tableExists("dm.dm_account_balance_f")
+
+
+def test_replacing_a_day_drops_its_revisions_and_keeps_those_of_others(spark, warehouse):
+    for amount in (5, 6):
+        with warehouse.change() as change:
+            change.revise(BALANCES, frame(spark, BALANCES, [(jan(d), 1, amount, 0) for d in (1, 2, 3)]))
+    with warehouse.change() as change:
+        change.replace_days(BALANCES, [jan(2)], frame(spark, BALANCES, [THREE_DAYS[1]]))
+        change.revise(BALANCES, frame(spark, BALANCES, [(jan(3), 1, 7, 0)]))
+    expected = [(jan(1), 1, 6, 0), THREE_DAYS[1], (jan(3), 1, 7, 0)]
+    assert bag(warehouse.reopened().read(BALANCES)) == bag(expected)
 
 
 def test_append_matches_columns_by_name_and_keeps_undated_rows(spark, warehouse):
@@ -100,6 +148,15 @@ def test_a_clone_has_the_columns_but_not_the_rows(bank):
     assert bank.read("accounts_v2").count() == 0
 
 
+def test_a_partitioned_clone_stays_known_when_its_last_day_is_cleared(spark, bank):
+    upkeep.clone_table(bank, POSTINGS.name, "postings_v2")
+    for rows in (small_bank.TABLES[POSTINGS][:1], []):
+        with bank.change() as change:
+            change.replace_days(bank.table("postings_v2"), [jan(9)], frame(spark, POSTINGS, rows))
+        assert bank.reopened().table("postings_v2") == POSTINGS.clone("postings_v2")
+        assert bag(bank.read("postings_v2")) == bag(rows)
+
+
 def test_upsert_lets_null_win_and_keeps_unsent_columns(spark):
     stored = frame(spark, "id int, sent string, kept string", [(1, "a", "x"), (2, "b", "y")])
     batch = frame(spark, "id int, sent string", [(2, None), (3, "c")])
