@@ -23,7 +23,7 @@ def account_clusters(postings: DataFrame) -> DataFrame:
 
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The known accounts that money from unknown ones could have reached: how soon, how directly."""
+    """The known accounts that money from unknown ones could have reached, how soon and directly."""
     transfers = postings.where("debet_amount > 0").selectExpr(*_EDGE, "oper_date AS day")
     known = accounts.selectExpr("account_rk AS node")
     sources = transfers.selectExpr("explode(array(src, dst)) AS node").distinct().subtract(known)

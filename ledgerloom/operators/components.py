@@ -103,9 +103,9 @@ def cyclic_components(edges: DataFrame, small_graph_edges: int = 200_000) -> Dat
     """
     between = edges.where("src != dst")
     # Most graphs are one edge or copies of it. They hold no cycle, and never leave the JVM.
-    varied = summarise(between, ["graph"], "min(src) != max(src) AND min(dst) != max(dst) AS varied")
+    ends = summarise(between, ["graph"], "min(src) != max(src) AND min(dst) != max(dst) AS vary")
     return solve_each_graph(
-        Staged(between.join(varied.where("varied"), "graph", "left_semi")).rows,
+        Staged(between.join(ends.where("vary"), "graph", "left_semi")).rows,
         graph_kernels.cycles,
         partial(_cycles_by_joins, small_graph_edges=small_graph_edges),
         "graph string, node bigint, component bigint",

@@ -49,10 +49,11 @@ def with_running_totals(
     `rows` is computed once and shuffled once. Each row draws a lot, by which even copies of one
     row can be cut apart.
     """
-    staged = Staged(rows.selectExpr("*", "hash(monotonically_increasing_id()) AS _lot"), n="count(*)")
-    needed = math.ceil(staged.figures["n"] / ROWS_PER_SLICE)
-    slices = min(max(needed, _full_width(rows)), _MOST_SLICES)
-    sliced = _sliced(staged.rows, [*order_by, "_lot"], staged.figures["n"], slices).drop("_lot")
+    with_lots = rows.selectExpr("*", "hash(monotonically_increasing_id()) AS _lot")
+    staged = Staged(with_lots, row_count="count(*)")
+    row_count = staged.figures["row_count"]
+    slices = min(max(math.ceil(row_count / ROWS_PER_SLICE), _full_width(rows)), _MOST_SLICES)
+    sliced = _sliced(staged.rows, [*order_by, "_lot"], row_count, slices).drop("_lot")
     result = sliced.repartitionById(slices, "_slice")
     shared = min((total.per for total in totals), key=len)
     sort = [*shared, "_slice", *order_by[len(shared) :]]
@@ -90,8 +91,8 @@ def _sliced(rows: DataFrame, order_by: Sequence[str], row_count: int, slices: in
     key = F.struct(*order_by)
     share = min(slices * _SAMPLED_PER_SLICE / max(row_count, 1), 1.0)
     sample = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    at_steps = f"transform(sequence(1L, {slices}), n -> get(keys, int(n * size(keys) DIV {slices})))"
-    spelled = sample.selectExpr(f"to_json(array_compact({at_steps}))").first()[0]
+    steps = f"transform(sequence(1L, {slices}), n -> get(keys, int(n * size(keys) DIV {slices})))"
+    spelled = sample.selectExpr(f"to_json(array_compact({steps}))").first()[0]
     # Any cuts will do as long as they are in order, so it doesn't matter that JSON rounds times.
     cuts = F.sort_array(F.from_json(F.lit(spelled), sample.schema["keys"].dataType))
     rows = rows.withColumn("_slice", F.lit(0))

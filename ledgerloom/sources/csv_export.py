@@ -13,7 +13,9 @@ from ledgerloom.sources.filesystem import Location, ScratchFolder
 _MARKER = "_LEDGERLOOM_EXPORT"
 
 
-def export_csv(rows: DataFrame, target: Location, exact: bool = True, in_parts: bool = False) -> None:
+def export_csv(
+    rows: DataFrame, target: Location, exact: bool = True, in_parts: bool = False
+) -> None:
     """Write rows to `target`, with decimals in full or, unless `exact`, as their nearest doubles.
 
     It becomes one plain file, which one task writes, or with `in_parts` a folder written in

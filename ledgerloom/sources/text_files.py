@@ -7,6 +7,7 @@ a row stood. These readers supply both, for files in a folder and for files pack
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import BYTE_ORDER_MARK, LEGACY_ENCODING, decode
 from ledgerloom.operators.frames import broadcast_if_small, summarise
@@ -53,7 +54,7 @@ class FolderText:
         # planned once here, so that both passes see the same splits and row ids.
         spark, scan = raw_lines.sparkSession, raw_lines._jdf.rdd()
         planned = spark._jsparkSession.createDataFrame(scan, raw_lines._jdf.schema())
-        self._raw = DataFrame(planned, spark).selectExpr("*", "monotonically_increasing_id() row_id")
+        self._raw = DataFrame(planned, spark).withColumn("row_id", F.monotonically_increasing_id())
         self._most_splits = self.file_count + scan.getNumPartitions()
 
     def lines(self, *file_facts: str) -> DataFrame:
@@ -76,7 +77,7 @@ class FolderText:
 
     def headers(self) -> DataFrame:
         """`file_path` and `header` of the files that have a non-empty line."""
-        return self._splits().where("block = 0 AND header IS NOT NULL").select("file_path", "header")
+        return self._splits().where("block = 0").select("file_path", "header").dropna()
 
     def _splits(self) -> DataFrame:
         """A row per split: the `shift` from row ids to line numbers, and the facts of its file."""

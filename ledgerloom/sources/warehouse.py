@@ -184,6 +184,7 @@ class Warehouse:
     def log(self, table: Table, row: DataFrame) -> None:
         """Append one row to an unpartitioned table at once. A single file needs no publication."""
         with self.lock:
+            self._current = self._published()
             if own := [part for part in self.parts(table) if not part.attached]:
                 row.write.parquet(f"{self.folder(table)}/{own[-1].path}", mode="append")
             else:
@@ -224,8 +225,9 @@ class Warehouse:
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
             return self.spark.sql(sql_views.no_rows_sql(table))
+        columns = [f"`{name}`" for name in table.columns]
         scans = (self._load(table, own, table.ddl) for own in scannable_together(parts))
-        return union_all(scan.selectExpr(*(f"`{name}`" for name in table.columns)) for scan in scans)
+        return union_all(scan.selectExpr(*columns) for scan in scans)
 
     def _load(self, table: Table, parts: list[Part], schema: str | None = None) -> DataFrame:
         if parts[0].attached:

@@ -1,8 +1,8 @@
 """Keeping turnover, closing balances and month-to-date figures current as postings arrive.
 
 Rouble turnover is rounded per day, so a batch can't simply be converted and added. Each of its
-account-days is summed anew with the stored one. Balances and monthly figures are linear in turnover,
-and so move by exactly the difference between the new turnover rows and the old.
+account-days is summed anew with the stored one. Balances and monthly figures are linear in
+turnover, and so move by exactly the difference between the new turnover rows and the old.
 """
 
 from collections.abc import Sequence
@@ -122,7 +122,8 @@ class ClosingBalances:
             f"{signed_change('debet_amount - credit_amount')} AS balance_out",
             f"{signed_change('debet_amount_rub - credit_amount_rub')} AS balance_out_rub",
         )
-        return summarise(changes, ["account_rk"], *(f"{money_sum(n)} AS {n}" for n in BALANCE_AMOUNTS))
+        sums = [f"{money_sum(name)} AS {name}" for name in BALANCE_AMOUNTS]
+        return summarise(changes, ["account_rk"], *sums)
 
 
 class MonthlyTurnover:
@@ -139,5 +140,6 @@ class MonthlyTurnover:
         return codes.selectExpr(*self.table.key, *zeros)
 
     def changes(self, turnover: DataFrame) -> DataFrame:
-        sums = form_101.code_sums(form_101.mart_amounts(turnover), self._books.accounts, self._months)
+        amounts = form_101.mart_amounts(turnover)
+        sums = form_101.code_sums(amounts, self._books.accounts, self._months)
         return sums.selectExpr(*self.table.key, *form_101.measure_columns(["turn_deb", "turn_cre"]))

@@ -61,7 +61,8 @@ def test_each_broken_master_data_rule_is_a_row(on_small_bank):
     faulty = [(jan(1), EVE, 5, "11111", "A", 9, "1"), account(6, 22222, ASSET)]
     of_five = ["number_format", "unknown_side", "inverted_dates", "unknown_currency"]
     expected = [(3, "code_mismatch"), (4, "unknown_ledger"), (6, "side_mismatch")]
-    assert on_small_bank(controls.account_master_check, {ACCOUNTS: TABLES[ACCOUNTS] + faulty}) == bag(
+    accounts = {ACCOUNTS: TABLES[ACCOUNTS] + faulty}
+    assert on_small_bank(controls.account_master_check, accounts) == bag(
         (key, jan(1), rule) for key, rule in [*expected, *((5, rule) for rule in of_five)]
     )
 
@@ -100,7 +101,8 @@ def test_no_original_is_cancelled_twice_or_before_its_day(on_small_bank):
 
 def test_snapshots_against_computed_balances(on_small_bank):
     snapshots = [(jan(31), key, 1, held) for key, held in [(1, 1150), (2, 14), (3, None), (99, 1)]]
-    found = on_small_bank(controls.snapshot_reconciliation, {SNAPSHOTS: TABLES[SNAPSHOTS] + snapshots})
+    snapshots += TABLES[SNAPSHOTS]
+    found = on_small_bank(controls.snapshot_reconciliation, {SNAPSHOTS: snapshots})
     assert bag(row[1:] for row in found.elements()) == bag(
         [
             (1, 1150, 1150, 0, "match"),
@@ -146,7 +148,8 @@ def test_only_a_changed_rate_restates_the_reports(on_small_bank):
 
 
 def test_hand_edits_are_found_and_float_noise_is_not(on_small_bank):
-    file = b"ledger_account;turn_deb_rub;turn_deb_val;turn_deb_total\n1;1;2;3.009\n\n2;1;2;2.99\n3;1;;9"
+    file = b"ledger_account;turn_deb_rub;turn_deb_val;turn_deb_total"
+    file += b"\n1;1;2;3.009\n\n2;1;2;2.99\n3;1;;9"
     found = on_small_bank(controls.report_file_control, {REPORT_FILES: [("a.csv", file)]})
     assert found == bag([("a.csv", 4, "turn_deb", "2", Decimal("-0.01"))])
 
@@ -196,5 +199,6 @@ def test_a_delivery_is_previewed_after_typing(on_small_bank):
     assert profile.total() == 16
     assert all(sum(row[2:5]) == (0 if row[0] == "raw_balance" else 4) for row in profile)
     assert profile >= bag(
-        [("raw_posting", "oper_date", 0, 1, 3, 2, 10), ("raw_posting", "debet_amount", 1, 0, 3, 2, 4)]
+        ("raw_posting", *column)
+        for column in [("oper_date", 0, 1, 3, 2, 10), ("debet_amount", 1, 0, 3, 2, 4)]
     )

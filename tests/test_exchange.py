@@ -121,18 +121,21 @@ def test_a_strict_import_refuses_unfit_files_whole_and_takes_the_others(warehous
     inbox = write_files(tmp_path / "inbox", files)
     exchange.import_files(warehouse, inbox, strict_header=True)
     refused = [("commas.csv", "unknown_column"), ("spaced.csv", "unknown_column")]
-    refused += [("twice.csv", "repeated_column"), ("blank.csv", "no_header"), ("empty.csv", "no_header")]
+    refused += [("twice.csv", "repeated_column")]
+    refused += [("blank.csv", "no_header"), ("empty.csv", "no_header")]
     assert bag(warehouse.read(IMPORTED_FILES).drop("source")) == bag(
         [("fit.txt", "imported", 3, 1, 4), *((*file, 0, 0, 0) for file in refused)]
     )
-    assert refusals(warehouse) == bag([*refused, ("fit.txt", "unreadable"), ("fit.txt", "too_long")])
+    bad_fields = [("fit.txt", "unreadable"), ("fit.txt", "too_long")]
+    assert refusals(warehouse) == bag(refused + bad_fields)
     exchange.import_files(warehouse, inbox / "commas.csv", strict_header=True)
     assert warehouse.read(FORM_101_COPY).count() == 3
     assert bag(warehouse.read(AUDIT_LOG).select("log_err_code")) == {("22P04",): 2}
 
 
 def test_consolidation_takes_the_last_line_of_each_branch(bank, tmp_path):
-    header, month = "from_date;to_date;ledger_account;turn_deb_rub;turn_deb_total", "2018-01-01;2018-01-31"
+    header = "from_date;to_date;ledger_account;turn_deb_rub;turn_deb_total"
+    month = "2018-01-01;2018-01-31"
     files = {
         "north/1.csv": f"{header}\n{month};11111;1;0\n{month};99999;;7",
         "north/2.csv": f"{header}\n{month};11111;20;0\n{month};11111;300;0\n{month};11111;300;0",

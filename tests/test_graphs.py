@@ -107,7 +107,7 @@ def test_the_earliest_trail_need_not_be_the_shortest(spark):
     )
 
 
-@pytest.mark.parametrize(("edges_per_shard", "length"), [(10**6, 40), (3, 8)], ids=["plain", "hubs"])
+@pytest.mark.parametrize(("edges_per_shard", "length"), [(10**6, 40), (3, 8)])
 def test_arrivals_equal_a_search_over_nodes_and_days(spark, edges_per_shard, length):
     rng = random.Random(9)
     edges = [(*edge, jan(rng.randint(1, 12))) for edge in tangle(9, 60, 300, first=-59)]

@@ -100,8 +100,9 @@ def test_a_busy_accounts_statement_is_split_in_the_join_and_in_the_totals(
         return Staged(rows, **figures)
 
     monkeypatch.setattr(ordering, "Staged", remembered)
-    books = busy_books
-    entries = account_statements(books.postings, books.opening_balances, books.account_spans, JANUARY)
+    entries = account_statements(
+        busy_books.postings, busy_books.opening_balances, busy_books.account_spans, JANUARY
+    )
     assert largest_partition(entries) < 120_000 / 16
     (legs,) = staged
     assert legs.toArrow().num_rows == 120_000

@@ -135,7 +135,7 @@ def test_each_rolling_period_equals_a_run_of_its_own(on_small_bank):
 
 
 def test_every_level_of_the_rollup_adds_up_to_the_same_totals(on_small_bank):
-    chart = [chart_row(code, LIABILITY, section_number=7, ledger1_account=code) for code in (11111, 22222)]
+    chart = [chart_row(n, LIABILITY, section_number=7, ledger1_account=n) for n in (11111, 22222)]
     both, unknown = (2, 2000, 550, 550, 2900), (None, None, None, None, 1, 0, 0, 0, 0)
     assert on_small_bank(reports.form_101_rollup, {CHART: chart}) == bag(
         [

@@ -120,7 +120,7 @@ def test_a_late_posting_writes_only_its_own_keys_until_revisions_are_folded(
 
     assert [sum(part.is_revision for part in bank.parts(table)) for table in tables] == [1, 1, 1]
     assert bank.read(TURNOVER).count() == 4 * 30 - 2
-    closing = bank.reopened().read("dm_closing_balance_20180131").select("account_rk", "balance_out")
+    closing = bank.reopened().read("dm_closing_balance_20180131").drop("balance_out_rub")
     assert bag(closing) == bag([(1, 1029), (2, 40), (3, 529), (4, 30)])
 
 

@@ -69,9 +69,9 @@ def test_unpacked_files_stay_inside_their_folder_and_keep_their_names(spark, tmp
 
 def test_files_are_described_whatever_their_names_and_sizes(spark, tmp_path):
     long_name = "ж" * 100
-    files = [("empty.csv", b""), ("archive/.csv", b"a\n1"), (f"{long_name}.csv", b"b"), ("c.CSV", b"")]
+    files = {"empty.csv": b"", "archive/.csv": b"a\n1", f"{long_name}.csv": b"b", "c.CSV": b""}
     folder = Location(spark, tmp_path / "delivery")
-    unpack(frame(spark, EXTRACT_FILES, files), folder)
+    unpack(frame(spark, EXTRACT_FILES, list(files.items())), folder)
     assert bag(with_packed_paths(describe_files(folder), "file_path", "table_name")) == bag(
         [
             ("empty.csv", "empty", True, "utf-8", 0, None, 0, 0),

@@ -124,8 +124,9 @@ def test_qualified_names_follow_every_kind_of_write(spark, bank, tmp_path):
 
 def test_replacing_a_day_drops_its_revisions_and_keeps_those_of_others(spark, warehouse):
     for amount in (5, 6):
+        rows = [(jan(day), 1, amount, 0) for day in (1, 2, 3)]
         with warehouse.change() as change:
-            change.revise(BALANCES, frame(spark, BALANCES, [(jan(d), 1, amount, 0) for d in (1, 2, 3)]))
+            change.revise(BALANCES, frame(spark, BALANCES, rows))
     with warehouse.change() as change:
         change.replace_days(BALANCES, [jan(2)], frame(spark, BALANCES, [THREE_DAYS[1]]))
         change.revise(BALANCES, frame(spark, BALANCES, [(jan(3), 1, 7, 0)]))
