@@ -2,17 +2,20 @@
 
 Words and word pairs are hashed into buckets, which gives one multinomial for trusted text and one
 for the raw corpus. A document's score is its log-likelihood ratio between the two, per n-gram (Xie
-et al., "Data Selection for Language Models via Importance Resampling", 2023). Only bucket counts
-are shuffled.
+et al., "Data Selection for Language Models via Importance Resampling", 2023). Texts are never
+shuffled: only bucket counts are, and a row of measures per document.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import WORD, let, pack, text_or_empty, unpack, words
+from ledgerloom.llm.columns import WHITE_SPACE, let, text_or_empty, words
+
+SYMBOLS = "#*$%&|<>"
 
 # Ratios are whole millionths of a nat, so that a document's sum is exact in any order.
 _UNITS_PER_NAT = 1_000_000
@@ -28,105 +31,134 @@ class Rules:
 
 
 def fit_log_ratios(
-    trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 17, smoothing: float = 2.0
+    docs: DataFrame,
+    is_trusted: Column,
+    is_raw: Column | bool = True,
+    buckets: int = 1 << 17,
+    smoothing: float = 2.0,
 ) -> list[float]:
-    """Per bucket, the log of its probability in the `trusted` texts over that in the `raw` ones.
+    """Per bucket, the log of its probability in the trusted texts over that in the raw ones.
 
-    Every n-gram of both is counted. The raw counts lose one each, so that an n-gram is no evidence
-    against its own document, and are scaled to the trusted total. Both then gain `smoothing`.
-    Where evidence is thin the ratio is thus near 0, and without trusted text it is 0 throughout.
+    Every n-gram of both is counted, in one pass. The raw counts lose one each, so that an n-gram is
+    no evidence against its own document, and are scaled to the trusted total. Both then gain
+    `smoothing`. Where evidence is thin the ratio is thus near 0, and without trusted text it is 0.
     """
-    in_trusted, in_raw = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
-    scale = sum(in_trusted) / max(sum(in_raw), 1)
-    return [
-        math.log((seen + smoothing) / (max(overall - 1, 0) * scale + smoothing))
-        for seen, overall in zip(in_trusted, in_raw, strict=True)
-    ]
+    weighed = docs.select(
+        words(text_or_empty()).alias("words"),
+        F.when(F.lit(is_trusted), 1).otherwise(0).alias("trusted"),
+        F.when(F.lit(is_raw), 1).otherwise(0).alias("raw"),
+    )
+    counts = (
+        _each_word(weighed, buckets)
+        .unpivot(["trusted", "raw"], ["single", "pair"], "kind", "bucket")
+        .groupBy("bucket")
+        .sum("trusted", "raw")
+        .dropna()
+        .collect()
+    )
+    scale = sum(seen for _, seen, _ in counts) / max(sum(overall for _, _, overall in counts), 1)
+    ratios = [0.0] * buckets
+    for bucket, seen, overall in counts:
+        ratios[bucket] = math.log((seen + smoothing) / (max(overall - 1, 0) * scale + smoothing))
+    return ratios
 
 
 def apply_rules(docs: DataFrame, log_ratios: list[float], rules: Rules = Rules()) -> DataFrame:
-    """Add these measures of each whole text, and the verdict on it.
+    """Each row's `doc_id`, with these measures of its whole text and the verdict on it.
 
     - `n_words`, and `word_chars`, the code points in them;
-    - `n_symbols`: how often any of `#*$%&|<>` occurs;
+    - `n_symbols`: how often any of the `SYMBOLS` occurs;
     - `n_dup_lines`: lines with a word that equal an earlier line;
     - `n_repeat_words`: words in a three-word window that occurs more than once;
-    - `log_ratio`: the mean of `log_ratios` over its words and word pairs;
     - `base_failed`: it has too few words, or too many repeated ones;
-    - `kept`: it hasn't failed, and its `log_ratio` is at least the minimum.
+    - `kept`: it hasn't failed, and its `log_ratio` is at least the minimum;
+    - `log_ratio`: the mean of `log_ratios` over its words and word pairs.
 
-    A null or empty text has 0 in all measures. Every row stays, repeated or not.
+    A null or empty text has 0 in all measures. Repeated rows and null ids stay, other columns are
+    ignored, and an empty table gives no rows.
     """
     text, tokens = F.col("text"), F.col("words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != "")
+    without_symbols = reduce(F.replace, map(F.lit, SYMBOLS), text)
     measures = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.concat_ws("", tokens)),
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]", "")),
+        "n_symbols": F.octet_length(text) - F.octet_length(without_symbols),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(tokens, _repeated_words),
+        "n_repeat_words": _repeated_words(tokens, F.col("starts")),
     }
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    judged = (
-        pack(docs, text=text_or_empty(), words=words(text_or_empty()))
+    # Whatever stands inside a higher-order function is interpreted. Splitting and sorting are
+    # columns of their own, and n-grams are rows, so that the work per word is compiled instead.
+    measured = (
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .withColumn("words", words(text))
+        .withColumn("hashes", F.transform(tokens, lambda word: F.hash(word)))
+        .withColumn("starts", _sorted_windows(tokens, F.col("hashes")))
         .select(
-            "row",
+            "doc_id",
+            F.xxhash64(text).alias("text_hash"),
             *(value.cast("bigint").alias(name) for name, value in measures.items()),
-            _mean_log_ratio(tokens, log_ratios).alias("log_ratio"),
+            "words",
+        )
+    )
+    # Spark folds this into one constant array, which is far cheaper than a literal per bucket.
+    listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
+    table = F.split(F.lit(listed), ",").cast("array<int>")
+    units = F.get(table, "single") + F.coalesce(F.get(table, "pair"), F.lit(0))
+    mean = F.try_divide(F.sum(units), F.count("single") + F.count("pair")) / _UNITS_PER_NAT
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return (
+        _each_word(measured, len(log_ratios))
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            *(F.first(name).alias(name) for name in measures),
+            F.coalesce(mean, F.lit(0.0)).alias("log_ratio"),
+            F.count_if(F.isnull("pair")).alias("copies"),
         )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= rules.min_log_ratio))
-    )
-    return unpack(judged, *measures, "log_ratio", "base_failed", "kept")
-
-
-def _gram_buckets(tokens: Column, buckets: int) -> Column:
-    """The bucket of each word, then of each pair of neighbouring words."""
-    pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.concat(
-        F.transform(tokens, lambda word: F.pmod(F.hash(word), buckets)),
-        F.zip_with(
-            F.slice(tokens, 1, pairs),
-            F.slice(tokens, 2, pairs),
-            lambda first, second: F.pmod(F.hash(first, second), buckets),
-        ),
+        .select("doc_id", *measures, "base_failed", "kept", "log_ratio")
     )
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    tokens = docs.select(words(text_or_empty()).alias("words"))
-    grams = tokens.select(F.explode(_gram_buckets(F.col("words"), buckets)).alias("bucket"))
-    counts = dict(grams.groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+def _each_word(rows: DataFrame, buckets: int) -> DataFrame:
+    """A row for each of the `words`, with its bucket, `single`, and that of the `pair` it begins.
 
-
-def _mean_log_ratio(tokens: Column, log_ratios: list[float]) -> Column:
-    # Spark folds this into one constant array, which is far cheaper than a literal per bucket.
-    listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
-    table = F.split(F.lit(listed), ",").cast("array<bigint>")
-    total = F.aggregate(
-        _gram_buckets(tokens, len(log_ratios)),
-        F.lit(0).cast("bigint"),
-        lambda so_far, bucket: so_far + table[bucket],
+    Each input row gives exactly one without a pair: its last word, or two nulls if it has none.
+    """
+    word, following = F.col("word"), F.col("following")
+    shifted = F.slice("words", 2, F.size("words"))
+    pairs = F.arrays_zip(F.col("words").alias("word"), shifted.alias("following"))
+    others = [name for name in rows.columns if name != "words"]
+    return rows.select(*others, F.inline_outer(pairs)).select(
+        *others,
+        F.when(word.isNotNull(), F.pmod(F.hash(word), buckets)).alias("single"),
+        F.when(following.isNotNull(), F.pmod(F.hash(word, following), buckets)).alias("pair"),
     )
-    return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _UNITS_PER_NAT
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Sorting brings equal windows together. The leading hash only makes comparisons cheap."""
+def _sorted_windows(tokens: Column, hashes: Column) -> Column:
+    """Where the three-word windows start, with equal ones side by side; null for fewer than two.
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", tokens[start], tokens[start + 1], tokens[start + 2])
-        return F.struct(F.hash(spelled), spelled.alias("spelled"), start.alias("start"))
+    Leading with the words' hashes settles most comparisons without looking at a string.
+    """
+    count = F.size(tokens) - 2
+    lanes = (F.slice(values, lane, count) for values in (hashes, tokens) for lane in (1, 2, 3))
+    windows = F.arrays_zip(*lanes, F.sequence(F.lit(0), count - 1).alias("start"))
+    return F.when(count > 1, F.sort_array(windows)["start"])
 
-    def covered(windows: Column) -> Column:
-        spelled, start = (lambda n: windows[n]["spelled"]), (lambda n: windows[n]["start"])
-        places = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(places, lambda n: spelled(n) == spelled(n - 1))
-        positions = F.transform(
-            repeats, lambda n: F.array(*(start(at) + k for at in (n - 1, n) for k in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), window))
-    return F.when(F.size(tokens) > 3, let(windows, covered)).otherwise(0)
+def _repeated_words(tokens: Column, starts: Column) -> Column:
+    def repeats_the_one_before(n: Column) -> Column:
+        def same(word: int) -> Column:
+            return F.get(tokens, F.get(starts, n) + word) == F.get(tokens, F.get(starts, n - 1) + word)
+
+        return same(2) & same(1) & same(0)
+
+    def words_of_both(n: Column) -> Column:
+        return F.array(*(starts[at] + word for at in (n - 1, n) for word in range(3)))
+
+    repeats = F.filter(F.sequence(F.lit(1), F.size(starts) - 1), repeats_the_one_before)
+    covered = F.array_distinct(F.flatten(F.transform(repeats, words_of_both)))
+    return F.when(starts.isNotNull(), F.size(covered)).otherwise(0)

@@ -134,16 +134,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures and verdict. Documents labelled good are the trusted text."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    trusted = docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
-    return apply_rules(docs, fit_log_ratios(trusted, docs)).select(
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        "kept",
-        "log_ratio",
+    labels = read_table(spark, data_dir, "labels")
+    good = labels.select("doc_id", "quality").where("quality = 1")
+    labelled = docs.select("doc_id", "text").join(
+        broadcast_if_small(good.distinct(), good.count()), "doc_id", "left"
     )
+    return apply_rules(docs, fit_log_ratios(labelled, F.col("quality") == 1))

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.quality_rules import apply_rules, fit_log_ratios
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, with_clashing_columns
@@ -40,9 +41,9 @@ def test_measures_equal_plain_counts(spark):
     half_repeated = " ".join(map(str, [*range(38), *range(13), 99]))
     texts += [*ODD_TEXTS, "a a a", "a a a a", half_repeated, prose(1, 80_000), "x " * 80_000]
     docs = with_clashing_columns(documents(spark, texts), "n_words", "kept")
-    judged = apply_rules(docs, [0.0]).select("doc_id", *MEASURES, "kept", "words").collect()
+    judged = apply_rules(docs, [0.0]).select("doc_id", *MEASURES, "kept").collect()
     expected = list(map(plain_measures, texts))
-    assert sorted(judged) == [(n, *own, not own[-1], "extra") for n, own in enumerate(expected)]
+    assert sorted(judged) == [(n, *own, not own[-1]) for n, own in enumerate(expected)]
 
 
 def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
@@ -58,7 +59,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
         / max(len(grams(text)), 1)
         for text in raw
     ]
-    ratios = fit_log_ratios(documents(spark, trusted), documents(spark, raw))
+    is_trusted = F.col("doc_id") < len(trusted)
+    ratios = fit_log_ratios(documents(spark, trusted + raw), is_trusted, is_raw=~is_trusted)
     judged = apply_rules(documents(spark, raw), ratios).orderBy("doc_id").collect()
     assert [row.log_ratio for row in judged] == pytest.approx(expected, abs=1e-6)
 
@@ -66,14 +68,14 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
 def test_unseen_clean_documents_stay_and_junk_goes(spark):
     texts = [junk(n, 150) if n % 5 == 0 else prose(n, 150) for n in range(600)]
     docs = documents(spark, texts)
-    judged = apply_rules(docs, fit_log_ratios(docs.where("doc_id % 5 IN (1, 2)"), docs)).collect()
+    judged = apply_rules(docs, fit_log_ratios(docs, F.expr("doc_id % 5 IN (1, 2)"))).collect()
     assert sum(row.base_failed for row in judged) <= 40
     assert {row.doc_id for row in judged if not row.kept} == set(range(0, 600, 5))
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     twice, nothing = documents(spark, [prose(1, 60)] * 2, [None] * 2), documents(spark, [])
-    ratios = fit_log_ratios(nothing, twice, buckets=8)
-    assert ratios == fit_log_ratios(nothing, nothing, buckets=8) == [0] * 8
+    ratios = fit_log_ratios(twice, F.col("doc_id") > 0, buckets=8)
+    assert ratios == fit_log_ratios(nothing, F.lit(True), buckets=8) == [0] * 8
     assert [row.kept for row in apply_rules(twice, ratios).collect()] == [True, True]
     assert apply_rules(nothing, ratios).collect() == []

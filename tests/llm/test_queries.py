@@ -112,5 +112,6 @@ def test_quality_verdicts(spark, folder, texts):
     "query", [queries.personal_data, queries.temperature_mix, queries.quality_verdicts]
 )
 def test_native_operators_run_no_python_and_shuffle_no_text(spark, folder, query, capsys):
-    query(spark, str(folder)).explain()
-    assert not re.search(r"Python|Pandas|Arrow|RDD|\bExchange", capsys.readouterr().out)
+    query(spark, str(folder)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert not re.search(r"Python|Pandas|Arrow|RDD|\) Exchange\nInput .*\b(text|row|words)#", plan)
