@@ -103,7 +103,8 @@ def read_back(rendered: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
             yield batch.add_column(0, "conv_id", pa.array(ids, pa.int64()))
 
     return (
-        rendered.selectExpr("bigint(conv_id)", "part", "make_valid_utf8(text) AS text", "loss_spans")
+        rendered.select(F.col("conv_id").cast("bigint"), "part", "text", "loss_spans")
+        .withColumn("text", F.make_valid_utf8("text"))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(

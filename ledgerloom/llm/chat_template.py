@@ -21,7 +21,7 @@ class ChatTemplate:
     """A conversation is `begin`, then each turn's text between its role's markers.
 
     A role that the template doesn't know is written out: its name and its text stand between the
-    three `other_role` markers. With `train_on_closing`, a trained turn's closing is in the loss too.
+    three `other_role` markers. `train_on_closing` puts a trained turn's closing in the loss too.
 
     Texts can't forge a marker. A backslash goes after the first character of each one that they
     contain, and their own backslashes are doubled.

@@ -5,8 +5,8 @@ pair is pruned once it exceeds the budget. Spark descends until a pair of nodes
 goes on in NumPy.
 
 With a budget of d, a linked pair agrees on one of d + 1 stretches of bits. The trie is therefore
-built once per stretch, rotated to have that one on top, where no budget is spent. The descent starts
-below it, and a fingerprint is shuffled d + 1 times instead of once for every nearby prefix.
+built once per stretch, rotated to have that one on top, where no budget is spent. The descent
+starts below it, and a fingerprint is shuffled d + 1 times instead of once for every nearby prefix.
 """
 
 from collections.abc import Iterator

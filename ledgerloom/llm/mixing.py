@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import pack, text_or_empty, unpack, words
-from ledgerloom.llm.skew import join_counted
 from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.skew import join_counted
 from ledgerloom.sources.scratch import Staged
 
 _PASSES, _HALVINGS_PER_PASS = 4, 5
@@ -93,7 +93,7 @@ def _bisect_exponent(
     points that the next few halvings can ask for.
     """
     if mean_epochs > goal.max_epochs:
-        raise ValueError(f"the budget needs {mean_epochs:.3g} epochs; {goal.max_epochs} are allowed")
+        raise ValueError(f"the budget needs {mean_epochs:.3g} epochs of {goal.max_epochs} allowed")
     target = goal.entropy
     if target is None:
         target = (_measured(shares, [1.0])[0].entropy + 3 * math.log(sources)) / 4

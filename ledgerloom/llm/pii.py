@@ -17,6 +17,8 @@ MIN_SCORE = 0.5
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.35, 0.2
 
+_CARD_WORDS = "card|visa|mastercard|amex|credit|debit"
+_PHONE_WORDS = "phone|tel|call|mobile|fax"
 _SPANS = "array<struct<start: int, priority: int, end: int, kind: string, score: double>>"
 # Decoding drops one leading byte-order mark, which must not be a character of the text.
 _UTF32_MARK = codecs.BOM_UTF32_BE
@@ -98,19 +100,27 @@ BASE_RECOGNIZERS = (
         "card",
         r"[0-9](?:[ -]?[0-9]){11,}+",
         score=0.8,
-        supporting="card|visa|mastercard|amex|credit|debit",
+        supporting=_CARD_WORDS,
         confirm=_is_card,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         score=0.75,
-        supporting="phone|tel|call|mobile|fax",
+        supporting=_PHONE_WORDS,
         confirm=_is_dialable,
     ),
 )
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # Next to another number, a card is only part of the run of digits that "card" checks.
+    Recognizer(
+        "adjoining_card",
+        r"(?<=[0-9][ -])[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?=[ -][0-9])",
+        score=0.6,
+        supporting=_CARD_WORDS,
+        confirm=passes_luhn,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
@@ -128,13 +138,13 @@ RECOGNIZERS = (
         "national_phone",
         r"\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         score=0.6,
-        supporting="phone|tel|call|mobile|fax",
+        supporting=_PHONE_WORDS,
     ),
     Recognizer(
         "national_phone",
         r"(?<![0-9])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
         score=0.4,
-        supporting="phone|tel|call|mobile|fax",
+        supporting=_PHONE_WORDS,
     ),
 )
 

@@ -62,7 +62,8 @@ def shuffle_into_shards(
         return pa.StructArray.from_arrays([cells, first_slots[cells]], ["cell", "first_slot"])
 
     in_block = Window.partitionBy("block").orderBy("lot", F.xxhash64(F.col("row").cast("string")))
-    in_cell = Window.partitionBy("cell").orderBy(drawn("in cell", "block", "place"), "block", "place")
+    origin = ("block", "place")
+    in_cell = Window.partitionBy("cell").orderBy(drawn("in cell", *origin), *origin)
     placed = (
         rows.repartitionById(blocks, "block")
         .select("row", "block", F.row_number().over(in_block).alias("place"))

@@ -14,9 +14,9 @@ from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.columns import pack, text_or_empty, unpack
 from ledgerloom.llm.hamming_trie import ROWS_PER_TASK, spanning_links
-from ledgerloom.llm.skew import join_counted
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.skew import join_counted
 from ledgerloom.sources.scratch import Staged
 
 HASH_SEED = 42
@@ -80,9 +80,11 @@ def group_fingerprints(
         ),
         replaces=distinct,
     )
-    groups = Staged(summarise(rooted.rows, ["component"], "min(id) AS component_id", "count(*) AS n"))
+    groups = Staged(
+        summarise(rooted.rows, ["component"], "min(id) AS component_id", "count(*) AS prints")
+    )
     named = Staged(
-        join_counted(rooted.rows, groups.rows, "component", "n").drop("id", "component"),
+        join_counted(rooted.rows, groups.rows, "component", "prints").drop("id", "component"),
         replaces=rooted,
     )
     groups.discard()

@@ -46,7 +46,7 @@ def documents(spark, texts, ids=None, **extra):
 
 
 def with_clashing_columns(rows, *names: str):
-    """Add columns named as the operators' working columns are, and a few that are hard to handle."""
+    """Add columns named like the operators' working columns, and a few that are hard to handle."""
     common = ["row", "key", "_key", "id", "size", "count", "words", "x", "dotted.name"]
     added = [f"'extra' AS `{name}`" for name in dict.fromkeys([*common, *names])]
     return rows.selectExpr("*", *added, "map('a', 1) AS attributes")

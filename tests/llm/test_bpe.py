@@ -16,6 +16,7 @@ from ledgerloom.llm.piece_memo import PieceMemo
 from ledgerloom.llm.queries import multilingual_codec
 from ledgerloom.llm.rank_queue import NO_RANK, RankQueue
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import bag
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -23,7 +24,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 def tiktoken_encoding() -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "multilingual", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def merged_one_by_one(piece: bytes, ranks: dict) -> list[int]:
@@ -85,11 +88,8 @@ def test_a_pre_token_of_megabytes_survives_the_round_trip(codec):
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, codec):
     docs = documents(spark, ["x", "x", None], [1, 1, None])
-    assert sorted(map(str, bpe.encode(docs, codec).selectExpr("doc_id", "size(ids) n").collect())) == [
-        "Row(doc_id=1, n=1)",
-        "Row(doc_id=1, n=1)",
-        "Row(doc_id=None, n=0)",
-    ]
+    lengths = bpe.encode(docs, codec).selectExpr("doc_id", "size(ids)")
+    assert bag(lengths) == {(1, 1): 2, (None, 0): 1}
     assert bpe.encode(documents(spark, []), codec).collect() == []
 
 

@@ -50,7 +50,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4@5.6.7.8", "999.1.1.1.1", "0" * 30 + "7.0.0.1", f"{CARD}@a.b"]
     found = spans_of(spark, texts, recognizers=BASE_RECOGNIZERS)
-    assert [[(s.kind, s.start, s.end) for s in own] for own in found] == list(map(plain_spans, texts))
+    for text, spans in zip(texts, found, strict=True):
+        assert [(span.kind, span.start, span.end) for span in spans] == plain_spans(text)
 
 
 def test_checksums_confirm_and_context_words_decide(spark):
@@ -61,6 +62,7 @@ def test_checksums_confirm_and_context_words_decide(spark):
         CARD: [("card", 0.8)],
         f"order {CARD}": [("card", 0.6)],
         f"card {CARD[:-1]}2": [],
+        "2031 4111111111111111": [("adjoining_card", 0.6)],
         "123-45-6789": [],
         "Her SSN is 123-45-6789": [("ssn", 0.75)],
         "SSN" + " far" * 20 + " 123-45-6789": [],

@@ -53,7 +53,9 @@ def test_each_stage_takes_effect_and_the_run_is_their_sequence(spark, folder):
     assert small_share(redacted) + 0.05 < small_share(mixed) < 0.5
 
     decoded = bpe.decode(corpus_pipeline.run(spark, folder), multilingual_codec(spark))
-    assert bag(decoded.select("doc_id", "decoded")) == bag((r.doc_id, r.text.encode()) for r in mixed)
+    assert bag(decoded.select("doc_id", "decoded")) == bag(
+        (row.doc_id, row.text.encode()) for row in mixed
+    )
 
 
 @pytest.mark.parametrize("name", STAGES)

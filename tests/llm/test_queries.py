@@ -70,7 +70,8 @@ def test_shuffled_shards(spark, folder, texts):
     rows = queries.shuffled_shards(spark, str(folder)).collect()
     assert bag((row.shard, row.slot) for row in rows) == all_places(len(texts), 24)
     assert bag(row[:4] for row in rows) == bag(
-        (id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for id, text in texts.items()
+        (id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows")
+        for id, text in texts.items()
     )
 
 

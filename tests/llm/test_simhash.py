@@ -85,7 +85,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (None, "a b c"), (None, "alone")]
     rows += [(8, None), (9, ""), (4, "other")]
     ids, texts = zip(*rows, strict=True)
-    docs = with_clashing_columns(documents(spark, texts, ids), "fingerprint", "component_id", "copy")
+    plain = documents(spark, texts, ids)
+    docs = with_clashing_columns(plain, "fingerprint", "component_id", "copy")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text", "copy")) == bag(
