@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm import bpe, mixing, pii, quality_classifier, queries, simhash
 from ledgerloom.llm.columns import pack, unpack
-from ledgerloom.sources.scratch import Staged
+from ledgerloom.sources.scratch import scratch_folder, staging_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to shared storage and read again."""
-    docs, stored = queries.read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        stored = Staged(stage(spark, docs, sf_dir), replaces=stored)
-        docs = stored.rows
+    """Apply all stages to `documents`. Each result is written to shared storage and read again.
+
+    A stage's own scratch tables, and the result before it, are freed as soon as it is written.
+    """
+    docs, earlier = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with staging_scope():
+            stage(spark, docs, sf_dir).write.parquet(str(folder))
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.parquet(str(folder)), folder
     return docs
