@@ -65,4 +65,4 @@ def _append_row(
     with warehouse.lock:
         values = (time.time_ns(), started, ended, step, *outcome)
         record = dict(zip(AUDIT_LOG.columns, values, strict=True))
-        warehouse.log(AUDIT_LOG, from_records(warehouse.spark, [record], AUDIT_LOG.ddl))
+        warehouse.log(from_records(warehouse.spark, [record], AUDIT_LOG.ddl))

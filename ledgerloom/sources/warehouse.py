@@ -38,7 +38,7 @@ from ledgerloom.sources.parts import (
     scannable_together,
 )
 from ledgerloom.sources.scratch import observe
-from ledgerloom.tables import DECLARED_TABLES, STANDARD_TABLES, Table, described_by
+from ledgerloom.tables import AUDIT_LOG, DECLARED_TABLES, STANDARD_TABLES, Table, described_by
 
 _FEW_DAYS = 3
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -181,15 +181,15 @@ class Warehouse:
         folders = Location(self.spark, target).names(f"{table.day_column}=*")
         return [Part(f"{name}/{folder}") for folder in folders] or self._without_rows(table)
 
-    def log(self, table: Table, row: DataFrame) -> None:
-        """Append one row to an unpartitioned table at once. A single file needs no publication."""
+    def log(self, row: DataFrame) -> None:
+        """Append a row to the audit trail's current folder. A single file needs no publication."""
         with self.lock:
             self._current = self._published()
-            if own := [part for part in self.parts(table) if not part.attached]:
-                row.write.parquet(f"{self.folder(table)}/{own[-1].path}", mode="append")
+            if own := [part for part in self.parts(AUDIT_LOG) if not part.attached]:
+                row.write.parquet(f"{self.folder(AUDIT_LOG)}/{own[-1].path}", mode="append")
             else:
                 with self.change() as change:
-                    change.append(table, row)
+                    change.append(AUDIT_LOG, row)
 
     def after(self, change: Change) -> Warehouse:
         """The warehouse as it will be, so that later writes of a change can read earlier ones."""
@@ -232,9 +232,10 @@ class Warehouse:
     def _load(self, table: Table, parts: list[Part], schema: str | None = None) -> DataFrame:
         if parts[0].attached:
             return self.spark.read.load(parts[0].path, "parquet", schema)
-        folder = self.folder(table)
+        # Spark takes two scans of the same paths for one, so a growing folder's files are named.
+        folder, files = self.folder(table), "/part-*" if table == AUDIT_LOG else ""
         with lean_listing(self.spark):
-            paths = [f"{folder}/{part.path}" for part in parts]
+            paths = [f"{folder}/{part.path}{files}" for part in parts]
             return self.spark.read.load(paths, "parquet", schema, basePath=folder)
 
     def _without_rows(self, table: Table) -> list[Part]:
