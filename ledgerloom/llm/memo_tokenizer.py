@@ -58,35 +58,47 @@ class MemoTokenizer:
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _pieces(self, texts: pa.StringArray) -> pa.ListArray:
-        """Cut before a space that leads a word, and where ASCII letters give way to other ASCII."""
-        joined = b"".join(texts.cast(pa.binary()).to_pylist())
-        data, bounds = np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(texts))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & _BEGINS_NO_SPACE[data[1:]]
-        is_cut[1:-1] |= _LETTER[data[:-1]] & _ASCII_NON_LETTER[data[1:]]
-        for token in self._added:
-            for found in re.finditer(re.escape(token), joined):
-                is_cut[max(found.start() - 1, 0) : found.end()] = False
+        joined, bounds = _joined(texts)
+        is_cut = self._pre_token_ends(joined)
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        pieces = pa.StringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined)
-        )
-        return lists_of(cuts.searchsorted(bounds), pieces)
+        cuts = np.flatnonzero(is_cut)
+        return lists_of(cuts.searchsorted(bounds), _cut(joined, cuts))
 
     def _encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
-        """Encode many pieces per call, and tell their ids apart by the bytes that they cover."""
+        """Run pieces together wherever the tokenizer is sure to part them again, to save calls.
+
+        Their ids are then told apart by the bytes that they cover.
+        """
+        joined, bounds = _joined(pieces)
+        stays_cut = ~self._pre_token_ends(joined)[bounds]
+        stays_cut[::_PIECES_PER_CALL] = stays_cut[-1] = True
         encodings = (
-            self._tokenizer.encode(
-                pieces.slice(first, _PIECES_PER_CALL).to_pylist(),
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            for first in range(0, len(pieces), _PIECES_PER_CALL)
+            self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0]
+            for run in _cut(joined, bounds[stays_cut]).to_pylist()
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        covered = offsets_of(self._token_bytes[ids])
-        return lists_of(covered.searchsorted(offsets_of(pc.binary_length(pieces))), ids)
+        return lists_of(offsets_of(self._token_bytes[ids]).searchsorted(bounds), ids)
+
+    def _pre_token_ends(self, text: bytes) -> np.ndarray:
+        """True before a space that leads a word, and between ASCII letters and other ASCII."""
+        data, ends = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+        ends[:-2] = (data[:-1] == 0x20) & _BEGINS_NO_SPACE[data[1:]]
+        ends[1:-1] |= _LETTER[data[:-1]] & _ASCII_NON_LETTER[data[1:]]
+        for token in self._added:
+            for found in re.finditer(re.escape(token), text):
+                ends[max(found.start() - 1, 0) : found.end()] = False
+        return ends
+
+
+def _joined(texts: pa.StringArray) -> tuple[bytes, np.ndarray]:
+    """The bytes of some texts, none of them null, and the bounds of each within them."""
+    whole = pc.binary_join(lists_of(np.array([0, len(texts)]), texts), "")
+    return whole[0].as_buffer().to_pybytes(), offsets_of(pc.binary_length(texts))
+
+
+def _cut(text: bytes, cuts: np.ndarray) -> pa.StringArray:
+    offsets = pa.py_buffer(cuts.astype(np.int32))
+    return pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(text))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
