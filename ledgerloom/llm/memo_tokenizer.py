@@ -59,7 +59,7 @@ class MemoTokenizer:
 
     def _pieces(self, texts: pa.StringArray) -> pa.ListArray:
         joined, bounds = _joined(texts)
-        is_cut = self._pre_token_ends(joined)
+        is_cut = self._pre_token_ends(joined, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return lists_of(cuts.searchsorted(bounds), _cut(joined, cuts))
@@ -70,7 +70,7 @@ class MemoTokenizer:
         Their ids are then told apart by the bytes that they cover.
         """
         joined, bounds = _joined(pieces)
-        stays_cut = ~self._pre_token_ends(joined)[bounds]
+        stays_cut = ~self._pre_token_ends(joined, bounds)[bounds]
         stays_cut[::_PIECES_PER_CALL] = stays_cut[-1] = True
         encodings = (
             self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0]
@@ -79,10 +79,12 @@ class MemoTokenizer:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         return lists_of(offsets_of(self._token_bytes[ids]).searchsorted(bounds), ids)
 
-    def _pre_token_ends(self, text: bytes) -> np.ndarray:
+    def _pre_token_ends(self, text: bytes, bounds: np.ndarray) -> np.ndarray:
         """True before a space that leads a word, and between ASCII letters and other ASCII."""
         data, ends = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
         ends[:-2] = (data[:-1] == 0x20) & _BEGINS_NO_SPACE[data[1:]]
+        # A space just before one of the bounds leads nothing: what follows is another text.
+        ends[bounds - 1] = False
         ends[1:-1] |= _LETTER[data[:-1]] & _ASCII_NON_LETTER[data[1:]]
         for token in self._added:
             for found in re.finditer(re.escape(token), text):

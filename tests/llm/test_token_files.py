@@ -1,5 +1,6 @@
 """Token files hold exactly the tokenizer's ids, in order, and can be read at random."""
 
+import json
 import os
 from itertools import accumulate
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -33,7 +34,13 @@ def stored(spark, folder) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def tokenizers():
-    return MemoTokenizer(BYTE_LEVEL.read_text()), Tokenizer.from_file(str(BYTE_LEVEL))
+    """The vocabulary gains tokens for runs of white space, which show any wrong cut among them."""
+    definition = json.loads(Tokenizer.from_file(str(BYTE_LEVEL)).to_str())
+    model = definition["model"]
+    for pair in (["Ġ", "Ġ"], ["Ċ", "Ġ"], ["Ġ", "Ċ"], ["ĉ", "Ġ"]):
+        model["vocab"]["".join(pair)] = len(model["vocab"])
+        model["merges"].append(pair)
+    return MemoTokenizer(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition))
 
 
 FRAGMENTS = [*"  \n\t'sdAz09.,!é\u00a0\u0085\u2003\u3000\x1c\x7f🙂", "'ll", "<|endoftext|>", "<|"]
@@ -41,6 +48,7 @@ FRAGMENTS = [*"  \n\t'sdAz09.,!é\u00a0\u0085\u2003\u3000\x1c\x7f🙂", "'ll", "
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
+@example(["\n", " ", "word", "a  ", "b"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizers, texts):
     by_pieces, library = tokenizers
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
