@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import text_slices
 from ledgerloom.llm.chat_template import INSTRUCT, ChatTemplate, Role, unescape
 from ledgerloom.llm.columns import running, text_or_empty
-from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.frames import broadcast_if_small, summarise
+from ledgerloom.operators.ordering import RunningTotal, with_running_totals
+from ledgerloom.sources.scratch import Staged
 
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text_hash")
 _ROWS_PER_BATCH = 10_000
 
 
@@ -26,43 +29,37 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`: one row per `conv_id` and `part`.
 
-    A part covers `turns_per_part` turn numbers, so most conversations have only part 0. It has:
+    A part holds at most `turns_per_part` turns, so most conversations have only part 0. It has:
 
     - `segments`: the `text` of each marker and each escaped turn, with its `loss` flag;
     - `violations`: the `turn` and `role` of each turn that may not come `after` the one before;
     - `is_complete`: in the last part, whether the conversation may end there; else null.
 
     Nothing is dropped for breaking the order. Turns are sorted by number, null last, and ties by
-    role and text. A repeated row is another turn. Null roles and texts are empty, and null is a
-    `conv_id` like any other. Other columns are ignored, and an empty table gives no rows.
+    role and a hash of the text. A repeated row is another turn. Null roles and texts are empty, and
+    null is a `conv_id` like any other. Other columns are ignored. An empty table gives no rows.
     """
-    in_order = F.struct(
-        F.isnull("turn"),
-        F.col("turn").cast("bigint").alias("turn"),
+    rows = turns.select(
+        F.struct("conv_id").alias("chat"),
+        F.isnull("turn").alias("is_unnumbered"),
+        F.col("turn").cast("bigint"),
         text_or_empty("role").alias("role"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
         text_or_empty().alias("text"),
     )
-    keyed = turns.select(
-        F.expr(f"struct(conv_id, floor(turn / {turns_per_part}) AS stretch)").alias("key"),
-        in_order.alias("turn"),
-    )
-    gathered = summarise(keyed, ["key"], "sort_array(collect_list(turn)) AS turns")
-    along = "OVER (PARTITION BY key.conv_id ORDER BY key.stretch NULLS LAST)"
-    entries = (
-        keyed.groupBy("key")
-        .agg(F.max(F.col("turn").dropFields("text"))["role"].alias("last_role"))
-        .selectExpr(
-            "*",
-            f"row_number() {along} - 1 AS part",
-            f"lag(last_role) {along} AS entry_state",
-            f"lead(last_role) {along} IS NULL AS is_last",
-        )
-    )
+    parts = summarise(
+        _dealt_to_parts(rows, turns_per_part),
+        ["chat", "part"],
+        "sort_array(collect_list(said)) AS turns",
+        "max(entry_state) AS entry_state",
+        "count(goes_on) = 0 AS is_last",
+    ).where("size(turns) > 0")
     begin = F.array(F.when(F.col("part") == 0, _segment(F.lit(template.begin))))
     body = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    may_end = _by_role(F.col("last_role"), template, lambda role: role.may_end, False)
-    return gathered.join(entries, "key").select(
-        "key.conv_id",
+    final_state = F.element_at("turns", -1)["role"]
+    may_end = _by_role(final_state, template, lambda role: role.may_end, False)
+    return parts.select(
+        "chat.conv_id",
         "part",
         F.concat(F.array_compact(begin), body).alias("segments"),
         _violations(F.col("turns"), F.col("entry_state"), template).alias("violations"),
@@ -115,6 +112,38 @@ def read_back(rendered: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     )
 
 
+def _dealt_to_parts(rows: DataFrame, size: int) -> DataFrame:
+    """What is `said` in each `part` of each `chat`. Only long chats need their turns numbered.
+
+    A part's last turn also gives the next its `entry_state`, and its first turn tells the one
+    before that the chat `goes_on`.
+    """
+    said = f"struct({', '.join(_TURN_ORDER)}, text)"
+    whole = ("chat", "0L part", f"{said} said", "string(NULL) entry_state", "boolean(NULL) goes_on")
+    lengths = summarise(rows, ["chat"], "count(*) AS turns")
+    long_chats = Staged(lengths.where(f"turns > {size}"), chats="count(*)")
+    if not long_chats.figures["chats"]:
+        long_chats.discard()
+        return rows.selectExpr(*whole)
+
+    too_long = broadcast_if_small(long_chats.rows, long_chats.figures["chats"])
+    numbered = with_running_totals(
+        rows.join(too_long, "chat", "left_semi"),
+        ["chat", *_TURN_ORDER],
+        RunningTotal("place", "1", per=["chat"]),
+    )
+    in_parts = numbered.selectExpr("*", f"(place - 1) DIV {size} AS own").selectExpr(
+        "chat",
+        f"""stack(3,
+            own, {said}, NULL, NULL,
+            IF(place % {size} = 0, own + 1, NULL), NULL, role, NULL,
+            IF((place - 1) % {size} = 0, own - 1, NULL), NULL, NULL, true
+        ) AS (part, said, entry_state, goes_on)""",
+    )
+    short = rows.join(too_long, "chat", "left_anti").selectExpr(*whole)
+    return short.unionByName(in_parts.where("part >= 0"))
+
+
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0

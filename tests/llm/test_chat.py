@@ -1,10 +1,12 @@
 """Formatting, validating and reading back conversations. All turns are made up for these tests."""
 
+import math
 import random
 from dataclasses import replace
 from hashlib import sha256
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.chat import format_chats, read_back, render
 from ledgerloom.llm.chat_template import INSTRUCT
@@ -68,14 +70,21 @@ def test_any_texts_and_roles_are_read_back_also_from_a_very_long_conversation(sp
     rows = [(n, 3 * t - 50, *said) for n, chat in chats.items() for t, said in enumerate(chat)]
     turns = with_clashing_columns(frame(spark, TURNS, rng.sample(rows, len(rows))), "part", "turns")
     assert round_trip(turns) == bag(digest(n, chat) for n, chat in chats.items())
-    assert format_chats(turns).selectExpr("max(size(segments))").first()[0] < 500
+    assert format_chats(turns).selectExpr("max(size(segments))").first()[0] <= 5 * 256
 
 
-def test_ties_repeats_and_unnumbered_turns_have_one_order(spark):
-    chat = [(0, "assistant", "z"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b")]
-    chat += [(900, None, None), (None, "assistant", "last")]
+@pytest.mark.parametrize("turns_per_part", [3, 256])
+def test_ties_repeats_and_unnumbered_turns_have_one_order_and_bounded_parts(spark, turns_per_part):
+    tied = sorted("aabcd", key=lambda text: xxh64_intdigest(text.encode(), 42) ^ 2**63)
+    chat = [(0, "assistant", "z"), *((0, "user", text) for text in tied), (900, None, None)]
+    chat += [(None, "assistant", "last")] * 53
     turns = frame(spark, TURNS, [(1, *turn) for turn in reversed(chat)])
-    assert round_trip(turns) == bag([digest(1, [turn[1:] for turn in chat])])
+    expected = digest(1, [turn[1:] for turn in chat])
+    assert round_trip(turns, turns_per_part=turns_per_part) == bag([expected])
+    assert format_chats(turns, INSTRUCT, turns_per_part).count() == math.ceil(60 / turns_per_part)
+
+
+def test_an_empty_table_gives_no_rows(spark):
     assert round_trip(frame(spark, TURNS, [])) == bag([])
 
 
