@@ -6,7 +6,6 @@ et al., "Data Selection for Language Models via Importance Resampling", 2023). T
 shuffled: only bucket counts are, and a row of measures per document.
 """
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import WHITE_SPACE, let, text_or_empty, words
+from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.sources.scratch import Staged
 
 SYMBOLS = "#*$%&|<>"
 
@@ -30,13 +31,21 @@ class Rules:
     min_log_ratio: float = -0.25
 
 
+@dataclass(frozen=True)
+class LogRatios:
+    """The `log_ratio` of each `bucket` from 0 up to `buckets`, as the `rows` of a table."""
+
+    buckets: int
+    rows: DataFrame
+
+
 def fit_log_ratios(
     docs: DataFrame,
     is_trusted: Column,
     is_raw: Column | bool = True,
     buckets: int = 1 << 17,
     smoothing: float = 2.0,
-) -> list[float]:
+) -> LogRatios:
     """Per bucket, the log of its probability in the trusted texts over that in the raw ones.
 
     Every n-gram of both is counted, in one pass. The raw counts lose one each, so that an n-gram is
@@ -48,22 +57,23 @@ def fit_log_ratios(
         F.when(F.lit(is_trusted), 1).otherwise(0).alias("trusted"),
         F.when(F.lit(is_raw), 1).otherwise(0).alias("raw"),
     )
-    counts = (
-        _each_word(weighed, buckets)
-        .unpivot(["trusted", "raw"], ["single", "pair"], "kind", "bucket")
-        .groupBy("bucket")
-        .sum("trusted", "raw")
-        .dropna()
-        .collect()
+    grams = _each_word(weighed, buckets).unpivot(["trusted", "raw"], None, "kind", "bucket")
+    zeros = docs.sparkSession.range(buckets).selectExpr("int(id) bucket", "0 trusted", "0 raw")
+    counts = Staged(
+        summarise(
+            union_all([grams.dropna(), zeros]),
+            ["bucket"],
+            "sum(trusted) AS trusted",
+            "sum(raw) AS raw",
+        ),
+        scale="sum(trusted) / greatest(sum(raw), 1)",
     )
-    scale = sum(seen for _, seen, _ in counts) / max(sum(overall for _, _, overall in counts), 1)
-    ratios = [0.0] * buckets
-    for bucket, seen, overall in counts:
-        ratios[bucket] = math.log((seen + smoothing) / (max(overall - 1, 0) * scale + smoothing))
-    return ratios
+    expected = F.greatest(F.col("raw") - 1, F.lit(0)) * counts.figures["scale"]
+    ratio = (F.col("trusted") + smoothing) / (expected + smoothing)
+    return LogRatios(buckets, counts.rows.select("bucket", F.ln(ratio).alias("log_ratio")))
 
 
-def apply_rules(docs: DataFrame, log_ratios: list[float], rules: Rules = Rules()) -> DataFrame:
+def apply_rules(docs: DataFrame, log_ratios: LogRatios, rules: Rules = Rules()) -> DataFrame:
     """Each row's `doc_id`, with these measures of its whole text and the verdict on it.
 
     - `n_words`, and `word_chars`, the code points in them;
@@ -101,14 +111,15 @@ def apply_rules(docs: DataFrame, log_ratios: list[float], rules: Rules = Rules()
             "words",
         )
     )
-    # Spark folds this into one constant array, which is far cheaper than a literal per bucket.
-    listed = ",".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
-    table = F.split(F.lit(listed), ",").cast("array<int>")
+    # Every task gets all ratios as one array, whose size the number of buckets fixes.
+    entry = f"struct(bucket, int(round(log_ratio * {_UNITS_PER_NAT})) AS units)"
+    table = log_ratios.rows.selectExpr(f"sort_array(collect_list({entry})).units").scalar()
     units = F.get(table, "single") + F.coalesce(F.get(table, "pair"), F.lit(0))
-    mean = F.try_divide(F.sum(units), F.count("single") + F.count("pair")) / _UNITS_PER_NAT
+    mean = F.try_divide(F.sum("units"), F.count("single") + F.count("pair")) / _UNITS_PER_NAT
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        _each_word(measured, len(log_ratios))
+        _each_word(measured, log_ratios.buckets)
+        .withColumn("units", units)
         .groupBy("doc_id", "text_hash")
         .agg(
             *(F.first(name).alias(name) for name in measures),
@@ -151,8 +162,10 @@ def _sorted_windows(tokens: Column, hashes: Column) -> Column:
 
 def _repeated_words(tokens: Column, starts: Column) -> Column:
     def repeats_the_one_before(n: Column) -> Column:
+        own, before = F.get(starts, n), F.get(starts, n - 1)
+
         def same(word: int) -> Column:
-            return F.get(tokens, F.get(starts, n) + word) == F.get(tokens, F.get(starts, n - 1) + word)
+            return F.get(tokens, own + word) == F.get(tokens, before + word)
 
         return same(2) & same(1) & same(0)
 

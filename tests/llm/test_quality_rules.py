@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.quality_rules import apply_rules, fit_log_ratios
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, with_clashing_columns
+from tests.support import bag
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -41,7 +42,8 @@ def test_measures_equal_plain_counts(spark):
     half_repeated = " ".join(map(str, [*range(38), *range(13), 99]))
     texts += [*ODD_TEXTS, "a a a", "a a a a", half_repeated, prose(1, 80_000), "x " * 80_000]
     docs = with_clashing_columns(documents(spark, texts), "n_words", "kept")
-    judged = apply_rules(docs, [0.0]).select("doc_id", *MEASURES, "kept").collect()
+    neutral = fit_log_ratios(docs, is_trusted=F.lit(False), buckets=1)
+    judged = apply_rules(docs, neutral).select("doc_id", *MEASURES, "kept").collect()
     expected = list(map(plain_measures, texts))
     assert sorted(judged) == [(n, *own, not own[-1]) for n, own in enumerate(expected)]
 
@@ -76,6 +78,7 @@ def test_unseen_clean_documents_stay_and_junk_goes(spark):
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     twice, nothing = documents(spark, [prose(1, 60)] * 2, [None] * 2), documents(spark, [])
     ratios = fit_log_ratios(twice, F.col("doc_id") > 0, buckets=8)
-    assert ratios == fit_log_ratios(nothing, F.lit(True), buckets=8) == [0] * 8
+    unfitted = fit_log_ratios(nothing, F.lit(True), buckets=8)
+    assert bag(ratios.rows) == bag(unfitted.rows) == bag((bucket, 0) for bucket in range(8))
     assert [row.kept for row in apply_rules(twice, ratios).collect()] == [True, True]
     assert apply_rules(nothing, ratios).collect() == []
