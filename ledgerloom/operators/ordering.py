@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import summarise
@@ -35,6 +35,26 @@ class RunningTotal(NamedTuple):
     type: str = "bigint"
 
 
+class _Cuts(NamedTuple):
+    """The constant, sorted array of the values of `key` `at` which new slices begin.
+
+    Unlike Spark's own range partitioning, it gives a row the same slice in every plan.
+    """
+
+    key: Column
+    at: Column
+    slices: int
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `_slice`, found by binary search."""
+        number = F.col("_slice")
+        rows = rows.withColumn("_slice", F.lit(0))
+        for bit in reversed(range((self.slices - 1).bit_length())):
+            is_beyond = self.key >= F.get(self.at, number + 2**bit - 1)
+            rows = rows.withColumn("_slice", number + F.when(is_beyond, 2**bit).otherwise(0))
+        return rows
+
+
 def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add `position`, numbering the rows from 1. The result's partitions are in that order."""
     numbered = with_running_totals(rows, order_by, RunningTotal("position", "1"))
@@ -53,8 +73,9 @@ def with_running_totals(
     staged = Staged(with_lots, row_count="count(*)")
     row_count = staged.figures["row_count"]
     slices = min(max(math.ceil(row_count / ROWS_PER_SLICE), _full_width(rows)), _MOST_SLICES)
-    sliced = _sliced(staged.rows, [*order_by, "_lot"], row_count, slices).drop("_lot")
-    result = sliced.repartitionById(slices, "_slice")
+    key = F.struct(*order_by, "_lot")
+    cuts = _Cuts(key, _sampled_keys(staged.rows, key, row_count, slices), slices)
+    result = cuts.numbered(staged.rows).repartitionById(slices, "_slice")
     shared = min((total.per for total in totals), key=len)
     sort = [*shared, "_slice", *order_by[len(shared) :]]
     for total in totals:
@@ -63,7 +84,7 @@ def with_running_totals(
         within = f"sum({total.value}) OVER ({so_far} ROWS UNBOUNDED PRECEDING)"
         result = result.selectExpr("*", f"CAST({within} AS {total.type}) AS {total.name}")
     for total in totals:
-        carried = F.broadcast(_carried_in(sliced, total))
+        carried = F.broadcast(_carried_in(staged.rows, cuts, total))
         result = result.join(carried, ["_slice", *total.per], "left").selectExpr(
             f"* EXCEPT (_carried, {total.name})",
             f"{total.name} + coalesce(_carried, 0) AS {total.name}",
@@ -83,25 +104,13 @@ def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     )
 
 
-def _sliced(rows: DataFrame, order_by: Sequence[str], row_count: int, slices: int) -> DataFrame:
-    """Rows with a `_slice` number that grows along the order, by binary search among sampled cuts.
-
-    Unlike Spark's own range partitioning, this gives a row the same number in every plan.
-    """
-    key = F.struct(*order_by)
+def _sampled_keys(rows: DataFrame, key: Column, row_count: int, slices: int) -> Column:
     share = min(slices * _SAMPLED_PER_SLICE / max(row_count, 1), 1.0)
     sample = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     steps = f"transform(sequence(1L, {slices}), n -> get(keys, int(n * size(keys) DIV {slices})))"
     spelled = sample.selectExpr(f"to_json(array_compact({steps}))").first()[0]
     # Any cuts will do as long as they are in order, so it doesn't matter that JSON rounds times.
-    cuts = F.sort_array(F.from_json(F.lit(spelled), sample.schema["keys"].dataType))
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range((slices - 1).bit_length())):
-        further = F.col("_slice") + 2**bit
-        rows = rows.withColumn(
-            "_slice", F.when(key >= F.get(cuts, further - 1), further).otherwise(F.col("_slice"))
-        )
-    return rows
+    return F.sort_array(F.from_json(F.lit(spelled), sample.schema["keys"].dataType))
 
 
 def _full_width(rows: DataFrame) -> int:
@@ -114,8 +123,14 @@ def _full_width(rows: DataFrame) -> int:
     return int(chosen or spark.sparkContext.defaultParallelism)
 
 
-def _carried_in(sliced: DataFrame, total: RunningTotal) -> DataFrame:
+def _carried_in(rows: DataFrame, cuts: _Cuts, total: RunningTotal) -> DataFrame:
     """What earlier slices hold of the one group that a slice continues: a row per slice at most."""
+    if total.per:
+        # Only a group in which a cut falls is continued, so the others needn't be summed.
+        leading = total.per[0]
+        cut = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(cuts.at[leading]).alias("_cut"))
+        rows = rows.join(F.broadcast(cut), F.expr(f"{leading} <=> _cut"), "left_semi")
+    sliced = cuts.numbered(rows)
     per = f"PARTITION BY {', '.join(total.per)}" if total.per else ""
     earlier = f"{per} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = f"CAST(sum(subtotal) OVER ({earlier}) AS {total.type}) AS _carried"

@@ -4,14 +4,12 @@ Tables with a key are merged, the last line of a key winning; postings have none
 `load_detail_layer` sets bad rows aside and can resume; `load_all_or_nothing` refuses them.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.controls.deliveries import key_conflicts
@@ -22,6 +20,7 @@ from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.merge import upsert
 from ledgerloom.operators.validation import without_repeats
 from ledgerloom.plans.audit import audited, failure_audited
+from ledgerloom.plans.parallel import all_results, side_by_side
 from ledgerloom.sources.extracts import (
     CheckedExtract,
     Completeness,
@@ -104,7 +103,7 @@ def load_detail_layer(
 
     with (
         _all_checked(warehouse.spark, check, pending) as extracts,
-        _side_by_side(warehouse.spark, partial(_write, warehouse, options), extracts) as writes,
+        side_by_side(warehouse.spark, partial(_write, warehouse, options), extracts) as writes,
     ):
         for table, write in zip(pending, writes, strict=True):
             with audited(warehouse, load_step(table), started) as change:
@@ -131,7 +130,7 @@ def load_all_or_nothing(
         audited(warehouse, "strict load", started) as change,
         _all_checked(spark, partial(_check, folder, options), DETAIL_TABLES) as extracts,
     ):
-        findings = _all_results(spark, _findings, extracts)
+        findings = all_results(spark, _findings, extracts)
         faults = [
             f"{found.table_name}: {found.rows_bad} bad rows, {found.conflicting_keys} conflicts"
             for found in findings
@@ -139,7 +138,7 @@ def load_all_or_nothing(
         ]
         if faults:
             raise DeliveryRefusedError(f"refused {folder}; {'; '.join(faults)}", findings)
-        for written, _ in _all_results(spark, partial(_write, warehouse, options), extracts):
+        for written, _ in all_results(spark, partial(_write, warehouse, options), extracts):
             change.include(written)
     return findings
 
@@ -173,7 +172,7 @@ def repair_delivery(
         with _check(folder, options, table) as extract:
             write_extract(_batch(extract, options), repaired / extract_name(table))
 
-    _all_results(spark, repair, DETAIL_TABLES)
+    all_results(spark, repair, DETAIL_TABLES)
 
 
 @contextmanager
@@ -232,7 +231,7 @@ def _refuse_incomplete(extracts: dict[Table, Location], options: LoadOptions) ->
         return completeness(extracts[table], table, options.legacy_encoding)
 
     spark = next(iter(extracts.values())).spark
-    states = dict(zip(extracts, _all_results(spark, state, extracts), strict=True))
+    states = dict(zip(extracts, all_results(spark, state, extracts), strict=True))
     faults = [
         " ".join([f"{extracts[table]}:", status, *missing_columns])
         for table, (status, missing_columns) in states.items()
@@ -298,20 +297,8 @@ def _write(
 def _all_checked(
     spark: SparkSession, check: Callable[[Table], CheckedExtract], tables: Sequence[Table]
 ) -> Iterator[list[CheckedExtract]]:
-    with ExitStack() as cleanup, _side_by_side(spark, check, tables) as checks:
+    with ExitStack() as cleanup, side_by_side(spark, check, tables) as checks:
         for finished in checks:
             if finished.exception() is None:
                 cleanup.enter_context(finished.result())
         yield [finished.result() for finished in checks]
-
-
-@contextmanager
-def _side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> Iterator[list[Future]]:
-    """Submit independent Spark jobs together, so that small tables don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(DETAIL_TABLES)) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-
-
-def _all_results(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    with _side_by_side(spark, job, items) as jobs:
-        return [finished.result() for finished in jobs]

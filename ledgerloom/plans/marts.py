@@ -1,7 +1,7 @@
 """Filling the stored marts. Every job replaces its own days or period, so reruns are safe."""
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,7 @@ from ledgerloom.operators.merge import absent_from
 from ledgerloom.operators.versions import each_day
 from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.plans.audit import audited
+from ledgerloom.plans.parallel import side_by_side
 from ledgerloom.sources.warehouse import Change, Warehouse
 from ledgerloom.tables import ACCOUNTS, BALANCES, FORM_101, MARTS, POSTINGS, TURNOVER, Table
 
@@ -32,9 +33,7 @@ _RECORDS = {TURNOVER: [_SUMMED], BALANCES: [_SEEDED, _CARRIED, _BACKFILL], FORM_
 def seed_balances(warehouse: Warehouse, day: date, conventions: Conventions = USUAL) -> None:
     """Start the balance mart from the snapshot of `day`."""
     with audited(warehouse, "seed") as change:
-        books = Books(warehouse, Period.of_day(day + ONE_DAY), conventions)
-        change.replace_days(BALANCES, [day], books.opening_balances)
-        _record_days(change, _SEEDED, _recorded_days(warehouse, _SEEDED) | {day})
+        _write_seed(change, day, conventions)
 
 
 def carried_days(warehouse: Warehouse) -> list[date]:
@@ -130,9 +129,24 @@ def empty_table(change: Change, table: Table) -> None:
 def fill_daily_marts(
     warehouse: Warehouse, period: Period, conventions: Conventions = USUAL
 ) -> None:
-    """Fill the opening day, the turnover and the balances of a period, in that order."""
-    seed_balances(warehouse, period.eve, conventions)
-    fill_turnover(warehouse, period.first, period.last, conventions)
+    """Fill the opening day, the turnover and the balances of a period.
+
+    The first two don't depend on each other. They are written side by side but published in order.
+    """
+    started = datetime.now(UTC)
+    steps = {
+        "seed": lambda change: _write_seed(change, period.eve, conventions),
+        "turnover": lambda change: _write_turnover(change, period.days(), conventions),
+    }
+
+    def written(step: str) -> Change:
+        steps[step](change := warehouse.change())
+        return change
+
+    with side_by_side(warehouse.spark, written, steps) as writes:
+        for step, write in zip(steps, writes, strict=True):
+            with audited(warehouse, step, started) as change:
+                change.include(write.result())
     fill_balances(warehouse, period.first, period.last, conventions=conventions)
 
 
@@ -185,6 +199,12 @@ def restate_postings(
         return restated
 
 
+def _write_seed(change: Change, day: date, conventions: Conventions) -> None:
+    books = Books(change.warehouse, Period.of_day(day + ONE_DAY), conventions)
+    change.replace_days(BALANCES, [day], books.opening_balances)
+    _record_days(change, _SEEDED, _recorded_days(change.warehouse, _SEEDED) | {day})
+
+
 def _write_turnover(change: Change, days: Collection[date], conventions: Conventions) -> None:
     source = change.warehouse.after(change)
     amounts = leg_amounts(source.read(POSTINGS, days))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.marts.books import Books
 from ledgerloom.operators.validation import check_rows, good_rows, without_repeats
 from ledgerloom.periods import ONE_DAY, Period
+from ledgerloom.plans.parallel import all_results
 from ledgerloom.sources.extracts import extract_name, read_fields, write_extract
 from ledgerloom.sources.filesystem import Location, ScratchFolder
 from ledgerloom.sources.packed_files import (
@@ -73,9 +74,11 @@ class Workspace:
         folder = ScratchFolder(self.folder, "delivery")
         if packed := [target for target in targets if target not in sent.raw_tables]:
             unpack(_packed(self.tables, packed, sent.files), folder)
-        for target, raw in sent.raw_tables.items():
-            if target in targets:
-                write_extract(self.tables.read(raw), folder / extract_name(target))
+
+        def lay_out(target: Table) -> None:
+            write_extract(self.tables.read(sent.raw_tables[target]), folder / extract_name(target))
+
+        all_results(self.spark, lay_out, [target for target in targets if target not in packed])
         return folder
 
     def unpacked(self, packed_table: Table) -> Location:

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A write option for folders that nothing reads until they are handed over, so need no `_SUCCESS`.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
 

@@ -45,13 +45,11 @@ def scannable_together(parts: Iterable[Part]) -> list[list[Part]]:
 def revised_sql(table: Table, rows: str, revisions: str) -> str:
     """A query over two relations, in which a key's latest revision replaces or removes its row."""
     key, columns = ", ".join(table.key), ", ".join(table.columns)
+    values = [column for column in table.columns if column not in table.key]
+    latest = ", ".join(f"max_by({name}, _revision) AS {name}" for name in [*values, "_removed"])
     return f"""
         SELECT {columns} FROM {rows} LEFT ANTI JOIN {revisions} USING ({key})
         UNION ALL
-        SELECT {", ".join(f"latest.{column}" for column in table.columns)}
-        FROM (
-            SELECT max_by(struct({columns}, _removed), _revision) AS latest
-            FROM {revisions} GROUP BY {key}
-        )
-        WHERE NOT latest._removed
+        SELECT {columns} FROM (SELECT {key}, {latest} FROM {revisions} GROUP BY {key})
+        WHERE NOT _removed
     """

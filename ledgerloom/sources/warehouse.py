@@ -27,7 +27,7 @@ from ledgerloom.functions.literals import among_days
 from ledgerloom.operators.frames import distinct_days, union_all
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.sources import sql_views
-from ledgerloom.sources.filesystem import Location, lean_listing
+from ledgerloom.sources.filesystem import UNMARKED, Location, lean_listing
 from ledgerloom.sources.parts import (
     REVISION,
     REVISION_COLUMNS,
@@ -173,11 +173,11 @@ class Warehouse:
     def write_parts(self, table: Table, rows: DataFrame, kind: str = WRITE) -> list[Part]:
         """Write rows with the table's columns to a new folder that no table refers to yet."""
         name = new_name(kind)
-        target = f"{self.folder(table)}/{name}"
+        target, writer = f"{self.folder(table)}/{name}", rows.write.options(**UNMARKED)
         if not table.day_column or kind == REVISION:
-            rows.write.parquet(target)
+            writer.parquet(target)
             return [Part(name)]
-        rows.write.partitionBy(table.day_column).parquet(target)
+        writer.partitionBy(table.day_column).parquet(target)
         folders = Location(self.spark, target).names(f"{table.day_column}=*")
         return [Part(f"{name}/{folder}") for folder in folders] or self._without_rows(table)
 
@@ -186,7 +186,8 @@ class Warehouse:
         with self.lock:
             self._current = self._published()
             if own := [part for part in self.parts(AUDIT_LOG) if not part.attached]:
-                row.write.parquet(f"{self.folder(AUDIT_LOG)}/{own[-1].path}", mode="append")
+                target = f"{self.folder(AUDIT_LOG)}/{own[-1].path}"
+                row.write.options(**UNMARKED).parquet(target, mode="append")
             else:
                 with self.change() as change:
                     change.append(AUDIT_LOG, row)
