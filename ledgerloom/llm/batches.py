@@ -1,4 +1,4 @@
-"""Helpers for the code that works on Arrow batches inside tasks."""
+"""Helpers for the code that works on Arrow batches."""
 
 import pickle
 from collections.abc import Iterable, Iterator
@@ -12,6 +12,17 @@ from pyspark.sql import SparkSession
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session sets its own size.
+
+    Both sides keep buffers of a few times the largest batch. The setting stays, as plans are lazy.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, TEXT_BYTES_AT_ONCE)
+
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in slices that hold a few megabytes of `text`, plus at most one text of any size."""
@@ -20,6 +31,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(starts // TEXT_BYTES_AT_ONCE, prepend=-1))
         for first, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths) -> np.ndarray:

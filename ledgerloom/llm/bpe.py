@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from ledgerloom.llm.batches import lists_of, offsets_of, per_worker, text_slices
+from ledgerloom.llm.batches import (
+    lists_of,
+    offsets_of,
+    per_worker,
+    prefer_small_batches,
+    text_slices,
+)
 from ledgerloom.llm.columns import text_or_empty
 from ledgerloom.llm.piece_memo import PieceMemo
 from ledgerloom.llm.rank_queue import NO_RANK, merge_pairs
@@ -88,6 +94,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) ->
 
     A null or empty text has no ids. Repeated rows and null ids stay, and other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = per_worker(docs.sparkSession, codec)
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     schema = StructType([texts.schema[0]]).add("ids", ArrayType(IntegerType()))

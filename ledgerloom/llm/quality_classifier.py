@@ -6,10 +6,10 @@ documents, without a shuffle.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import lists_of
+from ledgerloom.llm.batches import lists_of, prefer_small_batches
 from ledgerloom.llm.boosted_trees import Boosting, Forest, fit_forest
 from ledgerloom.llm.columns import text_or_empty
 from ledgerloom.llm.text_statistics import STATISTICS, statistics_of
@@ -28,6 +28,7 @@ def train(
     values of `quality`, null ids and labels without a document are ignored. An id counts once,
     with the lowest of its labels. Without any label, the trees score every text 0.5.
     """
+    prefer_small_batches(docs.sparkSession)
     usable = labels.select("doc_id", "quality").where("quality IN (0, 1)")
     labelled = Staged(
         summarise(usable, ["doc_id"], "min(quality) AS quality")
@@ -62,16 +63,18 @@ def score(docs: DataFrame, forest: Forest, min_score: float = MIN_SCORE) -> Data
 
     A null text is scored as an empty one. Every row stays, and equal texts get equal scores.
     """
-    scored = docs.withColumn("score", _score(forest))
+    scored = docs.withColumn("score", _score(docs, forest))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, forest: Forest, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that `score` predicts to be good, with their columns unchanged."""
-    return docs.where(_score(forest) >= min_score)
+    return docs.where(_score(docs, forest) >= min_score)
 
 
-def _score(forest: Forest):
+def _score(docs: DataFrame, forest: Forest) -> Column:
+    prefer_small_batches(docs.sparkSession)
+
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
         return pa.array(forest.predict(statistics_of(texts)))

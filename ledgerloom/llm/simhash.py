@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerloom.llm.batches import prefer_small_batches
 from ledgerloom.llm.columns import pack, text_or_empty, unpack
 from ledgerloom.llm.hamming_trie import ROWS_PER_TASK, spanning_links
 from ledgerloom.operators.components import connected_components
@@ -62,6 +63,7 @@ def near_duplicate_groups(
     returned as often as they come, and other columns are ignored. A null id doesn't name a group,
     so a group of null ids alone has a null `component_id`. An empty table gives no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))
     return group_fingerprints(Staged(prints).rows, max_distance)
 
