@@ -6,7 +6,6 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -20,12 +19,10 @@ from ledgerloom.llm.batches import (
 )
 from ledgerloom.llm.columns import text_or_empty
 from ledgerloom.llm.piece_memo import PieceMemo
+from ledgerloom.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from ledgerloom.llm.rank_queue import NO_RANK, merge_pairs
 from ledgerloom.sources.filesystem import Location
 
-# The pre-token pattern of the public GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class BytePairCodec:
     """A vocabulary in which a token's id is also its merge rank. It has no special tokens."""
@@ -33,7 +30,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"the vocabulary has no token for {len(missing)} single bytes")
-        self._splitter = regex.compile(split_pattern)
+        self._pre_tokenizer = PreTokenizer(split_pattern)
         self._wall = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(self._wall)), pa.binary())
@@ -50,9 +47,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. Every match of the split pattern is merged on its own."""
-        pieces = [pa.array(self._splitter.findall(text.as_py()), pa.string()) for text in texts]
-        flat = pa.chunked_array(pieces, pa.string()).combine_chunks()
-        return self._memo.encode(lists_of(offsets_of(list(map(len, pieces))), flat), self._merge)
+        return self._memo.encode(self._pre_tokenizer.split(texts), self._merge)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is, or holds a null or unknown id."""

@@ -2,6 +2,8 @@
 
 import base64
 import os
+import sys
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -81,6 +83,14 @@ def test_odd_and_very_long_texts_encode_as_in_tiktoken_and_decode_again(spark, c
     ]
 
 
+def test_every_code_point_is_split_off_as_in_tiktoken(codec):
+    characters = (chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000)
+    texts = ["'s ".join(some) + "'s" for some in batched(characters, 4096)]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    expected = tiktoken_encoding().encode_ordinary_batch(texts)
+    assert [n for n, ids in enumerate(found) if ids != expected[n]] == []
+
+
 def test_a_pre_token_of_megabytes_survives_the_round_trip(codec):
     texts = pa.array(["ab" * 1_500_000])
     assert codec.decode(codec.encode(texts)) == texts.cast(pa.binary())
