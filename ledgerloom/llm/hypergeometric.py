@@ -22,10 +22,11 @@ class CommunicationMatrix:
     seed: int
 
     def row(self, block: int) -> np.ndarray:
+        """How many of a block's rows go to each cell."""
         low, high, places = 0, len(self.block_sizes), self.cell_sizes
         while high - low > 1:
             middle = (low + high) // 2
-            random = np.random.default_rng([self.seed % 2**64, low, high])
+            random = self._random(low, high)
             lower = draw_without_replacement(random, places, self.block_sizes[low:middle].sum())
             if block < middle:
                 high, places = middle, lower
@@ -33,6 +34,14 @@ class CommunicationMatrix:
                 low, places = middle, places - lower
         return places
 
+    def destinations(self, block: int) -> np.ndarray:
+        """The cell of each of a block's rows: its counts, dealt out in a uniformly random order."""
+        cells = np.arange(len(self.cell_sizes), dtype=np.int32).repeat(self.row(block))
+        return self._random(block, block + 1).permutation(cells)
+
+    def _random(self, first_block: int, end_block: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed % 2**64, first_block, end_block])
+
 
 def draw_without_replacement(
     random: np.random.Generator, colours: np.ndarray, balls: int

@@ -15,7 +15,7 @@ from ledgerloom.llm.columns import text_or_empty
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.neighbours import nearest_neighbours
 from ledgerloom.llm.quality_rules import apply_rules, fit_log_ratios
-from ledgerloom.llm.sharding import shuffle_into_shards
+from ledgerloom.llm.sharding import shuffle_table
 from ledgerloom.llm.simhash import near_duplicate_groups
 from ledgerloom.llm.token_files import Layout, read_documents, write_token_files
 from ledgerloom.operators.frames import broadcast_if_small
@@ -99,7 +99,7 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot in a uniform shuffle, with its stored size and checksum."""
-    return shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+    return shuffle_table(spark, TableFolder(spark, data_dir).path("documents"), SHARDS).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("bigint") + 8).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),

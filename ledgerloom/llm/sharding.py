@@ -4,87 +4,126 @@ Rows start in blocks. A hypergeometric matrix says exactly how many each block s
 a stretch of a shard. Blocks are permuted and dealt out by those counts, and cells are permuted
 again. No task holds more than a block or a cell, however few shards there are.
 
-Blocks follow from the ids, not from how the input happens to be split. A retried task, or a later
-run on other files with the same rows, therefore puts each row in the same place.
+Blocks follow from the stored files or from the ids, never from how Spark happens to split its
+input. A retried task therefore puts each row in the same place.
 """
 
 import math
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import pack, unpack
 from ledgerloom.llm.hypergeometric import CommunicationMatrix
+from ledgerloom.operators.frames import broadcast_if_small, summarise
+from ledgerloom.sources.scratch import Staged
 
+ROWS_PER_BLOCK = 20_000
 # Blocks grow beyond their usual size rather than beyond this number, which bounds the counts
-# that are gathered and sent to every task.
+# that are sent to every task.
 MIN_BLOCKS, MAX_BLOCKS = 24, 1 << 17
 
 
-def shuffle_into_shards(
-    docs: DataFrame, shards: int, seed: int = 0, rows_per_block: int = 20_000
+def shuffle_table(
+    spark: SparkSession, path: str, shards: int, seed: int = 0, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """Add each row's `shard`, and its `slot` there, both from 0 and without gaps.
+    """The rows of a Parquet table with their `shard` and `slot`, both from 0 and without gaps.
+
+    A block is a stretch of the files, so it is permuted where it is read and each row moves once.
+    The same files always give the same result. No value plays a part: repeated rows, and those
+    with null ids or texts, get slots of their own and spread over the tasks like any others.
 
     Each partition of the result is a stretch of one shard, in slot order. The first shards take
-    the odd rows. Every row gets a slot of its own, also repeated ones and those with null ids or
-    texts. With fewer rows than shards, the last shards stay empty.
+    the odd rows. With fewer rows than shards, the last shards stay empty.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    total = docs.count()
-    blocks = min(max(math.ceil(total / rows_per_block), MIN_BLOCKS), MAX_BLOCKS)
-    cells_per_shard = math.ceil(blocks / shards)
+    docs = spark.read.parquet(path)
+    stored = docs.metadataColumn("_metadata")
+    rows = pack(docs, file=stored["file_path"], index=stored["row_index"])
+    files = Staged(
+        summarise(rows, ["file"], "count(*) AS size").selectExpr(
+            "*", "sum(size) OVER (ORDER BY file) - size AS before"
+        ),
+        count="count(*)",
+        total="coalesce(sum(size), 0)",
+    )
+    total = files.figures["total"]
+    blocks = _block_count(total, rows_per_block)
+    length = math.ceil(total / blocks) or 1
+    placed = rows.join(broadcast_if_small(files.rows, files.figures["count"]), "file").selectExpr(
+        "row", f"(before + index) DIV {length} AS block", f"(before + index) % {length} AS place"
+    )
+    block_sizes = np.diff(np.minimum(np.arange(blocks + 1) * length, total))
+    return _exchanged(placed, block_sizes, shards, seed)
 
-    def drawn(purpose: str, *by: str) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(purpose), *by)
 
+def shuffle_into_shards(
+    docs: DataFrame, shards: int, seed: int = 0, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """`shuffle_table` for rows that aren't stored. One more shuffle first forms blocks by `doc_id`.
+
+    The same rows then give the same result however they are split. Repeated rows and null ids get
+    slots of their own, but all rows of one id start in one block.
+    """
+    blocks = _block_count(docs.count(), rows_per_block)
     rows = pack(
         docs,
-        block=F.pmod(drawn("block", "doc_id"), blocks).cast("int"),
-        lot=drawn("in block", "doc_id"),
+        block=F.pmod(_drawn(seed, "block", "doc_id"), blocks).cast("int"),
+        id=F.col("doc_id"),
     )
     counted = dict(rows.groupBy("block").count().collect())
-    shard_sizes = (total + shards - 1 - np.arange(shards)) // shards
-    cell_bounds = np.outer(shard_sizes, np.arange(cells_per_shard + 1)) // cells_per_shard
-    matrix = CommunicationMatrix(
-        np.array([counted.get(block, 0) for block in range(blocks)]),
-        np.diff(cell_bounds).ravel(),
-        seed,
+    in_block = Window.partitionBy("block").orderBy("id", F.xxhash64(F.col("row").cast("string")))
+    placed = rows.repartitionById(blocks, "block").select(
+        "row", "block", (F.row_number().over(in_block) - 1).alias("place")
     )
+    block_sizes = np.array([counted.get(block, 0) for block in range(blocks)])
+    return _exchanged(placed, block_sizes, shards, seed)
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new Parquet table with a folder per shard, whose files are in slot order by name."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _block_count(rows: int, rows_per_block: int) -> int:
+    return min(max(math.ceil(rows / rows_per_block), MIN_BLOCKS), MAX_BLOCKS)
+
+
+def _drawn(seed: int, purpose: str, *by: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(purpose), *by)
+
+
+def _exchanged(rows: DataFrame, block_sizes: np.ndarray, shards: int, seed: int) -> DataFrame:
+    """Send each packed row from its `place` in its `block` to a cell, and permute the cells."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    cells_per_shard = math.ceil(len(block_sizes) / shards)
+    shard_sizes = (block_sizes.sum() + shards - 1 - np.arange(shards)) // shards
+    cell_bounds = np.outer(shard_sizes, np.arange(cells_per_shard + 1)) // cells_per_shard
+    matrix = CommunicationMatrix(block_sizes, np.diff(cell_bounds).ravel(), seed)
     first_slots = cell_bounds[:, :-1].ravel()
 
     @F.arrow_udf("struct<cell: int, first_slot: bigint>")
-    def destination(block: pa.Array, place: pa.Array) -> pa.Array:
-        cells = _cells(matrix, block.to_numpy(), place.to_numpy())
-        return pa.StructArray.from_arrays([cells, first_slots[cells]], ["cell", "first_slot"])
+    def destination(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cells_of = lru_cache(maxsize=2)(matrix.destinations)
+        for batch in batches:
+            blocks, places = map(np.asarray, batch)
+            cells = np.empty(len(places), np.int32)
+            for block in np.unique(blocks).tolist():
+                own = blocks == block
+                cells[own] = cells_of(block)[places[own]]
+            yield pa.StructArray.from_arrays([cells, first_slots[cells]], ["cell", "first_slot"])
 
-    in_block = Window.partitionBy("block").orderBy("lot", F.xxhash64(F.col("row").cast("string")))
     origin = ("block", "place")
-    in_cell = Window.partitionBy("cell").orderBy(drawn("in cell", *origin), *origin)
+    in_cell = Window.partitionBy("cell").orderBy(_drawn(seed, "in cell", *origin), *origin)
     placed = (
-        rows.repartitionById(blocks, "block")
-        .select("row", "block", F.row_number().over(in_block).alias("place"))
-        .withColumn("destination", destination("block", "place"))
-        .select("row", "block", "place", "destination.*")
+        rows.withColumn("destination", destination(*origin))
+        .select("row", *origin, "destination.*")
         .repartitionById(shards * cells_per_shard, "cell")
         .withColumn("shard", F.expr(f"int(cell DIV {cells_per_shard})"))
         .withColumn("slot", F.col("first_slot") + F.row_number().over(in_cell) - 1)
     )
     return unpack(placed, "shard", "slot")
-
-
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new Parquet table with a folder per shard, whose files are in slot order by name."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-
-
-def _cells(matrix: CommunicationMatrix, blocks: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The cell that each place of a block, counted from 1, is dealt to."""
-    cells = np.empty(len(places), np.int32)
-    for block in np.unique(blocks).tolist():
-        own = blocks == block
-        cells[own] = matrix.row(block).cumsum().searchsorted(places[own])
-    return cells

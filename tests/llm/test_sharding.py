@@ -1,6 +1,7 @@
 """Shards have exact sizes, and the shuffle is uniform and repeatable."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.llm.hypergeometric import CommunicationMatrix, draw_without_replacement
-from ledgerloom.llm.sharding import shuffle_into_shards, write_shards
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import bag
+from ledgerloom.llm.sharding import shuffle_into_shards, shuffle_table, write_shards
+from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashing_columns
+from tests.support import bag, largest_partition, settings
 
 
 def all_places(rows: int, shards: int) -> Counter:
@@ -68,5 +69,42 @@ def test_every_odd_row_gets_a_slot_of_its_own(spark):
     assert bag(row[3:] for row in rows) == all_places(len(texts), 24)
 
 
-def test_an_empty_table_stays_empty(spark):
+def test_every_way_to_deal_rows_to_cells_is_as_likely():
+    blocks, cells, draws = np.array([3, 1]), np.array([2, 1, 1]), 3600
+    matrices = (CommunicationMatrix(blocks, cells, seed) for seed in range(draws))
+    seen = Counter((*matrix.destinations(0), *matrix.destinations(1)) for matrix in matrices)
+    assert len(seen) == 12
+    assert all(abs(count - 300) < 4 * math.sqrt(300) for count in seen.values())
+
+
+def test_a_stored_table_moves_once_and_alike_however_its_files_are_split(spark, tmp_path, capsys):
+    for name, ids in {"a b": range(2500), "empty": [], "c": range(2500, 3001)}.items():
+        pq.write_table(table(list(map(str, ids)), ids), tmp_path / name, row_group_size=70)
+    sharded = shuffle_table(spark, str(tmp_path), 3, rows_per_block=100)
+    sharded.explain("formatted")
+    assert len(re.findall(r"\) Exchange", capsys.readouterr().out)) == 1
+    rows = sharded.collect()
+    ids, _, shards, slots = map(np.array, zip(*rows, strict=True))
+    assert bag(zip(shards, slots, strict=True)) == all_places(3001, 3)
+    assert sorted(ids) == list(range(3001))
+    assert np.abs(np.corrcoef([ids, shards, slots])[0, 1:]).max() < 0.06
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        assert bag(shuffle_table(spark, str(tmp_path), 3, rows_per_block=100)) == bag(rows)
+
+
+def test_copies_of_one_stored_row_spread_over_all_tasks(spark, tmp_path):
+    texts = [*ODD_TEXTS, "long " * 10**6, *["copy"] * 2000]
+    plain = documents(spark, texts, [None] * len(texts))
+    clashing = with_clashing_columns(plain, "_metadata", "file", "index", "before", "slot")
+    clashing.write.parquet(str(tmp_path / "docs"))
+    sharded = shuffle_table(spark, str(tmp_path / "docs"), 2, rows_per_block=50)
+    rows = sharded.select("doc_id", "text", "_metadata", "shard", "slot").collect()
+    assert bag(row[:3] for row in rows) == bag(plain.selectExpr("*", "'extra'"))
+    assert bag(row[3:] for row in rows) == all_places(len(texts), 2)
+    assert largest_partition(sharded) <= 50
+
+
+def test_an_empty_table_stays_empty(spark, tmp_path):
     assert shuffle_into_shards(documents(spark, []), 24).collect() == []
+    pq.write_table(table([]), tmp_path / "empty")
+    assert shuffle_table(spark, str(tmp_path), 24).collect() == []
