@@ -55,6 +55,15 @@ class _Cuts(NamedTuple):
         return rows
 
 
+def in_ranges(rows: DataFrame, order_by: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The rows in partitions that hold ascending ranges, as many as their number calls for.
+
+    `repartitionByRange` computes whole rows to sample them. Here only `order_by` is read for that.
+    """
+    cuts = _even_cuts(rows, order_by, rows.count(), rows_per_slice)
+    return cuts.numbered(rows).repartitionById(cuts.slices, "_slice").drop("_slice")
+
+
 def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add `position`, numbering the rows from 1. The result's partitions are in that order."""
     numbered = with_running_totals(rows, order_by, RunningTotal("position", "1"))
@@ -71,11 +80,8 @@ def with_running_totals(
     """
     with_lots = rows.selectExpr("*", "hash(monotonically_increasing_id()) AS _lot")
     staged = Staged(with_lots, row_count="count(*)")
-    row_count = staged.figures["row_count"]
-    slices = min(max(math.ceil(row_count / ROWS_PER_SLICE), _full_width(rows)), _MOST_SLICES)
-    key = F.struct(*order_by, "_lot")
-    cuts = _Cuts(key, _sampled_keys(staged.rows, key, row_count, slices), slices)
-    result = cuts.numbered(staged.rows).repartitionById(slices, "_slice")
+    cuts = _even_cuts(staged.rows, [*order_by, "_lot"], staged.figures["row_count"], ROWS_PER_SLICE)
+    result = cuts.numbered(staged.rows).repartitionById(cuts.slices, "_slice")
     shared = min((total.per for total in totals), key=len)
     sort = [*shared, "_slice", *order_by[len(shared) :]]
     for total in totals:
@@ -104,6 +110,14 @@ def each_number(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     )
 
 
+def _even_cuts(
+    rows: DataFrame, order_by: Sequence[str], row_count: int, rows_per_slice: int
+) -> _Cuts:
+    slices = min(max(math.ceil(row_count / rows_per_slice), _full_width(rows)), _MOST_SLICES)
+    key = F.struct(*order_by)
+    return _Cuts(key, _sampled_keys(rows, key, row_count, slices), slices)
+
+
 def _sampled_keys(rows: DataFrame, key: Column, row_count: int, slices: int) -> Column:
     share = min(slices * _SAMPLED_PER_SLICE / max(row_count, 1), 1.0)
     sample = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))

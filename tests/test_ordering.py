@@ -9,6 +9,7 @@ from ledgerloom.operators.ordering import (
     COPIES_PER_ROW,
     RunningTotal,
     each_number,
+    in_ranges,
     with_position,
     with_running_totals,
 )
@@ -32,6 +33,13 @@ def test_positions_follow_the_order(spark, rows):
     assert largest_partition(numbered) < 600
 
 
+def test_ranges_ascend_and_grow_in_number_with_the_rows(spark):
+    keys = [None, *range(0, 4000**2, 4000)]
+    ranges = in_ranges(frame(spark, "key bigint", [(key,) for key in keys[::-1]]), ["key"], 100)
+    assert [row.key for row in ranges.sortWithinPartitions("key").collect()] == keys
+    assert largest_partition(ranges) < 150
+
+
 def test_running_totals_cross_slices_and_restart_per_group(spark, rows):
     totals = with_running_totals(
         frame(spark, SHAPE, rows).repartition(16),
