@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import lists_of, offsets_of, per_worker, text_slices
 from ledgerloom.llm.columns import text_or_empty
 from ledgerloom.llm.memo_tokenizer import MemoTokenizer
+from ledgerloom.operators.ordering import in_ranges
 from ledgerloom.sources.filesystem import Location
 
 _MANIFEST = "manifest"
@@ -34,11 +35,12 @@ _MANIFEST = "manifest"
 
 @dataclass(frozen=True)
 class Layout:
-    """The id that closes each document and pads a file, and the shape of a batch."""
+    """The id that closes each document and pads a file, a batch's shape and a file's usual size."""
 
     end_id: int
     sequence_length: int = 2048
     sequences_per_batch: int = 256
+    documents_per_file: int = 20_000
 
 
 def write_token_files(
@@ -58,9 +60,9 @@ def write_token_files(
     tokenizer = MemoTokenizer(Location(spark, tokenizer_file).read_bytes().decode())
     target.make_folder()
     write = partial(_write_part, per_worker(spark, tokenizer), target.encoded_uri, layout)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     (
-        docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id")
+        in_ranges(texts, ["doc_id"], layout.documents_per_file)
         .sortWithinPartitions("doc_id", "text")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(write, "part bigint, file string, documents bigint, tokens bigint")

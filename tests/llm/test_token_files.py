@@ -78,6 +78,12 @@ def test_documents_and_sequences_are_read_back_from_many_files(spark, tmp_path):
             assert mask.to_pylist() == [n < len(real) for n in range(16)]
 
 
+def test_the_number_of_files_grows_with_the_corpus(spark, tmp_path):
+    docs, layout = documents(spark, ["one"] * 600), Layout(end_id=0, documents_per_file=50)
+    manifest = write_token_files(docs, str(BYTE_LEVEL), str(tmp_path / "out"), layout)
+    assert [part.documents for part in manifest.collect()] == [50] * 12
+
+
 def test_random_access_copies_nothing(spark, tmp_path):
     docs, layout = documents(spark, [prose(1, 20_000)]), Layout(end_id=70_000)
     manifest = write_token_files(docs, str(BYTE_LEVEL), str(tmp_path / "out"), layout)
