@@ -59,7 +59,7 @@ def write_token_files(
         raise FileExistsError(str(target))
     tokenizer = MemoTokenizer(Location(spark, tokenizer_file).read_bytes().decode())
     target.make_folder()
-    write = partial(_write_part, per_worker(spark, tokenizer), target.encoded_uri, layout)
+    write = partial(_write_part, per_worker(spark, tokenizer), target.arrow_uri, layout)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     (
         in_ranges(texts, ["doc_id"], layout.documents_per_file)
@@ -89,7 +89,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     manifest = read_manifest(spark, folder)
     parts = manifest.selectExpr("coalesce(max(part), 0) + 1").first()[0]
     return manifest.repartitionById(parts, F.col("part").cast("int")).mapInArrow(
-        partial(_read_parts, Location(spark, folder).encoded_uri),
+        partial(_read_parts, Location(spark, folder).arrow_uri),
         "doc_id bigint, start bigint, ids binary",
     )
 
