@@ -26,6 +26,26 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SHARDS = 24
 NEIGHBOURS = 20
 
+# The result of `nearest_vectors` in DuckDB SQL, by comparing every pair.
+NEAREST_VECTORS_SQL = f"""
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(value), false) FOR value IN embedding])
+        AND list_bool_or([value != 0 FOR value IN embedding])
+),
+scored AS (
+    SELECT asked.vec_id AS query_id, offered.vec_id,
+        list_inner_product(asked.vector, offered.vector) AS score
+    FROM usable asked JOIN usable offered ON len(asked.vector) = len(offered.vector)
+    WHERE asked.vec_id % 20 = 0 AND asked.vec_id != offered.vec_id
+)
+SELECT query_id, (row_number() OVER nearest_first)::INT AS rank, vec_id, score
+FROM scored
+WINDOW nearest_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= {NEIGHBOURS}
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(TableFolder(spark, data_dir).path(name))

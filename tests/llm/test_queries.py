@@ -17,7 +17,7 @@ from tests.llm.test_quality_rules import MEASURES, plain_measures
 from tests.llm.test_sharding import all_places
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 from tests.llm.test_token_files import BYTE_LEVEL, library_ids
-from tests.support import bag
+from tests.support import bag, run_sql
 
 
 def digest(text: str) -> str:
@@ -78,7 +78,8 @@ def test_shuffled_shards(spark, folder, texts):
 def test_nearest_vectors_have_full_recall(spark, folder):
     vectors = column_by_id(folder, "embeddings", "embedding")
     expected = brute_force(vectors, [id for id in vectors if id % 20 == 0], 20)
-    assert bag(queries.nearest_vectors(spark, str(folder))) == bag(expected)
+    found = bag(queries.nearest_vectors(spark, str(folder)))
+    assert found == bag(expected) == bag(run_sql(folder, queries.NEAREST_VECTORS_SQL))
 
 
 def test_simhash_groups(spark, folder, texts):
