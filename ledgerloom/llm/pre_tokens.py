@@ -1,9 +1,9 @@
 """Cutting texts into the pre-tokens that a byte-pair vocabulary merges one by one."""
 
 import sys
-from functools import cache
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -18,6 +18,19 @@ _LETTERS_AND_NUMBERS = r"[\p{L}\p{N}]+"
 _NEVER_ASSIGNED = chr(0xFFFF)
 
 
+def _too_new_characters() -> str:
+    """A character class of the letters and numbers that `regex` knows and `tokenizers` doesn't."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(_LETTERS_AND_NUMBERS, everything))
+    too_new = normalizers.Replace(Regex(_LETTERS_AND_NUMBERS), "").normalize_str(known)
+    runs = groupby(enumerate(too_new), lambda entry: ord(entry[1]) - entry[0])
+    ranges = ([character for _, character in run] for _, run in runs)
+    return f"[{_NEVER_ASSIGNED}{''.join(f'{run[0]}-{run[-1]}' for run in ranges)}]"
+
+
+_TOO_NEW = regex.compile(_too_new_characters())
+
+
 class PreTokenizer:
     """Finds the matches of a split pattern as the native tokenizer libraries would.
 
@@ -27,11 +40,10 @@ class PreTokenizer:
 
     def __init__(self, pattern: str = SPLIT_PATTERN):
         self._pattern = regex.compile(pattern)
-        self._too_new = regex.compile(_too_new_characters())
 
     def split(self, texts: pa.StringArray) -> pa.ListArray:
         """The pre-tokens of each text. None of the texts is null."""
-        needs_mask = pc.match_substring_regex(texts, self._too_new.pattern).to_pylist()
+        needs_mask = pc.match_substring_regex(texts, _TOO_NEW.pattern).to_pylist()
         pieces = [
             pa.array((self._masked if mask else self._pattern.findall)(text.as_py()), pa.string())
             for text, mask in zip(texts, needs_mask, strict=True)
@@ -40,16 +52,5 @@ class PreTokenizer:
         return lists_of(offsets_of(list(map(len, pieces))), flat)
 
     def _masked(self, text: str) -> list[str]:
-        matches = self._pattern.finditer(self._too_new.sub(_NEVER_ASSIGNED, text))
+        matches = self._pattern.finditer(_TOO_NEW.sub(_NEVER_ASSIGNED, text))
         return [text[match.start() : match.end()] for match in matches]
-
-
-@cache
-def _too_new_characters() -> str:
-    """A character class of the letters and numbers that `regex` knows and `tokenizers` doesn't."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
-    known = "".join(regex.findall(_LETTERS_AND_NUMBERS, everything))
-    too_new = normalizers.Replace(Regex(_LETTERS_AND_NUMBERS), "").normalize_str(known)
-    runs = groupby(enumerate(too_new), lambda entry: ord(entry[1]) - entry[0])
-    ranges = ([character for _, character in run] for _, run in runs)
-    return f"[{_NEVER_ASSIGNED}{''.join(f'{run[0]}-{run[-1]}' for run in ranges)}]"

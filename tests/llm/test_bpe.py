@@ -2,6 +2,7 @@
 
 import base64
 import os
+import subprocess
 import sys
 from itertools import batched
 from pathlib import Path
@@ -12,6 +13,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from ledgerloom.llm import bpe
 from ledgerloom.llm.piece_memo import PieceMemo
@@ -91,6 +93,16 @@ def test_every_code_point_is_split_off_as_in_tiktoken(codec):
     assert [n for n, ids in enumerate(found) if ids != expected[n]] == []
 
 
+def test_a_codec_works_in_a_process_that_lacks_the_package():
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['ledgerloom'] = None;"
+        "print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['hi'])).to_pylist())"
+    )
+    shipped = cloudpickle.dumps(bpe.BytePairCodec(BYTES))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=shipped)
+    assert printed.strip() == b"[[104, 105]]"
+
+
 def test_a_pre_token_of_megabytes_survives_the_round_trip(codec):
     texts = pa.array(["ab" * 1_500_000])
     assert codec.decode(codec.encode(texts)) == texts.cast(pa.binary())
