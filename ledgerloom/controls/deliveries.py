@@ -1,11 +1,14 @@
 """Looking at a delivery before it is loaded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.fields import is_missing, read_field
+from ledgerloom.functions.literals import among_days
 from ledgerloom.functions.money import total_sum
 from ledgerloom.functions.text import LEGACY_ENCODING, UTF_8
-from ledgerloom.operators.frames import from_records, summarise, union_all
+from ledgerloom.operators.frames import distinct_days, from_records, summarise, union_all
 from ledgerloom.operators.merge import conflicting_keys
 from ledgerloom.sources.filesystem import Location
 from ledgerloom.sources.listing import list_files
@@ -131,3 +134,22 @@ def refresh_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         f"{total_sum(f'debet_amount * {gained}')} AS debet_change",
         f"{total_sum(f'credit_amount * {gained}')} AS credit_change",
     )
+
+
+def changed_days(old: DataFrame, new: DataFrame) -> set[date]:
+    """The days on which two sets of postings differ.
+
+    Unequal checksums prove a change without moving any posting. Equal ones prove nothing, so
+    those days are compared row by row.
+    """
+
+    def checksums(postings: DataFrame, sign: int) -> DataFrame:
+        checksum = f"{sign} * CAST(xxhash64({', '.join(POSTINGS.columns)}) AS decimal(20,0))"
+        return postings.selectExpr("oper_date", f"{checksum} AS checksum")
+
+    both = union_all([checksums(old, -1), checksums(new, 1)])
+    totals = summarise(both, ["oper_date"], "sum(checksum) AS difference")
+    proven = distinct_days(totals.where("difference != 0"), "oper_date")
+    in_doubt = f"NOT ({among_days('oper_date', proven)})"
+    compared = refresh_diff(old.where(in_doubt), new.where(in_doubt))
+    return {*proven, *distinct_days(compared.where("removed_rows + added_rows > 0"), "oper_date")}

@@ -13,7 +13,9 @@ from ledgerloom.marts import balances
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.dimensions import with_rate
 from ledgerloom.marts.form_101 import REPORT_KEY, form_101, reporting_versions
+from ledgerloom.operators.amounts import packed, unpacked
 from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.operators.merge import key_filter
 from ledgerloom.operators.versions import END, START, join_on_day
 from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.tables import BALANCE_AMOUNTS, BALANCES, REPORT_MEASURES
@@ -151,17 +153,43 @@ def find_hand_edits(report_lines: DataFrame, tolerance: str = "0.01") -> DataFra
     )
 
 
-def balance_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The account-days on which two states of the balance mart differ, with both values."""
+def moved_accounts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """An `account_rk` for each day on which two states of the turnover mart move it differently."""
+
+    def net(turnover: DataFrame, plus: str, minus: str) -> DataFrame:
+        amounts = (f"{plus}_{name} - {minus}_{name} AS {name}" for name in ("amount", "amount_rub"))
+        return turnover.selectExpr(*BALANCES.key, *amounts)
+
+    both = net(new, "debet", "credit").unionByName(net(old, "credit", "debet"))
+    both = unpacked(packed(both).repartition(*BALANCES.key))
+    days = summarise(both, BALANCES.key, "sum(amount) != 0 OR sum(amount_rub) != 0 AS moved")
+    return days.where("moved").select("account_rk")
+
+
+def balance_changes(old: DataFrame, new: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """The account-days on which two states of the balance mart differ, with both values.
+
+    `accounts`, if given, must hold every `account_rk` that can differ. Most rows of the others
+    are then dropped where they are read instead of being shuffled.
+    """
+    if accounts is not None:
+        old, new = map(key_filter(accounts, "account_rk"), (old, new))
 
     def prefixed(balances: DataFrame, prefix: str) -> DataFrame:
-        return balances.withColumnsRenamed({name: f"{prefix}_{name}" for name in BALANCE_AMOUNTS})
+        return packed(balances.selectExpr(*(f"{n} AS {prefix}_{n}" for n in BALANCES.columns)))
 
+    # Pairing days within a month keeps an account's rows together, so idle days compress well.
+    same_day = F.expr(
+        "old_account_rk = new_account_rk AND datediff(old_on_date, new_on_date) = 0"
+        " AND trunc(old_on_date, 'month') = trunc(new_on_date, 'month')"
+    )
     return (
-        prefixed(old, "old")
-        .join(prefixed(new, "new"), list(BALANCES.key), "full")
+        unpacked(prefixed(old, "old").join(prefixed(new, "new"), same_day, "full"))
         .where(" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in BALANCE_AMOUNTS))
-        .select(*BALANCES.key, *(f"{p}_{name}" for name in BALANCE_AMOUNTS for p in ("old", "new")))
+        .selectExpr(
+            *(f"coalesce(old_{name}, new_{name}) AS {name}" for name in BALANCES.key),
+            *(f"{state}_{name}" for name in BALANCE_AMOUNTS for state in ("old", "new")),
+        )
     )
 
 

@@ -14,6 +14,7 @@ from ledgerloom.functions.accounts import signed_change
 from ledgerloom.functions.literals import date_array, date_literal
 from ledgerloom.functions.money import in_roubles, money
 from ledgerloom.marts.dimensions import with_rate
+from ledgerloom.operators.amounts import packed, unpacked
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.versions import clip, with_unbroken_since
 from ledgerloom.periods import Period
@@ -39,13 +40,18 @@ def opening_balances(
 
 
 def balance_spans(
-    opening: DataFrame, turnover: DataFrame, spans: DataFrame, period: Period
+    opening: DataFrame,
+    turnover: DataFrame,
+    spans: DataFrame,
+    period: Period,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The period's balances as spans of days on which nothing moves, with the account's attributes.
 
     `opening` holds the balances of the period's eve. Only days on which something happens are
     shuffled; `each_day` spreads the result over the idle ones afterwards. An account has at most
-    a few rows per day here, however many postings it had.
+    a few rows per day here, however many postings it had. Spark sizes tasks by these rows, so a
+    caller that will spread them can name the number of `partitions` instead.
     """
     spans = with_unbroken_since(clip(spans, period), "account_rk")
     span_columns = [name for name in spans.columns if name not in ("account_rk", "valid_from")]
@@ -71,6 +77,8 @@ def balance_spans(
             ),
         ]
     )
+    if partitions:
+        events = unpacked(packed(events).repartition(partitions, "account_rk"))
     so_far = "ORDER BY day, event ROWS UNBOUNDED PRECEDING"
     on_valid_days = events.selectExpr(
         f"* EXCEPT ({', '.join(span_columns)})",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.money import in_roubles, money_sum
 from ledgerloom.marts.dimensions import with_rate
+from ledgerloom.operators.amounts import packed, unpacked
 from ledgerloom.operators.frames import summarise
 from ledgerloom.operators.versions import join_on_day
 
@@ -70,15 +71,23 @@ def with_leg_values(
 ) -> DataFrame:
     """Add `<side>_ledger` and `<side>_rub` to each posting, converting each leg on its own.
 
-    Both are null for a leg whose account isn't valid on the posting's day.
+    Both are null for a leg whose account isn't valid on the posting's day. Shuffled postings
+    come out grouped by the first side's account.
     """
-    for side in sides:
+    rows = packed(postings)
+    for side in reversed(sides):
         account = f"{side}_account_rk"
         versions = spans.withColumnRenamed("account_rk", account)
-        placed = join_on_day(postings, versions, account, "oper_date", keep_unmatched=True)
-        postings = with_rate(placed, rates_by_day, "oper_date").selectExpr(
-            *postings.columns,
-            f"ledger_account AS {side}_ledger",
-            f"IF(ledger_account IS NULL, NULL, {in_roubles(f'{side}_amount')}) AS {side}_rub",
+        rows = join_on_day(rows, versions, account, "oper_date", keep_unmatched=True).selectExpr(
+            *rows.columns, f"ledger_account AS {side}_ledger", f"currency_rk AS {side}_currency"
+        )
+    # Converting last keeps the rouble amounts out of the shuffles by account.
+    rows = unpacked(rows)
+    for side in sides:
+        rows = rows.withColumnRenamed(f"{side}_currency", "currency_rk")
+        rows = with_rate(rows, rates_by_day, "oper_date").selectExpr(
+            "* EXCEPT (currency_rk, rate, rate_gap)",
+            f"IF({side}_ledger IS NULL, NULL, {in_roubles(f'{side}_amount')}) AS {side}_rub",
         )
-    return postings
+    added = [f"{side}_{value}" for side in sides for value in ("ledger", "rub")]
+    return rows.select(*postings.columns, *added)

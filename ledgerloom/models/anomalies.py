@@ -9,7 +9,8 @@ account with few postings is held to the bank's habits rather than to its own fe
 from pyspark.sql import DataFrame, Row
 
 from ledgerloom.marts.turnover import SIDES
-from ledgerloom.operators.frames import summarise
+from ledgerloom.operators.amounts import packed, unpacked
+from ledgerloom.operators.frames import broadcast_if_small, summarise
 from ledgerloom.sources.scratch import Staged
 from ledgerloom.tables import POSTINGS
 
@@ -19,76 +20,124 @@ _BANK_WEIGHT = 5
 _LEAST_VARIANCE = 0.05
 # The surprise of a leg on an account that is unknown or not valid that day.
 _INVALID_ACCOUNT = 5.0
+# About how many partners a profile's row lists at most.
+_PARTNERS_PER_ROW = 1000
 
+_PAIR = ("debet_account_rk", "credit_account_rk")
 _RESPECTS = ("amount", "day", "counter_account", "validity")
-_WEEKDAY_COUNTS = f"array({', '.join(f'count_if(weekday = {day})' for day in range(7))})"
+_WEEKDAY_COUNTS = f"array({', '.join(f'count_if(weekday(oper_date) = {n})' for n in range(7))})"
 
 
 def score_postings(valued_postings: DataFrame) -> DataFrame:
     """Every posting with its surprise in each respect, their sum `score`, and the `main_reason`.
 
-    Profiles are aggregates that are staged before they are joined back, so Spark knows their size
-    and can split a busy account's share of each join.
+    Profiles are aggregates that are staged before they are joined back, so Spark can split a busy
+    account's share of each join. Postings are shuffled once per side, and carry nothing along
+    that their own columns give again.
     """
-    sized = valued_postings.selectExpr(
-        *POSTINGS.columns,
-        "weekday(oper_date) AS weekday",
-        *(f"log1p(abs(double({side}_rub))) AS {side}_size" for side in SIDES),
-        *(f"{side}_ledger IS NULL AS {side}_invalid" for side in SIDES),
-    )
     staged = Staged(
-        sized,
-        mean="coalesce(avg(debet_size), 0)",
-        variance="coalesce(var_pop(debet_size), 1)",
+        valued_postings.selectExpr(*POSTINGS.columns, *_leg_facts("debet"), *_leg_facts("credit")),
+        mean=f"coalesce(avg({_size('debet')}), 0)",
+        variance=f"coalesce(var_pop({_size('debet')}), 1)",
         weekdays=_WEEKDAY_COUNTS,
     )
-    pair = ["debet_account_rk", "credit_account_rk"]
     pairs = Staged(
-        summarise(staged.rows, pair, "count(*) AS pair_legs"),
+        summarise(staged.rows, _PAIR, "count(*) AS pair_legs"),
         novelty="(count_if(pair_legs = 1) + 1) / (coalesce(sum(pair_legs), 0) + 2)",
     )
     bank = Row(**staged.figures, **pairs.figures)
-    scored = staged.rows.join(pairs.rows, pair)
-    for side in SIDES:
-        profiles = Staged(_profiles(staged.rows, pairs.rows, side)).rows
-        scored = scored.join(profiles, f"{side}_account_rk").selectExpr(
-            *scored.columns, *_surprises(side, bank)
+    profiles = {side: _profiles(staged.rows, pairs.rows, side) for side in SIDES}
+    sharded, debit_profiles = _with_partners(staged.rows, profiles["debet"], pairs.rows)
+    debited = (
+        _with_profile(sharded, debit_profiles, "debet_account_rk", "shard")
+        .selectExpr("*", "array_contains(partners, credit_account_rk) IS NOT TRUE AS is_one_off")
+        .selectExpr(
+            *POSTINGS.columns,
+            "credit_size",
+            "credit_invalid",
+            "is_one_off",
+            *_surprises("debet", bank),
         )
+    )
+    scored = _with_profile(debited, profiles["credit"], "credit_account_rk").selectExpr(
+        *debited.columns, *_surprises("credit", bank)
+    )
+    pairs.discard()
     parts = [f"{respect}_surprise" for respect in _RESPECTS]
     reasons = " ".join(f"WHEN {respect}_surprise THEN '{respect}'" for respect in _RESPECTS)
     return scored.selectExpr(
         *POSTINGS.columns,
-        *(_six_places(f"greatest(debet_{part}, credit_{part}, 0D)", part) for part in parts),
+        *(f"greatest(debet_{part}, credit_{part}, 0) / 1e6 AS {part}" for part in parts),
     ).selectExpr(
         "*",
-        _six_places(" + ".join(parts), "score"),
+        f"{_millionths(' + '.join(parts))} / 1e6 AS score",
         f"CASE greatest({', '.join(parts)}) {reasons} END AS main_reason",
     )
 
 
-def _six_places(value: str, name: str) -> str:
+def _millionths(value: str) -> str:
     """Hide the noise of float sums, so that reruns agree. `round` would go through decimals."""
-    return f"rint(({value}) * 1e6) / 1e6 AS {name}"
+    return f"bigint(rint(({value}) * 1e6))"
+
+
+def _leg_facts(side: str) -> list[str]:
+    """Whether a leg is invalid, and its size unless its own amount is the rouble value."""
+    return [
+        f"IF({side}_rub = {side}_amount, NULL, log1p(abs(double({side}_rub)))) AS {side}_size",
+        f"{side}_ledger IS NULL AS {side}_invalid",
+    ]
+
+
+def _size(side: str) -> str:
+    return f"coalesce({side}_size, IF({side}_invalid, NULL, log1p(abs(double({side}_amount)))))"
+
+
+def _with_profile(postings: DataFrame, profiles: DataFrame, *key: str) -> DataFrame:
+    """Profiles take many times their files' size in memory, which misleads a broadcast."""
+    return unpacked(packed(postings).join(Staged(profiles).rows.hint("merge"), list(key)))
 
 
 def _profiles(postings: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
-    account, size = f"{side}_account_rk", f"{side}_size"
+    account = f"{side}_account_rk"
     habits = summarise(
-        postings,
+        postings.selectExpr(account, "oper_date", f"{_size(side)} AS size"),
         [account],
         "count(*) AS legs",
-        f"count({size}) AS sized_legs",
-        f"sum({size}) AS size_sum",
-        f"sum({size} * {size}) AS square_sum",
+        "count(size) AS sized_legs",
+        "sum(size) AS size_sum",
+        "sum(size * size) AS square_sum",
         f"{_WEEKDAY_COUNTS} AS weekdays",
     )
     partners = summarise(pairs, [account], "count_if(pair_legs = 1) AS one_off_partners")
     return habits.join(partners, account)
 
 
+def _with_partners(
+    postings: DataFrame, debit_profiles: DataFrame, pairs: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The postings, and the profiles with the `partners` that their account paid more than once.
+
+    A long list is dealt over several rows, and `shard` tells a posting which one to look in.
+    """
+    account, regular = "debet_account_rk", pairs.where("pair_legs > 1")
+    lists = summarise(regular, [account], f"int(ceil(count(*) / {_PARTNERS_PER_ROW})) AS shards")
+    hubs = Staged(lists.where("shards > 1"), accounts="count(*)")
+    shards = broadcast_if_small(hubs.rows, hubs.figures["accounts"])
+
+    def sharded(rows: DataFrame, shard: str) -> DataFrame:
+        return rows.join(shards, account, "left").selectExpr(*rows.columns, f"{shard} AS shard")
+
+    own_shard = "pmod(xxhash64(credit_account_rk), coalesce(shards, 1))"
+    every_shard = "explode(sequence(0L, coalesce(shards, 1) - 1))"
+    key, listed = [account, "shard"], "collect_list(credit_account_rk) AS partners"
+    partners = summarise(sharded(regular, own_shard), key, listed)
+    profiles = sharded(debit_profiles, every_shard).join(partners, key, "left")
+    return sharded(postings, own_shard), profiles
+
+
 def _surprises(side: str, bank: Row) -> list[str]:
     """A leg's surprises. The leg is taken out of the profile, or an outlier would excuse itself."""
-    size, weight = f"{side}_size", _BANK_WEIGHT
+    size, weight = _size(side), _BANK_WEIGHT
     others = f"(sized_legs - 1 + {weight})"
     mean = f"((size_sum - {size} + {weight * bank.mean!r}D) / {others})"
     bank_squares = weight * (bank.variance + bank.mean**2)
@@ -97,14 +146,12 @@ def _surprises(side: str, bank: Row) -> list[str]:
 
     shares = [weight * (count + 1) / (sum(bank.weekdays) + 7) for count in bank.weekdays]
     blended = [f"weekdays[{day}] + {share!r}D" for day, share in enumerate(shares)]
-    day = f"ln(greatest({', '.join(blended)}) / (array({', '.join(blended)})[weekday] - 1))"
+    own_day = f"array({', '.join(blended)})[weekday(oper_date)]"
+    day = f"ln(greatest({', '.join(blended)}) / ({own_day} - 1))"
 
     # The share of one-off partners estimates how often the account deals with someone new.
     new_partner = f"(one_off_partners - 1 + {weight * bank.novelty!r}D) / (legs - 1 + {weight})"
-    counter_account = f"IF(pair_legs = 1 AND legs > 1, -ln({new_partner}), 0D)"
-    return [
-        f"{amount} AS {side}_amount_surprise",
-        f"{day} AS {side}_day_surprise",
-        f"{counter_account} AS {side}_counter_account_surprise",
-        f"IF({side}_invalid, {_INVALID_ACCOUNT}D, 0D) AS {side}_validity_surprise",
-    ]
+    counter_account = f"IF(is_one_off AND legs > 1, -ln({new_partner}), 0D)"
+    validity = f"IF({side}_invalid, {_INVALID_ACCOUNT}D, 0D)"
+    surprises = zip(_RESPECTS, (amount, day, counter_account, validity), strict=True)
+    return [f"{_millionths(value)} AS {side}_{respect}_surprise" for respect, value in surprises]

@@ -25,22 +25,34 @@ def local_roots(
 
 def _roots(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """Union-find. All tasks rank nodes by the same hash, so they tend to pick the same roots."""
-    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    rank = (ends.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
-    rank = (rank ^ (rank >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    _, first_seen, numbers = np.unique(rank, return_index=True, return_inverse=True)
-    left, right = np.split(numbers, 2)
-    root = np.arange(len(first_seen))
+    nodes, left, right = _ranked(edges, seed)
+    root = np.arange(len(nodes), dtype=np.int32)
     while (apart := left != right).any():
         left, right = left[apart], right[apart]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root != root[root]).any():
             root = root[root]
         left, right = root[left], root[right]
-    nodes = ends[first_seen]
     return pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
+def _ranked(edges: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `_numbered`, but with the nodes in the order of their hash."""
+    nodes, src, dst = _numbered(edges)
+    order = np.argsort(_hashed(nodes, seed))
+    place = np.empty(len(nodes), np.int32)
+    place[order] = np.arange(len(nodes), dtype=np.int32)
+    return nodes[order], place[src], place[dst]
+
+
+def _hashed(nodes: np.ndarray, seed: int) -> np.ndarray:
+    mixed = nodes.view(np.uint64) + np.uint64(seed)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    return mixed
+
+
 def cycles(edges: pa.Table) -> pa.Table:
     """The strong components of two or more nodes in some whole, separate graphs."""
     graphs = edges["graph"].combine_chunks().dictionary_encode()
@@ -103,9 +115,15 @@ def unscaled_ranks(edges: pa.Table, damping: float) -> pa.Table:
 
 
 def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct nodes, and each edge's source and target as a position among them."""
-    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
+    """The distinct nodes, and each edge's source and target as a position among them.
+
+    `np.unique` could give both, but holds several 64-bit copies of all the edges' ends to do so.
+    """
+    ends = [chunk.to_numpy(False) for end in ("src", "dst") for chunk in edges[end].chunks]
+    nodes = np.concatenate(ends)
+    nodes.sort()
+    nodes = np.delete(nodes, np.flatnonzero(nodes[1:] == nodes[:-1]))
+    numbers = np.concatenate([np.searchsorted(nodes, some).astype(np.int32) for some in ends])
     return nodes, *np.split(numbers, 2)
 
 

@@ -29,7 +29,7 @@ from ledgerloom.sources.extracts import (
     write_extract,
 )
 from ledgerloom.sources.filesystem import Location
-from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.sources.warehouse import Change, Warehouse, is_bulk
 from ledgerloom.tables import DETAIL_TABLES, POSTINGS, QUARANTINE, VIOLATIONS, Table
 
 _PROGRESS = "detail load"
@@ -273,7 +273,9 @@ def _write(
         counted["after"] = "count(is_sent)"
         counts = change.replace_days(table, extract.days, rows, **counted)
     else:
-        counts = change.replace(table, rows, **counted)
+        # Dropping repeats has already dealt the rows evenly over tasks.
+        bulk = not options.keep_repeats and is_bulk(extract.rows_read, len(extract.days))
+        counts = change.replace(table, rows, bulk, **counted)
     quarantined, fingerprint = f"quarantined {table.name}", extract.source.fingerprint()
     if warehouse.progress(quarantined) != fingerprint:
         quarantine(change, extract)

@@ -1,11 +1,12 @@
 """Filling the stored marts. Every job replaces its own days or period, so reruns are safe."""
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.controls.deliveries import refresh_diff
+from ledgerloom.controls.deliveries import changed_days
 from ledgerloom.errors import MartsNotBuiltError
 from ledgerloom.functions.accounts import USUAL, Conventions
 from ledgerloom.functions.literals import unbroken_runs
@@ -13,13 +14,13 @@ from ledgerloom.marts.balances import as_spans, balance_spans
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.form_101 import ForeignClosing, balance_days, form_101
 from ledgerloom.marts.turnover import leg_amounts
-from ledgerloom.operators.frames import distinct_days, union_all
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.merge import absent_from
 from ledgerloom.operators.versions import each_day
 from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.plans.audit import audited
 from ledgerloom.plans.parallel import side_by_side
-from ledgerloom.sources.warehouse import Change, Warehouse
+from ledgerloom.sources.warehouse import Change, Warehouse, is_bulk
 from ledgerloom.tables import ACCOUNTS, BALANCES, FORM_101, MARTS, POSTINGS, TURNOVER, Table
 
 _BACKFILL = "balance backfill"
@@ -28,6 +29,8 @@ _SEEDED, _CARRIED, _SUMMED = "seeded days", "carried days", "turnover days"
 # The run date of each report that restatements keep current, with its foreign closing day.
 _REPORTS = "reports"
 _RECORDS = {TURNOVER: [_SUMMED], BALANCES: [_SEEDED, _CARRIED, _BACKFILL], FORM_101: [_REPORTS]}
+# A task sorts its balance rows by day to write them. This many take about 200 MB.
+_BALANCES_PER_TASK = 2_000_000
 
 
 def seed_balances(warehouse: Warehouse, day: date, conventions: Conventions = USUAL) -> None:
@@ -176,8 +179,7 @@ def restate_postings(
     with audited(warehouse, "restatement") as change:
         change.replace_days(POSTINGS, period.days(), corrected.where(period.holds("oper_date")))
         old, new = (w.read(POSTINGS, period.days()) for w in (warehouse, warehouse.after(change)))
-        differences = refresh_diff(old, new).where("removed_rows + added_rows > 0")
-        changed = set(distinct_days(differences, "oper_date"))
+        changed = changed_days(old, new)
         if not changed:
             return []
         _write_turnover(change, changed, conventions)
@@ -209,7 +211,7 @@ def _write_turnover(change: Change, days: Collection[date], conventions: Convent
     source = change.warehouse.after(change)
     amounts = leg_amounts(source.read(POSTINGS, days))
     turnover = Books(source, conventions=conventions).turnover_of(amounts, days)
-    change.replace_days(TURNOVER, days, turnover)
+    change.replace_days(TURNOVER, days, turnover, is_bulk(_account_days(source, days), len(days)))
     _record_days(change, _SUMMED, _recorded_days(source, _SUMMED) | set(days))
 
 
@@ -217,11 +219,22 @@ def _write_balances(change: Change, period: Period, conventions: Conventions) ->
     source, days = change.warehouse.after(change), set(period.days())
     opening, turnover = source.read(BALANCES, [period.eve]), source.read(TURNOVER, days)
     spans = Books(source, period, conventions).account_spans
-    change.replace_days(BALANCES, days, each_day(balance_spans(opening, turnover, spans, period)))
+    row_count, tasks = _account_days(source, days), None
+    if bulk := is_bulk(row_count, len(days)):
+        cores = source.spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(row_count / _BALANCES_PER_TASK))
+    balances = each_day(balance_spans(opening, turnover, spans, period, tasks))
+    change.replace_days(BALANCES, days, balances, bulk)
     _record_days(change, _CARRIED, _recorded_days(source, _CARRIED) | days)
     _record_days(change, _SEEDED, _recorded_days(source, _SEEDED) - days)
 
 
+def _account_days(source: Warehouse, days: Collection[date]) -> int:
+    """About how many rows a daily mart has at most on these days."""
+    accounts = source.read(ACCOUNTS).selectExpr("approx_count_distinct(account_rk)").first()[0]
+    return accounts * len(days)
+
+
 def _write_reports(
     change: Change, reports: dict[date, ForeignClosing], conventions: Conventions
 ) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.controls.reconciliation import balance_changes
+from ledgerloom.controls.reconciliation import balance_changes, moved_accounts
 from ledgerloom.functions.money import total_sum
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.versions import each_day
@@ -73,7 +73,8 @@ def late_posting_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     marts.fill_daily_marts(warehouse, QUARTER)
     before = warehouse.reopened()
     days = marts.restate_postings(warehouse, delivered_rows(workspace.tables, POSTINGS), JANUARY)
-    return balance_changes(before.read(BALANCES, days), warehouse.read(BALANCES, days))
+    moved = moved_accounts(*(w.read(TURNOVER, JANUARY.days()) for w in (before, warehouse)))
+    return balance_changes(before.read(BALANCES, days), warehouse.read(BALANCES, days), moved)
 
 
 def ordered_balances(spark: SparkSession, data_dir: str) -> DataFrame:

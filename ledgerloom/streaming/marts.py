@@ -17,6 +17,7 @@ from ledgerloom.functions.money import MONEY, money_sum
 from ledgerloom.marts import form_101
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.turnover import daily_sums, leg_amounts
+from ledgerloom.operators.amounts import packed, unpacked
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.versions import clip, join_on_day, with_unbroken_since
 from ledgerloom.sources.scratch import Staged
@@ -66,14 +67,16 @@ def follow_postings(
 
     def apply(change: Change, batch: DataFrame) -> None:
         touched = Touched(warehouse, TURNOVER, daily_sums(leg_amounts(batch)))
-        sums = daily_sums(union_all([touched.stored, touched.rows]))
+        # Finding the stored rows can shuffle their days, and each follower reads them again.
+        stored = Staged(touched.stored).rows if followers else touched.stored
+        sums = daily_sums(union_all([stored, touched.rows]))
         turnover = Books(warehouse, conventions=conventions).converted(sums, touched.days)
         if followers:
             turnover = Staged(turnover.select(*TURNOVER.columns)).rows
         change.revise(TURNOVER, turnover, removed="credit_amount = 0 AND debet_amount = 0")
         for follower in followers:
             negated = (f"-{name} AS {name}" for name in TURNOVER_AMOUNTS)
-            difference = union_all([turnover, touched.stored.selectExpr(*TURNOVER.key, *negated)])
+            difference = union_all([turnover, stored.selectExpr(*TURNOVER.key, *negated)])
             moving = Touched(warehouse, follower.table, follower.changes(difference))
             change.revise(follower.table, _moved(follower.table, moving.stored, moving.rows))
 
@@ -117,10 +120,14 @@ class ClosingBalances:
         )
 
     def changes(self, turnover: DataFrame) -> DataFrame:
-        changes = join_on_day(turnover, self._final_stretches, "account_rk").selectExpr(
-            "account_rk",
-            f"{signed_change('debet_amount - credit_amount')} AS balance_out",
-            f"{signed_change('debet_amount_rub - credit_amount_rub')} AS balance_out_rub",
+        net_debits = turnover.selectExpr(
+            *TURNOVER.key,
+            "debet_amount - credit_amount AS balance_out",
+            "debet_amount_rub - credit_amount_rub AS balance_out_rub",
+        )
+        counted = join_on_day(packed(net_debits), self._final_stretches, "account_rk")
+        changes = unpacked(counted).selectExpr(
+            "account_rk", *(f"{signed_change(name)} AS {name}" for name in BALANCE_AMOUNTS)
         )
         sums = [f"{money_sum(name)} AS {name}" for name in BALANCE_AMOUNTS]
         return summarise(changes, ["account_rk"], *sums)

@@ -1,13 +1,16 @@
 """The graph operators against matrix methods, with sizes that force their distributed paths."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.analytics.flows import trace_unknown_funds
 from ledgerloom.operators.components import connected_components, cyclic_components
+from ledgerloom.operators.graph_kernels import local_roots
 from ledgerloom.operators.propagation import earliest_arrivals, page_rank
 from ledgerloom.queries.analytics import account_flow_rank
 from ledgerloom.tables import POSTINGS
@@ -77,6 +80,23 @@ def test_cycles_within_each_graph(spark, small_graph_edges):
         assert groups(found.where(found.graph == name)) == expected
 
 
+@pytest.mark.parametrize("batches", [10, 60])
+def test_a_task_needs_little_memory_however_many_edges_pass_through(batches):
+    rng, limit = np.random.default_rng(3), 100_000
+    edges = [
+        pa.record_batch({end: rng.integers(0, limit, limit // 10) for end in ("src", "dst")})
+        for _ in range(batches)
+    ]
+    tracemalloc.start()
+    try:
+        results = sum(1 for _ in local_roots(iter(edges), 0, limit))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert results == batches // 10
+    assert peak < 80 * limit
+
+
 def test_page_rank_with_a_sharded_hub_and_small_closed_circles(spark):
     hub = [(0, node) for node in range(1, 60)] + [(node, 0) for node in range(1, 50)] * 2
     edges = hub + tangle(6, 50, 200) + chain(100, 124) + [(124, 110), (500, 500)]

@@ -90,6 +90,17 @@ def test_a_busy_account_is_split_where_postings_meet_their_profiles(busy_books,
     assert split_joins(scored, capsys) >= 2
 
 
+def test_scoring_shuffles_postings_once_per_side_however_partners_are_dealt(
+    busy_books, capsys, monkeypatch
+):
+    valued = Staged(busy_books.valued_postings()).rows
+    scored = score_postings(valued)
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(scored, capsys))) == 2
+    monkeypatch.setattr("ledgerloom.models.anomalies._PARTNERS_PER_ROW", 7)
+    columns = [*POSTINGS.columns, "counter_account_surprise"]
+    assert bag(score_postings(valued).select(columns)) == bag(scored.select(columns))
+
+
 def test_a_busy_accounts_statement_is_split_in_the_join_and_in_the_totals(
     busy_books, capsys, monkeypatch
 ):

@@ -124,6 +124,23 @@ def test_a_late_posting_writes_only_its_own_keys_until_revisions_are_folded(
     assert bag(closing) == bag([(1, 1029), (2, 40), (3, 529), (4, 30)])
 
 
+def test_followers_do_not_search_the_stored_turnover_again(spark, bank, tmp_path):
+    inbox, files_read = tmp_path / "inbox", []
+
+    class Watched(ClosingBalances):
+        def changes(self, turnover):
+            files_read.extend(turnover.inputFiles())
+            return super().changes(turnover)
+
+    follower = Watched(Books(bank, JANUARY))
+    for amount in (7, 10**12):
+        write_parquet(inbox, POSTINGS, [(jan(5), 3, 1, amount, amount)])
+    stream = spark.readStream.schema(POSTINGS.ddl).option("maxFilesPerTrigger", 1)
+    catch_up(follow_postings(stream.parquet(str(inbox)), bank, [follower]))
+    assert files_read and not any(TURNOVER.name in file for file in files_read)
+    assert bank.read(follower.table).where("account_rk = 1").first().balance_out == 10**12 + 1007
+
+
 def test_step_counts_survive_a_stop_and_a_replay(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
 
