@@ -14,7 +14,7 @@ from ledgerloom.marts.books import Books
 from ledgerloom.marts.dimensions import with_rate
 from ledgerloom.marts.form_101 import REPORT_KEY, form_101, reporting_versions
 from ledgerloom.operators.amounts import packed, unpacked
-from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.operators.frames import summarise, tasks_for, union_all
 from ledgerloom.operators.merge import key_filter
 from ledgerloom.operators.versions import END, START, join_on_day
 from ledgerloom.periods import ONE_DAY, Period
@@ -161,7 +161,8 @@ def moved_accounts(old: DataFrame, new: DataFrame) -> DataFrame:
         return turnover.selectExpr(*BALANCES.key, *amounts)
 
     both = net(new, "debet", "credit").unionByName(net(old, "credit", "debet"))
-    both = unpacked(packed(both).repartition(*BALANCES.key))
+    tasks = tasks_for(new.sparkSession, both.count())
+    both = unpacked(packed(both).repartition(tasks, *BALANCES.key))
     days = summarise(both, BALANCES.key, "sum(amount) != 0 OR sum(amount_rub) != 0 AS moved")
     return days.where("moved").select("account_rk")
 
@@ -172,11 +173,14 @@ def balance_changes(old: DataFrame, new: DataFrame, accounts: DataFrame | None =
     `accounts`, if given, must hold every `account_rk` that can differ. Most rows of the others
     are then dropped where they are read instead of being shuffled.
     """
+    tasks = tasks_for(new.sparkSession, new.count())
     if accounts is not None:
         old, new = map(key_filter(accounts, "account_rk"), (old, new))
 
     def prefixed(balances: DataFrame, prefix: str) -> DataFrame:
-        return packed(balances.selectExpr(*(f"{n} AS {prefix}_{n}" for n in BALANCES.columns)))
+        rows = packed(balances.selectExpr(*(f"{n} AS {prefix}_{n}" for n in BALANCES.columns)))
+        month = F.trunc(f"{prefix}_on_date", "month")
+        return rows.repartition(tasks, f"{prefix}_account_rk", month)
 
     # Pairing days within a month keeps an account's rows together, so idle days compress well.
     same_day = F.expr(

@@ -21,6 +21,8 @@ from ledgerloom.marts.turnover import (
     daily_sums,
     leg_amounts,
     moving,
+    summed_and_converted,
+    with_busy_accounts_summed,
     with_leg_values,
 )
 from ledgerloom.operators.frames import distinct_days, union_all
@@ -132,15 +134,24 @@ class Books:
         """`balance_spans` and the opening day, which has no account attributes."""
         return union_all([self.balance_spans, balances.as_spans(self.opening_balances)])
 
-    def turnover_of(self, amounts: DataFrame, days: Collection[date]) -> DataFrame:
-        """The turnover rows of other leg amounts than the books' own, all dated on `days`."""
+    def turnover_of(
+        self, amounts: DataFrame, days: Collection[date], tasks: int | None = None
+    ) -> DataFrame:
+        """The turnover rows of other leg amounts than the books' own, all dated on `days`.
+
+        For many legs, name a number of `tasks`. They are then shuffled once instead of twice.
+        """
+        if tasks:
+            return moving(self.summed(with_busy_accounts_summed(amounts), days, tasks))
         return self.converted(moving(daily_sums(amounts)), days)
 
+    def summed(self, amounts: DataFrame, days: Collection[date], tasks: int) -> DataFrame:
+        """Amounts on `days`, few of any one account, as turnover rows. Sums of zero stay."""
+        return summed_and_converted(amounts, *self._spans_and_rates(days), tasks)
+
     def converted(self, sums: DataFrame, days: Collection[date]) -> DataFrame:
         """Daily sums, all dated on `days`, as turnover rows. Sums of zero stay."""
-        months = months_of(days)
-        spans = dimensions.account_spans(self.accounts, months)
-        return converted(sums, spans, dimensions.daily_rates(self.rates, months))
+        return converted(sums, *self._spans_and_rates(days))
 
     def staging(self, *steps: str) -> Self:
         """Compute the named properties now, once, for a report that reads them several times."""
@@ -157,6 +168,11 @@ class Books:
         spans = self.balance_spans_from_eve
         return form_101(self.turnover, spans, self.accounts, self.chart, periods)
 
+    def _spans_and_rates(self, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
+        months = months_of(days)
+        spans = dimensions.account_spans(self.accounts, months)
+        return spans, dimensions.daily_rates(self.rates, months)
+
     def _with_ends(self, versions: DataFrame, end: str) -> DataFrame:
         if not self.conventions.open_ended:
             return versions

@@ -9,6 +9,8 @@ from ledgerloom.operators.frames import summarise
 from ledgerloom.operators.versions import join_on_day
 
 SIDES = ("debet", "credit")
+# Accounts with more than this share of the legs are summed before their legs are shuffled.
+_BUSY_SHARE = 0.001
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -33,11 +35,11 @@ def leg_amounts(postings: DataFrame) -> DataFrame:
     )
 
 
-def daily_sums(amounts: DataFrame) -> DataFrame:
+def daily_sums(amounts: DataFrame, *also_by: str) -> DataFrame:
     """`credit_amount` and `debet_amount` summed per day and account; an empty sum is 0."""
     return summarise(
         amounts,
-        ["on_date", "account_rk"],
+        ["on_date", "account_rk", *also_by],
         f"{money_sum('credit_amount')} AS credit_amount",
         f"{money_sum('debet_amount')} AS debet_amount",
     )
@@ -58,9 +60,35 @@ def account_turnover(amounts: DataFrame, spans: DataFrame, rates_by_day: DataFra
     return converted(moving(daily_sums(amounts)), spans, rates_by_day)
 
 
-def converted(sums: DataFrame, spans: DataFrame, rates_by_day: DataFrame) -> DataFrame:
+def with_busy_accounts_summed(amounts: DataFrame) -> DataFrame:
+    """Leg amounts with the same daily sums, in which no account has a large share of the rows.
+
+    One pass finds the busy accounts, of which there are at most a thousand.
+    """
+    (busy,) = amounts.freqItems(["account_rk"], _BUSY_SHARE).first()
+    keys = ", ".join(f"{key}L" for key in busy if key is not None)
+    is_busy = f"account_rk IN ({keys or 'NULL'})"
+    others = amounts.where(f"({is_busy}) IS NOT TRUE")
+    return others.unionByName(daily_sums(amounts.where(is_busy)))
+
+
+def summed_and_converted(
+    amounts: DataFrame, spans: DataFrame, rates_by_day: DataFrame, tasks: int
+) -> DataFrame:
+    """The `converted` daily sums, with one shuffle serving both the sum and the join.
+
+    An account's month goes to one task unsummed, so busy accounts must have been summed before.
+    """
+    dated = packed(amounts).selectExpr("*", "trunc(on_date, 'month') AS month")
+    sums = daily_sums(unpacked(dated.repartition(tasks, "account_rk", "month")), "month")
+    return converted(sums, spans, rates_by_day, "month").drop("month")
+
+
+def converted(
+    sums: DataFrame, spans: DataFrame, rates_by_day: DataFrame, month: str | None = None
+) -> DataFrame:
     """The daily sums of valid accounts, with their rouble amounts, attributes and rate."""
-    valid = join_on_day(sums, spans, "account_rk")
+    valid = join_on_day(sums, spans, "account_rk", month=month)
     return with_rate(valid, rates_by_day).selectExpr(
         "*", *(f"{in_roubles(f'{side}_amount')} AS {side}_amount_rub" for side in SIDES)
     )

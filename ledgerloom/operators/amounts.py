@@ -1,8 +1,11 @@
 """A compact form for amounts on their way through a shuffle.
 
-A decimal of up to 18 digits takes 8 bytes in a row and a wider one 24, whatever its value.
+A decimal of up to 18 digits takes 8 bytes in a row and a wider one 24, even where it is null.
+A null text takes 8, so the rare value that needs the width travels as text.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
@@ -18,7 +21,8 @@ def packed(rows: DataFrame) -> DataFrame:
         if isinstance(kind, DecimalType) and kind.scale <= _DIGITS < kind.precision:
             narrow = f"try_cast({name} AS decimal({_DIGITS},{kind.scale}))"
             columns.append(f"{narrow} AS {name}")
-            twins.append(f"IF({narrow} IS NULL, {name}, NULL) AS `{_WIDE}{field.name}`")
+            twin = f"`{_WIDE}{kind.precision}_{kind.scale}_{field.name}`"
+            twins.append(f"IF({narrow} IS NULL, string({name}), NULL) AS {twin}")
         else:
             columns.append(name)
     return rows.selectExpr(*columns, *twins)
@@ -26,10 +30,10 @@ def packed(rows: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame) -> DataFrame:
     """`packed` rows with their former values and types."""
-    names = rows.columns
-
-    def whole(name: str) -> str:
-        twin = _WIDE + name
-        return f"coalesce(`{twin}`, `{name}`) AS `{name}`" if twin in names else f"`{name}`"
-
-    return rows.selectExpr(*(whole(name) for name in names if not name.startswith(_WIDE)))
+    columns = {name: f"`{name}`" for name in rows.columns if not name.startswith(_WIDE)}
+    for twin in rows.columns:
+        if found := re.fullmatch(rf"{_WIDE}(\d+)_(\d+)_(.+)", twin):
+            precision, scale, name = found.groups()
+            wide = f"CAST(`{twin}` AS decimal({precision},{scale}))"
+            columns[name] = f"coalesce({wide}, `{name}`) AS `{name}`"
+    return rows.selectExpr(*columns.values())

@@ -1,5 +1,6 @@
 """Shorthands for everyday DataFrame steps."""
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.periods import from_unix_days
 
 BROADCAST_ROWS = 500_000
+ROWS_PER_TASK = 1_000_000
 
 
 def summarise(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
@@ -36,6 +38,14 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks keep all cores busy and can each sort or sum their rows in memory.
+
+    Spark sizes tasks by compressed bytes, of which rows of amounts take several times as many.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def from_records(spark: SparkSession, records: Sequence[dict], ddl: str) -> DataFrame:
     """A job's own few figures, such as counts per table, as a frame that lives in the JVM."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))

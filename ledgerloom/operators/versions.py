@@ -68,16 +68,23 @@ def effective_spans(versions: DataFrame, key: str, months: Sequence[date]) -> Da
 
 
 def join_on_day(
-    rows: DataFrame, spans: DataFrame, key: str, day: str = "on_date", keep_unmatched: bool = False
+    rows: DataFrame,
+    spans: DataFrame,
+    key: str,
+    day: str = "on_date",
+    keep_unmatched: bool = False,
+    month: str | None = None,
 ) -> DataFrame:
     """Give each row the columns of the span of its `key` that holds its `day`.
 
     The month is part of the join key, so a row meets at most 31 spans however long its entity's
     history is. Neither side arrives partitioned by that key; when the spans are too large to
     broadcast, both are plain shuffles, and adaptive execution splits a busy entity's partition.
+    Rows that were partitioned by `key` and a column `month`, their month's first day, don't move.
     """
     spans = spans.withColumnRenamed(key, "span_key")
-    same_month = f"trunc({day}, 'month') = trunc(valid_from, 'month')"
+    month = month or f"trunc({day}, 'month')"
+    same_month = f"{month} = trunc(valid_from, 'month')"
     matches = f"{key} = span_key AND {same_month} AND {day} BETWEEN valid_from AND valid_to"
     # Spark underestimates exploded or aggregated rows. A left join never broadcasts them.
     joined = rows.join(spans, F.expr(matches), "left")

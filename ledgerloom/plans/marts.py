@@ -14,7 +14,7 @@ from ledgerloom.marts.balances import as_spans, balance_spans
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.form_101 import ForeignClosing, balance_days, form_101
 from ledgerloom.marts.turnover import leg_amounts
-from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.frames import tasks_for, union_all
 from ledgerloom.operators.merge import absent_from
 from ledgerloom.operators.versions import each_day
 from ledgerloom.periods import ONE_DAY, Period
@@ -209,9 +209,11 @@ def _write_seed(change: Change, day: date, conventions: Conventions) -> None:
 
 def _write_turnover(change: Change, days: Collection[date], conventions: Conventions) -> None:
     source = change.warehouse.after(change)
-    amounts = leg_amounts(source.read(POSTINGS, days))
-    turnover = Books(source, conventions=conventions).turnover_of(amounts, days)
-    change.replace_days(TURNOVER, days, turnover, is_bulk(_account_days(source, days), len(days)))
+    postings, tasks = source.read(POSTINGS, days), None
+    if bulk := is_bulk(_account_days(source, days), len(days)):
+        tasks = tasks_for(source.spark, postings.count())
+    books = Books(source, conventions=conventions)
+    change.replace_days(TURNOVER, days, books.turnover_of(leg_amounts(postings), days, tasks), bulk)
     _record_days(change, _SUMMED, _recorded_days(source, _SUMMED) | set(days))
 
 
