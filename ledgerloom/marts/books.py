@@ -25,7 +25,7 @@ from ledgerloom.marts.turnover import (
     with_busy_accounts_summed,
     with_leg_values,
 )
-from ledgerloom.operators.frames import distinct_days, union_all
+from ledgerloom.operators.frames import distinct_days, is_worth_hashing, union_all
 from ledgerloom.operators.versions import END, join_on_day
 from ledgerloom.periods import Period, months_of
 from ledgerloom.sources.scratch import Staged
@@ -159,9 +159,15 @@ class Books:
             setattr(self, step, Staged(getattr(self, step)).rows)
         return self
 
-    def valued_postings(self, sides: Sequence[str] = SIDES) -> DataFrame:
-        """The postings with the ledger code and rouble value of their legs."""
-        return with_leg_values(self.postings, self.account_spans, self.daily_rates, sides)
+    def valued_postings(self, sides: Sequence[str] = SIDES, counted: bool = False) -> DataFrame:
+        """The postings with the ledger code and rouble value of their legs.
+
+        With `counted`, postings and spans are counted first, which can spare sorting the postings.
+        """
+        spans = self.account_spans
+        if counted and is_worth_hashing(spans.sparkSession, spans.count(), self.postings.count()):
+            spans = spans.hint("shuffle_hash")
+        return with_leg_values(self.postings, spans, self.daily_rates, sides)
 
     def form_101(self, periods: Sequence[Period]) -> DataFrame:
         """The trial balances of some periods inside this one."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from ledgerloom.marts.turnover import SIDES
 from ledgerloom.operators.amounts import packed, unpacked
-from ledgerloom.operators.frames import broadcast_if_small, summarise
+from ledgerloom.operators.frames import broadcast_if_small, is_worth_hashing, summarise
 from ledgerloom.sources.scratch import Staged
 from ledgerloom.tables import POSTINGS
 
@@ -22,6 +22,8 @@ _LEAST_VARIANCE = 0.05
 _INVALID_ACCOUNT = 5.0
 # About how many partners a profile's row lists at most.
 _PARTNERS_PER_ROW = 1000
+# This many listed partners take about as much memory as the rest of a profile.
+_PARTNERS_AS_A_ROW = 20
 
 _PAIR = ("debet_account_rk", "credit_account_rk")
 _RESPECTS = ("amount", "day", "counter_account", "validity")
@@ -40,6 +42,7 @@ def score_postings(valued_postings: DataFrame) -> DataFrame:
         mean=f"coalesce(avg({_size('debet')}), 0)",
         variance=f"coalesce(var_pop({_size('debet')}), 1)",
         weekdays=_WEEKDAY_COUNTS,
+        postings="count(*)",
     )
     pairs = Staged(
         summarise(staged.rows, _PAIR, "count(*) AS pair_legs"),
@@ -49,7 +52,7 @@ def score_postings(valued_postings: DataFrame) -> DataFrame:
     profiles = {side: _profiles(staged.rows, pairs.rows, side) for side in SIDES}
     sharded, debit_profiles = _with_partners(staged.rows, profiles["debet"], pairs.rows)
     debited = (
-        _with_profile(sharded, debit_profiles, "debet_account_rk", "shard")
+        _with_profile(sharded, debit_profiles, bank, "debet_account_rk", "shard")
         .selectExpr("*", "array_contains(partners, credit_account_rk) IS NOT TRUE AS is_one_off")
         .selectExpr(
             *POSTINGS.columns,
@@ -59,7 +62,7 @@ def score_postings(valued_postings: DataFrame) -> DataFrame:
             *_surprises("debet", bank),
         )
     )
-    scored = _with_profile(debited, profiles["credit"], "credit_account_rk").selectExpr(
+    scored = _with_profile(debited, profiles["credit"], bank, "credit_account_rk").selectExpr(
         *debited.columns, *_surprises("credit", bank)
     )
     pairs.discard()
@@ -92,9 +95,13 @@ def _size(side: str) -> str:
     return f"coalesce({side}_size, IF({side}_invalid, NULL, log1p(abs(double({side}_amount)))))"
 
 
-def _with_profile(postings: DataFrame, profiles: DataFrame, *key: str) -> DataFrame:
+def _with_profile(postings: DataFrame, profiles: DataFrame, bank: Row, *key: str) -> DataFrame:
     """Profiles take many times their files' size in memory, which misleads a broadcast."""
-    return unpacked(packed(postings).join(Staged(profiles).rows.hint("merge"), list(key)))
+    listed = "coalesce(sum(array_size(partners)), 0)" if "partners" in profiles.columns else "0"
+    staged = Staged(profiles, size=f"count(*) + {listed} DIV {_PARTNERS_AS_A_ROW}")
+    hashed = is_worth_hashing(postings.sparkSession, staged.figures["size"], bank.postings)
+    lookup = staged.rows.hint("shuffle_hash" if hashed else "merge")
+    return unpacked(packed(postings).join(lookup, list(key)))
 
 
 def _profiles(postings: DataFrame, pairs: DataFrame, side: str) -> DataFrame:

@@ -38,6 +38,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def is_worth_hashing(spark: SparkSession, lookup_rows: int, row_count: int) -> bool:
+    """Whether a shuffled join should hash its lookup side, so that the other needn't be sorted.
+
+    Sorting many rows spills them. A hash table can't spill, so a task's share must be small.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits = lookup_rows <= min(row_count / 4, partitions * BROADCAST_ROWS)
+    return fits and row_count >= ROWS_PER_TASK
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """How many tasks keep all cores busy and can each sort or sum their rows in memory.
 

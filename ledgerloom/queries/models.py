@@ -30,4 +30,4 @@ def account_side_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting, scored by how unusual it is for its accounts."""
-    return score_postings(books(spark, data_dir).valued_postings())
+    return score_postings(books(spark, data_dir).valued_postings(counted=True))

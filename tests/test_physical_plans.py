@@ -90,6 +90,19 @@ def test_a_busy_account_is_split_where_postings_meet_their_profiles(busy_books,
     assert split_joins(scored, capsys) >= 2
 
 
+def test_many_postings_are_scored_without_being_sorted(busy_books, capsys, monkeypatch):
+    columns = [*POSTINGS.columns, "day_surprise", "counter_account_surprise", "validity_surprise"]
+    expected = bag(score_postings(busy_books.valued_postings()).select(columns))
+    monkeypatch.setattr("ledgerloom.operators.frames.ROWS_PER_TASK", 60_000)
+    valued = busy_books.valued_postings(counted=True)
+    assert len(re.findall(r"\(\d+\) ShuffledHashJoin", plan_of(valued, capsys))) == 2
+    scored = score_postings(valued)
+    assert bag(scored.toArrow().select(columns)) == expected
+    plan = plan_of(scored, capsys)
+    assert "Sort" not in plan
+    assert len(re.findall(r"\(\d+\) ShuffledHashJoin\(skew=true\)", plan)) == 2
+
+
 def test_scoring_shuffles_postings_once_per_side_however_partners_are_dealt(
     busy_books, capsys, monkeypatch
 ):
