@@ -6,6 +6,7 @@ ones. Functions that take several periods read the marts once for all of them.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.literals import date_literal, holds_any_day
 from ledgerloom.functions.money import money, money_sum, total_sum
 from ledgerloom.marts.balances import as_spans
+from ledgerloom.operators.amounts import packed, unpacked
 from ledgerloom.operators.frames import summarise, union_all
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.operators.versions import END, START
-from ledgerloom.periods import Period
+from ledgerloom.periods import ONE_DAY, Period
 from ledgerloom.tables import FORM_101, REPORT_MEASURES
 
 # 'first_day' reproduces older filings, which closed foreign accounts on the period's first day.
@@ -129,8 +131,9 @@ def code_sums(
 
     Accounts are first summed into codes and days. Only those few rows are repeated per period.
     """
+    narrow = packed(_with_like_days_merged(amounts, periods))
     per_span = summarise(
-        amounts.join(reporting_versions(accounts, periods), "account_rk"),
+        unpacked(narrow.join(reporting_versions(accounts, periods), "account_rk")),
         ["ledger_account", "is_rouble", "ends_from", "ends_to", "valid_from", "valid_to"],
         *(f"sum({amount}) AS {amount}" for amount in ("debit", "credit", "balance")),
     )
@@ -224,3 +227,21 @@ def _each_period(periods: Sequence[Period]) -> str:
         for period in dict.fromkeys(periods)
     )
     return f"inline(array({bounds}))"
+
+
+def _with_like_days_merged(amounts: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Turnover of days that no period tells apart, dated on one of them, so that it sums as one."""
+    edges = sorted({day for period in periods for day in (period.eve, period.first, period.last)})
+    merges = " ".join(
+        f"WHEN valid_from > {date_literal(before)} AND valid_to < {date_literal(after)}"
+        f" THEN {date_literal(before + ONE_DAY)}"
+        for before, after in pairwise(edges)
+        if (after - before).days > 2
+    )
+    return amounts.selectExpr(
+        "* EXCEPT (valid_from, valid_to)",
+        *(
+            f"CASE WHEN balance IS NOT NULL THEN {day} {merges} ELSE {day} END AS {day}"
+            for day in ("valid_from", "valid_to")
+        ),
+    )

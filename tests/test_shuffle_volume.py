@@ -5,9 +5,10 @@ from decimal import Decimal
 
 from ledgerloom import Books, Period
 from ledgerloom.controls.reconciliation import balance_changes
+from ledgerloom.marts import form_101
 from ledgerloom.marts.turnover import leg_amounts, with_busy_accounts_summed
 from ledgerloom.operators.amounts import packed, unpacked
-from ledgerloom.tables import BALANCES, POSTINGS
+from ledgerloom.tables import BALANCES, POSTINGS, TURNOVER
 from tests import small_bank
 from tests.support import AS_IF_LARGE, bag, frame, jan, settings
 
@@ -54,3 +55,18 @@ def test_balances_are_compared_in_tasks_that_are_sized_by_rows(spark, monkeypatc
     assert len(shuffles(changes)) == 2
     assert changes.rdd.getNumPartitions() == tasks
     assert bag(changes) == bag([(jan(1), 0, None, 5, None, 5)])
+
+
+def test_a_report_sums_the_days_inside_its_period_as_one(spark, bank, monkeypatch):
+    summed, summarise = [], form_101.summarise
+
+    def remembered(*arguments):
+        summed.append(summarise(*arguments))
+        return summed[-1]
+
+    monkeypatch.setattr(form_101, "summarise", remembered)
+    days = [JANUARY.eve, *JANUARY.days(), jan(1).replace(month=2)]
+    turnover = frame(spark, TURNOVER, [(day, 1, 2, 2, 3, 3) for day in days])
+    sums = form_101.code_sums(form_101.mart_amounts(turnover), Books(bank).accounts, [JANUARY])
+    assert bag(sums.select("turn_cre_rub", "turn_deb_rub")) == bag([(62, 93)])
+    assert summed[0].count() == 5
