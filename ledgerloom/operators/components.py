@@ -4,6 +4,7 @@ Every pass is written to shared storage, which keeps plans short and lets a job
 executors. The passes go on until the answer is complete; there is no limit on path length.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import count
@@ -17,9 +18,11 @@ from ledgerloom.operators.skew import join_counted
 from ledgerloom.sources.scratch import Staged, observe
 
 EDGES_PER_TASK = 1_000_000
+# What a Python worker holds at once. An executor has several, and each keeps its peak memory.
+EDGES_IN_PYTHON = 200_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_IN_PYTHON) -> DataFrame:
     """Each `node` with its `component`, which is named by one of its nodes. Direction is ignored.
 
     In a pass, every task shrinks whatever edges it holds to single roots. A node that got
@@ -84,7 +87,7 @@ def solve_each_graph(
     large = Staged(sizes.where(f"edges > {small_graph_edges}"), graphs="count(*)")
     large_graphs = broadcast_if_small(large.rows, large.figures["graphs"])
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    bundles = max(cores, seen.get["small_edges"] // EDGES_PER_TASK)
+    bundles = max(cores, math.ceil(seen.get["small_edges"] / EDGES_IN_PYTHON))
     solved = (
         edges.join(large_graphs, "graph", "left_anti")
         .selectExpr("*", f"pmod(xxhash64(graph), {bundles}) AS bundle")

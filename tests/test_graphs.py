@@ -9,7 +9,11 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.analytics.flows import trace_unknown_funds
-from ledgerloom.operators.components import connected_components, cyclic_components
+from ledgerloom.operators.components import (
+    connected_components,
+    cyclic_components,
+    solve_each_graph,
+)
 from ledgerloom.operators.graph_kernels import local_roots
 from ledgerloom.operators.propagation import earliest_arrivals, page_rank
 from ledgerloom.queries.analytics import account_flow_rank
@@ -97,6 +101,14 @@ def test_a_task_needs_little_memory_however_many_edges_pass_through(batches):
     assert peak < 80 * limit
 
 
+def test_bundles_of_small_graphs_do_not_grow_with_their_number(spark):
+    edge_count = 400_000 * spark.sparkContext.defaultParallelism
+    edges = spark.range(edge_count).selectExpr("id DIV 10 AS graph")
+    bundles = solve_each_graph(edges, lambda some: pa.table({"n": [len(some)]}), None, "n long", 10)
+    sizes = [row.n for row in bundles.collect()]
+    assert sum(sizes) == edge_count and max(sizes) < 220_000
+
+
 def test_page_rank_with_a_sharded_hub_and_small_closed_circles(spark):
     hub = [(0, node) for node in range(1, 60)] + [(node, 0) for node in range(1, 50)] * 2
     edges = hub + tangle(6, 50, 200) + chain(100, 124) + [(124, 110), (500, 500)]
