@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.fields import broken_rule, read_field
 from ledgerloom.functions.literals import text_literal
+from ledgerloom.operators.amounts import packed, unpacked
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.tables import Field, Table
 
@@ -71,4 +72,4 @@ def without_repeats(good: DataFrame, table: Table) -> DataFrame:
     """Each key's last line, with its origin; for a table without a key, the distinct rows."""
     if table.key:
         return latest_per_key(good, table.key, ORIGIN)
-    return good.select(*table.delivered_columns).distinct()
+    return unpacked(packed(good.select(*table.delivered_columns)).distinct())

@@ -8,6 +8,7 @@ from ledgerloom.controls.reconciliation import balance_changes
 from ledgerloom.marts import form_101
 from ledgerloom.marts.turnover import leg_amounts, with_busy_accounts_summed
 from ledgerloom.operators.amounts import packed, unpacked
+from ledgerloom.operators.validation import without_repeats
 from ledgerloom.tables import BALANCES, POSTINGS, TURNOVER
 from tests import small_bank
 from tests.support import AS_IF_LARGE, bag, frame, jan, settings
@@ -70,3 +71,11 @@ def test_a_report_sums_the_days_inside_its_period_as_one(spark, bank, monkeypatc
     sums = form_101.code_sums(form_101.mart_amounts(turnover), Books(bank).accounts, [JANUARY])
     assert bag(sums.select("turn_cre_rub", "turn_deb_rub")) == bag([(62, 93)])
     assert summed[0].count() == 5
+
+
+def test_repeated_postings_are_dropped_in_their_narrow_form(spark):
+    rows = [(jan(1), 1, 2, amount, 5) for amount in (None, 0, 5, 10**10, HUGE, HUGE - 1)]
+    distinct = without_repeats(frame(spark, POSTINGS, rows * 2), POSTINGS)
+    (keys,) = shuffles(distinct)
+    assert sorted(keys.split(", ")) == sorted(packed(distinct).columns)
+    assert (distinct.dtypes, bag(distinct)) == (frame(spark, POSTINGS, rows).dtypes, bag(rows))
