@@ -1,6 +1,5 @@
 """Filling the stored marts. Every job replaces its own days or period, so reruns are safe."""
 
-import math
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
@@ -29,8 +28,6 @@ _SEEDED, _CARRIED, _SUMMED = "seeded days", "carried days", "turnover days"
 # The run date of each report that restatements keep current, with its foreign closing day.
 _REPORTS = "reports"
 _RECORDS = {TURNOVER: [_SUMMED], BALANCES: [_SEEDED, _CARRIED, _BACKFILL], FORM_101: [_REPORTS]}
-# A task sorts its balance rows by day to write them. This many take about 200 MB.
-_BALANCES_PER_TASK = 2_000_000
 
 
 def seed_balances(warehouse: Warehouse, day: date, conventions: Conventions = USUAL) -> None:
@@ -223,8 +220,8 @@ def _write_balances(change: Change, period: Period, conventions: Conventions) ->
     spans = Books(source, period, conventions).account_spans
     row_count, tasks = _account_days(source, days), None
     if bulk := is_bulk(row_count, len(days)):
-        cores = source.spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(row_count / _BALANCES_PER_TASK))
+        # A task still holds its sorted turnover while it sorts its balances by day to write them.
+        tasks = tasks_for(source.spark, row_count + turnover.count())
     balances = each_day(balance_spans(opening, turnover, spans, period, tasks))
     change.replace_days(BALANCES, days, balances, bulk)
     _record_days(change, _CARRIED, _recorded_days(source, _CARRIED) | days)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.controls.audit_trail import FAILED
 from ledgerloom.errors import LedgerError, UnknownTableError
-from ledgerloom.functions.literals import among_days
+from ledgerloom.functions.literals import among_days, date_literal
 from ledgerloom.functions.money import total_sum
 from ledgerloom.operators.frames import from_records, summarise, union_all
 from ledgerloom.periods import Period
 from ledgerloom.plans import exchange, load, marts
 from ledgerloom.queries.workspace import FIRST_WORKING_DAY, QUARTER, Workspace
 from ledgerloom.sources.parts import WRITE, Part
+from ledgerloom.sources.scratch import observe
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import ACCOUNTS, AUDIT_LOG, BALANCES, DETAIL_TABLES, Table
 
@@ -29,7 +30,7 @@ class DrillStop(LedgerError):
 class StoppingWarehouse(Warehouse):
     """The same warehouse, but a write to `table` fails after it has left files behind.
 
-    With `after`, only a write that holds a later day fails.
+    With `after`, only a write that holds a later day fails, and it does so at the next day.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, after: date | None = None):
@@ -37,10 +38,14 @@ class StoppingWarehouse(Warehouse):
         self._doomed_table, self._after = table, after
 
     def write_parts(self, table: Table, rows: DataFrame, kind: str = WRITE) -> list[Part]:
-        parts = super().write_parts(table, rows, kind)
         if table != self._doomed_table:
-            return parts
-        if self._after is None or any(part.day > str(self._after) for part in parts):
+            return super().write_parts(table, rows, kind)
+        if self._after:
+            days_past = f"datediff({table.day_column}, {date_literal(self._after)})"
+            rows, seen = observe(rows, later=f"count_if({days_past} > 0)")
+            rows = rows.where(f"({days_past} > 1) IS NOT TRUE")
+        parts = super().write_parts(table, rows, kind)
+        if self._after is None or seen.get["later"]:
             raise DrillStop(f"stopped while writing {table.full_name}")
         return parts
 

@@ -7,7 +7,7 @@ from ledgerloom.operators.versions import each_day
 from ledgerloom.plans import marts
 from ledgerloom.plans.month_end import close_month
 from ledgerloom.queries.drills import DrillStop, StoppingWarehouse
-from ledgerloom.tables import BALANCES, POSTINGS
+from ledgerloom.tables import ACCOUNTS, BALANCES, POSTINGS, TURNOVER
 from tests import small_bank
 from tests.support import bag, frame, jan
 
@@ -66,3 +66,22 @@ def test_a_large_backfill_resumes_without_shuffling_or_rewriting_days(bank, shuf
     assert not shuffled_by_day
     assert resumed.parts(BALANCES)[:17] == at_stop
     assert bag(resumed.read(BALANCES)) == bag(fresh_balances(resumed))
+
+
+def test_a_backfill_is_sized_by_its_turnover_as_well_as_its_balances(
+    bank, shuffled_by_day, monkeypatch
+):
+    marts.fill_turnover(bank, jan(1), jan(31))
+    sized_for = []
+    monkeypatch.setattr(marts, "tasks_for", lambda spark, rows: sized_for.append(rows) or 1)
+    marts.fill_balances(bank, jan(1), jan(31))
+    accounts = bank.read(ACCOUNTS).select("account_rk").distinct().count()
+    assert sized_for == [31 * accounts + bank.read(TURNOVER).count()]
+    assert len(bank.read(BALANCES).inputFiles()) == 31
+
+
+def test_a_stopped_backfill_writes_nothing_past_the_day_at_which_it_fails(bank, tmp_path):
+    with pytest.raises(DrillStop):
+        marts.fill_balances(StoppingWarehouse(bank, BALANCES, jan(16)), jan(1), jan(31), 16)
+    assert max(folder.name for folder in tmp_path.rglob("on_date=*")) == "on_date=2018-01-17"
+    assert bank.reopened().days(BALANCES) == Period(jan(1), jan(16)).days()
