@@ -317,13 +317,14 @@ class Change:
                 self._write_revision(table, remaining, "_removed", 0)
         return found
 
-    def revise(self, table: Table, rows: DataFrame, removed: str = "false") -> None:
+    def revise(self, table: Table, rows: DataFrame, removed: str = "false") -> DataFrame:
         """Replace the rows of some keys, or remove them where `removed` holds, writing only those.
 
         `rows` has one row per key. Readers lay it over the table until that is rewritten.
+        Returns the rows as they were written, so that using them again doesn't compute them again.
         """
         earlier = sum(part.is_revision for part in self.warehouse.after(self).parts(table))
-        self._write_revision(table, rows, removed, earlier)
+        return self.warehouse._scan(table, self._write_revision(table, rows, removed, earlier))
 
     def truncate(self, table: Table) -> None:
         """Empty the table, keeping its columns and types."""
@@ -359,10 +360,14 @@ class Change:
         self._set_parts(table, written, keep)
         return observation.get if observation else {}
 
-    def _write_revision(self, table: Table, rows: DataFrame, removed: str, number: int) -> None:
+    def _write_revision(
+        self, table: Table, rows: DataFrame, removed: str, number: int
+    ) -> list[Part]:
         marks = (f"{number} AS _revision", f"({removed}) IS TRUE AS _removed")
         marked = rows.selectExpr(*_typed(rows, table), *marks)
-        self._set_parts(table, self.warehouse.write_parts(table, marked, REVISION), lambda _: True)
+        written = self.warehouse.write_parts(table, marked, REVISION)
+        self._set_parts(table, written, lambda _: True)
+        return written
 
     def _set_parts(self, table: Table, added: list[Part], keep=lambda part: False) -> None:
         def edit(current: dict) -> None:

@@ -18,7 +18,7 @@ from ledgerloom.marts import form_101
 from ledgerloom.marts.books import Books
 from ledgerloom.marts.turnover import daily_sums, leg_amounts
 from ledgerloom.operators.amounts import packed, unpacked
-from ledgerloom.operators.frames import summarise, union_all
+from ledgerloom.operators.frames import summarise, tasks_for, union_all
 from ledgerloom.operators.versions import clip, join_on_day, with_unbroken_since
 from ledgerloom.sources.scratch import Staged
 from ledgerloom.sources.warehouse import Change, Warehouse
@@ -69,11 +69,10 @@ def follow_postings(
         touched = Touched(warehouse, TURNOVER, daily_sums(leg_amounts(batch)))
         # Finding the stored rows can shuffle their days, and each follower reads them again.
         stored = Staged(touched.stored).rows if followers else touched.stored
-        sums = daily_sums(union_all([stored, touched.rows]))
-        turnover = Books(warehouse, conventions=conventions).converted(sums, touched.days)
-        if followers:
-            turnover = Staged(turnover.select(*TURNOVER.columns)).rows
-        change.revise(TURNOVER, turnover, removed="credit_amount = 0 AND debet_amount = 0")
+        books = Books(warehouse, conventions=conventions)
+        tasks = tasks_for(warehouse.spark, touched.row_count)
+        sums = books.summed(union_all([stored, touched.rows]), touched.days, tasks)
+        turnover = change.revise(TURNOVER, sums, removed="credit_amount = 0 AND debet_amount = 0")
         for follower in followers:
             negated = (f"-{name} AS {name}" for name in TURNOVER_AMOUNTS)
             difference = union_all([turnover, stored.selectExpr(*TURNOVER.key, *negated)])

@@ -18,9 +18,9 @@ class Touched:
         fold_revisions(warehouse, table, at_least=MOST_REVISIONS)
         day = table.day_column or "date(NULL)"
         staged = Staged(rows, keys="count(*)", days=f"collect_set(unix_date({day}))")
-        self.rows = staged.rows
+        self.rows, self.row_count = staged.rows, staged.figures["keys"]
         self.days = from_unix_days(staged.figures["days"])
-        keys = broadcast_if_small(staged.rows.select(*table.key), staged.figures["keys"])
+        keys = broadcast_if_small(staged.rows.select(*table.key), self.row_count)
         self.stored = warehouse.read(table, self.days if table.day_column else None, keys)
 
 

@@ -79,3 +79,12 @@ def test_repeated_postings_are_dropped_in_their_narrow_form(spark):
     (keys,) = shuffles(distinct)
     assert sorted(keys.split(", ")) == sorted(packed(distinct).columns)
     assert (distinct.dtypes, bag(distinct)) == (frame(spark, POSTINGS, rows).dtypes, bag(rows))
+
+
+def test_a_revision_is_read_back_from_its_own_files(spark, warehouse):
+    for rows in ([(jan(1), 1, 2, 2, 3, 3)], [(jan(1), 1, 0, 0, 0, 0), (jan(2), 1, 4, 4, 0, 0)]):
+        with warehouse.change() as change:
+            written = change.revise(TURNOVER, frame(spark, TURNOVER, rows), "credit_amount = 0")
+        assert bag(written) == bag(rows)
+        assert set() < set(written.inputFiles()) <= set(warehouse.revisions(TURNOVER).inputFiles())
+    assert bag(warehouse.read(TURNOVER)) == bag([(jan(2), 1, 4, 4, 0, 0)])
