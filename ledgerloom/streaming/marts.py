@@ -71,8 +71,10 @@ def follow_postings(
         stored = Staged(touched.stored).rows if followers else touched.stored
         books = Books(warehouse, conventions=conventions)
         tasks = tasks_for(warehouse.spark, touched.row_count)
-        sums = books.summed(union_all([stored, touched.rows]), touched.days, tasks)
-        turnover = change.revise(TURNOVER, sums, removed="credit_amount = 0 AND debet_amount = 0")
+        turnover = books.summed(union_all([stored, touched.rows]), touched.days, tasks)
+        if followers:
+            turnover = Staged(turnover.select(*TURNOVER.columns)).rows
+        change.revise(TURNOVER, turnover, removed="credit_amount = 0 AND debet_amount = 0")
         for follower in followers:
             negated = (f"-{name} AS {name}" for name in TURNOVER_AMOUNTS)
             difference = union_all([turnover, stored.selectExpr(*TURNOVER.key, *negated)])
